@@ -6,6 +6,7 @@ import math
 import os
 import tempfile
 from collections import Counter
+from decimal import Decimal
 
 import duckdb
 import pytest
@@ -51,6 +52,8 @@ def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:
 
 
 def _norm(value):
+    if isinstance(value, Decimal):
+        value = float(value)
     if isinstance(value, float):
         if math.isnan(value):
             return "nan"

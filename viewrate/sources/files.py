@@ -79,3 +79,9 @@ def latest_version(spark: SparkSession, root: str) -> str | None:
 def exists(spark: SparkSession, path: str) -> bool:
     fs, hpath = _fs(spark, path)
     return bool(fs.exists(hpath))
+
+
+def mark_committed(spark: SparkSession, version_path: str) -> None:
+    """Publish a version folder once every write into it has finished."""
+    fs, hpath = _fs(spark, f"{version_path.rstrip('/')}/{SUCCESS_MARKER}")
+    fs.create(hpath, False).close()
