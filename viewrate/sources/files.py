@@ -85,3 +85,14 @@ def mark_committed(spark: SparkSession, version_path: str) -> None:
     """Publish a version folder once every write into it has finished."""
     fs, hpath = _fs(spark, f"{version_path.rstrip('/')}/{SUCCESS_MARKER}")
     fs.create(hpath, False).close()
+
+
+def list_dirs(spark: SparkSession, root: str) -> list[str]:
+    """Sub-folders of ``root`` (hidden ones, starting with ``_`` or ``.``, left out)."""
+    fs, hroot = _fs(spark, root)
+    out = []
+    for status in fs.listStatus(hroot):
+        name = status.getPath().getName()
+        if status.isDirectory() and not name.startswith(("_", ".")):
+            out.append(f"{root.rstrip('/')}/{name}")
+    return sorted(out)
