@@ -84,4 +84,5 @@ def rate_slot(rate: Column, width: float, buckets: int) -> Column:
     the double before the integer cast, so huge rates cannot overflow.
     """
     bucket = F.least(F.floor(rate / F.lit(width)), F.lit(buckets - 1)).cast("int") + 1
-    return F.coalesce(bucket, F.lit(1))
+    # ``least`` skips NULL, so the miss must be decided before it.
+    return F.when(rate.isNull(), F.lit(1)).otherwise(bucket)

@@ -14,6 +14,7 @@ from viewrate.operators import groups as G
 from viewrate.operators.encode import encode_groups
 from viewrate.operators.parse import LINE_KEY
 from viewrate.operators.settings import default_profile
+from viewrate.plans import ingest, lookup_jobs
 from viewrate.plans.context import Workload
 
 
@@ -99,3 +100,90 @@ def feat_slot_client(spark: SparkSession, tables_dir: str) -> DataFrame:
 def feat_video_creative_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Video crossed with creative by historical rate, bucketed; the largest lookup."""
     return group_slots(spark, tables_dir, "F29")
+
+
+# Reference SQL (DuckDB) of the single-group jobs, over the valid-line and lookup-loader rules.
+_PRELUDE = "WITH " + ingest.LINE_RULES_SQL + ",\n" + lookup_jobs.LOOKUP_RULES_SQL + """,
+sizes AS (SELECT file, count(*) AS v FROM vocab GROUP BY file),
+h AS (SELECT *, CAST(((ts_ms % 86400000 + 86400000) % 86400000) // 3600000 AS INT) AS hour FROM valid)"""
+
+
+def _onehot_sql(file: str, key: str) -> str:
+    return _PRELUDE + f"""
+SELECT h.file_name, h.line_no, CAST(coalesce(vocab.local_index, (SELECT v FROM sizes WHERE file = '{file}') + 1) AS INT) AS slot
+FROM h LEFT JOIN vocab ON vocab.file = '{file}' AND vocab.key = ({key})"""
+
+
+def _hits_sql(file: str, hits: str) -> str:
+    return _PRELUDE + f""",
+hk AS (SELECT file_name, line_no, CAST({hits} AS INT) AS hits FROM h)
+SELECT hk.file_name, hk.line_no, hk.hits,
+       CAST(coalesce(vocab.local_index, (SELECT v FROM sizes WHERE file = '{file}') + 1) AS INT) AS slot
+FROM hk LEFT JOIN vocab ON vocab.file = '{file}' AND vocab.key = CAST(hk.hits AS VARCHAR)"""
+
+
+def _multihot_sql(file: str, keys: str) -> str:
+    return _PRELUDE + f""",
+t AS (SELECT file_name, line_no, unnest({keys}) AS key FROM h),
+m AS (SELECT t.file_name, t.line_no, list_sort(list_distinct(list(vocab.local_index))) AS found
+      FROM t JOIN vocab ON vocab.file = '{file}' AND vocab.key = t.key GROUP BY t.file_name, t.line_no)
+SELECT h.file_name, h.line_no,
+       CASE WHEN m.found IS NULL THEN [CAST((SELECT v FROM sizes WHERE file = '{file}') + 1 AS INT)]
+            ELSE m.found END AS slots
+FROM h LEFT JOIN m ON m.file_name = h.file_name AND m.line_no = h.line_no"""
+
+
+def _rate_sql(file: str, key: str) -> str:
+    return _PRELUDE + f"""
+SELECT h.file_name, h.line_no,
+       CAST(CASE WHEN rates.rate IS NULL THEN 1
+                 ELSE least(floor(rates.rate / CAST(CAST(0.05 AS FLOAT) AS DOUBLE)), 19) + 1 END AS INT) AS slot
+FROM h LEFT JOIN rates ON rates.file = '{file}' AND rates.key = ({key})"""
+
+
+def _tags_sql(column: str) -> str:
+    return (f"CASE WHEN regexp_replace({column}, ',+$', '') = '' THEN []::VARCHAR[] "
+            f"ELSE list_distinct(string_split(regexp_replace({column}, ',+$', ''), ',')) END")
+
+
+def _crossed_sql(prefix: str) -> str:
+    return (f"CASE WHEN {prefix} = '' THEN []::VARCHAR[] ELSE list_transform(list_filter("
+            f"list_distinct([ad_category, ad_industry, ad_sub_industry]), lambda x: x <> ''), "
+            f"lambda x: {prefix} || '_' || x) END")
+
+
+_LENGTH_KEY_SQL = ("CASE WHEN creative_length = -1 THEN '2147483647' "
+                   "WHEN trunc(creative_length) = 0 THEN '0' "
+                   "ELSE CAST(CAST(trunc(trunc(creative_length) / 15) AS BIGINT) + 1 AS VARCHAR) END")
+
+FEAT_HOUR_SQL = _PRELUDE + "\nSELECT file_name, line_no, hour + 1 AS slot FROM h"
+FEAT_HOUR_CHANNEL_SQL = _onehot_sql("cpv_timeStamp_channel.conf", "CAST(h.hour AS VARCHAR) || '_' || h.channel")
+FEAT_CREATIVE_LENGTH_SQL = _onehot_sql("cpv_ideaLength.conf", _LENGTH_KEY_SQL)
+FEAT_TAXONOMY_SQL = _multihot_sql("cpv_ideaIndustryAndSub.conf",
+                                  "list_distinct([ad_category, ad_industry, ad_sub_industry])")
+FEAT_AD_PREF_MATCH_SQL = _hits_sql(
+    "cpv_prefAdIndustryMatched.conf",
+    "CASE WHEN user_ad_industries = '' THEN 0 ELSE CAST(contains(user_ad_industries, ad_category) AS INT)"
+    " + CAST(contains(user_ad_industries, ad_industry) AS INT)"
+    " + CAST(contains(user_ad_industries, ad_sub_industry) AS INT) END")
+FEAT_AD_PREFS_SQL = _multihot_sql("cpv_userAdIndustrys.conf", _tags_sql("user_ad_industries"))
+FEAT_CHANNEL_PREF_MATCH_SQL = _hits_sql(
+    "cpv_prefChannelMatched.conf",
+    "CASE WHEN user_channels = '' THEN 0 ELSE CAST(contains(user_channels, channel) AS INT)"
+    " + CAST(contains(user_channels, sub_channel) AS INT) END")
+FEAT_CHANNEL_PREFS_SQL = _multihot_sql("cpv_channel.conf", _tags_sql("user_channels"))
+FEAT_SEX_TAXONOMY_SQL = _multihot_sql("cpv_sexIdeaIndustryAndSub.conf", _crossed_sql("user_sex"))
+FEAT_AGE_TAXONOMY_SQL = _multihot_sql("cpv_ageIdeaIndustryAndSub.conf", _crossed_sql("user_age"))
+FEAT_CREATIVE_RATE_SQL = _rate_sql("cpv_ideaIdVTR.conf", "h.creative_id")
+FEAT_SLOT_CLIENT_SQL = _onehot_sql("cpv_adxPId_clientType.conf", "h.slot_id || '_' || h.client_type")
+FEAT_VIDEO_CREATIVE_RATE_SQL = _rate_sql("cpv_videoId_ideaIdVTR.conf", "h.video_id || '_' || h.creative_id")
+
+FEATURE_SQL = {
+    "feat_hour": FEAT_HOUR_SQL, "feat_hour_channel": FEAT_HOUR_CHANNEL_SQL,
+    "feat_creative_length": FEAT_CREATIVE_LENGTH_SQL, "feat_taxonomy": FEAT_TAXONOMY_SQL,
+    "feat_ad_pref_match": FEAT_AD_PREF_MATCH_SQL, "feat_ad_prefs": FEAT_AD_PREFS_SQL,
+    "feat_channel_pref_match": FEAT_CHANNEL_PREF_MATCH_SQL, "feat_channel_prefs": FEAT_CHANNEL_PREFS_SQL,
+    "feat_sex_taxonomy": FEAT_SEX_TAXONOMY_SQL, "feat_age_taxonomy": FEAT_AGE_TAXONOMY_SQL,
+    "feat_creative_rate": FEAT_CREATIVE_RATE_SQL, "feat_slot_client": FEAT_SLOT_CLIENT_SQL,
+    "feat_video_creative_rate": FEAT_VIDEO_CREATIVE_RATE_SQL,
+}
