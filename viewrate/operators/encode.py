@@ -1,10 +1,11 @@
 """Encode impressions into sparse feature entries.
 
-Every lookup is a left equi-join of the impressions against one file of the long-form lookup
-tables, so Catalyst plans it: small lookups (size checked against ``broadcast_max_keys``) are
-broadcast and the impressions never shuffle; a lookup larger than that (video x creative grows
-with the data) is left to the planner, which sort-merge joins it and lets adaptive execution
-split skewed keys.  Multi-hot groups with a bounded key count (the ad taxonomy has at most three
+Every lookup is a left equi-join of the impressions against the long-form lookup tables, so
+Catalyst plans it.  The lookup files whose key counts are measured to fit ``broadcast_max_keys``
+(in total) form one shared table keyed by ``file<SOH>key``; every group joins that same table,
+so one broadcast serves the whole encoding and the impressions never shuffle.  A lookup larger
+than that (video x creative grows with the data) is joined on its own and left to the planner,
+which sort-merge joins it and lets adaptive execution split skewed keys.  Multi-hot groups with a bounded key count (the ad taxonomy has at most three
 values) join once per position; free-length tag lists use an in-expression map when their
 vocabulary is small (checked against ``map_max_keys``), else explode, join and regroup by line.
 
@@ -30,6 +31,7 @@ from viewrate.operators import lookups as L
 from viewrate.operators.layout import HOUR_SLOTS, GroupRange, Layout
 from viewrate.operators.parse import LINE_KEY
 from viewrate.operators.settings import ProfileSettings
+from viewrate.session import work_root
 
 BROADCAST_MAX_KEYS = 2_000_000
 MAP_MAX_KEYS = 512
@@ -44,23 +46,54 @@ class LookupSet:
     rates: DataFrame
     vocab_sizes: dict[str, int]
     rate_sizes: dict[str, int]
+    _shared: dict[int, tuple[DataFrame, frozenset[str]]] = field(default_factory=dict)
 
     @classmethod
     def from_lines(cls, lookup_lines: DataFrame, validate: bool = True) -> "LookupSet":
         vocabulary = L.read_vocabulary(lookup_lines).persist(StorageLevel.MEMORY_AND_DISK)
         rates = L.read_rate_table(lookup_lines).persist(StorageLevel.MEMORY_AND_DISK)
-        if validate:
-            L.validate_vocabulary(vocabulary)
-        return cls(vocabulary, rates, L.table_sizes(vocabulary), L.table_sizes(rates))
+        vocab_sizes = L.validate_vocabulary(vocabulary) if validate else L.table_sizes(vocabulary)
+        return cls(vocabulary, rates, vocab_sizes, L.table_sizes(rates))
 
     def vocab_size(self, file: str) -> int:
         return self.vocab_sizes.get(file, 0)
 
+    def size(self, file: str) -> int:
+        return self.vocab_sizes.get(file, self.rate_sizes.get(file, 0))
+
+    def shared(self, max_keys: int) -> tuple[DataFrame, frozenset[str]]:
+        """One broadcastable table holding every lookup file of at most ``max_keys`` keys, keyed
+        by ``file<SOH>key``, while their total stays within ``max_keys``.  All groups join this
+        one table, so a single broadcast serves the whole encoding; the files it holds are
+        returned with it."""
+        if max_keys not in self._shared:
+            sizes = {**self.vocab_sizes, **self.rate_sizes}
+            small = sorted(f for f, n in sizes.items() if n <= max_keys)
+            while small and sum(sizes[f] for f in small) > max_keys:
+                small.remove(max(small, key=lambda f: sizes[f]))
+            longform = (self.vocabulary.select("file", "key", "local_index",
+                                               F.lit(None).cast("double").alias("rate"))
+                        .unionByName(self.rates.select("file", "key",
+                                                       F.lit(None).cast("int").alias("local_index"),
+                                                       "rate")))
+            # Checkpointed rather than cached: every join then scans the same saved RDD, so
+            # adaptive execution reuses one broadcast stage for all of them.
+            work_root(self.vocabulary.sparkSession)
+            table = (longform.where(F.col("file").isin(small))
+                     .select(shared_key(F.col("file"), F.col("key")).alias("fk"), "local_index", "rate")
+                     .checkpoint(eager=True))
+            self._shared[max_keys] = (table, frozenset(small))
+        return self._shared[max_keys]
+
     def unpersist(self) -> None:
         self.vocabulary.unpersist()
         self.rates.unpersist()
 
 
+def shared_key(file: Column, key: Column) -> Column:
+    return F.concat(file, F.lit("\u0001"), key)
+
+
 @dataclass(frozen=True)
 class CustomGroup:
     """A user-defined feature group appended after the built-in ones.
@@ -92,14 +125,26 @@ def _maybe_broadcast(table: DataFrame, size: int, opts: EncodeOptions) -> DataFr
     return F.broadcast(table) if size <= opts.broadcast_max_keys else table
 
 
-def _join_lookup(df: DataFrame, key: Column, table: DataFrame, value_col: str, out_col: str,
-                 size: int, opts: EncodeOptions) -> DataFrame:
-    key_col = f"_key_{out_col}"
-    right = table.select(F.col("key").alias(f"_lk_{out_col}"), F.col(value_col).alias(out_col))
-    right = _maybe_broadcast(right, size, opts)
-    return (df.withColumn(key_col, key)
-            .join(right, F.col(key_col) == F.col(f"_lk_{out_col}"), "left")
-            .drop(key_col, f"_lk_{out_col}"))
+def _join_lookup(df: DataFrame, key: Column, lookups: LookupSet, file: str, value_col: str,
+                 out_col: str, opts: EncodeOptions) -> DataFrame:
+    """Left-join one lookup file on ``key`` and add its ``value_col`` as ``out_col``.
+
+    Small files go through the shared broadcast table (one broadcast for all groups); a file too
+    large to broadcast is joined on its own and left to the planner.
+    """
+    key_col, right_alias = f"_key_{out_col}", f"_lk_{out_col}"
+    shared, members = lookups.shared(opts.broadcast_max_keys)
+    left = df.withColumn(key_col, key).alias("_l")
+    if file in members:
+        right = F.broadcast(shared).alias(right_alias)
+        cond = shared_key(F.lit(file), F.col(f"_l.{key_col}")) == F.col(f"{right_alias}.fk")
+    else:
+        table = lookups.vocabulary if value_col == "local_index" else lookups.rates
+        right = table.where(F.col("file") == file).alias(right_alias)
+        cond = F.col(f"_l.{key_col}") == F.col(f"{right_alias}.key")
+    joined = left.join(right, cond, "left")
+    return joined.select(*[F.col(f"_l.{c}") for c in df.columns],
+                         F.col(f"{right_alias}.{value_col}").alias(out_col))
 
 
 def _vocab(lookups: LookupSet, file: str) -> DataFrame:
@@ -109,7 +154,7 @@ def _vocab(lookups: LookupSet, file: str) -> DataFrame:
 def _encode_onehot(df: DataFrame, g: G.Group, lookups: LookupSet, opts: EncodeOptions) -> DataFrame:
     v = lookups.vocab_size(g.lookup_file)
     idx = f"_idx_{g.group_id}"
-    df = _join_lookup(df, g.key(), _vocab(lookups, g.lookup_file), "local_index", idx, v, opts)
+    df = _join_lookup(df, g.key(), lookups, g.lookup_file, "local_index", idx, opts)
     return (df.withColumns({f"slot_{g.group_id}": F.coalesce(F.col(idx), F.lit(v + 1)),
                             f"miss_{g.group_id}": F.col(idx).isNull()})
             .drop(idx))
@@ -135,7 +180,7 @@ def _encode_multihot(df: DataFrame, g: G.Group, lookups: LookupSet, opts: Encode
         idx_cols = []
         for p in range(g.max_keys):
             out = f"_idx_{g.group_id}_{p}"
-            df = _join_lookup(df, F.get(F.col(keys_col), p), vocab, "local_index", out, v, opts)
+            df = _join_lookup(df, F.get(F.col(keys_col), p), lookups, g.lookup_file, "local_index", out, opts)
             idx_cols.append(out)
         found = F.filter(F.array(*[F.col(c) for c in idx_cols]), lambda x: x.isNotNull())
         return _finish_multihot(df, g, found, v).drop(keys_col, *idx_cols)
@@ -162,8 +207,7 @@ def _encode_multihot(df: DataFrame, g: G.Group, lookups: LookupSet, opts: Encode
 def _encode_rate(df: DataFrame, g: G.Group, lookups: LookupSet, settings: ProfileSettings,
                  opts: EncodeOptions) -> DataFrame:
     rate = f"_rate_{g.group_id}"
-    table = lookups.rates.where(F.col("file") == g.lookup_file)
-    df = _join_lookup(df, g.key(), table, "rate", rate, lookups.rate_sizes.get(g.lookup_file, 0), opts)
+    df = _join_lookup(df, g.key(), lookups, g.lookup_file, "rate", rate, opts)
     if settings.rate_buckets > 1:
         slot = K.rate_slot(F.col(rate), settings.rate_width, settings.rate_buckets)
         value = F.lit(1.0)

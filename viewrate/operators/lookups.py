@@ -47,26 +47,22 @@ def read_vocabulary(lookup_lines: DataFrame) -> DataFrame:
             .agg(F.min_by(F.col("value_text").try_cast("int"), F.col("line_no")).alias("local_index")))
 
 
-def vocabulary_problems(vocabulary: DataFrame) -> DataFrame:
-    """Files whose indices are not exactly 1..V (NULL, repeated, missing or out of range)."""
+def validate_vocabulary(vocabulary: DataFrame) -> dict[str, int]:
+    """Fail when any vocabulary file breaks the 1..V rule; else return the key count per file.
+    One aggregate: at most one row per file reaches the driver."""
     stats = vocabulary.groupBy("file").agg(
         F.count("*").alias("keys"),
         F.count("local_index").alias("indexed"),
         F.countDistinct("local_index").alias("distinct_indices"),
         F.min("local_index").alias("min_index"),
-        F.max("local_index").alias("max_index"))
-    ok = ((F.col("indexed") == F.col("keys")) & (F.col("distinct_indices") == F.col("keys"))
-          & (F.col("min_index") == 1) & (F.col("max_index") == F.col("keys")))
-    return stats.where(~ok)
-
-
-def validate_vocabulary(vocabulary: DataFrame) -> None:
-    """Fail when any vocabulary file breaks the 1..V rule.  Collects at most one row per file."""
-    bad = vocabulary_problems(vocabulary).collect()
+        F.max("local_index").alias("max_index")).collect()
+    bad = [r for r in stats if not (r["indexed"] == r["keys"] == r["distinct_indices"]
+                                    and r["min_index"] == 1 and r["max_index"] == r["keys"])]
     if bad:
         names = ", ".join(f"{r['file']} (keys={r['keys']}, indices {r['min_index']}..{r['max_index']})"
                           for r in bad)
         raise LookupValidationError(f"vocabulary indices are not exactly 1..V in: {names}")
+    return {r["file"]: int(r["keys"]) for r in stats}
 
 
 def _rate_lines(lookup_lines: DataFrame) -> DataFrame:
