@@ -125,115 +125,130 @@ def _maybe_broadcast(table: DataFrame, size: int, opts: EncodeOptions) -> DataFr
     return F.broadcast(table) if size <= opts.broadcast_max_keys else table
 
 
-def _join_lookup(df: DataFrame, key: Column, lookups: LookupSet, file: str, value_col: str,
-                 out_col: str, opts: EncodeOptions) -> DataFrame:
-    """Left-join one lookup file on ``key`` and add its ``value_col`` as ``out_col``.
+def _vocab(lookups: LookupSet, file: str) -> DataFrame:
+    return lookups.vocabulary.where(F.col("file") == file)
 
-    Small files go through the shared broadcast table (one broadcast for all groups); a file too
-    large to broadcast is joined on its own and left to the planner.
-    """
-    key_col, right_alias = f"_key_{out_col}", f"_lk_{out_col}"
+
+@dataclass
+class _Plan:
+    """What encoding a set of groups needs: columns computed up front (lookup keys, key arrays,
+    in-expression map lookups), joins that turn a key column into its looked-up value, regroups
+    for large free-length multi-hot groups, and the output columns computed last."""
+    columns: dict[str, Column] = field(default_factory=dict)
+    joins: list[tuple[str, str, str]] = field(default_factory=list)
+    regroups: list[tuple[str, str]] = field(default_factory=list)
+    finals: dict[str, Column] = field(default_factory=dict)
+
+
+def _map_lookup(keys: Column, lookups: LookupSet, file: str) -> Column:
+    """Local indices of ``keys`` through an in-expression map of a small vocabulary."""
+    rows = _vocab(lookups, file).select("key", "local_index").collect()
+    names = [r["key"] for r in rows]
+    values = [int(r["local_index"]) for r in rows]
+    mapping = (F.map_from_arrays(F.lit(names), F.lit(values)) if rows else
+               F.map_from_arrays(F.array().cast("array<string>"), F.array().cast("array<int>")))
+    return F.filter(F.transform(keys, lambda k: mapping[k]), lambda x: x.isNotNull())
+
+
+def _plan_group(plan: _Plan, g: G.Group, lookups: LookupSet, settings: ProfileSettings,
+                opts: EncodeOptions) -> None:
+    gid = g.group_id
+    if g.kind == G.HOUR:
+        plan.finals.update({f"slot_{gid}": F.col("hour") + 1, f"miss_{gid}": F.lit(False)})
+    elif g.kind == G.ONEHOT:
+        v = lookups.vocab_size(g.lookup_file)
+        c = f"_j_{gid}"
+        plan.columns[c] = g.key()
+        plan.joins.append((c, g.lookup_file, "local_index"))
+        plan.finals.update({f"slot_{gid}": F.coalesce(F.col(c), F.lit(v + 1)),
+                            f"miss_{gid}": F.col(c).isNull()})
+    elif g.kind == G.RATE:
+        c = f"_j_{gid}"
+        plan.columns[c] = g.key()
+        plan.joins.append((c, g.lookup_file, "rate"))
+        rate = F.col(c)
+        if settings.rate_buckets > 1:
+            slot, value = K.rate_slot(rate, settings.rate_width, settings.rate_buckets), F.lit(1.0)
+        else:
+            slot, value = F.lit(1), F.coalesce(rate, F.lit(0.0))
+        plan.finals.update({f"slot_{gid}": slot, f"value_{gid}": value, f"miss_{gid}": rate.isNull()})
+    else:
+        v = lookups.vocab_size(g.lookup_file)
+        if g.max_keys is not None:
+            # Bounded key count: one equi-join per position; each probe is a hash lookup.
+            cols = [f"_j_{gid}_{p}" for p in range(g.max_keys)]
+            keys = g.key()
+            for p, c in enumerate(cols):
+                plan.columns[c] = F.get(keys, p)
+                plan.joins.append((c, g.lookup_file, "local_index"))
+            found = F.filter(F.array(*[F.col(c) for c in cols]), lambda x: x.isNotNull())
+        elif v <= opts.map_max_keys:
+            # Small vocabulary (size checked): an in-expression map, no join and no regroup.
+            c = f"_m_{gid}"
+            plan.columns[c] = _map_lookup(g.key(), lookups, g.lookup_file)
+            found = F.col(c)
+        else:
+            # Large vocabulary with free-length key lists: explode, join, regroup by line.
+            c = f"_r_{gid}"
+            plan.columns[c] = g.key()
+            plan.regroups.append((c, g.lookup_file))
+            found = F.coalesce(F.col(c), F.array().cast("array<int>"))
+        found = F.array_sort(F.array_distinct(found))
+        empty = F.size(found) == 0
+        plan.finals.update({f"slot_{gid}": F.when(empty, F.array(F.lit(v + 1))).otherwise(found),
+                            f"miss_{gid}": empty})
+
+
+def _join_value(df: DataFrame, column: str, lookups: LookupSet, file: str, value_col: str,
+                opts: EncodeOptions) -> DataFrame:
+    """Replace the key in ``column`` by its ``value_col`` from ``file`` (NULL when absent)."""
+    right_alias = f"_lk{column}"
     shared, members = lookups.shared(opts.broadcast_max_keys)
-    left = df.withColumn(key_col, key).alias("_l")
+    left = df.alias("_l")
     if file in members:
         right = F.broadcast(shared).alias(right_alias)
-        cond = shared_key(F.lit(file), F.col(f"_l.{key_col}")) == F.col(f"{right_alias}.fk")
+        cond = shared_key(F.lit(file), F.col(f"_l.{column}")) == F.col(f"{right_alias}.fk")
     else:
         table = lookups.vocabulary if value_col == "local_index" else lookups.rates
         right = table.where(F.col("file") == file).alias(right_alias)
-        cond = F.col(f"_l.{key_col}") == F.col(f"{right_alias}.key")
-    joined = left.join(right, cond, "left")
-    return joined.select(*[F.col(f"_l.{c}") for c in df.columns],
-                         F.col(f"{right_alias}.{value_col}").alias(out_col))
-
-
-def _vocab(lookups: LookupSet, file: str) -> DataFrame:
-    return lookups.vocabulary.where(F.col("file") == file)
+        cond = F.col(f"_l.{column}") == F.col(f"{right_alias}.key")
+    return left.join(right, cond, "left").select(
+        *[F.col(f"_l.{c}") for c in df.columns if c != column],
+        F.col(f"{right_alias}.{value_col}").alias(column))
 
 
-def _encode_onehot(df: DataFrame, g: G.Group, lookups: LookupSet, opts: EncodeOptions) -> DataFrame:
-    v = lookups.vocab_size(g.lookup_file)
-    idx = f"_idx_{g.group_id}"
-    df = _join_lookup(df, g.key(), lookups, g.lookup_file, "local_index", idx, opts)
-    return (df.withColumns({f"slot_{g.group_id}": F.coalesce(F.col(idx), F.lit(v + 1)),
-                            f"miss_{g.group_id}": F.col(idx).isNull()})
-            .drop(idx))
-
-
-def _finish_multihot(df: DataFrame, g: G.Group, found: Column, v: int) -> DataFrame:
-    found_col = f"_found_{g.group_id}"
-    df = df.withColumn(found_col, F.array_sort(F.array_distinct(found)))
-    empty = F.size(F.col(found_col)) == 0
-    return (df.withColumns({f"slot_{g.group_id}": F.when(empty, F.array(F.lit(v + 1)))
-                            .otherwise(F.col(found_col)),
-                            f"miss_{g.group_id}": empty})
-            .drop(found_col))
-
-
-def _encode_multihot(df: DataFrame, g: G.Group, lookups: LookupSet, opts: EncodeOptions) -> DataFrame:
-    v = lookups.vocab_size(g.lookup_file)
-    vocab = _vocab(lookups, g.lookup_file)
-    keys_col = f"_keys_{g.group_id}"
-    df = df.withColumn(keys_col, g.key())
-    if g.max_keys is not None:
-        # Bounded key count: one equi-join per position; each probe is a hash lookup.
-        idx_cols = []
-        for p in range(g.max_keys):
-            out = f"_idx_{g.group_id}_{p}"
-            df = _join_lookup(df, F.get(F.col(keys_col), p), lookups, g.lookup_file, "local_index", out, opts)
-            idx_cols.append(out)
-        found = F.filter(F.array(*[F.col(c) for c in idx_cols]), lambda x: x.isNotNull())
-        return _finish_multihot(df, g, found, v).drop(keys_col, *idx_cols)
-    if v <= opts.map_max_keys:
-        # Small vocabulary (size checked above): an in-expression map, no join and no regroup.
-        rows = vocab.select("key", "local_index").collect()
-        keys = [r["key"] for r in rows]
-        values = [int(r["local_index"]) for r in rows]
-        mapping = (F.map_from_arrays(F.lit(keys), F.lit(values)) if rows else
-                   F.map_from_arrays(F.array().cast("array<string>"), F.array().cast("array<int>")))
-        found = F.filter(F.transform(F.col(keys_col), lambda k: mapping[k]), lambda x: x.isNotNull())
-        return _finish_multihot(df, g, found, v).drop(keys_col)
-    # Large vocabulary with free-length key lists: explode, join, regroup by line.
-    matched_col = f"_matched_{g.group_id}"
-    exploded = df.select(*LINE_KEY, F.explode(F.col(keys_col)).alias("key"))
-    right = _maybe_broadcast(vocab.select("key", "local_index"), v, opts)
-    matched = (exploded.join(right, "key")
-               .groupBy(*LINE_KEY).agg(F.collect_set("local_index").alias(matched_col)))
-    df = df.join(matched, LINE_KEY, "left")
-    found = F.coalesce(F.col(matched_col), F.array().cast("array<int>"))
-    return _finish_multihot(df, g, found, v).drop(keys_col, matched_col)
-
-
-def _encode_rate(df: DataFrame, g: G.Group, lookups: LookupSet, settings: ProfileSettings,
-                 opts: EncodeOptions) -> DataFrame:
-    rate = f"_rate_{g.group_id}"
-    df = _join_lookup(df, g.key(), lookups, g.lookup_file, "rate", rate, opts)
-    if settings.rate_buckets > 1:
-        slot = K.rate_slot(F.col(rate), settings.rate_width, settings.rate_buckets)
-        value = F.lit(1.0)
-    else:
-        slot = F.lit(1)
-        value = F.coalesce(F.col(rate), F.lit(0.0))
-    return (df.withColumns({f"slot_{g.group_id}": slot, f"value_{g.group_id}": value,
-                            f"miss_{g.group_id}": F.col(rate).isNull()})
-            .drop(rate))
+def _regroup(df: DataFrame, column: str, lookups: LookupSet, file: str, opts: EncodeOptions) -> DataFrame:
+    """Replace the key array in ``column`` by the distinct local indices found for it."""
+    vocab = _vocab(lookups, file).select("key", "local_index")
+    right = _maybe_broadcast(vocab, lookups.vocab_size(file), opts)
+    matched = (df.select(*LINE_KEY, F.explode(F.col(column)).alias("key"))
+               .join(right, "key")
+               .groupBy(*LINE_KEY).agg(F.collect_set("local_index").alias(column)))
+    return df.drop(column).join(matched, LINE_KEY, "left")
 
 
 def encode_groups(impressions: DataFrame, group_ids: list[str], settings: ProfileSettings,
-                  lookups: LookupSet, opts: EncodeOptions = EncodeOptions()) -> DataFrame:
-    """Add ``slot_<gid>``, ``miss_<gid>`` (and ``value_<gid>`` for rate groups) per group."""
-    df = add_key_columns(impressions, settings.length_step)
+                  lookups: LookupSet, opts: EncodeOptions = EncodeOptions(),
+                  keep: list[str] | None = None,
+                  extra_columns: dict[str, Column] | None = None) -> DataFrame:
+    """``keep`` columns (default: all input columns) plus ``slot_<gid>``, ``miss_<gid>`` and, for
+    rate groups, ``value_<gid>`` per group, plus ``extra_columns`` computed from the input.
+
+    Keys are computed in one projection and the impression columns no longer needed are dropped
+    before the joins, so the joined rows stay narrow enough for whole-stage code generation.
+    """
+    keep = list(dict.fromkeys([*LINE_KEY, *(keep if keep is not None else impressions.columns)]))
+    plan = _Plan()
     for gid in group_ids:
-        g = G.GROUPS_BY_ID[gid]
-        if g.kind == G.HOUR:
-            df = df.withColumns({f"slot_{gid}": F.col("hour") + 1, f"miss_{gid}": F.lit(False)})
-        elif g.kind == G.ONEHOT:
-            df = _encode_onehot(df, g, lookups, opts)
-        elif g.kind == G.MULTIHOT:
-            df = _encode_multihot(df, g, lookups, opts)
-        else:
-            df = _encode_rate(df, g, lookups, settings, opts)
-    return df
+        _plan_group(plan, G.GROUPS_BY_ID[gid], lookups, settings, opts)
+    extra = dict(extra_columns or {})
+    keyed = add_key_columns(impressions, settings.length_step)
+    narrow = keyed.select(*keep, "hour", *[e.alias(n) for n, e in {**plan.columns, **extra}.items()])
+    for column, file, value_col in plan.joins:
+        narrow = _join_value(narrow, column, lookups, file, value_col, opts)
+    for column, file in plan.regroups:
+        narrow = _regroup(narrow, column, lookups, file, opts)
+    return narrow.select(*keep, *[e.alias(n) for n, e in plan.finals.items()], *extra)
 
 
 def _group_entries(r: GroupRange) -> Column:
@@ -260,13 +275,13 @@ def encode(impressions: DataFrame, settings: ProfileSettings, layout: Layout, lo
            opts: EncodeOptions = EncodeOptions()) -> DataFrame:
     """``keep`` columns plus ``entries``: every enabled group's entries at global indices."""
     keep = keep if keep is not None else [*LINE_KEY, "label"]
-    df = encode_groups(impressions, [r.group_id for r in layout.ranges], settings, lookups, opts)
-    parts = [_group_entries(r) for r in layout.ranges]
-    first = layout.dimension + 1
+    extra, first = {}, layout.dimension + 1
     for c in custom:
-        df = df.withColumn(f"_custom_{c.group_id}", _custom_entries(c, first))
-        parts.append(F.col(f"_custom_{c.group_id}"))
+        extra[f"_custom_{c.group_id}"] = _custom_entries(c, first)
         first += c.width
+    df = encode_groups(impressions, [r.group_id for r in layout.ranges], settings, lookups, opts,
+                       keep=keep, extra_columns=extra)
+    parts = [_group_entries(r) for r in layout.ranges] + [F.col(name) for name in extra]
     entries = F.concat(*parts) if parts else F.array().cast(ENTRY_TYPE)
     return df.select(*keep, entries.cast(ENTRY_TYPE).alias("entries"))
 

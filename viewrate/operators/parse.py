@@ -54,19 +54,28 @@ def parse_lines(lines: DataFrame) -> DataFrame:
 
     Input: ``file_name``, ``line_no``, ``line`` and any other columns, which are kept.
     Strings are kept exactly (untrimmed, '' for missing); numbers of rejected lines are NULL.
+    The line is split once into a helper column that every field reads.
     """
-    fields = split_fields(F.coalesce(F.col("line"), F.lit("")))
+    split = lines.withColumn("_fields", split_fields(F.coalesce(F.col("line"), F.lit(""))))
+    fields = F.col("_fields")
     ts_value = field(fields, 7).try_cast("bigint")
-    typed = {"label": field(fields, 1).try_cast("double")}
+    reason = _reason(fields, ts_value)
+    typed = {"label": F.when(reason.isNull(), field(fields, 1).try_cast("double"))}
     for name, pos in IMPRESSION_FIELDS:
         raw = field(fields, pos)
-        typed[name] = (raw.try_cast(NUMERIC_TYPES[name]) if name in NUMERIC_TYPES
+        typed[name] = (F.when(reason.isNull(), raw.try_cast(NUMERIC_TYPES[name])) if name in NUMERIC_TYPES
                        else F.coalesce(raw, F.lit("")))
-    numeric = set(NUMERIC_TYPES) | {"label"}
-    return (lines
-            .withColumn("reject_reason", _reason(fields, ts_value))
-            .withColumns({name: F.when(F.col("reject_reason").isNull(), expr) if name in numeric
-                          else expr for name, expr in typed.items()}))
+    return split.withColumns({"reject_reason": reason, **typed}).drop("_fields")
+
+
+def parsed_distinct(log: DataFrame, columns: list[str]) -> DataFrame:
+    """``columns`` (plus ``reject_reason``) of every distinct line.
+
+    Deduplication runs on the parsed rows so its shuffle carries only the columns a caller
+    keeps; filtering on the reason happens after it, so the parse is evaluated once per row.
+    """
+    keep = list(dict.fromkeys([*LINE_KEY, *columns, "reject_reason"]))
+    return parse_lines(log).select(*keep).dropDuplicates(LINE_KEY)
 
 
 def valid_impressions(log: DataFrame, extra_columns: list[str] | None = None) -> DataFrame:
@@ -75,20 +84,30 @@ def valid_impressions(log: DataFrame, extra_columns: list[str] | None = None) ->
     ``extra_columns`` (such as ``arrived_at``) are carried along.
     """
     keep = VALID_COLUMNS + list(extra_columns or [])
-    return (parse_lines(log)
+    return (parsed_distinct(log, keep)
             .where(F.col("reject_reason").isNull())
-            .select(*keep)
-            .dropDuplicates(LINE_KEY))
+            .select(*keep))
 
 
 def rejected_lines(log: DataFrame) -> DataFrame:
     """One row per distinct rejected line: ``file_name, line_no, reason, line``."""
-    return (parse_lines(log)
+    return (parsed_distinct(log, ["line"])
             .where(F.col("reject_reason").isNotNull())
-            .select(*LINE_KEY, F.col("reject_reason").alias("reason"), "line")
-            .dropDuplicates(LINE_KEY))
+            .select(*LINE_KEY, F.col("reject_reason").alias("reason"), "line"))
 
 
 def distinct_lines(log: DataFrame) -> DataFrame:
     """The log with delivered copies of a line removed."""
     return log.dropDuplicates(LINE_KEY)
+
+
+def with_parse_parallelism(log: DataFrame) -> DataFrame:
+    """Spread the log over at least the cluster's default parallelism before parsing.
+
+    Parsing is CPU-bound; a log delivered as a few large files (or row groups) would otherwise
+    parse in a handful of tasks.  A log already split into enough partitions is left alone.
+    """
+    target = log.sparkSession.sparkContext.defaultParallelism
+    if log.rdd.getNumPartitions() < target:
+        return log.repartition(target)
+    return log

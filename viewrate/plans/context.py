@@ -29,7 +29,7 @@ class Workload:
         return read_table(self.spark, self.tables_dir, name)
 
     def log(self) -> DataFrame:
-        return self.table("impression_log")
+        return P.with_parse_parallelism(self.table("impression_log"))
 
     def valid(self, extra_columns: list[str] | None = None) -> DataFrame:
         """Distinct valid impressions, hash-partitioned by ``(file_name, line_no)``."""

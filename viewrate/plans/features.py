@@ -23,7 +23,7 @@ def group_slots(spark: SparkSession, tables_dir: str, group_ref: str) -> DataFra
     g = G.group(group_ref)
     w = Workload(spark, tables_dir)
     settings = default_profile((g.group_id,))
-    encoded = encode_groups(w.valid(), [g.group_id], settings, w.lookups)
+    encoded = encode_groups(w.valid(), [g.group_id], settings, w.lookups, keep=[])
     out = "slots" if g.kind == G.MULTIHOT else "slot"
     return encoded.select(*LINE_KEY, F.col(f"slot_{g.group_id}").alias(out))
 
@@ -50,8 +50,9 @@ def feat_taxonomy(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _with_hits(spark: SparkSession, tables_dir: str, group_id: str, hits) -> DataFrame:
     w = Workload(spark, tables_dir)
-    encoded = encode_groups(w.valid(), [group_id], default_profile((group_id,)), w.lookups)
-    return encoded.select(*LINE_KEY, hits.alias("hits"), F.col(f"slot_{group_id}").alias("slot"))
+    encoded = encode_groups(w.valid(), [group_id], default_profile((group_id,)), w.lookups, keep=[],
+                            extra_columns={"hits": hits})
+    return encoded.select(*LINE_KEY, "hits", F.col(f"slot_{group_id}").alias("slot"))
 
 
 def feat_ad_pref_match(spark: SparkSession, tables_dir: str) -> DataFrame:
