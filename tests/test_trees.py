@@ -89,3 +89,9 @@ def test_jobs_cover_every_dump_and_line(spark, small_dir):
     assert scores.where((F.col("score") <= 0) | (F.col("score") >= 1)).count() == 0
     codes = tree_jobs.tree_leaf_encode(spark, small_dir)
     assert codes.where(F.col("indices") != F.array_sort("indices")).count() == 0
+
+
+def test_honor_missing_follows_the_dump(spark):
+    _, ens = _ensemble(spark, DEMO)
+    df = spark.createDataFrame([(1.0, _dense(-1.0))], "label double, entries array<struct<index:int,value:double>>")
+    assert TS.score_ensemble(df, ens, 974, honor_missing=True).first()["score"] == pytest.approx(0.269589, abs=1e-6)

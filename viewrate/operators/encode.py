@@ -17,6 +17,7 @@ ascending without a sort.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable
 from dataclasses import dataclass, field
 
@@ -143,10 +144,9 @@ class _Plan:
 def _map_lookup(keys: Column, lookups: LookupSet, file: str) -> Column:
     """Local indices of ``keys`` through an in-expression map of a small vocabulary."""
     rows = _vocab(lookups, file).select("key", "local_index").collect()
-    names = [r["key"] for r in rows]
-    values = [int(r["local_index"]) for r in rows]
-    mapping = (F.map_from_arrays(F.lit(names), F.lit(values)) if rows else
-               F.map_from_arrays(F.array().cast("array<string>"), F.array().cast("array<int>")))
+    text = json.dumps({r["key"]: int(r["local_index"]) for r in rows})
+    # One JSON constant that Catalyst folds into a map literal once.
+    mapping = F.from_json(F.lit(text), "map<string,int>")
     return F.filter(F.transform(keys, lambda k: mapping[k]), lambda x: x.isNotNull())
 
 
@@ -199,22 +199,23 @@ def _plan_group(plan: _Plan, g: G.Group, lookups: LookupSet, settings: ProfileSe
                             f"miss_{gid}": empty})
 
 
-def _join_value(df: DataFrame, column: str, lookups: LookupSet, file: str, value_col: str,
-                opts: EncodeOptions) -> DataFrame:
-    """Replace the key in ``column`` by its ``value_col`` from ``file`` (NULL when absent)."""
-    right_alias = f"_lk{column}"
+def _lookup_side(column: str, lookups: LookupSet, file: str, value_col: str,
+                 opts: EncodeOptions) -> tuple[DataFrame, Column, Column]:
+    """The right side, join condition and looked-up value for replacing the key in ``column``.
+
+    Small files go through the shared broadcast table (one broadcast for all groups); a file too
+    large to broadcast is joined on its own and left to the planner.
+    """
+    alias = f"_lk{column}"
     shared, members = lookups.shared(opts.broadcast_max_keys)
-    left = df.alias("_l")
     if file in members:
-        right = F.broadcast(shared).alias(right_alias)
-        cond = shared_key(F.lit(file), F.col(f"_l.{column}")) == F.col(f"{right_alias}.fk")
+        right = F.broadcast(shared).alias(alias)
+        cond = shared_key(F.lit(file), F.col(column)) == F.col(f"{alias}.fk")
     else:
         table = lookups.vocabulary if value_col == "local_index" else lookups.rates
-        right = table.where(F.col("file") == file).alias(right_alias)
-        cond = F.col(f"_l.{column}") == F.col(f"{right_alias}.key")
-    return left.join(right, cond, "left").select(
-        *[F.col(f"_l.{c}") for c in df.columns if c != column],
-        F.col(f"{right_alias}.{value_col}").alias(column))
+        right = table.where(F.col("file") == file).select("key", value_col).alias(alias)
+        cond = F.col(column) == F.col(f"{alias}.key")
+    return right, cond, F.col(f"{alias}.{value_col}")
 
 
 def _regroup(df: DataFrame, column: str, lookups: LookupSet, file: str, opts: EncodeOptions) -> DataFrame:
@@ -244,8 +245,16 @@ def encode_groups(impressions: DataFrame, group_ids: list[str], settings: Profil
     extra = dict(extra_columns or {})
     keyed = add_key_columns(impressions, settings.length_step)
     narrow = keyed.select(*keep, "hour", *[e.alias(n) for n, e in {**plan.columns, **extra}.items()])
+    # The joins are chained without projections in between (each DataFrame step is analysed
+    # on its own, so fewer steps plan faster); every lookup side is read through its alias.
+    passthrough = [c for c in narrow.columns if c not in {j[0] for j in plan.joins}]
+    values = {}
+    joined = narrow
     for column, file, value_col in plan.joins:
-        narrow = _join_value(narrow, column, lookups, file, value_col, opts)
+        right, cond, value = _lookup_side(column, lookups, file, value_col, opts)
+        joined = joined.join(right, cond, "left")
+        values[column] = value
+    narrow = joined.select(*[F.col(c) for c in passthrough], *[v.alias(c) for c, v in values.items()])
     for column, file in plan.regroups:
         narrow = _regroup(narrow, column, lookups, file, opts)
     return narrow.select(*keep, *[e.alias(n) for n, e in plan.finals.items()], *extra)

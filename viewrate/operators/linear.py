@@ -12,6 +12,7 @@ per line.
 
 from __future__ import annotations
 
+import json
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -84,9 +85,15 @@ class LinearModel:
         return dense
 
 
+def weights_literal(weights: list[float]) -> Column:
+    """The weights as one array constant: a JSON text that Catalyst folds into a literal once,
+    instead of an expression node per weight."""
+    return F.from_json(F.lit(json.dumps([float(w) for w in weights])), "array<double>")
+
+
 def margin_expr(entries: Column, weights: list[float], intercept: float = 0.0) -> Column:
     """``intercept + sum(weight[index] * value)`` with the weights as an array literal."""
-    w = F.lit(weights) if weights else F.array().cast("array<double>")
+    w = weights_literal(weights)
     return F.aggregate(entries, F.lit(float(intercept)),
                        lambda acc, e: acc + F.coalesce(F.get(w, e["index"] - 1), F.lit(0.0)) * e["value"])
 

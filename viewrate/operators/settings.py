@@ -57,25 +57,19 @@ def properties(settings_lines: DataFrame) -> DataFrame:
             .agg(F.max_by("value", "line_no").alias("value")))
 
 
-def _number(props: DataFrame, key: str) -> DataFrame:
-    return props.where(F.col("key") == key).select("profile", F.col("value").alias(key))
-
-
 def load_settings(settings_lines: DataFrame) -> DataFrame:
     """One row per profile and group F01..F39 with ``SETTINGS_COLUMNS``."""
     props = properties(settings_lines)
-    profiles = props.select("profile").distinct()
-    numbers = profiles
-    for key in (LENGTH_STEP_KEY, RATE_WIDTH_KEY, RATE_BUCKETS_KEY):
-        numbers = numbers.join(_number(props, key), "profile", "left")
-    numbers = numbers.select(
-        "profile",
-        F.coalesce(F.col(LENGTH_STEP_KEY).try_cast("int"), F.lit(int(DEFAULT_LENGTH_STEP))).alias("length_step"),
+
+    def setting(key: str):
+        return F.max(F.when(F.col("key") == key, F.col("value")))
+
+    numbers = props.groupBy("profile").agg(
+        F.coalesce(setting(LENGTH_STEP_KEY).try_cast("int"), F.lit(int(DEFAULT_LENGTH_STEP))).alias("length_step"),
         # The bucket width is a 32-bit float in the original settings reader; widening it
         # keeps bucket edges identical (0.05 becomes 0.05000000074505806).
-        F.coalesce(F.col(RATE_WIDTH_KEY), F.lit(DEFAULT_RATE_WIDTH)).try_cast("float").cast("double").alias("rate_width"),
-        F.coalesce(F.col(RATE_BUCKETS_KEY).try_cast("int"), F.lit(int(DEFAULT_RATE_BUCKETS))).alias("rate_buckets"),
-    )
+        F.coalesce(setting(RATE_WIDTH_KEY), F.lit(DEFAULT_RATE_WIDTH)).try_cast("float").cast("double").alias("rate_width"),
+        F.coalesce(setting(RATE_BUCKETS_KEY).try_cast("int"), F.lit(int(DEFAULT_RATE_BUCKETS))).alias("rate_buckets"))
     switches = props.select("profile", F.col("key").alias("switch"), "value")
     # Every profile gets one row per declared group (39 literal structs, exploded in place).
     declared = F.array(*[F.struct(F.lit(g.group_id).alias("group_id"), F.lit(i).alias("group_order"),

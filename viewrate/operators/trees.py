@@ -96,6 +96,7 @@ class Node:
     yes: int | None
     no: int | None
     leaf_value: float | None
+    missing: int | None = None
 
 
 @dataclass
@@ -115,7 +116,8 @@ def collect_ensembles(nodes: DataFrame) -> list[Ensemble]:
     for r in nodes.collect():
         tree = by_model.setdefault(r["model"], {}).setdefault(int(r["tree"]), {})
         tree[int(r["node_id"])] = Node(int(r["node_id"]), bool(r["is_leaf"]), r["feature_index"],
-                                       r["threshold"], r["yes"], r["no"], r["leaf_value"])
+                                       r["threshold"], r["yes"], r["no"], r["leaf_value"],
+                                       r["missing"])
     return [Ensemble(m, trees) for m, trees in sorted(by_model.items())]
 
 
@@ -129,15 +131,17 @@ def _x(k: int) -> Column:
     return F.col(f"_x{k}")
 
 
-def _score_tree(tree: dict[int, Node], node_id: int, dimension: int) -> Column:
+def _score_tree(tree: dict[int, Node], node_id: int, dimension: int, honor_missing: bool) -> Column:
     n = tree[node_id]
     if n.is_leaf:
         return F.lit(float(n.leaf_value if n.leaf_value is not None else 0.0))
     if n.feature_index > dimension:
         return F.lit(0.0)
     x = _x(n.feature_index)
-    yes, no = _score_tree(tree, n.yes, dimension), _score_tree(tree, n.no, dimension)
-    return (F.when(F.isnan(x), F.lit(0.0)).when(x < 0, no)
+    yes = _score_tree(tree, n.yes, dimension, honor_missing)
+    no = _score_tree(tree, n.no, dimension, honor_missing)
+    missing = _score_tree(tree, n.missing, dimension, honor_missing) if honor_missing else no
+    return (F.when(F.isnan(x), F.lit(0.0)).when(x < 0, missing)
             .when(x < F.lit(n.threshold), yes).otherwise(no))
 
 
@@ -161,13 +165,15 @@ def _with_features(samples: DataFrame, ens: Ensemble) -> DataFrame:
     return samples.withColumns({f"_x{k}": c for k, c in cols.items()})
 
 
-def score_ensemble(samples: DataFrame, ens: Ensemble, dimension: int) -> DataFrame:
+def score_ensemble(samples: DataFrame, ens: Ensemble, dimension: int,
+                   honor_missing: bool = False) -> DataFrame:
     """Add ``score`` = sigmoid(sum of leaf values) with the missing/negative routing: a NaN
-    feature (or one beyond the dimension) zeroes the tree, a negative value goes to ``no``,
+    feature (or one beyond the dimension) zeroes the tree, a negative value counts as missing
+    and goes to ``no`` (or, with ``honor_missing``, to the split's own missing child),
     otherwise ``x < t`` goes to ``yes``."""
     total = F.lit(0.0)
     for t in sorted(ens.trees):
-        total = total + _score_tree(ens.trees[t], 0, dimension)
+        total = total + _score_tree(ens.trees[t], 0, dimension, honor_missing)
     out = _with_features(samples, ens).withColumn("score", 1.0 / (1.0 + F.exp(-total)))
     return out.drop(*[f"_x{k}" for k in ens.features])
 

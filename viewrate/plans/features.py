@@ -103,6 +103,138 @@ def feat_video_creative_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
     return group_slots(spark, tables_dir, "F29")
 
 
+
+# The remaining groups, each standing alone in the same way.
+
+def feat_hour_client(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hour of day crossed with client type, one-hot."""
+    return group_slots(spark, tables_dir, "F03")
+
+
+def feat_hour_device(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hour of day crossed with device type, one-hot."""
+    return group_slots(spark, tables_dir, "F04")
+
+
+def feat_hour_os(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hour of day crossed with operating system, one-hot."""
+    return group_slots(spark, tables_dir, "F05")
+
+
+def feat_channel(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Channel, one-hot."""
+    return group_slots(spark, tables_dir, "F06")
+
+
+def feat_os(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Operating system, one-hot."""
+    return group_slots(spark, tables_dir, "F07")
+
+
+def feat_device(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Device type, one-hot."""
+    return group_slots(spark, tables_dir, "F08")
+
+
+def feat_sex(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """User sex, one-hot."""
+    return group_slots(spark, tables_dir, "F15")
+
+
+def feat_age(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """User age band as text, one-hot (no numeric binning)."""
+    return group_slots(spark, tables_dir, "F17")
+
+
+def feat_sex_age(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sex crossed with age band, one-hot."""
+    return group_slots(spark, tables_dir, "F19")
+
+
+def feat_creative(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Creative, one-hot."""
+    return group_slots(spark, tables_dir, "F20")
+
+
+def feat_slot_client_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Historical rate of slot crossed with client type, bucketed."""
+    return group_slots(spark, tables_dir, "F23")
+
+
+def feat_city_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Historical rate of the city, bucketed."""
+    return group_slots(spark, tables_dir, "F24")
+
+
+def feat_city(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """City, one-hot."""
+    return group_slots(spark, tables_dir, "F25")
+
+
+def feat_video(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Video, one-hot."""
+    return group_slots(spark, tables_dir, "F26")
+
+
+def feat_video_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Historical rate of the video, bucketed."""
+    return group_slots(spark, tables_dir, "F27")
+
+
+def feat_video_creative(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Video crossed with creative, one-hot; the largest vocabulary."""
+    return group_slots(spark, tables_dir, "F28")
+
+
+def feat_sub_channel(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sub-channel, one-hot."""
+    return group_slots(spark, tables_dir, "F30")
+
+
+def feat_sub_channel_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Historical rate of the sub-channel, bucketed."""
+    return group_slots(spark, tables_dir, "F31")
+
+
+def feat_sub_channel_sub_industry(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sub-channel crossed with ad sub-industry, one-hot."""
+    return group_slots(spark, tables_dir, "F32")
+
+
+def feat_sub_channel_sub_industry_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Historical rate of sub-channel crossed with ad sub-industry, bucketed."""
+    return group_slots(spark, tables_dir, "F33")
+
+
+def feat_channel_industry(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Channel crossed with ad industry, one-hot."""
+    return group_slots(spark, tables_dir, "F34")
+
+
+def feat_channel_industry_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Historical rate of channel crossed with ad industry, bucketed."""
+    return group_slots(spark, tables_dir, "F35")
+
+
+def feat_slot_sub_channel(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Slot crossed with sub-channel, one-hot."""
+    return group_slots(spark, tables_dir, "F36")
+
+
+def feat_slot_sub_channel_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Historical rate of slot crossed with sub-channel, bucketed."""
+    return group_slots(spark, tables_dir, "F37")
+
+
+def feat_slot_channel(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Slot crossed with channel, one-hot."""
+    return group_slots(spark, tables_dir, "F38")
+
+
+def feat_slot_channel_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Historical rate of slot crossed with channel, bucketed."""
+    return group_slots(spark, tables_dir, "F39")
+
 # Reference SQL (DuckDB) of the single-group jobs, over the valid-line and lookup-loader rules.
 _PRELUDE = "WITH " + ingest.LINE_RULES_SQL + ",\n" + lookup_jobs.LOOKUP_RULES_SQL + """,
 sizes AS (SELECT file, count(*) AS v FROM vocab GROUP BY file),
@@ -188,3 +320,37 @@ FEATURE_SQL = {
     "feat_creative_rate": FEAT_CREATIVE_RATE_SQL, "feat_slot_client": FEAT_SLOT_CLIENT_SQL,
     "feat_video_creative_rate": FEAT_VIDEO_CREATIVE_RATE_SQL,
 }
+
+
+_EXTRA_ONEHOT_KEYS = {
+    "feat_hour_client": ("cpv_timeStamp_clientType.conf", "CAST(h.hour AS VARCHAR) || '_' || h.client_type"),
+    "feat_hour_device": ("cpv_timeStamp_deviceType.conf", "CAST(h.hour AS VARCHAR) || '_' || h.device_type"),
+    "feat_hour_os": ("cpv_timeStamp_osType.conf", "CAST(h.hour AS VARCHAR) || '_' || h.os_type"),
+    "feat_channel": ("cpv_channel.conf", "h.channel"),
+    "feat_os": ("cpv_osType.conf", "h.os_type"),
+    "feat_device": ("cpv_deviceType.conf", "h.device_type"),
+    "feat_sex": ("cpv_userSex.conf", "h.user_sex"),
+    "feat_age": ("cpv_userAge.conf", "h.user_age"),
+    "feat_sex_age": ("cpv_userSex_userAge.conf", "h.user_sex || '_' || h.user_age"),
+    "feat_creative": ("cpv_ideaId.conf", "h.creative_id"),
+    "feat_city": ("cpv_cityId.conf", "h.city_id"),
+    "feat_video": ("cpv_videoId.conf", "h.video_id"),
+    "feat_video_creative": ("cpv_videoId_ideaId.conf", "h.video_id || '_' || h.creative_id"),
+    "feat_sub_channel": ("cpv_subChannel.conf", "h.sub_channel"),
+    "feat_sub_channel_sub_industry": ("cpv_subChannel_adSubIndustry.conf", "h.sub_channel || '_' || h.ad_sub_industry"),
+    "feat_channel_industry": ("cpv_channel_adIndustry.conf", "h.channel || '_' || h.ad_industry"),
+    "feat_slot_sub_channel": ("cpv_adxPId_subChannel.conf", "h.slot_id || '_' || h.sub_channel"),
+    "feat_slot_channel": ("cpv_adxPId_channel.conf", "h.slot_id || '_' || h.channel"),
+}
+_EXTRA_RATE_KEYS = {
+    "feat_slot_client_rate": ("cpv_adxPId_clientTypeVTR.conf", "h.slot_id || '_' || h.client_type"),
+    "feat_city_rate": ("cpv_cityIdVTR.conf", "h.city_id"),
+    "feat_video_rate": ("cpv_videoIdVTR.conf", "h.video_id"),
+    "feat_sub_channel_rate": ("cpv_subChannelVTR.conf", "h.sub_channel"),
+    "feat_sub_channel_sub_industry_rate": ("cpv_subChannel_adSubIndustryVTR.conf", "h.sub_channel || '_' || h.ad_sub_industry"),
+    "feat_channel_industry_rate": ("cpv_channel_adIndustryVTR.conf", "h.channel || '_' || h.ad_industry"),
+    "feat_slot_sub_channel_rate": ("cpv_adxPId_subChannelVTR.conf", "h.slot_id || '_' || h.sub_channel"),
+    "feat_slot_channel_rate": ("cpv_adxPId_channelVTR.conf", "h.slot_id || '_' || h.channel"),
+}
+FEATURE_SQL.update({name: _onehot_sql(*spec) for name, spec in _EXTRA_ONEHOT_KEYS.items()})
+FEATURE_SQL.update({name: _rate_sql(*spec) for name, spec in _EXTRA_RATE_KEYS.items()})
