@@ -53,8 +53,8 @@ class LookupSet:
     def from_lines(cls, lookup_lines: DataFrame, validate: bool = True) -> "LookupSet":
         vocabulary = L.read_vocabulary(lookup_lines).persist(StorageLevel.MEMORY_AND_DISK)
         rates = L.read_rate_table(lookup_lines).persist(StorageLevel.MEMORY_AND_DISK)
-        vocab_sizes = L.validate_vocabulary(vocabulary) if validate else L.table_sizes(vocabulary)
-        return cls(vocabulary, rates, vocab_sizes, L.table_sizes(rates))
+        vocab_sizes, rate_sizes = L.checked_sizes(vocabulary, rates, validate)
+        return cls(vocabulary, rates, vocab_sizes, rate_sizes)
 
     def vocab_size(self, file: str) -> int:
         return self.vocab_sizes.get(file, 0)

@@ -47,15 +47,16 @@ def read_vocabulary(lookup_lines: DataFrame) -> DataFrame:
             .agg(F.min_by(F.col("value_text").try_cast("int"), F.col("line_no")).alias("local_index")))
 
 
-def validate_vocabulary(vocabulary: DataFrame) -> dict[str, int]:
-    """Fail when any vocabulary file breaks the 1..V rule; else return the key count per file.
-    One aggregate: at most one row per file reaches the driver."""
-    stats = vocabulary.groupBy("file").agg(
+def _vocabulary_stats(vocabulary: DataFrame) -> DataFrame:
+    return vocabulary.groupBy("file").agg(
         F.count("*").alias("keys"),
         F.count("local_index").alias("indexed"),
         F.countDistinct("local_index").alias("distinct_indices"),
         F.min("local_index").alias("min_index"),
-        F.max("local_index").alias("max_index")).collect()
+        F.max("local_index").alias("max_index"))
+
+
+def _check(stats: list) -> dict[str, int]:
     bad = [r for r in stats if not (r["indexed"] == r["keys"] == r["distinct_indices"]
                                     and r["min_index"] == 1 and r["max_index"] == r["keys"])]
     if bad:
@@ -65,6 +66,31 @@ def validate_vocabulary(vocabulary: DataFrame) -> dict[str, int]:
     return {r["file"]: int(r["keys"]) for r in stats}
 
 
+def validate_vocabulary(vocabulary: DataFrame) -> dict[str, int]:
+    """Fail when any vocabulary file breaks the 1..V rule; else return the key count per file.
+    One aggregate: at most one row per file reaches the driver."""
+    return _check(_vocabulary_stats(vocabulary).collect())
+
+
+def checked_sizes(vocabulary: DataFrame, rates: DataFrame,
+                  validate: bool = True) -> tuple[dict[str, int], dict[str, int]]:
+    """Key counts of every vocabulary and rate file in one job (one row per file reaches the
+    driver); vocabularies breaking the 1..V rule fail the load when ``validate``."""
+    rate_stats = rates.groupBy("file").agg(F.count("*").alias("keys")).select(
+        "file", "keys", F.col("keys").alias("indexed"), F.col("keys").alias("distinct_indices"),
+        F.lit(1).cast("long").alias("min_index"), F.col("keys").alias("max_index"),
+        F.lit(True).alias("is_rate"))
+    stats = (_vocabulary_stats(vocabulary).withColumn("is_rate", F.lit(False))
+             .unionByName(rate_stats.select(*_vocabulary_stats(vocabulary).columns, "is_rate")
+                          .withColumn("min_index", F.col("min_index").cast("int"))
+                          .withColumn("max_index", F.col("max_index").cast("int")))
+             .collect())
+    vocab_rows = [r for r in stats if not r["is_rate"]]
+    vocab_sizes = _check(vocab_rows) if validate else {r["file"]: int(r["keys"]) for r in vocab_rows}
+    rate_sizes = {r["file"]: int(r["keys"]) for r in stats if r["is_rate"]}
+    return vocab_sizes, rate_sizes
+
+
 def _rate_lines(lookup_lines: DataFrame) -> DataFrame:
     rate = F.col("value_text").try_cast("double")
     usable = rate.isNotNull() & ~F.isnan(rate) & (rate >= 0)

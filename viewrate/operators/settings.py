@@ -58,29 +58,32 @@ def properties(settings_lines: DataFrame) -> DataFrame:
 
 
 def load_settings(settings_lines: DataFrame) -> DataFrame:
-    """One row per profile and group F01..F39 with ``SETTINGS_COLUMNS``."""
-    props = properties(settings_lines)
+    """One row per profile and group F01..F39 with ``SETTINGS_COLUMNS``.
 
-    def setting(key: str):
-        return F.max(F.when(F.col("key") == key, F.col("value")))
+    Each profile's properties become one map, and the 39 declared groups are read from it in
+    place: two small aggregations and no join.
+    """
+    per_profile = properties(settings_lines).groupBy("profile").agg(
+        F.map_from_entries(F.collect_list(F.struct("key", "value"))).alias("props"))
+
+    def prop(key: str):
+        return F.col("props")[F.lit(key)]
 
-    numbers = props.groupBy("profile").agg(
-        F.coalesce(setting(LENGTH_STEP_KEY).try_cast("int"), F.lit(int(DEFAULT_LENGTH_STEP))).alias("length_step"),
-        # The bucket width is a 32-bit float in the original settings reader; widening it
-        # keeps bucket edges identical (0.05 becomes 0.05000000074505806).
-        F.coalesce(setting(RATE_WIDTH_KEY), F.lit(DEFAULT_RATE_WIDTH)).try_cast("float").cast("double").alias("rate_width"),
-        F.coalesce(setting(RATE_BUCKETS_KEY).try_cast("int"), F.lit(int(DEFAULT_RATE_BUCKETS))).alias("rate_buckets"))
-    switches = props.select("profile", F.col("key").alias("switch"), "value")
-    # Every profile gets one row per declared group (39 literal structs, exploded in place).
     declared = F.array(*[F.struct(F.lit(g.group_id).alias("group_id"), F.lit(i).alias("group_order"),
                                   F.lit(g.switch_property).alias("switch"))
                          for i, g in enumerate(GROUPS)])
-    enabled = (F.col("value").isNotNull() & F.col("value").rlike(INTEGER_PATTERN)
-               & (F.col("value").try_cast("decimal(38,0)") > 0))
-    return (numbers.select("*", F.inline(declared))
-            .join(switches, ["profile", "switch"], "left")
-            .select("profile", "group_id", "switch", F.coalesce(enabled, F.lit(False)).alias("enabled"),
-                    "length_step", "rate_width", "rate_buckets", "group_order"))
+    rows = per_profile.select(
+        "profile", "props",
+        F.coalesce(prop(LENGTH_STEP_KEY).try_cast("int"), F.lit(int(DEFAULT_LENGTH_STEP))).alias("length_step"),
+        # The bucket width is a 32-bit float in the original settings reader; widening it
+        # keeps bucket edges identical (0.05 becomes 0.05000000074505806).
+        F.coalesce(prop(RATE_WIDTH_KEY), F.lit(DEFAULT_RATE_WIDTH)).try_cast("float").cast("double").alias("rate_width"),
+        F.coalesce(prop(RATE_BUCKETS_KEY).try_cast("int"), F.lit(int(DEFAULT_RATE_BUCKETS))).alias("rate_buckets"),
+        F.inline(declared))
+    value = F.col("props")[F.col("switch")]
+    enabled = F.coalesce(value.rlike(INTEGER_PATTERN) & (value.try_cast("decimal(38,0)") > 0), F.lit(False))
+    return rows.select("profile", "group_id", "switch", enabled.alias("enabled"), "length_step",
+                       "rate_width", "rate_buckets", "group_order")
 
 
 def collect_profile(settings: DataFrame, profile: str) -> ProfileSettings:

@@ -4,9 +4,9 @@ A dump is ``booster[n]:`` blocks of node lines -- ``id:[fK<t] yes=a,no=b,missing
 split on global feature index K, ``id:leaf=v,...`` for a leaf.  Blocks without a leaf are
 skipped; kept blocks are trees 0, 1, ... in file order.  Children are linked by id.
 
-Scoring compiles each tree into one nested ``CASE WHEN`` column (the node table of a dump is
+Scoring compiles each tree into one nested ``CASE WHEN`` expression (the node table of a dump is
 small: at most a few thousand nodes) and sums the trees, so scoring every impression is one
-projection inside whole-stage code generation, with no join and no Python.
+projection, with no join and no Python on the executors.
 """
 
 from __future__ import annotations
@@ -77,11 +77,20 @@ def dangling_children(nodes: DataFrame) -> DataFrame:
 
 
 def validate_nodes(nodes: DataFrame) -> None:
+    """Fail on splits naming child ids absent from their tree (one distributed anti-join)."""
     bad = dangling_children(nodes).select("model").distinct().collect()
     if bad:
         raise TreeDumpError("splits name missing child ids in: " + ", ".join(r["model"] for r in bad))
 
 
+def validate_ensembles(ensembles: list["Ensemble"]) -> None:
+    """The same check on node tables already on the driver for compiling."""
+    bad = sorted({e.model for e in ensembles for tree in e.trees.values() for n in tree.values()
+                  if not n.is_leaf and any(c not in tree for c in (n.yes, n.no, n.missing))})
+    if bad:
+        raise TreeDumpError("splits name missing child ids in: " + ", ".join(bad))
+
+
 def used_features(nodes: DataFrame) -> DataFrame:
     """``model, feature_index`` of every feature some split uses."""
     return nodes.where(~F.col("is_leaf")).select("model", "feature_index").distinct()
@@ -127,37 +136,41 @@ def feature_value_columns(entries: Column, features: list[int]) -> dict[int, Col
     return {k: F.coalesce(as_map[F.lit(k)], F.lit(0.0)) for k in features}
 
 
-def _x(k: int) -> Column:
-    return F.col(f"_x{k}")
+def _x(k: int) -> str:
+    return f"`_x{k}`"
 
 
-def _score_tree(tree: dict[int, Node], node_id: int, dimension: int, honor_missing: bool) -> Column:
+def _num(value: float | None) -> str:
+    return f"{float(value if value is not None else 0.0)!r}D"
+
+
+def _score_tree(tree: dict[int, Node], node_id: int, dimension: int, honor_missing: bool) -> str:
+    """SQL text of one tree's contribution (compiled once, parsed by Spark in one call)."""
     n = tree[node_id]
     if n.is_leaf:
-        return F.lit(float(n.leaf_value if n.leaf_value is not None else 0.0))
+        return _num(n.leaf_value)
     if n.feature_index > dimension:
-        return F.lit(0.0)
+        return "0.0D"
     x = _x(n.feature_index)
     yes = _score_tree(tree, n.yes, dimension, honor_missing)
     no = _score_tree(tree, n.no, dimension, honor_missing)
     missing = _score_tree(tree, n.missing, dimension, honor_missing) if honor_missing else no
-    return (F.when(F.isnan(x), F.lit(0.0)).when(x < 0, missing)
-            .when(x < F.lit(n.threshold), yes).otherwise(no))
+    return (f"CASE WHEN isnan({x}) THEN 0.0D WHEN {x} < 0 THEN ({missing}) "
+            f"WHEN {x} < {_num(n.threshold)} THEN ({yes}) ELSE ({no}) END")
 
 
-def _leaf_tree(tree: dict[int, Node], node_id: int, dimension: int) -> Column:
+def _leaf_tree(tree: dict[int, Node], node_id: int, dimension: int) -> str:
+    """SQL text of the node id one tree's walk stops at, under the leaf-encoding routing."""
     n = tree[node_id]
     if n.is_leaf:
-        return F.lit(node_id)
+        return str(node_id)
     if n.feature_index > dimension:
-        return F.lit(0)
+        return "0"
     x = _x(n.feature_index)
     yes, no = _leaf_tree(tree, n.yes, dimension), _leaf_tree(tree, n.no, dimension)
-    zero_right = n.threshold == ZERO_RIGHT_THRESHOLD
-    branch = F.when(x < F.lit(n.threshold), yes).otherwise(no)
-    if zero_right:
-        branch = F.when(x == 0, no).otherwise(branch)
-    return F.when(F.isnan(x), F.lit(0)).otherwise(branch)
+    zero_right = f"WHEN {x} = 0 THEN ({no}) " if n.threshold == ZERO_RIGHT_THRESHOLD else ""
+    return (f"CASE WHEN isnan({x}) THEN 0 {zero_right}"
+            f"WHEN {x} < {_num(n.threshold)} THEN ({yes}) ELSE ({no}) END")
 
 
 def _with_features(samples: DataFrame, ens: Ensemble) -> DataFrame:
@@ -171,10 +184,9 @@ def score_ensemble(samples: DataFrame, ens: Ensemble, dimension: int,
     feature (or one beyond the dimension) zeroes the tree, a negative value counts as missing
     and goes to ``no`` (or, with ``honor_missing``, to the split's own missing child),
     otherwise ``x < t`` goes to ``yes``."""
-    total = F.lit(0.0)
-    for t in sorted(ens.trees):
-        total = total + _score_tree(ens.trees[t], 0, dimension, honor_missing)
-    out = _with_features(samples, ens).withColumn("score", 1.0 / (1.0 + F.exp(-total)))
+    total = " + ".join(f"({_score_tree(ens.trees[t], 0, dimension, honor_missing)})"
+                       for t in sorted(ens.trees)) or "0.0D"
+    out = _with_features(samples, ens).withColumn("score", F.expr(f"1.0D / (1.0D + exp(-({total})))"))
     return out.drop(*[f"_x{k}" for k in ens.features])
 
 
@@ -185,8 +197,8 @@ def leaf_indices(samples: DataFrame, ens: Ensemble, dimension: int,
     for t in sorted(ens.trees):
         if t == 0:
             continue
-        parts.append(_leaf_tree(ens.trees[t], 0, dimension) + (1 + stride * (t - 1)))
-    indices = F.array(*parts) if parts else F.array().cast("array<int>")
+        parts.append(f"({_leaf_tree(ens.trees[t], 0, dimension)}) + {1 + stride * (t - 1)}")
+    indices = F.expr(f"array({', '.join(parts)})") if parts else F.array().cast("array<int>")
     out = _with_features(samples, ens).withColumn("indices", indices.cast("array<int>"))
     return out.drop(*[f"_x{k}" for k in ens.features])
 

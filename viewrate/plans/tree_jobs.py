@@ -27,6 +27,13 @@ def _nodes(w: Workload) -> DataFrame:
     return nodes
 
 
+def _ensembles(w: Workload) -> list[TS.Ensemble]:
+    """Every dump's trees on the driver, checked for dangling children there."""
+    ensembles = TS.collect_ensembles(TS.tree_node_table(w.table("tree_dumps")))
+    TS.validate_ensembles(ensembles)
+    return ensembles
+
+
 def tree_node_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per node of every dump; fails on splits naming missing children."""
     return _nodes(Workload(spark, tables_dir)).select(*TS.NODE_COLUMNS)
@@ -45,7 +52,7 @@ def _encoded_slice(w: Workload) -> tuple[DataFrame, int]:
 def score_tree_dump(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every valid impression scored by every dump: ``model, file_name, line_no, score``."""
     w = Workload(spark, tables_dir)
-    ensembles = TS.collect_ensembles(_nodes(w))
+    ensembles = _ensembles(w)
     samples, dimension = _encoded_slice(w)
     parts = [TS.score_ensemble(samples, ens, dimension)
              .select(F.lit(ens.model).alias("model"), *LINE_KEY, "score") for ens in ensembles]
@@ -54,7 +61,7 @@ def score_tree_dump(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def leaf_codes(w: Workload, models: list[str] | None = None) -> DataFrame:
     """Leaf indices and text of every valid impression for each dump (or the named ones)."""
-    ensembles = [e for e in TS.collect_ensembles(_nodes(w)) if models is None or e.model in models]
+    ensembles = [e for e in _ensembles(w) if models is None or e.model in models]
     samples, dimension = _encoded_slice(w)
     parts = []
     for ens in ensembles:
