@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import tempfile
 
 import pytest
 from pyspark.sql import functions as F
@@ -122,3 +123,21 @@ def test_key_cardinality_within_five_percent(spark, small_dir):
     names = ["slot_id", "creative_id", "video_id", "cookie", "city_id", "video_creative"]
     for name, want in zip(names, exact):
         assert abs(got[name] - want) <= 0.05 * want
+
+
+def test_raw_text_log_reads_like_the_table(spark, tiny_dir):
+    from viewrate.sources.files import read_log_text
+    log = Workload(spark, tiny_dir).table("impression_log")
+    folder = tempfile.mkdtemp(prefix="raw-log-")
+    # Two text files written from the table's lines, in line order.
+    lines = log.dropDuplicates(["file_name", "line_no"]).orderBy("file_name", "line_no")
+    for i, name in enumerate([r["file_name"] for r in lines.select("file_name").distinct().limit(2).collect()]):
+        rows = [r["line"] for r in lines.where(F.col("file_name") == name).collect()]
+        with open(f"{folder}/part-{i}.log", "w", encoding="utf-8") as out:
+            out.write("\n".join(rows) + "\n")
+    raw = read_log_text(spark, folder)
+    assert raw.count() == sum(1 for _ in open(f"{folder}/part-0.log", encoding="utf-8")) + \
+        sum(1 for _ in open(f"{folder}/part-1.log", encoding="utf-8"))
+    parsed = P.valid_impressions(raw)
+    assert parsed.count() > 0
+    assert raw.where(F.col("arrived_at").isNull()).count() == 0

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from viewrate.operators import trees as TS
 from viewrate.plans import tree_jobs
+from viewrate.plans.context import Workload
 
 # Made-up dump: tree 0 a single leaf, tree 1 (header booster[55]) of depth 4.
 TREE_1 = """booster[55]:
@@ -84,7 +85,7 @@ def test_missing_child_fails(spark):
 def test_jobs_cover_every_dump_and_line(spark, small_dir):
     scores = tree_jobs.score_tree_dump(spark, small_dir)
     dumps = tree_jobs.tree_node_table(spark, small_dir).select("model").distinct().count()
-    lines = tree_jobs.Workload(spark, small_dir).valid().count()
+    lines = Workload(spark, small_dir).valid().count()
     assert scores.count() == dumps * lines
     assert scores.where((F.col("score") <= 0) | (F.col("score") >= 1)).count() == 0
     codes = tree_jobs.tree_leaf_encode(spark, small_dir)

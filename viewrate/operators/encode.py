@@ -301,9 +301,9 @@ def encoded_dimension(layout: Layout, custom: tuple[CustomGroup, ...] = ()) -> i
 
 def sample_text(label: Column, entries: Column) -> Column:
     """A sparse sample line: label, then `` index:value`` per entry, numbers as JVM doubles."""
-    items = F.transform(entries, lambda e: F.concat(e["index"].cast("string"), F.lit(":"),
+    items = F.transform(entries, lambda e: F.concat(F.lit(" "), e["index"].cast("string"), F.lit(":"),
                                                     jvm_double_text(e["value"])))
-    return F.concat_ws(" ", jvm_double_text(label), F.array_join(items, " "))
+    return F.concat(jvm_double_text(label), F.array_join(items, ""))
 
 
 def single_group_layout(group_id: str, lookups: LookupSet, settings: ProfileSettings) -> Layout:

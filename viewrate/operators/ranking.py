@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from viewrate.session import work_root
+
 RANGE_COL = "_range"
 
 
@@ -30,8 +32,7 @@ def running_totals(df: DataFrame, partition_cols: list[str], order_col: str,
 
     Rows must be distinct in ``partition_cols + [order_col]`` (aggregate ties first).
     """
-    from viewrate.session import work_root
-    work_root(df.sparkSession)  # makes sure a checkpoint folder is set
+    work_root(df.sparkSession)
     values = {f"_v{i}": expr for i, expr in enumerate(sums.values())}
     ranged = (df.withColumns(values)
               .repartitionByRange(_num_ranges(df, num_ranges), *[F.col(c) for c in partition_cols],

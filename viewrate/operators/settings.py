@@ -75,8 +75,8 @@ def load_settings(settings_lines: DataFrame) -> DataFrame:
     rows = per_profile.select(
         "profile", "props",
         F.coalesce(prop(LENGTH_STEP_KEY).try_cast("int"), F.lit(int(DEFAULT_LENGTH_STEP))).alias("length_step"),
-        # The bucket width is a 32-bit float in the original settings reader; widening it
-        # keeps bucket edges identical (0.05 becomes 0.05000000074505806).
+        # Settings store the bucket width as a 32-bit float; widening that float keeps the
+        # bucket edges existing lookups were built with (0.05 becomes 0.05000000074505806).
         F.coalesce(prop(RATE_WIDTH_KEY), F.lit(DEFAULT_RATE_WIDTH)).try_cast("float").cast("double").alias("rate_width"),
         F.coalesce(prop(RATE_BUCKETS_KEY).try_cast("int"), F.lit(int(DEFAULT_RATE_BUCKETS))).alias("rate_buckets"),
         F.inline(declared))

@@ -208,5 +208,5 @@ def leaf_dimension(ens: Ensemble, stride: int = LEAF_STRIDE) -> int:
 
 
 def leaf_text(label: Column, indices: Column) -> Column:
-    items = F.transform(indices, lambda i: F.concat(i.cast("string"), F.lit(":1.0")))
-    return F.concat_ws(" ", jvm_double_text(label), F.array_join(items, " "))
+    items = F.transform(indices, lambda i: F.concat(F.lit(" "), i.cast("string"), F.lit(":1.0")))
+    return F.concat(jvm_double_text(label), F.array_join(items, ""))

@@ -1,7 +1,6 @@
 """Text folders in and out: raw text with line numbers, text sinks and versioned commits.
 
-Lookup files and settings are small text files in the original deployment; on a cluster they
-live in a shared folder.  Writes that must replace a set of files all at once go to a new
+Lookup files and settings are small text files; on a cluster they live in a shared folder.  Writes that must replace a set of files all at once go to a new
 version folder; a version becomes visible only after Spark has committed it (``_SUCCESS``), and
 readers take the newest committed version, so a failed or half-written update is never read and
 nothing is deleted.
@@ -33,6 +32,20 @@ def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
             .select("file_name", (F.col("pos") + 1).cast("long").alias("line_no"), "line", *extra))
 
 
+def read_log_text(spark: SparkSession, path: str) -> DataFrame:
+    """Raw log text files as the log table: ``file_name, line_no, line, arrived_at``.
+
+    A file's lines arrive with it, so ``arrived_at`` is the file's modification time.  Log files
+    are rolled small enough to be read whole; the line number is the position in the file.
+    """
+    raw = spark.read.text(path, wholetext=True).select(
+        F.input_file_name().alias("file_name"),
+        F.col("_metadata.file_modification_time").alias("arrived_at"), "value")
+    body = F.regexp_replace(F.col("value"), r"\n\z", "")
+    return (raw.select("file_name", "arrived_at", F.posexplode(F.split(body, "\n")).alias("pos", "line"))
+            .select("file_name", (F.col("pos") + 1).cast("long").alias("line_no"), "line", "arrived_at"))
+
+
 def write_text(df: DataFrame, column: str, path: str, partition_by: list[str] | None = None) -> str:
     """Write one string column as text lines (optionally one folder per partition value)."""
     writer = df.select(*(partition_by or []), F.col(column).alias("value")).write.mode("errorifexists")
