@@ -32,6 +32,13 @@ def test_load_model_matches_reference_sql(spark, small_dir):
     assert_same_rows(scoring_jobs.load_linear_model(spark, small_dir), con, scoring_jobs.LOAD_LINEAR_MODEL_SQL)
 
 
+@pytest.mark.parametrize("name", ["predict_vtr", "log_loss_sum"])
+def test_slice_scoring_matches_reference_sql(spark, small_dir, name):
+    con = duck(small_dir)
+    sql = getattr(scoring_jobs, name.upper() + "_SQL")
+    assert_same_rows(getattr(scoring_jobs, name)(spark, small_dir), con, sql)
+
+
 def test_model_width_must_match_layout(spark, small_dir):
     w = Workload(spark, small_dir)
     with pytest.raises(LM.ModelWidthError):

@@ -14,6 +14,7 @@ from viewrate.operators.layout import feature_catalog
 from viewrate.operators.parse import LINE_KEY
 from viewrate.operators.ranking import running_totals
 from viewrate.operators.vectors import vector_to_entries
+from viewrate.plans import ingest, lookup_jobs
 from viewrate.plans.context import Workload
 from viewrate.sources import files
 
@@ -34,6 +35,52 @@ FROM (
 
 SAMPLE_KEEP = [*LINE_KEY, "slot_id", "client_type", "label"]
 
+# Reference SQL (DuckDB) of the slice profile (hour, channel, creative length, creative rate in
+# 20 buckets) and of the saved models, for checking scores and the summed loss.
+_SLICE_SQL = "WITH " + ingest.LINE_RULES_SQL + ",\n" + lookup_jobs.LOOKUP_RULES_SQL + r""",
+sizes AS (SELECT file, count(*) AS v FROM vocab GROUP BY file),
+vch AS (SELECT v FROM sizes WHERE file = 'cpv_channel.conf'),
+vlen AS (SELECT v FROM sizes WHERE file = 'cpv_ideaLength.conf'),
+enc AS (
+  SELECT valid.file_name, valid.line_no, valid.slot_id, valid.client_type, valid.label,
+    CAST(((ts_ms % 86400000 + 86400000) % 86400000) // 3600000 AS INT) + 1 AS i_hour,
+    24 + coalesce(ch.local_index, (SELECT v FROM vch) + 1) AS i_channel,
+    24 + (SELECT v FROM vch) + 1 + coalesce(ln.local_index, (SELECT v FROM vlen) + 1) AS i_length,
+    CAST(24 + (SELECT v FROM vch) + 1 + (SELECT v FROM vlen) + 1
+       + CASE WHEN r.rate IS NULL THEN 1
+              ELSE least(floor(r.rate / CAST(CAST(0.05 AS FLOAT) AS DOUBLE)), 19) + 1 END AS INT) AS i_rate
+  FROM valid
+  LEFT JOIN vocab ch ON ch.file = 'cpv_channel.conf' AND ch.key = valid.channel
+  LEFT JOIN vocab ln ON ln.file = 'cpv_ideaLength.conf' AND ln.key = (
+    CASE WHEN creative_length = -1 THEN '2147483647' WHEN trunc(creative_length) = 0 THEN '0'
+         ELSE CAST(CAST(trunc(trunc(creative_length) / 15) AS BIGINT) + 1 AS VARCHAR) END)
+  LEFT JOIN rates r ON r.file = 'cpv_ideaIdVTR.conf' AND r.key = valid.creative_id
+),
+model AS (
+  SELECT regexp_extract(file_name, 'models/(.*)/model\.txt$', 1) AS model,
+         arg_min(CASE WHEN starts_with(line, 'weights') OR starts_with(line, 'weigths') THEN line END,
+                 CASE WHEN starts_with(line, 'weights') OR starts_with(line, 'weigths') THEN line_no END) AS wline,
+         arg_min(CASE WHEN starts_with(line, 'intercept') THEN line END,
+                 CASE WHEN starts_with(line, 'intercept') THEN line_no END) AS bline
+  FROM model_files GROUP BY 1
+),
+w AS (SELECT model, list_transform(string_split(trim(substr(wline, strpos(wline, ':') + 1)), ','),
+                                   lambda x: CAST(x AS DOUBLE)) AS weights,
+             CAST(trim(substr(bline, strpos(bline, ':') + 1)) AS DOUBLE) AS intercept FROM model)"""
+
+PREDICT_VTR_SQL = _SLICE_SQL + """
+SELECT file_name, line_no, slot_id, client_type,
+       1 / (1 + exp(-(intercept + weights[i_hour] + weights[i_channel] + weights[i_length] + weights[i_rate]))) AS score,
+       label
+FROM enc, w WHERE w.model = 'slice_sgd_2026w44'"""
+
+LOG_LOSS_SUM_SQL = _SLICE_SQL + """,
+m AS (SELECT label, weights[i_hour] + weights[i_channel] + weights[i_length] + weights[i_rate] AS margin
+      FROM enc, w WHERE w.model = 'slice_sgd_2026w43')
+SELECT 'slice_sgd_2026w43' AS model, count(*) AS lines,
+       sum(greatest(margin, 0) + ln(1 + exp(-abs(margin))) - label * margin) AS loss_sum
+FROM m"""
+
 
 def model_profile(model: str) -> str:
     """Saved models are named ``<profile>_<trainer>_<period>``; the profile fixes their layout."""
