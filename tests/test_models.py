@@ -126,3 +126,17 @@ def test_log_loss_sum_matches_numpy(spark, tiny_dir):
     loss = np.maximum(m, 0) + np.log1p(np.exp(-np.abs(m))) - y * m
     assert got["lines"] == len(y)
     assert got["loss_sum"] == pytest.approx(loss.sum(), rel=1e-9)
+
+
+def test_lbfgs_scoring_after_observed_metrics(spark, tiny_dir):
+    # An observed job (stage counts) first, then a fitted logistic model scores rows.
+    from viewrate.plans import ingest
+    ingest.stage_row_counts(spark, tiny_dir).collect()
+    w = Workload(spark, tiny_dir)
+    encoded = w.encoded("slice")
+    fitted = TR.train_lbfgs(encoded.samples, encoded.dimension)
+    rows = fitted.predict(encoded.samples).orderBy("file_name", "line_no").collect()
+    x, _ = _dense(encoded.samples.orderBy("file_name", "line_no"), encoded.dimension)
+    coef = fitted.model.coefficients.toArray()
+    expected = 1 / (1 + np.exp(-(x @ coef + fitted.model.intercept)))
+    assert np.allclose([r["score"] for r in rows], expected, atol=1e-12)
