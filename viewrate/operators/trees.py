@@ -119,8 +119,21 @@ class Ensemble:
         return sorted({n.feature_index for t in self.trees.values() for n in t.values() if not n.is_leaf})
 
 
-def collect_ensembles(nodes: DataFrame) -> list[Ensemble]:
-    """Bring the node tables to the driver (a dump has at most a few thousand nodes)."""
+# Ensembles are compiled into expressions; beyond this many nodes the expressions would outgrow
+# what the driver should hold and Spark should compile.
+MAX_COMPILED_NODES = 200_000
+
+
+class EnsembleTooLargeError(ValueError):
+    """Tree dumps with more nodes than can be compiled into column expressions."""
+
+
+def collect_ensembles(nodes: DataFrame, max_nodes: int = MAX_COMPILED_NODES) -> list[Ensemble]:
+    """Bring the node tables to the driver for compiling; their size is counted first and must
+    stay within ``max_nodes`` (a dump of 100 depth-4 trees has about 3,100 nodes)."""
+    count = nodes.count()
+    if count > max_nodes:
+        raise EnsembleTooLargeError(f"{count} tree nodes exceed the compiled limit of {max_nodes}")
     by_model: dict[str, dict[int, dict[int, Node]]] = {}
     for r in nodes.collect():
         tree = by_model.setdefault(r["model"], {}).setdefault(int(r["tree"]), {})

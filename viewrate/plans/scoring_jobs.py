@@ -125,7 +125,8 @@ def score_and_write(w: Workload, profile: str, model_name: str, job: str) -> Dat
     _write_samples(scored, out + "/samples")
     line = F.concat_ws("\t", "slot_id", "client_type", F.col("score").cast("string"),
                        F.col("label").cast("string"))
-    files.write_sorted_text(scored.withColumn("line", line), "line", ["score"], out + "/predictions")
+    files.write_sorted_text(scored.withColumn("line", line), "line", ["score", *LINE_KEY],
+                            out + "/predictions")
     with_set = scored.withColumn("model", F.lit(model_name))
     report = M.report(with_set, ["model"])
     files.write_text(M.report_lines(report, ["model"]).coalesce(1), "line", out + "/metrics")

@@ -10,6 +10,7 @@ from viewrate.operators import linear as LM
 from viewrate.operators import metrics as M
 from viewrate.operators import trainers as TR
 from viewrate.operators.encode import EncodedTable, sample_text
+from viewrate.operators.parse import LINE_KEY
 from viewrate.operators.split import split_flags
 from viewrate.plans.context import Workload
 from viewrate.plans.scoring_jobs import SAMPLE_KEEP
@@ -74,7 +75,8 @@ def train_vtr_sgd(spark: SparkSession, tables_dir: str) -> DataFrame:
     scored = LM.score(test, model).persist(StorageLevel.MEMORY_AND_DISK)
     line = F.concat_ws("\t", "slot_id", "client_type", F.col("score").cast("string"),
                        F.col("label").cast("string"))
-    files.write_sorted_text(scored.withColumn("line", line), "line", ["score"], out + "/predictions")
+    files.write_sorted_text(scored.withColumn("line", line), "line", ["score", *LINE_KEY],
+                            out + "/predictions")
     save_linear_model(w, weights, 0.0, encoded, out + "/model")
     report = _evaluate(scored)
     files.write_text(M.report_lines(report, ["set"]).coalesce(1), "line", out + "/metrics")

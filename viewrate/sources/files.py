@@ -57,7 +57,8 @@ def write_text(df: DataFrame, column: str, path: str, partition_by: list[str] |
 
 def write_sorted_text(df: DataFrame, column: str, order_cols: list[str], path: str) -> str:
     """Write text lines globally sorted by ``order_cols``: range-partitioned, so part files
-    concatenated in name order are in order."""
+    concatenated in name order are in order.  End ``order_cols`` with a unique key so that
+    heavily tied values still split across ranges."""
     (df.orderBy(*order_cols).select(F.col(column).alias("value"))
      .write.mode("errorifexists").text(path))
     return path
