@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import assert_same_rows, duck
+from conftest import assert_same_rows, data_dir, duck
 from helpers import impressions, text_lines
 from viewrate.operators import lookups as L
 from viewrate.operators.encode import EncodeOptions, LookupSet, encode, sample_text
@@ -124,19 +124,18 @@ def test_encoding_paths_agree(spark, small_dir):
     assert diff.count() == fast.count()
 
 
-LOOKUP_SQL = lookup_jobs.LOOKUP_RULES_SQL
-
-
 def test_vocabulary_and_rates_match_reference_sql(spark, small_dir):
     con = duck(small_dir)
     assert_same_rows(lookup_jobs.read_vocabulary(spark, small_dir), con, lookup_jobs.READ_VOCABULARY_SQL)
     assert_same_rows(lookup_jobs.read_rate_table(spark, small_dir), con, lookup_jobs.READ_RATE_TABLE_SQL)
 
 
-def test_single_groups_match_reference_sql(spark, small_dir):
-    con = duck(small_dir)
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_single_groups_match_reference_sql(spark, scale):
+    tables = data_dir(scale)
+    con = duck(tables)
     for name, sql in features.FEATURE_SQL.items():
-        assert_same_rows(getattr(features, name)(spark, small_dir), con, sql)
+        assert_same_rows(getattr(features, name)(spark, tables), con, sql)
 
 
 def test_reload_round_trip(spark, small_dir):
