@@ -138,6 +138,11 @@ def test_single_groups_match_reference_sql(spark, scale):
         assert_same_rows(getattr(features, name)(spark, tables), con, sql)
 
 
+def test_raw_rates_match_reference_sql(spark, small_dir):
+    con = duck(small_dir)
+    assert_same_rows(scoring_jobs.encode_raw_rates(spark, small_dir), con, scoring_jobs.ENCODE_RAW_RATES_SQL)
+
+
 def test_reload_round_trip(spark, small_dir):
     written = scoring_jobs.encode_samples(spark, small_dir).select("label", "entries")
     reloaded = scoring_jobs.reload_samples(spark, small_dir)

@@ -4,10 +4,14 @@ from __future__ import annotations
 
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
+from conftest import assert_same_rows, duck
+
 from viewrate.operators import parse as P
 from viewrate.plans.context import Workload
+from viewrate.streaming import jobs
 from viewrate.streaming import log_stream as LS
 
 
@@ -56,3 +60,10 @@ def test_hourly_counts_add_up(spark, tiny_dir):
     assert hourly.agg(F.sum("impressions")).first()[0] == valid.count()
     assert hourly.agg(F.sum("views")).first()[0] == valid.where("label = 1.0").count()
     assert hourly.groupBy("hour_start", "slot_id").count().where("count > 1").count() == 0
+
+
+@pytest.mark.parametrize("name", ["stream_ingest_impressions", "stream_score_impressions",
+                                  "stream_hourly_slot_vtr"])
+def test_stream_results_match_reference_sql(spark, small_dir, name):
+    con = duck(small_dir)
+    assert_same_rows(getattr(jobs, name)(spark, small_dir), con, getattr(jobs, name.upper() + "_SQL"))

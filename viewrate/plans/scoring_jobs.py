@@ -37,7 +37,7 @@ SAMPLE_KEEP = [*LINE_KEY, "slot_id", "client_type", "label"]
 
 # Reference SQL (DuckDB) of the slice profile (hour, channel, creative length, creative rate in
 # 20 buckets) and of the saved models, for checking scores and the summed loss.
-_SLICE_SQL = "WITH " + ingest.LINE_RULES_SQL + ",\n" + lookup_jobs.LOOKUP_RULES_SQL + r""",
+SLICE_ENCODING_SQL = "WITH " + ingest.LINE_RULES_SQL + ",\n" + lookup_jobs.LOOKUP_RULES_SQL + r""",
 sizes AS (SELECT file, count(*) AS v FROM vocab GROUP BY file),
 vch AS (SELECT v FROM sizes WHERE file = 'cpv_channel.conf'),
 vlen AS (SELECT v FROM sizes WHERE file = 'cpv_ideaLength.conf'),
@@ -68,13 +68,13 @@ w AS (SELECT model, list_transform(string_split(trim(substr(wline, strpos(wline,
                                    lambda x: CAST(x AS DOUBLE)) AS weights,
              CAST(trim(substr(bline, strpos(bline, ':') + 1)) AS DOUBLE) AS intercept FROM model)"""
 
-PREDICT_VTR_SQL = _SLICE_SQL + """
+PREDICT_VTR_SQL = SLICE_ENCODING_SQL + """
 SELECT file_name, line_no, slot_id, client_type,
        1 / (1 + exp(-(intercept + weights[i_hour] + weights[i_channel] + weights[i_length] + weights[i_rate]))) AS score,
        label
 FROM enc, w WHERE w.model = 'slice_sgd_2026w44'"""
 
-LOG_LOSS_SUM_SQL = _SLICE_SQL + """,
+LOG_LOSS_SUM_SQL = SLICE_ENCODING_SQL + """,
 m AS (SELECT label, weights[i_hour] + weights[i_channel] + weights[i_length] + weights[i_rate] AS margin
       FROM enc, w WHERE w.model = 'slice_sgd_2026w43')
 SELECT 'slice_sgd_2026w43' AS model, count(*) AS lines,
@@ -82,6 +82,29 @@ SELECT 'slice_sgd_2026w43' AS model, count(*) AS lines,
 FROM m"""
 
 
+# Raw-rate encoding of the ten rate groups (profile rates_raw: one feature each, indices 1..10 in
+# group order): the rate when the key is found, else an explicit 0.0.
+_RAW_RATE_KEYS = [
+    ("cpv_ideaIdVTR.conf", "creative_id"),
+    ("cpv_adxPId_clientTypeVTR.conf", "slot_id || '_' || client_type"),
+    ("cpv_cityIdVTR.conf", "city_id"),
+    ("cpv_videoIdVTR.conf", "video_id"),
+    ("cpv_videoId_ideaIdVTR.conf", "video_id || '_' || creative_id"),
+    ("cpv_subChannelVTR.conf", "sub_channel"),
+    ("cpv_subChannel_adSubIndustryVTR.conf", "sub_channel || '_' || ad_sub_industry"),
+    ("cpv_channel_adIndustryVTR.conf", "channel || '_' || ad_industry"),
+    ("cpv_adxPId_subChannelVTR.conf", "slot_id || '_' || sub_channel"),
+    ("cpv_adxPId_channelVTR.conf", "slot_id || '_' || channel"),
+]
+_RAW_RATE_ENTRIES = ", ".join(f"{{'index': {i + 1}, 'value': coalesce(r{i}.rate, 0.0)}}"
+                              for i in range(len(_RAW_RATE_KEYS)))
+_RAW_RATE_JOINS = "\n".join(f"LEFT JOIN rates r{i} ON r{i}.file = '{file}' AND r{i}.key = ({key})"
+                             for i, (file, key) in enumerate(_RAW_RATE_KEYS))
+ENCODE_RAW_RATES_SQL = ("WITH " + ingest.LINE_RULES_SQL + ",\n" + lookup_jobs.LOOKUP_RULES_SQL
+                        + f"\nSELECT file_name, line_no, label, [{_RAW_RATE_ENTRIES}] AS entries"
+                        + f"\nFROM valid\n{_RAW_RATE_JOINS}")
+
+
 def model_profile(model: str) -> str:
     """Saved models are named ``<profile>_<trainer>_<period>``; the profile fixes their layout."""
     return model.split("_", 1)[0]
