@@ -169,3 +169,23 @@ def test_merge_rates_sources(spark, small_dir):
     sources = {r["source"] for r in merged.select("source").distinct().collect()}
     assert sources <= {"updated", "kept", "added"}
     assert merged.groupBy("file", "key").count().where("count > 1").count() == 0
+
+
+def test_written_lookup_files_load_back(spark, tiny_dir, tmp_path):
+    from viewrate.sources import files
+    fitted_out = str(tmp_path / "fitted")
+    fitted = lookup_jobs.fit_lookup_tables(spark, tiny_dir, out=fitted_out)
+    rates = L.read_rate_table(lookup_jobs.read_lookup_folder(spark, fitted_out + "/files_rates"))
+    want = fitted.where(F.col("rate").isNotNull()).select("file", "key", "rate")
+    assert rates.exceptAll(want).count() == 0 and want.exceptAll(rates).count() == 0
+    vocab = L.read_vocabulary(lookup_jobs.read_lookup_folder(spark, fitted_out + "/files"))
+    want = fitted.where(F.col("local_index").isNotNull()).select("file", "key", "local_index")
+    assert vocab.exceptAll(want).count() == 0 and want.exceptAll(vocab).count() == 0
+    root = str(tmp_path / "extended")
+    extended = lookup_jobs.extend_vocabulary(spark, tiny_dir, root=root)
+    version = files.latest_version(spark, root)
+    assert version is not None
+    reread = L.read_vocabulary(lookup_jobs.read_lookup_folder(spark, version + "/files"))
+    L.validate_vocabulary(reread)
+    assert reread.exceptAll(extended.select("file", "key", "local_index")).count() == 0
+    assert extended.select("file", "key", "local_index").exceptAll(reread).count() == 0
