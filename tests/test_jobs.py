@@ -81,3 +81,17 @@ def test_estimators_side_by_side(spark, tiny_dir):
 def test_stacked_leaves_split_every_line(spark, tiny_dir):
     row = tree_jobs.train_on_tree_leaves(spark, tiny_dir).first()
     assert row["train_lines"] + row["test_lines"] == Workload(spark, tiny_dir).valid().count()
+
+
+def test_release_uncaches_the_shared_frames_and_results_stay_readable(spark, tiny_dir):
+    w = Workload(spark, tiny_dir)
+    vocabulary, rates, layouts = w.lookups.vocabulary, w.lookups.rates, w.layouts
+    dimension = w.layout("slice").dimension
+    assert vocabulary.storageLevel.useMemory and layouts.storageLevel.useMemory
+    w.release()
+    for frame in (vocabulary, rates, layouts):
+        assert not frame.storageLevel.useMemory and not frame.storageLevel.useDisk
+    assert w.layout("slice").dimension == dimension
+    w.release()
+    scored = scoring_jobs.predict_vtr(spark, tiny_dir)
+    assert scored.count() == ingest.parse_impressions(spark, tiny_dir).count()

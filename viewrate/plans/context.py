@@ -64,3 +64,17 @@ class Workload:
 
     def run_dir(self, job: str) -> str:
         return new_run_dir(self.spark, job)
+
+    def release(self) -> None:
+        """Unpersist the lookup, settings and layout frames this workload cached.
+
+        Call it once the job's result no longer reads them (the result was written and read
+        back), so a long-lived session does not keep every finished job's lookups cached.
+        Frames never materialised are skipped; a later use reloads them."""
+        for name in ("layouts", "settings"):
+            frame = self.__dict__.pop(name, None)
+            if frame is not None:
+                frame.unpersist()
+        lookups = self.__dict__.pop("lookups", None)
+        if lookups is not None:
+            lookups.unpersist()

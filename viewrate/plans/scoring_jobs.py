@@ -153,6 +153,7 @@ def score_and_write(w: Workload, profile: str, model_name: str, job: str) -> Dat
     with_set = scored.withColumn("model", F.lit(model_name))
     report = M.report(with_set, ["model"])
     files.write_text(M.report_lines(report, ["model"]).coalesce(1), "line", out + "/metrics")
+    w.release()
     return scored.select(*LINE_KEY, "slot_id", "client_type", "score", "label")
 
 
@@ -184,6 +185,7 @@ def encode_samples(spark: SparkSession, tables_dir: str, profile: str = "all",
     encoded.samples.withColumn("text", sample_text(F.col("label"), F.col("entries"))).write.parquet(out + "/table")
     table = spark.read.parquet(out + "/table")
     files.write_text(table, "text", out + "/samples")
+    w.release()
     return table
 
 

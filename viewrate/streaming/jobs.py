@@ -44,6 +44,7 @@ def stream_score_impressions(spark: SparkSession, tables_dir: str, out: str | No
     out = out or w.run_dir("stream_score_impressions")
     LS.run_to_end(LS.start_scoring(w, table_path(tables_dir, "impression_log"), out, "slice",
                                    "slice_sgd_2026w44"))
+    w.release()
     return spark.read.parquet(out + "/scores")
 
 
