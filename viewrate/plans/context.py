@@ -75,6 +75,11 @@ class Workload:
             frame = self.__dict__.pop(name, None)
             if frame is not None:
                 frame.unpersist()
+        self.release_lookups()
+
+    def release_lookups(self) -> None:
+        """Unpersist only the lookup tables (the largest cached frames; the video-by-creative
+        vocabulary grows with the data), keeping the small settings and layouts cached."""
         lookups = self.__dict__.pop("lookups", None)
         if lookups is not None:
             lookups.unpersist()

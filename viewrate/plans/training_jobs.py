@@ -35,6 +35,8 @@ def encode_to_table(w: Workload, profile: str, out: str) -> EncodedTable:
     encoded.samples.withColumn("is_train_08", split_flags(SGD_SHARE, SEED)).withColumn(
         "is_train_07", split_flags(LBFGS_SHARE, SEED)).write.parquet(out + "/encoded")
     table = w.spark.read.parquet(out + "/encoded")
+    # Training reads only the written table, so the lookups need not stay cached meanwhile.
+    w.release_lookups()
     return EncodedTable(table, encoded.layout, encoded.settings, encoded.custom)
 
 
