@@ -33,8 +33,13 @@ SPACE, WORD = r"[\x20\x09-\x0D]+", r"[^\x20\x09-\x0D]"
 MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
 
-def measured(documents: DataFrame) -> DataFrame:
-    """The documents with the counts that the rules need (null text: no words)."""
+def measured(documents: DataFrame, stratum: str = "lang") -> DataFrame:
+    """``doc_id``, the stratum and the counts that the rules need, of every document (null text: no words).
+
+    The counts are written to the checkpoint folder, so that texts are read once and no later filter
+    is pushed into the expressions that count.
+    """
+    documents = documents.select(F.col("doc_id").cast("long"), stratum, "text")
     text = F.coalesce("text", F.lit(""))
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
     frame = documents.withColumns({"_words": F.array_remove(F.split(text, SPACE), ""), "_lines": lines})
@@ -48,7 +53,7 @@ def measured(documents: DataFrame) -> DataFrame:
         "_grams": F.when(F.size("_words") > WINDOW, F.transform(
             F.sequence(F.lit(0), F.size("_words") - WINDOW), lambda i: F.xxhash64(*[F.get("_hashes", i + k) for k in range(WINDOW)]))),
     }).drop("_words", "_lines", "_hashes", "_joined")
-    return _repeated_words(frame)
+    return kept(_repeated_words(frame.drop("text")))
 
 
 def _repeated_words(frame: DataFrame) -> DataFrame:
@@ -98,19 +103,18 @@ def certified_cutoffs(rows: DataFrame, labels: DataFrame, stratum: str = "lang")
     certify a rule gets no cutoff for it, and so loses nothing to it.
     """
     marks = labels.where("quality IS NOT NULL").groupBy("doc_id").agg(F.min("quality").alias("quality"))
-    grid = F.array(*[F.struct(F.lit(r).alias("rule"), F.lit(i).alias("step"), F.lit(c).alias("cutoff")) for r, cuts in RULES.items() for i, c in enumerate(cuts)])
-    value = F.coalesce(*[F.when(F.col("rule") == r, F.col(r)) for r in RULES])
-    held = rows.where(~base_failed()).select("doc_id", F.coalesce(stratum, F.lit("")).alias("stratum"), *[v.alias(r) for r, v in rule_values().items()]).join(marks, "doc_id")
-    # One partial aggregate per stratum and cutoff; a row adds to the cutoffs it exceeds
-    bins = held.groupBy("stratum").agg(F.sum("quality").alias("good"), *[
-        F.array(*[F.struct(F.sum(F.when((F.col(r) > c) & (F.col("quality") == 1), 1).otherwise(0)).alias("lost"), F.sum(F.when((F.col(r) > c) & (F.col("quality") == 0), 1).otherwise(0)).alias("caught")) for c in cuts]).alias(r)
-        for r, cuts in RULES.items()])
-    tests = bins.select("stratum", "good", *RULES, F.inline(grid)).withColumn("at", F.get(value, F.col("step"))).select("stratum", "good", "rule", "step", "cutoff", "at.lost", "at.caught")
-    strata = tests.select(F.count_distinct("stratum").alias("strata"))
-    level = F.lit(ERROR / len(RULES)) / F.col("strata")
-    passed = tests.join(F.broadcast(strata)).withColumn("passed", binomial_tail(F.col("lost"), F.col("good"), ALLOWED / len(RULES)) <= level)
+    # The first cutoff that a row exceeds, per rule (past the end: none); counts per such step are all that moves on
+    first = F.array(*[F.struct(F.lit(r).alias("rule"), sum((v <= c).cast("int") for c in RULES[r]).alias("step")) for r, v in rule_values().items()])
+    held = rows.where(~base_failed()).select("doc_id", F.coalesce(stratum, F.lit("")).alias("stratum"), first.alias("first")).join(marks, "doc_id")
+    counts = kept(held.select("stratum", "quality", F.inline("first")).groupBy("stratum", "rule", "step").agg(
+        F.sum("quality").alias("lost"), F.sum(1 - F.col("quality")).alias("caught")))
+    strata = counts.where(F.col("rule") == next(iter(RULES))).groupBy("stratum").agg(F.sum("lost").alias("good"))
+    strata = strata.withColumn("level", F.lit(ERROR / len(RULES)) / F.count("*").over(Window.partitionBy(F.lit(1))))
+    grid = rows.sparkSession.createDataFrame([(r, i, c) for r, cuts in RULES.items() for i, c in enumerate(cuts)], "rule string, step int, cutoff double")
     order = Window.partitionBy("stratum", "rule").orderBy("step")
     best = Window.partitionBy("stratum", "rule").orderBy(F.desc(F.col("caught") - F.col("lost")), "step")
+    tests = strata.join(F.broadcast(grid)).join(counts, ["stratum", "rule", "step"], "left").withColumns({n: F.coalesce(F.sum(n).over(order), F.lit(0)) for n in ("lost", "caught")})
+    passed = tests.withColumn("passed", binomial_tail(F.col("lost"), F.col("good"), ALLOWED / len(RULES)) <= F.col("level"))
     return (
         passed.withColumn("held", F.min(F.col("passed").cast("int")).over(order) == 1).where("held AND caught > lost")
         .withColumn("rank", F.row_number().over(best)).where("rank = 1").select("stratum", "rule", "cutoff"))
@@ -132,7 +136,6 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     Null and empty texts have no words and fail the base rules; repeated rows are judged each.
     """
-    documents = read_corpus(spark, tables_dir, "documents").select(F.col("doc_id").cast("long"), "lang", "text")
-    rows = kept(measured(documents).drop("text"))
+    rows = measured(read_corpus(spark, tables_dir, "documents"))
     cutoffs = certified_cutoffs(rows, read_corpus(spark, tables_dir, "labels"))
     return judged(rows, cutoffs).select("doc_id", *MEASURES, "base_failed", "kept", "n_shouted", "lang")
