@@ -106,3 +106,11 @@ def test_score_quantiles_within_rank_bound(spark, small_dir):
         target = r["q"] * n
         assert min(abs(rank - target) for rank in (lo, hi, min(max(target, lo), hi))) <= 0.001 * n + 1 + 1e-9
         assert not math.isnan(r["score"])
+
+
+def test_area_of_billions_of_lines(spark, monkeypatch):
+    counts = spark.createDataFrame([("r", 0.2, 1_000_000_000, 3_000_000_000), ("r", 0.8, 3_000_000_000, 1_000_000_000)],
+                                   "run string, score double, pos long, neg long")
+    monkeypatch.setattr(M, "score_counts", lambda scored, groups: scored)
+    # 3 of 4 positives lie above 3 of 4 negatives; equal scores count half.
+    assert M.auc(counts, ["run"]).first()["auc"] == pytest.approx(0.75 * 0.75 + 0.5 * (0.25 * 0.75 + 0.75 * 0.25))

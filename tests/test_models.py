@@ -5,10 +5,13 @@ from __future__ import annotations
 import math
 
 import numpy as np
+import tempfile
+
 import pytest
 from pyspark.sql import functions as F
 
 from conftest import assert_same_rows, duck
+from viewrate.sources import files
 from viewrate.operators import linear as LM
 from viewrate.operators import trainers as TR
 from viewrate.operators.vectors import entries_to_vector, vector_to_entries
@@ -140,3 +143,10 @@ def test_lbfgs_scoring_after_observed_metrics(spark, tiny_dir):
     coef = fitted.model.coefficients.toArray()
     expected = 1 / (1 + np.exp(-(x @ coef + fitted.model.intercept)))
     assert np.allclose([r["score"] for r in rows], expected, atol=1e-12)
+
+
+def test_saved_model_loads_under_its_name(spark):
+    folder = tempfile.mkdtemp(prefix="models-")
+    LM.model_text_lines(spark, [0.5, -1.25], 0.75).write.text(folder + "/models/new_model/model.txt")
+    loaded = LM.load_linear_models(files.read_text_lines(spark, folder + "/models/new_model/model.txt"))
+    assert sorted(map(tuple, loaded.collect())) == [("new_model", 0, 0.75), ("new_model", 1, 0.5), ("new_model", 2, -1.25)]

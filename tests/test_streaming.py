@@ -67,3 +67,14 @@ def test_hourly_counts_add_up(spark, tiny_dir):
 def test_stream_results_match_reference_sql(spark, small_dir, name):
     con = duck(small_dir)
     assert_same_rows(getattr(jobs, name)(spark, small_dir), con, getattr(jobs, name.upper() + "_SQL"))
+
+
+def test_files_in_reverse_order_lose_no_line(spark, tiny_dir):
+    log = Workload(spark, tiny_dir).log()
+    landing, out = tempfile.mkdtemp(prefix="landing-"), tempfile.mkdtemp(prefix="ingest-")
+    days = _days(log)
+    for part in (days[len(days) // 2:], days[:len(days) // 2]):  # the newer half first, then a restart
+        log.where(F.to_date("arrived_at").cast("string").isin(part)).coalesce(1).write.parquet(f"{landing}/{part[0]}")
+        LS.run_to_end(LS.start_ingest(spark, landing + "/*", out, max_files_per_trigger=1))
+    assert spark.read.parquet(out + "/valid").count() == P.valid_impressions(log).count()
+    assert spark.read.parquet(out + "/quarantine").count() == P.rejected_lines(log).count()

@@ -35,7 +35,7 @@ def load_linear_models(model_lines: DataFrame) -> DataFrame:
     with ``intercept`` are used; text after the first ``:`` is trimmed and split on ``,``.
     """
     named = model_lines.withColumn(
-        "model", F.regexp_extract("file_name", r"(?:^|/)models/(.*)/model\.txt$", 1))
+        "model", F.regexp_extract("file_name", r"(?:^|/)models/(.*)/model\.txt(?:/part-[^/]*)?$", 1))
     is_weights = F.col("line").startswith(WEIGHT_PREFIXES[0]) | F.col("line").startswith(WEIGHT_PREFIXES[1])
     kind = F.when(is_weights, "weights").when(F.col("line").startswith("intercept"), "intercept")
     firsts = (named.withColumn("kind", kind).where(F.col("kind").isNotNull())

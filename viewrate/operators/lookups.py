@@ -136,7 +136,9 @@ def lookup_keys(impressions: DataFrame, files: list[str], length_step: int,
     """``file, key`` (plus ``keep`` columns) for every key a line looks up in each of ``files``.
 
     A file's keys come from the first group that reads it (the channel vocabulary takes channel
-    values only).  A line contributes each of its keys once per file.
+    values only).  A line contributes each of its keys once per file.  Keys with white space at
+    their ends are left out: lookup files are trimmed on loading, so such a key would come back as
+    another one.  The encoders treat it as unseen.
     """
     with_keys = _hour_columns(impressions, length_step)
     parts = []
@@ -146,7 +148,7 @@ def lookup_keys(impressions: DataFrame, files: list[str], length_step: int,
         parts.append(F.struct(F.lit(file).alias("file"), keys.alias("keys")))
     exploded = (with_keys.select(*(keep or []), F.inline(F.array(*parts)))
                 .select(*(keep or []), "file", F.explode(F.array_distinct("keys")).alias("key")))
-    return exploded
+    return exploded.where(F.col("key") == java_trim(F.col("key")))
 
 
 def fit_lookup_tables(history: DataFrame, length_step: int) -> DataFrame:

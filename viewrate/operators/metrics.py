@@ -51,8 +51,9 @@ def auc(scored: DataFrame, group_cols: list[str]) -> DataFrame:
     below = running_totals(counts, group_cols, "score", {"neg_below": F.col("neg")})
     totals = below.groupBy(*group_cols).agg(
         F.sum("pos").alias("positives"), F.sum("neg").alias("negatives"),
-        F.sum(F.col("pos") * (F.col("neg_below") + 0.5 * F.col("neg"))).alias("wins"))
-    pairs = F.col("positives") * F.col("negatives")
+        F.sum(F.col("pos").cast("double") * (F.col("neg_below") + 0.5 * F.col("neg"))).alias("wins"))
+    # As doubles: the product of two counts leaves the range of a long at a few billion lines.
+    pairs = F.col("positives").cast("double") * F.col("negatives")
     return totals.select(*group_cols, (F.col("positives") + F.col("negatives")).alias("lines"),
                          "positives", "negatives",
                          F.when(pairs > 0, F.col("wins") / pairs).alias("auc"))

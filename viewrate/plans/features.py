@@ -11,11 +11,12 @@ from pyspark.sql import functions as F
 
 from viewrate.functions import keys as K
 from viewrate.operators import groups as G
-from viewrate.operators.encode import encode_groups
+from viewrate.operators.encode import LookupSet, encode_groups
 from viewrate.operators.parse import LINE_KEY
 from viewrate.operators.settings import default_profile
 from viewrate.plans import ingest, lookup_jobs
 from viewrate.plans.context import Workload
+from viewrate.sources.tables import TEXT_LINES_SCHEMA
 
 
 def group_slots(spark: SparkSession, tables_dir: str, group_ref: str) -> DataFrame:
@@ -23,7 +24,9 @@ def group_slots(spark: SparkSession, tables_dir: str, group_ref: str) -> DataFra
     g = G.group(group_ref)
     w = Workload(spark, tables_dir)
     settings = default_profile((g.group_id,))
-    encoded = encode_groups(w.valid(), [g.group_id], settings, w.lookups, keep=[])
+    # The hour of day needs no lookup file, so none is read for it.
+    lookups = w.lookups if g.kind != G.HOUR else LookupSet.from_lines(spark.createDataFrame([], TEXT_LINES_SCHEMA))
+    encoded = encode_groups(w.valid(), [g.group_id], settings, lookups, keep=[])
     out = "slots" if g.kind == G.MULTIHOT else "slot"
     return encoded.select(*LINE_KEY, F.col(f"slot_{g.group_id}").alias(out))
 

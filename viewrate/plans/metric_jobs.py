@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from viewrate.operators import metrics as M
 from viewrate.operators.ranking import running_totals
@@ -143,22 +143,20 @@ def calibration_by_decile(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def approx_auc_binned(spark: SparkSession, tables_dir: str, bins: int = 1000) -> DataFrame:
-    """ROC area per run from a curve down-sampled to at most ``bins`` score bins (Spark ML's
-    binary evaluator); one distributed evaluation per run."""
+    """ROC area per run from at most ``bins`` score bins of about equally many lines; scores of one
+    bin count as ties.  All runs are binned in one pass."""
     scored = scored_runs(spark, tables_dir).where(F.col("score").isNotNull())
-    evaluator = BinaryClassificationEvaluator(rawPredictionCol="score", labelCol="label_01",
-                                              metricName="areaUnderROC", numBins=bins)
-    classes = scored.groupBy("run").agg(F.count_if(M.is_positive(F.col("label"))).alias("p"),
-                                        F.count_if(~M.is_positive(F.col("label"))).alias("n"))
-    rows = []
-    for r in classes.collect():
-        value = None
-        if r["p"] > 0 and r["n"] > 0:
-            one = scored.where(F.col("run") == r["run"]).withColumn(
-                "label_01", M.is_positive(F.col("label")).cast("double"))
-            value = float(evaluator.evaluate(one))
-        rows.append((r["run"], value))
-    return spark.createDataFrame(rows, "run string, auc double")
+    counts = M.score_counts(scored, RUN)
+    below = running_totals(counts, RUN, "score", {"lines_below": F.col("pos") + F.col("neg")})
+    lines = counts.groupBy(*RUN).agg(F.sum(F.col("pos") + F.col("neg")).alias("lines"))
+    binned = (below.join(F.broadcast(lines), RUN)
+              .groupBy(*RUN, F.floor(F.col("lines_below") * F.lit(float(bins)) / F.col("lines")).alias("bin"))
+              .agg(F.sum("pos").cast("double").alias("pos"), F.sum("neg").cast("double").alias("neg")))
+    lower = Window.partitionBy(*RUN).orderBy("bin").rowsBetween(Window.unboundedPreceding, -1)
+    wins = F.col("pos") * (F.coalesce(F.sum("neg").over(lower), F.lit(0.0)) + F.col("neg") / 2)
+    areas = binned.withColumn("wins", wins).groupBy(*RUN).agg(
+        F.sum("wins").alias("wins"), (F.sum("pos") * F.sum("neg")).alias("pairs"))
+    return areas.select(*RUN, F.when(F.col("pairs") > 0, F.col("wins") / F.col("pairs")).alias("auc"))
 
 
 def score_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:

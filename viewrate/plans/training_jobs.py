@@ -79,7 +79,7 @@ def train_vtr_sgd(spark: SparkSession, tables_dir: str) -> DataFrame:
                        F.col("label").cast("string"))
     files.write_sorted_text(scored.withColumn("line", line), "line", ["score", *LINE_KEY],
                             out + "/predictions")
-    save_linear_model(w, weights, 0.0, encoded, out + "/model")
+    save_linear_model(w, weights, 0.0, encoded, out + "/models/slice_sgd")
     report = _evaluate(scored)
     files.write_text(M.report_lines(report, ["set"]).coalesce(1), "line", out + "/metrics")
     train_lines = train.count()
@@ -118,7 +118,7 @@ def train_vtr_lbfgs(spark: SparkSession, tables_dir: str) -> DataFrame:
     train = encoded.samples.where("is_train_07")
     test = encoded.samples.where(~F.col("is_train_07"))
     fitted = TR.train_lbfgs(train, encoded.dimension)
-    save_linear_model(w, TR.lbfgs_weights(fitted), 0.0, encoded, out + "/model")
+    save_linear_model(w, TR.lbfgs_weights(fitted), 0.0, encoded, out + "/models/slice_lbfgs")
     scored = fitted.predict(test)
     return M.threshold_confusion(_whole(scored), ["set"]).drop("set")
 

@@ -1,11 +1,11 @@
 """Structured Streaming over the arriving impression log.
 
 Log lines land as Parquet files (``file_name, line_no, line, arrived_at``) in a folder; the
-stream reads them with the log's explicit schema.  Redelivered copies of a line carry the same
-``arrived_at``, so ``dropDuplicatesWithinWatermark`` on the line key with a watermark on arrival
-time removes them with bounded state -- even across restarts, since the state lives in the
-checkpoint.  The watermark is on arrival time, not event time, so a line is never dropped for
-arriving late relative to its event.
+stream reads them with the log's explicit schema.  A line counts once, however often and in
+whatever order its files are delivered: ``dropDuplicates`` on the line key remembers every key in the
+checkpoint, across restarts.  There is no watermark, because sources lag each other by any time and
+a watermark would drop what arrives behind it.  The state is one key a line; on a cluster keep it on
+disk with ``spark.sql.streaming.stateStore.providerClass`` set to Spark's RocksDB provider.
 
 Sinks are exactly once: valid rows, quarantined rows and scores go to Spark's file sink, whose
 commit log hides files of unfinished batches; hourly counts are written per micro-batch as
@@ -26,10 +26,6 @@ from viewrate.plans.context import Workload
 from viewrate.sources import files
 from viewrate.sources.tables import IMPRESSION_LOG_SCHEMA
 
-# Copies of a line share their arrival time; an hour of slack covers clock skew between sources.
-ARRIVAL_WATERMARK = "1 hour"
-
-
 def log_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """The log folder (or file pattern) as a stream of rows with the declared schema."""
     reader = spark.readStream.schema(IMPRESSION_LOG_SCHEMA)
@@ -43,9 +39,8 @@ def log_stream(spark: SparkSession, source: str, max_files_per_trigger: int | No
 
 
 def distinct_arrivals(stream: DataFrame) -> DataFrame:
-    """Each (file_name, line_no) once, with bounded dedup state."""
-    return (stream.withWatermark("arrived_at", ARRIVAL_WATERMARK)
-            .dropDuplicatesWithinWatermark(P.LINE_KEY))
+    """Each (file_name, line_no) once; no line is late enough to be lost."""
+    return stream.dropDuplicates(P.LINE_KEY)
 
 
 def _file_sink(df: DataFrame, path: str, checkpoint: str, available_now: bool) -> StreamingQuery:
