@@ -29,7 +29,7 @@ from viewrate.llm.tables import kept, read_corpus
 from viewrate.llm.words import Words, grams, mix, slices, split_words
 
 SHINGLE, SIMILAR = 5, 85
-#: Signature length and agreeing coordinates that make a candidate; at similarity 0.85 one pair in 20,000 agrees in fewer.
+#: Signature length and agreeing coordinates that make a candidate; at similarity 0.85 one pair in 50,000 agrees in fewer.
 COORDINATES, MATCHES = 32, 18
 POSTS = COORDINATES - MATCHES + 1
 #: Documents of a posting list, and shingles of a group, that one side of a comparison holds, about.
