@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import tempfile
 
 import pytest
 from pyspark.sql import functions as F
@@ -95,3 +96,12 @@ def test_release_uncaches_the_shared_frames_and_results_stay_readable(spark, tin
     w.release()
     scored = scoring_jobs.predict_vtr(spark, tiny_dir)
     assert scored.count() == ingest.parse_impressions(spark, tiny_dir).count()
+
+
+def test_trained_model_predicts_from_its_path(spark, tiny_dir):
+    out = tempfile.mkdtemp(prefix="trained-") + "/run"
+    training_jobs.train_vtr_lbfgs(spark, tiny_dir, profile="prefs", out=out)
+    scores = scoring_jobs.predict_vtr(spark, tiny_dir, "prefs", "prefs_lbfgs", out + "/models", out + "-scores")
+    # A model fitted on few lines is sure enough of some for the score to round to 0 or 1.
+    assert scores.where("score BETWEEN 0 AND 1").count() == scores.count() > 0
+    assert scores.select("score").distinct().count() > 1

@@ -93,3 +93,12 @@ def test_honor_missing_follows_the_dump(spark):
     _, ens = _ensemble(spark, DEMO)
     df = spark.createDataFrame([(1.0, _dense(-1.0))], "label double, entries array<struct<index:int,value:double>>")
     assert TS.score_ensemble(df, ens, 12, honor_missing=True).first()["score"] == pytest.approx(_sigmoid(0.25 + 0.4), abs=1e-9)
+
+
+def test_points_follow_missing_branches(spark):
+    _, ens = _ensemble(spark, DEMO)
+    values = [[0.0] * 12, [-1.0] * 12, [None] * 12, [1.0] * 11 + [-1.0], [0.0] * 6, [0.0, 0.0, math.nan] + [0.0] * 9, None]
+    points = spark.createDataFrame(list(enumerate(values)), "line_no int, features array<double>")
+    got = {r.line_no: r.score for r in TS.score_points(points, [ens]).collect()}
+    totals = [0.65, 0.65, 0.65, 1.35, 0.25, 0.25, 0.25]
+    assert got == pytest.approx({i: _sigmoid(t) for i, t in enumerate(totals)})

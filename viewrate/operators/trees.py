@@ -203,6 +203,26 @@ def score_ensemble(samples: DataFrame, ens: Ensemble, dimension: int,
     return out.drop(*[f"_x{k}" for k in ens.features])
 
 
+def score_points(points: DataFrame, ensembles: list[Ensemble]) -> DataFrame:
+    """Dense points (``features``, value K at position K) scored by every ensemble in one pass:
+    the points' other columns, ``model`` and ``score``.
+
+    A null or negative value is missing and follows the split's own missing branch.  A tree whose
+    walk needs a NaN, or a value beyond the point's end, contributes nothing."""
+    if not ensembles:
+        return points.drop("features").selectExpr("*", "'' AS model", "0.0D AS score").limit(0)
+    used = sorted({k for e in ensembles for k in e.features})
+    values = {f"_x{k}": F.when(F.coalesce(F.size("features"), F.lit(0)) < k, F.lit(float("nan")))
+              .otherwise(F.coalesce(F.get("features", F.lit(k - 1)), F.lit(-1.0))) for k in used}
+    scores = []
+    for e in ensembles:
+        trees = [f"({_score_tree(t, 0, max([0, *used]), honor_missing=True)})" for _, t in sorted(e.trees.items())]
+        scores.append(F.struct(F.lit(e.model).alias("model"),
+                               F.expr(f"1.0D / (1.0D + exp(-({' + '.join(trees) or '0.0D'})))").alias("score")))
+    rest = [c for c in points.columns if c != "features"]
+    return points.withColumns(values).select(*rest, F.inline(F.array(*scores)))
+
+
 def leaf_indices(samples: DataFrame, ens: Ensemble, dimension: int,
                  stride: int = LEAF_STRIDE) -> DataFrame:
     """Add ``indices``: for trees 1, 2, ... the reached node as 1 + stride*(i-1) + node id."""

@@ -120,8 +120,11 @@ class ScoringBundle:
     model: LM.LinearModel
 
     @classmethod
-    def load(cls, w: Workload, profile: str, model_name: str) -> "ScoringBundle":
-        models = LM.load_linear_models(w.table("model_files"))
+    def load(cls, w: Workload, profile: str, model_name: str, models_dir: str | None = None) -> "ScoringBundle":
+        """The model from the model table, or from ``models_dir`` where a trainer saved it."""
+        lines = w.table("model_files") if models_dir is None else files.read_text_lines(
+            w.spark, f"{models_dir}/{model_name}/model.txt")
+        models = LM.load_linear_models(lines)
         model = LM.LinearModel.from_table(models, model_name)
         model.check_width(w.layout(profile).dimension)
         return cls(w, profile, model_name, model)
@@ -137,12 +140,13 @@ def _write_samples(table: DataFrame, path: str) -> str:
                             "text", path)
 
 
-def score_and_write(w: Workload, profile: str, model_name: str, job: str) -> DataFrame:
+def score_and_write(w: Workload, profile: str, model_name: str, job: str,
+                    models_dir: str | None = None, out: str | None = None) -> DataFrame:
     """Encode every valid impression with ``profile``, score it with ``model_name`` and write
     the samples, the predictions sorted by ascending score and the metrics report."""
-    bundle = ScoringBundle.load(w, profile, model_name)
+    bundle = ScoringBundle.load(w, profile, model_name, models_dir)
     encoded = w.encoded(profile, keep=SAMPLE_KEEP)
-    out = w.run_dir(job)
+    out = out or w.run_dir(job)
     LM.score(encoded.samples, bundle.model).drop("margin").write.parquet(out + "/scored")
     scored = w.spark.read.parquet(out + "/scored")
     _write_samples(scored, out + "/samples")
@@ -157,9 +161,12 @@ def score_and_write(w: Workload, profile: str, model_name: str, job: str) -> Dat
     return scored.select(*LINE_KEY, "slot_id", "client_type", "score", "label")
 
 
-def predict_vtr(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Score every valid impression with the ``slice`` profile and its saved SGD model."""
-    return score_and_write(Workload(spark, tables_dir), "slice", "slice_sgd_2026w44", "predict_vtr")
+def predict_vtr(spark: SparkSession, tables_dir: str, profile: str = "slice",
+                model_name: str = "slice_sgd_2026w44", models_dir: str | None = None,
+                out: str | None = None) -> DataFrame:
+    """Score every valid impression with a saved model of ``profile``, by default the table's
+    latest ``slice`` model; ``models_dir`` is the ``models`` folder that a training job wrote."""
+    return score_and_write(Workload(spark, tables_dir), profile, model_name, "predict_vtr", models_dir, out)
 
 
 def predict_all_groups(spark: SparkSession, tables_dir: str) -> DataFrame:

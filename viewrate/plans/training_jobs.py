@@ -62,12 +62,13 @@ def sgd_full_batch_steps(spark: SparkSession, tables_dir: str, steps: int = 3) -
                                  "feature_index int, weight double")
 
 
-def train_vtr_sgd(spark: SparkSession, tables_dir: str) -> DataFrame:
+def train_vtr_sgd(spark: SparkSession, tables_dir: str, profile: str = "slice",
+                  out: str | None = None) -> DataFrame:
     """Parse, encode, split 80/20, fit SGD logistic regression, score and evaluate held-out
     lines; writes samples, sorted held-out predictions, the model with its layout and a report."""
     w = Workload(spark, tables_dir)
-    out = w.run_dir("train_vtr_sgd")
-    encoded = encode_to_table(w, "slice", out)
+    out = out or w.run_dir("train_vtr_sgd")
+    encoded = encode_to_table(w, profile, out)
     table = encoded.samples
     files.write_text(table.withColumn("text", sample_text(F.col("label"), F.col("entries"))),
                      "text", out + "/samples")
@@ -79,7 +80,7 @@ def train_vtr_sgd(spark: SparkSession, tables_dir: str) -> DataFrame:
                        F.col("label").cast("string"))
     files.write_sorted_text(scored.withColumn("line", line), "line", ["score", *LINE_KEY],
                             out + "/predictions")
-    save_linear_model(w, weights, 0.0, encoded, out + "/models/slice_sgd")
+    save_linear_model(w, weights, 0.0, encoded, f"{out}/models/{profile}_sgd")
     report = _evaluate(scored)
     files.write_text(M.report_lines(report, ["set"]).coalesce(1), "line", out + "/metrics")
     train_lines = train.count()
@@ -109,16 +110,17 @@ def sgd_learning_curve(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.createDataFrame(rows, "round int, iterations int, auc double, loss_sum double")
 
 
-def train_vtr_lbfgs(spark: SparkSession, tables_dir: str) -> DataFrame:
+def train_vtr_lbfgs(spark: SparkSession, tables_dir: str, profile: str = "slice",
+                    out: str | None = None) -> DataFrame:
     """Fit L-BFGS logistic regression on a 70/30 split; confusion counts on held-out lines at
     the fixed low thresholds.  Saves the model with its layout."""
     w = Workload(spark, tables_dir)
-    out = w.run_dir("train_vtr_lbfgs")
-    encoded = encode_to_table(w, "slice", out)
+    out = out or w.run_dir("train_vtr_lbfgs")
+    encoded = encode_to_table(w, profile, out)
     train = encoded.samples.where("is_train_07")
     test = encoded.samples.where(~F.col("is_train_07"))
     fitted = TR.train_lbfgs(train, encoded.dimension)
-    save_linear_model(w, TR.lbfgs_weights(fitted), 0.0, encoded, out + "/models/slice_lbfgs")
+    save_linear_model(w, TR.lbfgs_weights(fitted), 0.0, encoded, f"{out}/models/{profile}_lbfgs")
     scored = fitted.predict(test)
     return M.threshold_confusion(_whole(scored), ["set"]).drop("set")
 

@@ -59,6 +59,13 @@ def score_tree_dump(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
+def honor_missing_tree_scoring(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every exported feature point scored by every dump, missing values down each split's missing
+    branch: ``model, file_name, line_no, score``."""
+    w = Workload(spark, tables_dir)
+    return TS.score_points(w.table("tree_points"), _ensembles(w)).select("model", *LINE_KEY, "score")
+
+
 def leaf_codes(w: Workload, models: list[str] | None = None) -> DataFrame:
     """Leaf indices and text of every valid impression for each dump (or the named ones)."""
     ensembles = [e for e in _ensembles(w) if models is None or e.model in models]

@@ -25,6 +25,10 @@ TREE_DUMPS_SCHEMA = T.StructType([
     T.StructField("dump_text", T.StringType()),
 ])
 
+TREE_POINTS_SCHEMA = T.StructType(TEXT_LINES_SCHEMA.fields[:2] + [
+    T.StructField("features", T.ArrayType(T.DoubleType())),
+])
+
 SCHEMAS = {
     "impression_log": IMPRESSION_LOG_SCHEMA,
     "prediction_files": TEXT_LINES_SCHEMA,
@@ -32,6 +36,7 @@ SCHEMAS = {
     "settings_files": TEXT_LINES_SCHEMA,
     "model_files": TEXT_LINES_SCHEMA,
     "tree_dumps": TREE_DUMPS_SCHEMA,
+    "tree_points": TREE_POINTS_SCHEMA,
 }
 
 
