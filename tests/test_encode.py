@@ -83,7 +83,7 @@ def test_settings_and_layout(six):
     assert layout.dimension == 59
 
 
-@pytest.mark.parametrize("opts", [EncodeOptions(), EncodeOptions(broadcast_max_keys=0, map_max_keys=0)])
+@pytest.mark.parametrize("opts", [EncodeOptions(), EncodeOptions(broadcast_max_bytes=0, map_max_keys=0)])
 def test_hand_worked_samples(spark, six, opts):
     lookups, settings, layout, _ = six
     samples = encode(impressions(spark, ROWS), settings, layout, lookups, opts=opts)
@@ -118,7 +118,7 @@ def test_encoding_properties_on_tables(spark, small_dir):
 def test_encoding_paths_agree(spark, small_dir):
     w = Workload(spark, small_dir)
     fast = w.encoded("all").samples
-    slow = w.encoded("all", opts=EncodeOptions(broadcast_max_keys=0, map_max_keys=0)).samples
+    slow = w.encoded("all", opts=EncodeOptions(broadcast_max_bytes=0, map_max_keys=0)).samples
     diff = fast.join(slow.withColumnRenamed("entries", "other"), ["file_name", "line_no", "label"])
     assert diff.where(F.col("entries") != F.col("other")).count() == 0
     assert diff.count() == fast.count()

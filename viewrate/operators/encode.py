@@ -1,7 +1,8 @@
 """Encode impressions into sparse feature entries.
 
 Every lookup is a left equi-join of the impressions against the long-form lookup tables, so
-Catalyst plans it.  The lookup files whose key counts are measured to fit ``broadcast_max_keys``
+Catalyst plans it.  A one-hot group and the rate group of the same key share one join, which brings
+both the index and the rate.  The lookup files whose measured bytes fit ``broadcast_max_bytes``
 (in total) form one shared table keyed by ``file<SOH>key``; every group joins that same table,
 so one broadcast serves the whole encoding and the impressions never shuffle.  A lookup larger
 than that (video x creative grows with the data) is joined on its own and left to the planner,
@@ -34,7 +35,7 @@ from viewrate.operators.parse import LINE_KEY
 from viewrate.operators.settings import ProfileSettings
 from viewrate.session import work_root
 
-BROADCAST_MAX_KEYS = 2_000_000
+BROADCAST_MAX_BYTES = 256 << 20
 MAP_MAX_KEYS = 512
 
 ENTRY_TYPE = "array<struct<index:int,value:double>>"
@@ -42,57 +43,65 @@ ENTRY_TYPE = "array<struct<index:int,value:double>>"
 
 @dataclass
 class LookupSet:
-    """Vocabulary and rate tables in long form, persisted once per job, plus key counts."""
+    """Vocabulary and rate tables in long form, persisted once per job, with keys per file and
+    bytes per key table (see ``groups.key_table``)."""
     vocabulary: DataFrame
     rates: DataFrame
     vocab_sizes: dict[str, int]
-    rate_sizes: dict[str, int]
+    table_bytes: dict[str, int]
     _shared: dict[int, tuple[DataFrame, frozenset[str]]] = field(default_factory=dict)
 
     @classmethod
     def from_lines(cls, lookup_lines: DataFrame, validate: bool = True) -> "LookupSet":
-        vocabulary = L.read_vocabulary(lookup_lines).persist(StorageLevel.MEMORY_AND_DISK)
-        rates = L.read_rate_table(lookup_lines).persist(StorageLevel.MEMORY_AND_DISK)
-        vocab_sizes, rate_sizes = L.checked_sizes(vocabulary, rates, validate)
-        return cls(vocabulary, rates, vocab_sizes, rate_sizes)
+        return cls.from_tables(L.read_vocabulary(lookup_lines), L.read_rate_table(lookup_lines), validate)
+
+    @classmethod
+    def from_tables(cls, vocabulary: DataFrame, rates: DataFrame, validate: bool = True) -> "LookupSet":
+        """From ``file, key, local_index`` and ``file, key, rate``; keys match exactly."""
+        vocabulary = vocabulary.select("file", "key", "local_index").persist(StorageLevel.MEMORY_AND_DISK)
+        rates = rates.select("file", "key", "rate").persist(StorageLevel.MEMORY_AND_DISK)
+        vocab_sizes, file_bytes = L.checked_sizes(vocabulary, rates, validate)
+        table_bytes: dict[str, int] = {}
+        for file, size in file_bytes.items():
+            table_bytes[G.key_table(file)] = table_bytes.get(G.key_table(file), 0) + size
+        return cls(vocabulary, rates, vocab_sizes, table_bytes)
 
     def vocab_size(self, file: str) -> int:
         return self.vocab_sizes.get(file, 0)
 
-    def size(self, file: str) -> int:
-        return self.vocab_sizes.get(file, self.rate_sizes.get(file, 0))
-
-    def shared(self, max_keys: int) -> tuple[DataFrame, frozenset[str]]:
-        """One broadcastable table holding every lookup file of at most ``max_keys`` keys, keyed
-        by ``file<SOH>key``, while their total stays within ``max_keys``.  All groups join this
-        one table, so a single broadcast serves the whole encoding; the files it holds are
-        returned with it."""
-        if max_keys not in self._shared:
-            sizes = {**self.vocab_sizes, **self.rate_sizes}
-            small = sorted(f for f, n in sizes.items() if n <= max_keys)
-            while small and sum(sizes[f] for f in small) > max_keys:
-                small.remove(max(small, key=lambda f: sizes[f]))
-            longform = (self.vocabulary.select("file", "key", "local_index",
-                                               F.lit(None).cast("double").alias("rate"))
-                        .unionByName(self.rates.select("file", "key",
-                                                       F.lit(None).cast("int").alias("local_index"),
-                                                       "rate")))
+    def key_tables(self, tables: list[str]) -> DataFrame:
+        """``table, key, local_index, rate`` of the named key tables, one row per key."""
+        table = F.when(L.is_rate_file(F.col("file")), F.regexp_replace("file", r"VTR\.conf$", ".conf")).otherwise(F.col("file"))
+        both = self.vocabulary.unionByName(self.rates, allowMissingColumns=True).withColumn("table", table)
+        return (both.where(F.col("table").isin(tables)).groupBy("table", "key")
+                .agg(F.max("local_index").alias("local_index"), F.max("rate").alias("rate")))
+
+    def shared(self, max_bytes: int) -> tuple[DataFrame, frozenset[str]]:
+        """One broadcastable table of the smallest key tables, up to ``max_bytes`` in total, keyed by
+        ``table<SOH>key``, and the names of those it holds.  All groups join this one table, so a
+        single broadcast serves the whole encoding."""
+        if max_bytes not in self._shared:
+            small, total = [], 0
+            for table, size in sorted(self.table_bytes.items(), key=lambda t: t[1]):
+                total += size
+                if total <= max_bytes:
+                    small.append(table)
             # Checkpointed rather than cached: every join then scans the same saved RDD, so
             # adaptive execution reuses one broadcast stage for all of them.
             work_root(self.vocabulary.sparkSession)
-            table = (longform.where(F.col("file").isin(small))
-                     .select(shared_key(F.col("file"), F.col("key")).alias("fk"), "local_index", "rate")
+            table = (self.key_tables(small)
+                     .select(shared_key(F.col("table"), F.col("key")).alias("fk"), "local_index", "rate")
                      .checkpoint(eager=True))
-            self._shared[max_keys] = (table, frozenset(small))
-        return self._shared[max_keys]
+            self._shared[max_bytes] = (table, frozenset(small))
+        return self._shared[max_bytes]
 
     def unpersist(self) -> None:
         self.vocabulary.unpersist()
         self.rates.unpersist()
 
 
-def shared_key(file: Column, key: Column) -> Column:
-    return F.concat(file, F.lit("\u0001"), key)
+def shared_key(table: Column, key: Column) -> Column:
+    return F.concat(table, F.lit("\u0001"), key)
 
 
 @dataclass(frozen=True)
@@ -109,7 +118,7 @@ class CustomGroup:
 
 @dataclass(frozen=True)
 class EncodeOptions:
-    broadcast_max_keys: int = BROADCAST_MAX_KEYS
+    broadcast_max_bytes: int = BROADCAST_MAX_BYTES
     map_max_keys: int = MAP_MAX_KEYS
 
 
@@ -122,10 +131,6 @@ def add_key_columns(impressions: DataFrame, length_step: int) -> DataFrame:
     })
 
 
-def _maybe_broadcast(table: DataFrame, size: int, opts: EncodeOptions) -> DataFrame:
-    return F.broadcast(table) if size <= opts.broadcast_max_keys else table
-
-
 def _vocab(lookups: LookupSet, file: str) -> DataFrame:
     return lookups.vocabulary.where(F.col("file") == file)
 
@@ -133,13 +138,25 @@ def _vocab(lookups: LookupSet, file: str) -> DataFrame:
 @dataclass
 class _Plan:
     """What encoding a set of groups needs: columns computed up front (lookup keys, key arrays,
-    in-expression map lookups), joins that turn a key column into its looked-up value, regroups
-    for large free-length multi-hot groups, and the output columns computed last."""
+    in-expression map lookups), joins from a key column to its key table, the looked-up values,
+    regroups for large free-length multi-hot groups, and the output columns computed last."""
     columns: dict[str, Column] = field(default_factory=dict)
-    joins: list[tuple[str, str, str]] = field(default_factory=list)
+    joins: dict[str, str] = field(default_factory=dict)
+    values: set[tuple[str, str]] = field(default_factory=set)
     regroups: list[tuple[str, str]] = field(default_factory=list)
     finals: dict[str, Column] = field(default_factory=dict)
 
+    def lookup(self, name: str, key: Column, file: str, value: str) -> Column:
+        """The ``value`` (``local_index`` or ``rate``) of ``key``; lookups of one ``name`` share a join."""
+        self.columns.setdefault(name, key)
+        self.joins[name] = G.key_table(file)
+        self.values.add((name, value))
+        return F.col(_value_column(name, value))
+
+
+def _value_column(name: str, value: str) -> str:
+    return f"{name}_{value}"
+
 
 def _map_lookup(keys: Column, lookups: LookupSet, file: str) -> Column:
     """Local indices of ``keys`` through an in-expression map of a small vocabulary."""
@@ -150,6 +167,11 @@ def _map_lookup(keys: Column, lookups: LookupSet, file: str) -> Column:
     return F.filter(F.transform(keys, lambda k: mapping[k]), lambda x: x.isNotNull())
 
 
+def _join_name(g: G.Group) -> str:
+    """One-hot and rate groups of one key table look up the same key."""
+    return "_j_" + G.key_table(g.lookup_file).removesuffix(".conf")
+
+
 def _plan_group(plan: _Plan, g: G.Group, lookups: LookupSet, settings: ProfileSettings,
                 opts: EncodeOptions) -> None:
     gid = g.group_id
@@ -157,16 +179,10 @@ def _plan_group(plan: _Plan, g: G.Group, lookups: LookupSet, settings: ProfileSe
         plan.finals.update({f"slot_{gid}": F.col("hour") + 1, f"miss_{gid}": F.lit(False)})
     elif g.kind == G.ONEHOT:
         v = lookups.vocab_size(g.lookup_file)
-        c = f"_j_{gid}"
-        plan.columns[c] = g.key()
-        plan.joins.append((c, g.lookup_file, "local_index"))
-        plan.finals.update({f"slot_{gid}": F.coalesce(F.col(c), F.lit(v + 1)),
-                            f"miss_{gid}": F.col(c).isNull()})
+        index = plan.lookup(_join_name(g), g.key(), g.lookup_file, "local_index")
+        plan.finals.update({f"slot_{gid}": F.coalesce(index, F.lit(v + 1)), f"miss_{gid}": index.isNull()})
     elif g.kind == G.RATE:
-        c = f"_j_{gid}"
-        plan.columns[c] = g.key()
-        plan.joins.append((c, g.lookup_file, "rate"))
-        rate = F.col(c)
+        rate = plan.lookup(_join_name(g), g.key(), g.lookup_file, "rate")
         if settings.rate_buckets > 1:
             slot, value = K.rate_slot(rate, settings.rate_width, settings.rate_buckets), F.lit(1.0)
         else:
@@ -176,12 +192,10 @@ def _plan_group(plan: _Plan, g: G.Group, lookups: LookupSet, settings: ProfileSe
         v = lookups.vocab_size(g.lookup_file)
         if g.max_keys is not None:
             # Bounded key count: one equi-join per position; each probe is a hash lookup.
-            cols = [f"_j_{gid}_{p}" for p in range(g.max_keys)]
             keys = g.key()
-            for p, c in enumerate(cols):
-                plan.columns[c] = F.get(keys, p)
-                plan.joins.append((c, g.lookup_file, "local_index"))
-            found = F.filter(F.array(*[F.col(c) for c in cols]), lambda x: x.isNotNull())
+            indices = [plan.lookup(f"_j_{gid}_{p}", F.get(keys, p), g.lookup_file, "local_index")
+                       for p in range(g.max_keys)]
+            found = F.filter(F.array(*indices), lambda x: x.isNotNull())
         elif v <= opts.map_max_keys:
             # Small vocabulary (size checked): an in-expression map, no join and no regroup.
             c = f"_m_{gid}"
@@ -199,29 +213,26 @@ def _plan_group(plan: _Plan, g: G.Group, lookups: LookupSet, settings: ProfileSe
                             f"miss_{gid}": empty})
 
 
-def _lookup_side(column: str, lookups: LookupSet, file: str, value_col: str,
-                 opts: EncodeOptions) -> tuple[DataFrame, Column, Column]:
-    """The right side, join condition and looked-up value for replacing the key in ``column``.
+def _lookup_side(name: str, table: str, lookups: LookupSet, opts: EncodeOptions) -> tuple[DataFrame, Column]:
+    """The right side and join condition for looking the key column ``name`` up in ``table``.
 
-    Small files go through the shared broadcast table (one broadcast for all groups); a file too
+    Small tables go through the shared broadcast table (one broadcast for all groups); one too
     large to broadcast is joined on its own and left to the planner.
     """
-    alias = f"_lk{column}"
-    shared, members = lookups.shared(opts.broadcast_max_keys)
-    if file in members:
-        right = F.broadcast(shared).alias(alias)
-        cond = shared_key(F.lit(file), F.col(column)) == F.col(f"{alias}.fk")
-    else:
-        table = lookups.vocabulary if value_col == "local_index" else lookups.rates
-        right = table.where(F.col("file") == file).select("key", value_col).alias(alias)
-        cond = F.col(column) == F.col(f"{alias}.key")
-    return right, cond, F.col(f"{alias}.{value_col}")
+    alias = f"_lk{name}"
+    shared, members = lookups.shared(opts.broadcast_max_bytes)
+    if table in members:
+        return F.broadcast(shared).alias(alias), shared_key(F.lit(table), F.col(name)) == F.col(f"{alias}.fk")
+    # Lines without a key get one of their own that no table holds, so they don't meet in one partition.
+    key = F.coalesce(F.col(name), F.concat_ws("\u0001", F.lit(""), *LINE_KEY))
+    return lookups.key_tables([table]).alias(alias), key == F.col(f"{alias}.key")
 
 
 def _regroup(df: DataFrame, column: str, lookups: LookupSet, file: str, opts: EncodeOptions) -> DataFrame:
     """Replace the key array in ``column`` by the distinct local indices found for it."""
     vocab = _vocab(lookups, file).select("key", "local_index")
-    right = _maybe_broadcast(vocab, lookups.vocab_size(file), opts)
+    small = lookups.table_bytes.get(G.key_table(file), 0) <= opts.broadcast_max_bytes
+    right = F.broadcast(vocab) if small else vocab
     matched = (df.select(*LINE_KEY, F.explode(F.col(column)).alias("key"))
                .join(right, "key")
                .groupBy(*LINE_KEY).agg(F.collect_set("local_index").alias(column)))
@@ -247,14 +258,13 @@ def encode_groups(impressions: DataFrame, group_ids: list[str], settings: Profil
     narrow = keyed.select(*keep, "hour", *[e.alias(n) for n, e in {**plan.columns, **extra}.items()])
     # The joins are chained without projections in between (each DataFrame step is analysed
     # on its own, so fewer steps plan faster); every lookup side is read through its alias.
-    passthrough = [c for c in narrow.columns if c not in {j[0] for j in plan.joins}]
-    values = {}
+    passthrough = [F.col(c) for c in narrow.columns if c not in plan.joins]
     joined = narrow
-    for column, file, value_col in plan.joins:
-        right, cond, value = _lookup_side(column, lookups, file, value_col, opts)
+    for name, table in plan.joins.items():
+        right, cond = _lookup_side(name, table, lookups, opts)
         joined = joined.join(right, cond, "left")
-        values[column] = value
-    narrow = joined.select(*[F.col(c) for c in passthrough], *[v.alias(c) for c, v in values.items()])
+    narrow = joined.select(*passthrough, *[F.col(f"_lk{name}.{value}").alias(_value_column(name, value))
+                                           for name, value in sorted(plan.values)])
     for column, file in plan.regroups:
         narrow = _regroup(narrow, column, lookups, file, opts)
     return narrow.select(*keep, *[e.alias(n) for n, e in plan.finals.items()], *extra)

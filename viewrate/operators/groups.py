@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from viewrate.functions import keys as K
 
 HOUR, ONEHOT, MULTIHOT, RATE = "hour", "onehot", "multihot", "rate"
+RATE_FILE_SUFFIX = "VTR.conf"
 
 
 @dataclass(frozen=True)
@@ -130,3 +131,8 @@ def group(ref: str) -> Group:
 def first_reader(lookup_file: str) -> Group:
     """The first group, in layout order, that reads ``lookup_file``; it defines the file's keys."""
     return next(g for g in GROUPS if g.lookup_file == lookup_file)
+
+
+def key_table(lookup_file: str) -> str:
+    """The vocabulary file whose keys ``lookup_file`` shares: a rate file's own vocabulary, else itself."""
+    return lookup_file.removesuffix(RATE_FILE_SUFFIX) + ".conf" if lookup_file.endswith(RATE_FILE_SUFFIX) else lookup_file

@@ -20,7 +20,8 @@ from viewrate.functions.text import file_base_name, java_trim, split_fields
 from viewrate.operators import groups as G
 from viewrate.operators.ranking import dense_rank_by
 
-RATE_FILE_SUFFIX = "VTR.conf"
+#: Bytes a looked-up row takes beside its text, for judging whether a table can be broadcast.
+ROW_BYTES = 48
 
 
 class LookupValidationError(ValueError):
@@ -38,7 +39,7 @@ def _two_field_lines(lookup_lines: DataFrame) -> DataFrame:
 
 
 def is_rate_file(file_col: Column) -> Column:
-    return file_col.endswith(RATE_FILE_SUFFIX)
+    return file_col.endswith(G.RATE_FILE_SUFFIX)
 
 
 def read_vocabulary(lookup_lines: DataFrame) -> DataFrame:
@@ -54,7 +55,8 @@ def _vocabulary_stats(vocabulary: DataFrame) -> DataFrame:
         F.count("local_index").alias("indexed"),
         F.countDistinct("local_index").alias("distinct_indices"),
         F.min("local_index").alias("min_index"),
-        F.max("local_index").alias("max_index"))
+        F.max("local_index").alias("max_index"),
+        F.sum(F.octet_length("file") + F.octet_length("key") + ROW_BYTES).alias("bytes"))
 
 
 def _check(stats: list) -> dict[str, int]:
@@ -75,21 +77,12 @@ def validate_vocabulary(vocabulary: DataFrame) -> dict[str, int]:
 
 def checked_sizes(vocabulary: DataFrame, rates: DataFrame,
                   validate: bool = True) -> tuple[dict[str, int], dict[str, int]]:
-    """Key counts of every vocabulary and rate file in one job (one row per file reaches the
+    """Keys per vocabulary file and bytes per lookup file, in one job (one row per file reaches the
     driver); vocabularies breaking the 1..V rule fail the load when ``validate``."""
-    rate_stats = rates.groupBy("file").agg(F.count("*").alias("keys")).select(
-        "file", "keys", F.col("keys").alias("indexed"), F.col("keys").alias("distinct_indices"),
-        F.lit(1).cast("long").alias("min_index"), F.col("keys").alias("max_index"),
-        F.lit(True).alias("is_rate"))
-    stats = (_vocabulary_stats(vocabulary).withColumn("is_rate", F.lit(False))
-             .unionByName(rate_stats.select(*_vocabulary_stats(vocabulary).columns, "is_rate")
-                          .withColumn("min_index", F.col("min_index").cast("int"))
-                          .withColumn("max_index", F.col("max_index").cast("int")))
-             .collect())
-    vocab_rows = [r for r in stats if not r["is_rate"]]
+    stats = _vocabulary_stats(vocabulary.unionByName(rates, allowMissingColumns=True)).collect()
+    vocab_rows = [r for r in stats if not r["file"].endswith(G.RATE_FILE_SUFFIX)]
     vocab_sizes = _check(vocab_rows) if validate else {r["file"]: int(r["keys"]) for r in vocab_rows}
-    rate_sizes = {r["file"]: int(r["keys"]) for r in stats if r["is_rate"]}
-    return vocab_sizes, rate_sizes
+    return vocab_sizes, {r["file"]: int(r["bytes"]) for r in stats}
 
 
 def _rate_lines(lookup_lines: DataFrame) -> DataFrame:
@@ -115,11 +108,6 @@ def rejected_rate_lines(lookup_lines: DataFrame) -> DataFrame:
             .dropDuplicates(["file", "line_no"]))
 
 
-def table_sizes(table: DataFrame) -> dict[str, int]:
-    """Key count per file.  One small aggregate; at most one row per lookup file reaches the driver."""
-    return {r["file"]: int(r["n"]) for r in table.groupBy("file").agg(F.count("*").alias("n")).collect()}
-
-
 # ---------------------------------------------------------------------------------------------
 # Keys a group looks up for each impression, in long form: (file, key) per line, distinct per
 # line.  Used to fit, extend and update lookup files from the log.
@@ -136,9 +124,7 @@ def lookup_keys(impressions: DataFrame, files: list[str], length_step: int,
     """``file, key`` (plus ``keep`` columns) for every key a line looks up in each of ``files``.
 
     A file's keys come from the first group that reads it (the channel vocabulary takes channel
-    values only).  A line contributes each of its keys once per file.  Keys with white space at
-    their ends are left out: lookup files are trimmed on loading, so such a key would come back as
-    another one.  The encoders treat it as unseen.
+    values only).  A line contributes each of its keys once per file.
     """
     with_keys = _hour_columns(impressions, length_step)
     parts = []
@@ -146,9 +132,9 @@ def lookup_keys(impressions: DataFrame, files: list[str], length_step: int,
         g = G.first_reader(file)
         keys = g.key() if g.kind == G.MULTIHOT else F.array(g.key())
         parts.append(F.struct(F.lit(file).alias("file"), keys.alias("keys")))
-    exploded = (with_keys.select(*(keep or []), F.inline(F.array(*parts)))
-                .select(*(keep or []), "file", F.explode(F.array_distinct("keys")).alias("key")))
-    return exploded.where(F.col("key") == java_trim(F.col("key")))
+    return (with_keys.select(*(keep or []), F.inline(F.array(*parts)))
+            .select(*(keep or []), "file", F.explode(F.array_distinct("keys")).alias("key"))
+            .where("key IS NOT NULL"))
 
 
 def fit_lookup_tables(history: DataFrame, length_step: int) -> DataFrame:
@@ -171,6 +157,11 @@ def fit_lookup_tables(history: DataFrame, length_step: int) -> DataFrame:
         "impressions")
 
 
+def is_text_key(key: Column) -> Column:
+    """Whether a lookup file can hold ``key``: files are read by line and trimmed on loading."""
+    return (key == java_trim(key)) & ~key.rlike("[\\t\\r\\n]")
+
+
 def extend_vocabulary(vocabulary: DataFrame, impressions: DataFrame, length_step: int) -> DataFrame:
     """Existing keys keep their index; new keys seen in the log get V+1, V+2, ... in code-point
     order.  Output: ``file, key, local_index, is_new``."""

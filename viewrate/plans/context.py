@@ -11,6 +11,7 @@ from viewrate.operators import parse as P
 from viewrate.operators.encode import (CustomGroup, EncodedTable, EncodeOptions, LookupSet,
                                        encode)
 from viewrate.operators.layout import Layout, collect_layout, feature_layout
+from viewrate.operators.lookups import read_rate_table, read_vocabulary
 from viewrate.operators.settings import ProfileSettings, collect_profile, load_settings
 from viewrate.session import new_run_dir
 from viewrate.sources.tables import read_table
@@ -39,6 +40,16 @@ class Workload:
     def lookups(self) -> LookupSet:
         return LookupSet.from_lines(self.table("lookup_files"), validate=self.validate_lookups)
 
+    def with_lookups(self, vocabulary: DataFrame | None = None, rates: DataFrame | None = None) -> "Workload":
+        """The same tables encoded with other vocabularies or rates (typed tables, keys as they are)."""
+        if vocabulary is None and rates is None:
+            return self
+        other = Workload(self.spark, self.tables_dir, self.validate_lookups)
+        lines = self.table("lookup_files")
+        other.lookups = LookupSet.from_tables(vocabulary if vocabulary is not None else read_vocabulary(lines),
+                                              rates if rates is not None else read_rate_table(lines), self.validate_lookups)
+        return other
+
     @cached_property
     def settings(self) -> DataFrame:
         return load_settings(self.table("settings_files")).persist(StorageLevel.MEMORY_AND_DISK)
