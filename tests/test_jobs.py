@@ -4,13 +4,20 @@ from __future__ import annotations
 
 import math
 import tempfile
+from functools import reduce
 
 import pytest
 from pyspark.sql import functions as F
 
 from conftest import duck
+from helpers import impressions
+from viewrate.operators import lookups as L
+from viewrate.operators.encode import encode_groups
+from viewrate.operators.groups import GROUPS_BY_ID, MULTIHOT, ONEHOT
+from viewrate.operators.parse import LINE_KEY
 from viewrate.plans import ingest, lookup_jobs, scoring_jobs, training_jobs, tree_jobs
 from viewrate.plans.context import Workload
+from viewrate.sources import files
 
 
 def test_weight_ranks_and_names(spark, tiny_dir):
@@ -105,3 +112,64 @@ def test_trained_model_predicts_from_its_path(spark, tiny_dir):
     # A model fitted on few lines is sure enough of some for the score to round to 0 or 1.
     assert scores.where("score BETWEEN 0 AND 1").count() == scores.count() > 0
     assert scores.select("score").distinct().count() > 1
+
+
+def test_widened_model_scores_known_lines_as_before(spark, tiny_dir):
+    w = Workload(spark, tiny_dir)
+    settings = w.profile("all")
+    groups = [g for g in settings.enabled if GROUPS_BY_ID[g].kind in (ONEHOT, MULTIHOT)]
+    unseen = reduce(lambda a, b: a | b, [F.col(f"miss_{g}") for g in groups])
+    lines = encode_groups(w.valid(), groups, settings, w.lookups, keep=[]).select(*LINE_KEY, unseen.alias("unseen"))
+    old = scoring_jobs.predict_all_groups(spark, tiny_dir).select(*LINE_KEY, F.col("score").alias("old"))
+    both = scoring_jobs.score_with_extended_vocabulary(spark, tiny_dir).join(old, LINE_KEY).join(lines, LINE_KEY).collect()
+    assert len(both) == w.valid().count()
+    assert all(r["score"] == pytest.approx(r["old"], abs=1e-12) for r in both if not r["unseen"])
+    assert any(abs(r["score"] - r["old"]) > 1e-6 for r in both)
+
+
+def test_backtest_replays_the_same_lines_through_every_model(spark, tiny_dir):
+    by_day: dict = {}
+    for r in scoring_jobs.backtest_saved_models(spark, tiny_dir).collect():
+        by_day.setdefault(r["day"], []).append(r)
+    models = scoring_jobs.load_linear_model(spark, tiny_dir).select("model").distinct().count()
+    for rows in by_day.values():
+        assert len(rows) == models and len({(r["lines"], round(r["avg_label"], 12)) for r in rows}) == 1
+    assert sum(rows[0]["lines"] for rows in by_day.values()) == Workload(spark, tiny_dir).valid().count()
+
+
+def test_extended_vocabulary_tells_blanks_apart_and_settles(spark):
+    history = impressions(spark, [dict(channel="c1"), dict(channel="c1 "), dict(channel="c2")])
+    given = spark.createDataFrame([("cpv_channel.conf", "c2", 1)], "file string, key string, local_index int")
+    extended = L.extend_vocabulary(given, history, 15)
+    channels = {r["key"]: r["local_index"] for r in extended.where("file = 'cpv_channel.conf'").collect()}
+    assert channels == {"c2": 1, "c1": 2, "c1 ": 3}
+    assert L.extend_vocabulary(extended.drop("is_new"), history, 15).where("is_new").count() == 0
+    folder = tempfile.mkdtemp(prefix="lookups-") + "/files"
+    lookup_jobs.write_lookup_files(extended, "local_index", folder)
+    L.validate_vocabulary(L.read_vocabulary(lookup_jobs.read_lookup_folder(spark, folder)))
+
+
+def test_merged_rates_take_the_window_mean(spark):
+    window = impressions(spark, [dict(creative_id="new", label=1.0), dict(creative_id="old", label=1.0),
+                                 dict(creative_id="old", label=0.0)])
+    given = spark.createDataFrame([("cpv_ideaIdVTR.conf", "old", 0.1), ("cpv_ideaIdVTR.conf", "idle", 0.2)],
+                                  "file string, key string, rate double")
+    merged = L.merge_rate_updates(given, window, 15).where("file = 'cpv_ideaIdVTR.conf'").collect()
+    assert {r["key"]: (r["rate"], r["source"]) for r in merged} == {
+        "new": (1.0, "added"), "old": (0.5, "updated"), "idle": (0.2, "kept")}
+
+
+def test_log_lines_are_numbered_across_blocks(spark):
+    folder = tempfile.mkdtemp(prefix="logs-")
+    texts = {name: [f"{name} {i}" + "x" * (i % 90) for i in range(size)] for name, size in (("a", 4000), ("b", 3), ("c", 1500))}
+    for name, lines in texts.items():
+        with open(f"{folder}/{name}.log", "w") as f:
+            f.write("\n".join(lines) + "\n")
+    block = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "20000")
+    try:
+        rows = files.read_log_text(spark, folder).collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", block)
+    assert len(rows) == sum(map(len, texts.values()))
+    assert all(texts[r["file_name"][-5]][r["line_no"] - 1] == r["line"] for r in rows)

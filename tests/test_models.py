@@ -14,6 +14,7 @@ from conftest import assert_same_rows, duck
 from viewrate.sources import files
 from viewrate.operators import linear as LM
 from viewrate.operators import trainers as TR
+from viewrate.operators.encode import sample_text
 from viewrate.operators.vectors import entries_to_vector, vector_to_entries
 from viewrate.plans import scoring_jobs, training_jobs
 from viewrate.plans.context import Workload
@@ -114,9 +115,21 @@ def test_lbfgs_confusion_laws(spark, small_dir):
     assert predicted == sorted(predicted, reverse=True)
 
 
-def test_gbt_errors_bounded(spark, small_dir):
-    row = training_jobs.train_vtr_gbt(spark, small_dir).first()
-    assert 0 <= row["errors"] <= row["total"]
+def test_boosted_trees_predict_the_class(spark):
+    # Made-up samples: the label says whether exactly one of features 1 and 2 is set.
+    rows = [(float(a != b), [(i, 1.0) for i, on in ((1, a), (2, b), (3, c)) if on])
+            for a in (0, 1) for b in (0, 1) for c in (0, 1) for _ in range(20 + 10 * a)]
+    samples = spark.createDataFrame(rows, "label double, entries array<struct<index:int,value:double>>")
+    scored = TR.train_gbt(samples, 3).predict(samples)
+    assert scored.where("score = label").count() == scored.count() == len(rows)
+
+
+def test_descent_on_text_equals_exact_steps(spark, tiny_dir):
+    encoded = Workload(spark, tiny_dir).encoded("slice")
+    path = tempfile.mkdtemp(prefix="samples-") + "/text"
+    files.write_text(encoded.samples.withColumn("text", sample_text(F.col("label"), F.col("entries"))), "text", path)
+    got = TR.train_sgd(spark, path, encoded.dimension, iterations=3, fraction=1.0, convergence_tol=0.0)
+    assert np.allclose(got, TR.sgd_full_batch(encoded.samples, encoded.dimension, steps=3), atol=1e-9)
 
 
 def test_log_loss_sum_matches_numpy(spark, tiny_dir):

@@ -61,15 +61,15 @@ def test_node_table_and_used_features(spark):
 def test_hand_worked_routing(spark, name, entries, dimension, total, leaf_index):
     _, ens = _ensemble(spark, DEMO)
     df = spark.createDataFrame([(1.0, entries)], "label double, entries array<struct<index:int,value:double>>")
-    scored = TS.score_ensemble(df, ens, dimension).first()["score"]
+    scored = TS.score_samples(df, [ens], dimension).first()["score"]
     assert scored == pytest.approx(_sigmoid(total), abs=1e-9)
-    assert TS.leaf_indices(df, ens, dimension).first()["indices"] == [leaf_index]
+    assert TS.leaf_indices(df, [ens], dimension).first()["indices"] == [leaf_index]
 
 
 def test_stride_with_a_copied_tree(spark):
     _, ens = _ensemble(spark, DEMO + TREE)
     df = spark.createDataFrame([(0.0, [])], "label double, entries array<struct<index:int,value:double>>")
-    assert TS.leaf_indices(df, ens, 12).first()["indices"] == [5, 36]
+    assert TS.leaf_indices(df, [ens], 12).first()["indices"] == [5, 36]
 
 
 def test_missing_child_fails(spark):
@@ -92,7 +92,7 @@ def test_jobs_cover_every_dump_and_line(spark, small_dir):
 def test_honor_missing_follows_the_dump(spark):
     _, ens = _ensemble(spark, DEMO)
     df = spark.createDataFrame([(1.0, _dense(-1.0))], "label double, entries array<struct<index:int,value:double>>")
-    assert TS.score_ensemble(df, ens, 12, honor_missing=True).first()["score"] == pytest.approx(_sigmoid(0.25 + 0.4), abs=1e-9)
+    assert TS.score_samples(df, [ens], 12, honor_missing=True).first()["score"] == pytest.approx(_sigmoid(0.25 + 0.4), abs=1e-9)
 
 
 def test_points_follow_missing_branches(spark):

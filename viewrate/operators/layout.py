@@ -33,9 +33,6 @@ class Layout:
     ranges: tuple[GroupRange, ...]
     dimension: int
 
-    def range_of(self, group_id: str) -> GroupRange:
-        return next(r for r in self.ranges if r.group_id == group_id)
-
 
 def feature_layout(settings: DataFrame, vocabulary: DataFrame) -> DataFrame:
     """``profile, group_id, first_index, width, dimension`` for every enabled group."""
@@ -72,14 +69,14 @@ def feature_catalog(layout: DataFrame, vocabulary: DataFrame) -> DataFrame:
     spark = layout.sparkSession
     groups = group_table(spark).select("group_id", "kind", "lookup_file")
     ranges = layout.join(F.broadcast(groups), "group_id")
-    slots = ranges.select("profile", "group_id", "kind", "lookup_file", "first_index", "width",
-                          F.explode(F.sequence(F.lit(1), F.col("width"))).alias("j"))
-    vocab = vocabulary.select(F.col("file").alias("lookup_file"), F.col("local_index").alias("j"),
-                              F.col("key").alias("vocab_key"))
-    named = slots.join(vocab, ["lookup_file", "j"], "left")
-    key = (F.when(F.col("kind") == G.HOUR, (F.col("j") - 1).cast("string"))
-           .when(F.col("kind") == G.RATE, F.col("j").cast("string"))
-           .when(F.col("j") == F.col("width"), F.lit(UNSEEN_KEY))
-           .otherwise(F.col("vocab_key")))
-    return named.select("profile", (F.col("first_index") + F.col("j") - 1).cast("int").alias("feature_index"),
-                        "group_id", key.alias("key"))
+    is_hour, is_rate = F.col("kind") == G.HOUR, F.col("kind") == G.RATE
+    named = ranges.join(vocabulary.withColumnRenamed("file", "lookup_file"), "lookup_file").where(~is_rate).select(
+        "profile", "group_id", "first_index", F.col("local_index").alias("j"), "key")
+    # Slots without a vocabulary line: hours, rate buckets and each group's unseen slot.
+    plain = ranges.select("profile", "group_id", "kind", "first_index", F.explode(
+        F.when(is_hour | is_rate, F.sequence(F.lit(1), F.col("width"))).otherwise(F.array("width"))).alias("j"))
+    key = (F.when(is_hour, (F.col("j") - 1).cast("string")).when(is_rate, F.col("j").cast("string"))
+           .otherwise(F.lit(UNSEEN_KEY)))
+    slots = named.unionByName(plain.select("profile", "group_id", "first_index", "j", key.alias("key")))
+    return slots.select("profile", (F.col("first_index") + F.col("j") - 1).cast("int").alias("feature_index"),
+                        "group_id", "key")

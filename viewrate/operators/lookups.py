@@ -157,6 +157,12 @@ def fit_lookup_tables(history: DataFrame, length_step: int) -> DataFrame:
         "impressions")
 
 
+def fit_rates(history: DataFrame, files: list[str], length_step: int) -> DataFrame:
+    """``file, key, rate`` of the named rate files: the mean label of the lines with that key."""
+    return (lookup_keys(history, files, length_step, keep=["label"])
+            .groupBy("file", "key").agg(F.avg("label").alias("rate")))
+
+
 def is_text_key(key: Column) -> Column:
     """Whether a lookup file can hold ``key``: files are read by line and trimmed on loading."""
     return (key == java_trim(key)) & ~key.rlike("[\\t\\r\\n]")
@@ -178,8 +184,7 @@ def extend_vocabulary(vocabulary: DataFrame, impressions: DataFrame, length_step
 
 def merge_rate_updates(old_rates: DataFrame, window: DataFrame, length_step: int) -> DataFrame:
     """Upsert rate files with the window's mean label per key: ``file, key, rate, source``."""
-    fresh = (lookup_keys(window, G.RATE_FILES, length_step, keep=["label"])
-             .groupBy("file", "key").agg(F.avg("label").alias("new_rate")))
+    fresh = fit_rates(window, G.RATE_FILES, length_step).withColumnRenamed("rate", "new_rate")
     merged = old_rates.join(fresh, ["file", "key"], "full_outer")
     source = (F.when(F.col("rate").isNotNull() & F.col("new_rate").isNotNull(), "updated")
               .when(F.col("new_rate").isNull(), "kept").otherwise("added"))

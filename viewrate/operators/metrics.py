@@ -26,7 +26,7 @@ def is_positive(label: Column) -> Column:
 
 def prediction_lines(pred_lines: DataFrame) -> DataFrame:
     """Parse ``slot⇥client⇥score⇥label`` prediction lines:
-    ``run, file_name, line_no, slot_id, client_type, score, label``.
+    ``run, file_name, line_no, slot_id, client_type, score, label, line``.
     The run is the folder of the file (between ``pred/`` and the last ``/``)."""
     fields = split_fields(F.col("line"))
     return pred_lines.select(
@@ -34,7 +34,7 @@ def prediction_lines(pred_lines: DataFrame) -> DataFrame:
         "file_name", "line_no",
         F.get(fields, 0).alias("slot_id"), F.get(fields, 1).alias("client_type"),
         F.get(fields, 2).try_cast("double").alias("score"),
-        F.get(fields, 3).try_cast("double").alias("label"))
+        F.get(fields, 3).try_cast("double").alias("label"), "line")
 
 
 def score_counts(scored: DataFrame, group_cols: list[str]) -> DataFrame:

@@ -96,11 +96,6 @@ def rejected_lines(log: DataFrame) -> DataFrame:
             .select(*LINE_KEY, F.col("reject_reason").alias("reason"), "line"))
 
 
-def distinct_lines(log: DataFrame) -> DataFrame:
-    """The log with delivered copies of a line removed."""
-    return log.dropDuplicates(LINE_KEY)
-
-
 def with_parse_parallelism(log: DataFrame) -> DataFrame:
     """Spread the log over at least the cluster's default parallelism before parsing.
 

@@ -186,21 +186,32 @@ def _leaf_tree(tree: dict[int, Node], node_id: int, dimension: int) -> str:
             f"WHEN {x} < {_num(n.threshold)} THEN ({yes}) ELSE ({no}) END")
 
 
-def _with_features(samples: DataFrame, ens: Ensemble) -> DataFrame:
-    cols = feature_value_columns(F.col("entries"), ens.features)
-    return samples.withColumns({f"_x{k}": c for k, c in cols.items()})
+def _used(ensembles: list[Ensemble]) -> list[int]:
+    return sorted({k for e in ensembles for k in e.features})
 
 
-def score_ensemble(samples: DataFrame, ens: Ensemble, dimension: int,
-                   honor_missing: bool = False) -> DataFrame:
-    """Add ``score`` = sigmoid(sum of leaf values) with the missing/negative routing: a NaN
-    feature (or one beyond the dimension) zeroes the tree, a negative value counts as missing
-    and goes to ``no`` (or, with ``honor_missing``, to the split's own missing child),
-    otherwise ``x < t`` goes to ``yes``."""
-    total = " + ".join(f"({_score_tree(ens.trees[t], 0, dimension, honor_missing)})"
-                       for t in sorted(ens.trees)) or "0.0D"
-    out = _with_features(samples, ens).withColumn("score", F.expr(f"1.0D / (1.0D + exp(-({total})))"))
-    return out.drop(*[f"_x{k}" for k in ens.features])
+def _sum_of_trees(ens: Ensemble, dimension: int, honor_missing: bool) -> Column:
+    trees = [f"({_score_tree(ens.trees[t], 0, dimension, honor_missing)})" for t in sorted(ens.trees)]
+    return F.expr(f"1.0D / (1.0D + exp(-({' + '.join(trees) or '0.0D'})))")
+
+
+def _per_ensemble(rows: DataFrame, drop: str, values: dict[int, Column], results: list[Column], schema: str) -> DataFrame:
+    """The rows' other columns with one row per ensemble's result, in a single pass over the rows."""
+    rest = [c for c in rows.columns if c != drop]
+    array = F.array(*results) if results else F.array().cast(f"array<{schema}>")
+    return rows.withColumns({f"_x{k}": c for k, c in values.items()}).select(*rest, F.inline(array))
+
+
+def score_samples(samples: DataFrame, ensembles: list[Ensemble], dimension: int,
+                  honor_missing: bool = False) -> DataFrame:
+    """Encoded samples scored by every ensemble: the other columns, ``model`` and ``score`` =
+    sigmoid(sum of leaf values).  A NaN feature (or one beyond the dimension) zeroes the tree, a
+    negative value counts as missing and goes to ``no`` (or, with ``honor_missing``, to the split's
+    own missing child), otherwise ``x < t`` goes to ``yes``."""
+    scores = [F.struct(F.lit(e.model).alias("model"), _sum_of_trees(e, dimension, honor_missing).alias("score"))
+              for e in ensembles]
+    values = feature_value_columns(F.col("entries"), _used(ensembles))
+    return _per_ensemble(samples, "entries", values, scores, "struct<model:string,score:double>")
 
 
 def score_points(points: DataFrame, ensembles: list[Ensemble]) -> DataFrame:
@@ -209,31 +220,25 @@ def score_points(points: DataFrame, ensembles: list[Ensemble]) -> DataFrame:
 
     A null or negative value is missing and follows the split's own missing branch.  A tree whose
     walk needs a NaN, or a value beyond the point's end, contributes nothing."""
-    if not ensembles:
-        return points.drop("features").selectExpr("*", "'' AS model", "0.0D AS score").limit(0)
-    used = sorted({k for e in ensembles for k in e.features})
-    values = {f"_x{k}": F.when(F.coalesce(F.size("features"), F.lit(0)) < k, F.lit(float("nan")))
+    used = _used(ensembles)
+    values = {k: F.when(F.coalesce(F.size("features"), F.lit(0)) < k, F.lit(float("nan")))
               .otherwise(F.coalesce(F.get("features", F.lit(k - 1)), F.lit(-1.0))) for k in used}
-    scores = []
-    for e in ensembles:
-        trees = [f"({_score_tree(t, 0, max([0, *used]), honor_missing=True)})" for _, t in sorted(e.trees.items())]
-        scores.append(F.struct(F.lit(e.model).alias("model"),
-                               F.expr(f"1.0D / (1.0D + exp(-({' + '.join(trees) or '0.0D'})))").alias("score")))
-    rest = [c for c in points.columns if c != "features"]
-    return points.withColumns(values).select(*rest, F.inline(F.array(*scores)))
+    scores = [F.struct(F.lit(e.model).alias("model"), _sum_of_trees(e, max([0, *used]), True).alias("score"))
+              for e in ensembles]
+    return _per_ensemble(points, "features", values, scores, "struct<model:string,score:double>")
 
 
-def leaf_indices(samples: DataFrame, ens: Ensemble, dimension: int,
+def leaf_indices(samples: DataFrame, ensembles: list[Ensemble], dimension: int,
                  stride: int = LEAF_STRIDE) -> DataFrame:
-    """Add ``indices``: for trees 1, 2, ... the reached node as 1 + stride*(i-1) + node id."""
-    parts = []
-    for t in sorted(ens.trees):
-        if t == 0:
-            continue
-        parts.append(f"({_leaf_tree(ens.trees[t], 0, dimension)}) + {1 + stride * (t - 1)}")
-    indices = F.expr(f"array({', '.join(parts)})") if parts else F.array().cast("array<int>")
-    out = _with_features(samples, ens).withColumn("indices", indices.cast("array<int>"))
-    return out.drop(*[f"_x{k}" for k in ens.features])
+    """The samples' other columns, ``model`` and ``indices``: for trees 1, 2, ... the reached node as
+    1 + stride*(i-1) + node id."""
+    codes = []
+    for e in ensembles:
+        parts = [f"({_leaf_tree(e.trees[t], 0, dimension)}) + {1 + stride * (t - 1)}" for t in sorted(e.trees) if t]
+        codes.append(F.struct(F.lit(e.model).alias("model"),
+                              F.expr(f"array({', '.join(parts)})").cast("array<int>").alias("indices")))
+    values = feature_value_columns(F.col("entries"), _used(ensembles))
+    return _per_ensemble(samples, "entries", values, codes, "struct<model:string,indices:array<int>>")
 
 
 def leaf_dimension(ens: Ensemble, stride: int = LEAF_STRIDE) -> int:

@@ -142,7 +142,8 @@ def late_arrival_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def approx_key_cardinality(spark: SparkSession, tables_dir: str, rsd: float = 0.01) -> DataFrame:
     """HyperLogLog estimates of distinct keys feeding the largest lookups, in one pass."""
-    valid = Workload(spark, tables_dir).valid()
+    # Copies of a line can't change a distinct count, so nothing is shuffled to drop them.
+    valid = P.parse_lines(Workload(spark, tables_dir).log()).where("reject_reason IS NULL")
     keys = {"slot_id": F.col("slot_id"), "creative_id": F.col("creative_id"),
             "video_id": F.col("video_id"), "cookie": F.col("cookie"), "city_id": F.col("city_id"),
             "video_creative": K.cross(F.col("video_id"), F.col("creative_id"))}

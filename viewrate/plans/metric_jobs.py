@@ -174,10 +174,8 @@ def sort_by_score(spark: SparkSession, tables_dir: str) -> DataFrame:
     ranked = lines.join(ranks.select("run", "score", (F.col("lines_below") + 1).alias("rank")),
                         ["run", "score"])
     out = w.run_dir("sort_by_score")
-    raw = w.table("prediction_files").join(lines.select("file_name", "line_no", "run", "score"),
-                                           ["file_name", "line_no"])
     # The line key breaks ties, so a run whose lines share a few scores still spreads over ranges.
     order = ["run", "score", "file_name", "line_no"]
-    (raw.repartitionByRange(*order).sortWithinPartitions(*order)
+    (lines.repartitionByRange(*order).sortWithinPartitions(*order)
      .select("run", F.col("line").alias("value")).write.partitionBy("run").text(out + "/sorted"))
     return ranked.select("run", "file_name", "line_no", "score", F.col("rank").cast("long"))

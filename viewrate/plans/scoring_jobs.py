@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from viewrate.functions import keys as K
 from viewrate.operators import linear as LM
 from viewrate.operators import metrics as M
 from viewrate.operators.encode import CustomGroup, EncodedTable, sample_text
@@ -141,11 +142,12 @@ def _write_samples(table: DataFrame, path: str) -> str:
 
 
 def score_and_write(w: Workload, profile: str, model_name: str, job: str,
-                    models_dir: str | None = None, out: str | None = None) -> DataFrame:
-    """Encode every valid impression with ``profile``, score it with ``model_name`` and write
+                    models_dir: str | None = None, out: str | None = None,
+                    impressions: DataFrame | None = None) -> DataFrame:
+    """Encode every valid impression (or ``impressions``) with ``profile``, score it with ``model_name`` and write
     the samples, the predictions sorted by ascending score and the metrics report."""
     bundle = ScoringBundle.load(w, profile, model_name, models_dir)
-    encoded = w.encoded(profile, keep=SAMPLE_KEEP)
+    encoded = w.encoded(profile, impressions, keep=SAMPLE_KEEP)
     out = out or w.run_dir(job)
     LM.score(encoded.samples, bundle.model).drop("margin").write.parquet(out + "/scored")
     scored = w.spark.read.parquet(out + "/scored")
@@ -250,3 +252,58 @@ def model_weights_named(spark: SparkSession, tables_dir: str) -> DataFrame:
     return (named.withColumn("magnitude", F.abs("weight"))
             .join(ranks, ["model", "magnitude"], "left")
             .select("model", "feature_index", "group_id", "key", "weight", "rank"))
+
+
+def widened_weights(weights: DataFrame, old: DataFrame, new: DataFrame) -> DataFrame:
+    """``feature_index, weight`` of a model moved from the ``old`` to the ``new`` layout of its profile.
+
+    A group's weights keep their place within it; the weight of its unseen slot, the last, moves to
+    the new last slot.  Slots of new keys get no row and weigh nothing."""
+    ranges = old.join(new.select("group_id", F.col("first_index").alias("new_first"), F.col("width").alias("new_width")), "group_id")
+    slot = F.col("feature_index") - F.col("first_index")
+    moved = F.when((slot == F.col("width") - 1), F.col("new_width") - 1).otherwise(slot)
+    return (weights.join(F.broadcast(ranges), (slot >= 0) & (slot < F.col("width")))
+            .select((F.col("new_first") + moved).cast("int").alias("feature_index"), "weight"))
+
+
+def score_with_extended_vocabulary(spark: SparkSession, tables_dir: str, model_name: str = "all_sgd_2026w44",
+                                   out: str | None = None) -> DataFrame:
+    """Extend the vocabularies by the log's new keys, widen a saved model to match, and score the
+    log.  Lines without new keys score as before.  The widened model is saved with its layout."""
+    w = Workload(spark, tables_dir)
+    out = out or w.run_dir("score_with_extended_vocabulary")
+    profile = model_profile(model_name)
+    old = ScoringBundle.load(w, profile, model_name).model
+    extended = w.with_lookups(vocabulary=lookup_jobs.extend_vocabulary(spark, tables_dir, out + "/vocabulary"))
+    here = F.col("profile") == profile
+    extended.layouts.where(here).write.parquet(f"{out}/models/{model_name}/layout")
+    (widened_weights(old.weights, w.layouts.where(here), extended.layouts.where(here))
+     .unionByName(spark.createDataFrame([(0, old.intercept)], "feature_index int, weight double"))
+     .write.parquet(f"{out}/models/{model_name}/weights"))
+    saved = spark.read.parquet(f"{out}/models/{model_name}/weights").where("feature_index > 0")
+    model = LM.LinearModel(saved, old.intercept, extended.layout(profile).dimension)
+    LM.score(extended.encoded(profile, keep=SAMPLE_KEEP).samples, model).drop("entries", "margin").write.parquet(out + "/scored")
+    return spark.read.parquet(out + "/scored").select(*LINE_KEY, "slot_id", "client_type", "score", "label")
+
+
+def backtest_saved_models(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quality of every saved model per event day of the log, to choose the one to serve and to see
+    it decay.  Each profile is encoded once for all of its models."""
+    w = Workload(spark, tables_dir)
+    out = w.run_dir("backtest_saved_models")
+    models = LM.load_linear_models(w.table("model_files"))
+    names = sorted(r["model"] for r in models.select("model").distinct().collect())
+    valid = w.valid().withColumn("day", K.utc_day(F.col("ts_ms")))
+    for profile in sorted({model_profile(m) for m in names}):
+        scored = w.encoded(profile, valid, keep=[*LINE_KEY, "day", "label"]).samples
+        own = [m for m in names if model_profile(m) == profile]
+        for m in own:
+            model = LM.LinearModel.from_table(models, m)
+            model.check_width(w.layout(profile).dimension)
+            scored = LM.score(scored, model).withColumn(m, F.col("score")).drop("margin", "score")
+        scored.unpivot(["day", "label"], own, "model", "score").write.mode("append").parquet(out + "/scored")
+    scores = spark.read.parquet(out + "/scored")
+    # Sums of the same weights in another order differ in the last digits; such scores are ties.
+    ranked = M.auc(scores.withColumn("score", F.round("score", 10)), ["model", "day"]).select("model", "day", "auc")
+    return M.calibration(scores, ["model", "day"]).join(ranked, ["model", "day"]).select(
+        "model", "day", "lines", "auc", "mae", "avg_vtr", "avg_label")

@@ -2,18 +2,22 @@
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewrate.operators import linear as LM
+from viewrate.operators import lookups as L
 from viewrate.operators import metrics as M
+from viewrate.operators import parse as P
 from viewrate.operators import trainers as TR
 from viewrate.operators.encode import EncodedTable, sample_text
 from viewrate.operators.parse import LINE_KEY
 from viewrate.operators.split import split_flags
 from viewrate.plans.context import Workload
-from viewrate.plans.scoring_jobs import SAMPLE_KEEP
+from viewrate.plans.lookup_jobs import HISTORY_CUTOFF_MS
+from viewrate.plans.scoring_jobs import SAMPLE_KEEP, score_and_write
 from viewrate.sources import files
 
 SEED = 11
@@ -21,6 +25,7 @@ SGD_SHARE, LBFGS_SHARE = 0.8, 0.7
 HELD_OUT = "held_out"
 LEARNING_ROUNDS, ROUND_ITERATIONS = 6, 200
 REG_GRID = [0.0]
+CREATIVE_RATES = "cpv_ideaIdVTR.conf"
 
 
 def _whole(df: DataFrame) -> DataFrame:
@@ -40,6 +45,15 @@ def encode_to_table(w: Workload, profile: str, out: str) -> EncodedTable:
     return EncodedTable(table, encoded.layout, encoded.settings, encoded.custom)
 
 
+def write_training_text(encoded: EncodedTable, out: str, train: Column) -> str:
+    """All encoded samples as sparse text under ``out/samples``, training lines (``train``) in a
+    folder of their own, which is returned."""
+    rows = encoded.samples.withColumn("text", sample_text(F.col("label"), F.col("entries")))
+    part = F.when(train, "train").otherwise("held_out")
+    files.write_text(rows.withColumn("part", part), "text", out + "/samples", partition_by=["part"])
+    return out + "/samples/part=train"
+
+
 def save_linear_model(w: Workload, weights: list[float], intercept: float, encoded: EncodedTable,
                       path: str) -> str:
     """Write the model text (weights, threshold, intercept lines) together with its layout."""
@@ -62,33 +76,78 @@ def sgd_full_batch_steps(spark: SparkSession, tables_dir: str, steps: int = 3) -
                                  "feature_index int, weight double")
 
 
+def fit_and_evaluate(w: Workload, encoded: EncodedTable, train: Column, out: str) -> DataFrame:
+    """Fit SGD logistic regression on the ``train`` lines, score and evaluate all others.  Writes the
+    samples, the held-out predictions sorted by score, the model with its layout and a report."""
+    table = encoded.samples
+    weights = TR.train_sgd(w.spark, write_training_text(encoded, out, train), encoded.dimension)
+    save_linear_model(w, weights, 0.0, encoded, f"{out}/models/{encoded.settings.profile}_sgd")
+    model = LM.LinearModel.from_arrays(w.spark, weights, 0.0)
+    LM.score(table.where(~train), model).drop("entries", "margin").write.parquet(out + "/scored")
+    scored = w.spark.read.parquet(out + "/scored")
+    line = F.concat_ws("\t", "slot_id", "client_type", F.col("score").cast("string"),
+                       F.col("label").cast("string"))
+    files.write_sorted_text(scored.withColumn("line", line), "line", ["score", *LINE_KEY],
+                            out + "/predictions")
+    counts = table.agg(F.count_if(train).alias("train_lines"), F.count_if(~train).alias("test_lines"))
+    report = counts.join(_evaluate(scored), F.lit(True), "left").select(
+        "train_lines", "test_lines", "auc", "mae", "avg_vtr", "avg_label")
+    report.write.parquet(out + "/report")
+    result = w.spark.read.parquet(out + "/report")
+    files.write_text(M.report_lines(result, ["train_lines"]).coalesce(1), "line", out + "/metrics")
+    return result
+
+
 def train_vtr_sgd(spark: SparkSession, tables_dir: str, profile: str = "slice",
                   out: str | None = None) -> DataFrame:
     """Parse, encode, split 80/20, fit SGD logistic regression, score and evaluate held-out
     lines; writes samples, sorted held-out predictions, the model with its layout and a report."""
     w = Workload(spark, tables_dir)
     out = out or w.run_dir("train_vtr_sgd")
-    encoded = encode_to_table(w, profile, out)
-    table = encoded.samples
-    files.write_text(table.withColumn("text", sample_text(F.col("label"), F.col("entries"))),
-                     "text", out + "/samples")
-    train, test = table.where("is_train_08"), table.where(~F.col("is_train_08"))
-    weights = TR.train_sgd(train, encoded.dimension)
-    model = LM.LinearModel.from_arrays(spark, weights, 0.0)
-    scored = LM.score(test, model).persist(StorageLevel.MEMORY_AND_DISK)
-    line = F.concat_ws("\t", "slot_id", "client_type", F.col("score").cast("string"),
-                       F.col("label").cast("string"))
-    files.write_sorted_text(scored.withColumn("line", line), "line", ["score", *LINE_KEY],
-                            out + "/predictions")
+    return fit_and_evaluate(w, encode_to_table(w, profile, out), F.col("is_train_08"), out)
+
+
+def compare_feature_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The same training per settings profile that switches any group on: groups, dimension and
+    held-out quality side by side, to choose which groups are worth their cost."""
+    w = Workload(spark, tables_dir)
+    profiles = [r["profile"] for r in w.layouts.select("profile").distinct().orderBy("profile").collect()]
+    results = []
+    for profile in profiles:
+        out = w.run_dir("compare_feature_profiles")
+        encoded = encode_to_table(w, profile, out)
+        results.append(fit_and_evaluate(w, encoded, F.col("is_train_08"), out).select(
+            F.lit(profile).alias("profile"), F.lit(len(encoded.layout.ranges)).alias("enabled_groups"),
+            F.lit(encoded.dimension).alias("dimension"), "train_lines", "test_lines", "auc", "mae"))
+    return reduce(DataFrame.unionByName, results)
+
+
+def train_vtr_sgd_history_rates(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
+    """Train on the weeks before the cutoff with creative rates fitted on those same weeks, and
+    evaluate on the lines after it: no label of the evaluated week reaches a rate or a weight."""
+    w = Workload(spark, tables_dir)
+    out = out or w.run_dir("train_vtr_sgd_history_rates")
+    is_history = F.col("ts_ms") < HISTORY_CUTOFF_MS
+    L.fit_rates(w.valid().where(is_history), [CREATIVE_RATES], w.profile("slice").length_step).write.parquet(out + "/rates")
+    w = w.with_lookups(rates=spark.read.parquet(out + "/rates"))
+    w.encoded("slice", keep=[*SAMPLE_KEEP, "ts_ms"]).samples.write.parquet(out + "/encoded")
+    encoded = EncodedTable(spark.read.parquet(out + "/encoded"), w.layout("slice"), w.profile("slice"))
+    return fit_and_evaluate(w, encoded, is_history, out)
+
+
+def retrain_and_predict(spark: SparkSession, tables_dir: str, train_logs: str, new_logs: str,
+                        profile: str = "all", out: str | None = None) -> DataFrame:
+    """Train on the text logs under ``train_logs``, save the model, load it from its path and score
+    the logs under ``new_logs``.  ``tables_dir`` gives lookups and settings."""
+    w = Workload(spark, tables_dir)
+    out = out or w.run_dir("retrain_and_predict")
+    history = P.valid_impressions(files.read_log_text(spark, train_logs))
+    w.encoded(profile, history, keep=SAMPLE_KEEP).samples.write.parquet(out + "/encoded")
+    encoded = EncodedTable(spark.read.parquet(out + "/encoded"), w.layout(profile), w.profile(profile))
+    weights = TR.train_sgd(spark, write_training_text(encoded, out, F.lit(True)), encoded.dimension)
     save_linear_model(w, weights, 0.0, encoded, f"{out}/models/{profile}_sgd")
-    report = _evaluate(scored)
-    files.write_text(M.report_lines(report, ["set"]).coalesce(1), "line", out + "/metrics")
-    train_lines = train.count()
-    result = report.select(F.lit(train_lines).cast("long").alias("train_lines"),
-                           F.col("lines").alias("test_lines"), "auc", "mae", "avg_vtr", "avg_label")
-    rows = result.collect()
-    scored.unpersist()
-    return spark.createDataFrame(rows, result.schema)
+    return score_and_write(w, profile, f"{profile}_sgd", "retrain_and_predict", out + "/models", out + "/new",
+                           P.valid_impressions(files.read_log_text(spark, new_logs)))
 
 
 def sgd_learning_curve(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -96,12 +155,13 @@ def sgd_learning_curve(spark: SparkSession, tables_dir: str) -> DataFrame:
     w = Workload(spark, tables_dir)
     out = w.run_dir("sgd_learning_curve")
     encoded = encode_to_table(w, "slice", out)
-    train = encoded.samples.where("is_train_08")
     test = encoded.samples.where(~F.col("is_train_08"))
+    text = write_training_text(encoded, out, F.col("is_train_08"))
     weights = None
     rows = []
     for r in range(1, LEARNING_ROUNDS + 1):
-        weights = TR.train_sgd(train, encoded.dimension, iterations=ROUND_ITERATIONS, initial=weights)
+        weights = TR.train_sgd(spark, text, encoded.dimension, iterations=ROUND_ITERATIONS,
+                               initial=weights, convergence_tol=0.0)
         model = LM.LinearModel.from_arrays(spark, weights, 0.0)
         scored = LM.score(test, model)
         a = M.auc(_whole(scored), ["set"]).first()
@@ -176,9 +236,10 @@ def compare_estimators(spark: SparkSession, tables_dir: str) -> DataFrame:
     encoded = encode_to_table(w, "slice", out)
     t = encoded.samples
     d = encoded.dimension
-    train08, test08 = t.where("is_train_08"), t.where(~F.col("is_train_08"))
+    test08 = t.where(~F.col("is_train_08"))
     train07, test07 = t.where("is_train_07"), t.where(~F.col("is_train_07"))
-    sgd = LM.score(test08, LM.LinearModel.from_arrays(spark, TR.train_sgd(train08, d), 0.0))
+    weights = TR.train_sgd(spark, write_training_text(encoded, out, F.col("is_train_08")), d)
+    sgd = LM.score(test08, LM.LinearModel.from_arrays(spark, weights, 0.0))
     scored = {
         "sgd": sgd,
         "lbfgs": TR.train_lbfgs(train07, d).predict(test07),

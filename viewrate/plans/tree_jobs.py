@@ -3,8 +3,6 @@ the stacked trees-then-linear model."""
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -46,17 +44,14 @@ def tree_used_features(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _encoded_slice(w: Workload) -> tuple[DataFrame, int]:
     encoded = w.encoded(SCORING_PROFILE, keep=[*LINE_KEY, "label"])
-    return encoded.samples.persist(StorageLevel.MEMORY_AND_DISK), encoded.dimension
+    return encoded.samples, encoded.dimension
 
 
 def score_tree_dump(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every valid impression scored by every dump: ``model, file_name, line_no, score``."""
     w = Workload(spark, tables_dir)
-    ensembles = _ensembles(w)
     samples, dimension = _encoded_slice(w)
-    parts = [TS.score_ensemble(samples, ens, dimension)
-             .select(F.lit(ens.model).alias("model"), *LINE_KEY, "score") for ens in ensembles]
-    return reduce(DataFrame.unionByName, parts)
+    return TS.score_samples(samples, _ensembles(w), dimension).select("model", *LINE_KEY, "score")
 
 
 def honor_missing_tree_scoring(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -70,26 +65,23 @@ def leaf_codes(w: Workload, models: list[str] | None = None) -> DataFrame:
     """Leaf indices and text of every valid impression for each dump (or the named ones)."""
     ensembles = [e for e in _ensembles(w) if models is None or e.model in models]
     samples, dimension = _encoded_slice(w)
-    parts = []
-    for ens in ensembles:
-        coded = TS.leaf_indices(samples, ens, dimension).withColumn("indices", F.array_sort("indices"))
-        parts.append(coded.select(F.lit(ens.model).alias("model"), *LINE_KEY, "label", "indices",
-                                  TS.leaf_text(F.col("label"), F.col("indices")).alias("text"),
-                                  F.lit(TS.leaf_dimension(ens)).alias("dimension")))
-    return reduce(DataFrame.unionByName, parts)
+    coded = TS.leaf_indices(samples, ensembles, dimension).withColumn("indices", F.array_sort("indices"))
+    return coded.select("model", *LINE_KEY, "label", "indices",
+                        TS.leaf_text(F.col("label"), F.col("indices")).alias("text"))
 
 
 def tree_leaf_encode(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The leaves each valid impression reaches, as sparse features for a linear model."""
-    return leaf_codes(Workload(spark, tables_dir)).drop("dimension")
+    return leaf_codes(Workload(spark, tables_dir))
 
 
 def train_on_tree_leaves(spark: SparkSession, tables_dir: str, dump: str = STACKED_DUMP) -> DataFrame:
     """Logistic regression (L-BFGS) on one dump's leaf codes, 70/30 split; held-out ROC area."""
     w = Workload(spark, tables_dir)
-    coded = leaf_codes(w, [dump])
-    dimension = coded.select("dimension").first()["dimension"]
-    samples = coded.withColumn("entries", F.transform(
+    out = w.run_dir("train_on_tree_leaves")
+    leaf_codes(w, [dump]).write.parquet(out + "/encoded")
+    dimension = next(TS.leaf_dimension(e) for e in _ensembles(w) if e.model == dump)
+    samples = spark.read.parquet(out + "/encoded").withColumn("entries", F.transform(
         "indices", lambda i: F.struct(i.alias("index"), F.lit(1.0).alias("value"))))
     flag = split_flags(STACKED_SHARE, SEED)
     train, test = samples.where(flag), samples.where(~flag)

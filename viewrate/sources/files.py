@@ -11,7 +11,7 @@ from __future__ import annotations
 import time
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 SUCCESS_MARKER = "_SUCCESS"
@@ -35,15 +35,19 @@ def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
 def read_log_text(spark: SparkSession, path: str) -> DataFrame:
     """Raw log text files as the log table: ``file_name, line_no, line, arrived_at``.
 
-    A file's lines arrive with it, so ``arrived_at`` is the file's modification time.  Log files
-    are rolled small enough to be read whole; the line number is the position in the file.
+    A file's lines arrive with it, so ``arrived_at`` is the file's modification time.  Files of any
+    size are read in blocks; a line's number is its place in its block plus the lines of the file's
+    blocks before.
     """
-    raw = spark.read.text(path, wholetext=True).select(
-        F.input_file_name().alias("file_name"),
-        F.col("_metadata.file_modification_time").alias("arrived_at"), "value")
-    body = F.regexp_replace(F.col("value"), r"\n\z", "")
-    return (raw.select("file_name", "arrived_at", F.posexplode(F.split(body, "\n")).alias("pos", "line"))
-            .select("file_name", (F.col("pos") + 1).cast("long").alias("line_no"), "line", "arrived_at"))
+    lines = (spark.read.option("lineSep", "\n").option("recursiveFileLookup", "true").text(path)
+             .select(F.col("_metadata.file_path").alias("file_name"), F.col("_metadata.file_block_start").alias("block"),
+                     F.col("_metadata.file_modification_time").alias("arrived_at"),
+                     F.monotonically_increasing_id().alias("place"), F.col("value").alias("line")))
+    before = Window.partitionBy("file_name").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = (lines.groupBy("file_name", "block").agg(F.min("place").alias("first"), F.count("*").alias("n"))
+              .select("file_name", "block", (F.coalesce(F.sum("n").over(before), F.lit(0)) + 1 - F.col("first")).alias("shift")))
+    return lines.join(blocks, ["file_name", "block"]).select(
+        "file_name", (F.col("place") + F.col("shift")).alias("line_no"), "line", "arrived_at")
 
 
 def write_text(df: DataFrame, column: str, path: str, partition_by: list[str] | None = None) -> str:
