@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from conftest import assert_same_rows, duck
 
+from viewrate.operators import linear as LM
 from viewrate.operators import parse as P
 from viewrate.plans.context import Workload
 from viewrate.streaming import jobs
@@ -34,17 +35,17 @@ def test_ingest_resumes_and_ignores_redeliveries(spark, tiny_dir):
     half = len(days) // 2
     _stage(log, landing, days[:half])
     LS.run_to_end(LS.start_ingest(spark, landing + "/*", out, max_files_per_trigger=1))
-    first = spark.read.parquet(out + "/valid").count()
+    first = LS.sink(spark, out, "valid").count()
     # The rest arrives, together with a redelivered copy of an early day's lines.
     _stage(log, landing, days[half:], first=half)
     log.where(F.to_date("arrived_at") == F.lit(days[0])).coalesce(1).write.parquet(landing + "/redelivered")
     LS.run_to_end(LS.start_ingest(spark, landing + "/*", out, max_files_per_trigger=1))
     expected = P.valid_impressions(log, ["arrived_at"])
-    got = spark.read.parquet(out + "/valid")
+    got = LS.sink(spark, out, "valid")
     assert first <= got.count()
     assert got.count() == expected.count()
     assert got.exceptAll(expected.select(*got.columns)).count() == 0
-    quarantined = spark.read.parquet(out + "/quarantine")
+    quarantined = LS.sink(spark, out, "quarantine")
     assert quarantined.count() == P.rejected_lines(log).count()
 
 
@@ -53,9 +54,9 @@ def test_hourly_counts_add_up(spark, tiny_dir):
     landing = tempfile.mkdtemp(prefix="landing-")
     out = tempfile.mkdtemp(prefix="hourly-")
     _stage(log, landing, _days(log))
-    LS.run_to_end([LS.start_hourly_counts(spark, landing + "/*", out, max_files_per_trigger=3)])
-    LS.run_to_end([LS.start_hourly_counts(spark, landing + "/*", out, max_files_per_trigger=3)])
-    hourly = LS.hourly_counts(spark, out)
+    for _ in range(2):  # the second run finds nothing new
+        LS.run_to_end(LS.start_hourly_counts(spark, landing + "/*", out, max_files_per_trigger=5, fold=2))
+    hourly = LS.hourly_counts(spark, out, fold=2)
     valid = P.valid_impressions(log)
     assert hourly.agg(F.sum("impressions")).first()[0] == valid.count()
     assert hourly.agg(F.sum("views")).first()[0] == valid.where("label = 1.0").count()
@@ -76,5 +77,12 @@ def test_files_in_reverse_order_lose_no_line(spark, tiny_dir):
     for part in (days[len(days) // 2:], days[:len(days) // 2]):  # the newer half first, then a restart
         log.where(F.to_date("arrived_at").cast("string").isin(part)).coalesce(1).write.parquet(f"{landing}/{part[0]}")
         LS.run_to_end(LS.start_ingest(spark, landing + "/*", out, max_files_per_trigger=1))
-    assert spark.read.parquet(out + "/valid").count() == P.valid_impressions(log).count()
-    assert spark.read.parquet(out + "/quarantine").count() == P.rejected_lines(log).count()
+    assert LS.sink(spark, out, "valid").count() == P.valid_impressions(log).count()
+    assert LS.sink(spark, out, "quarantine").count() == P.rejected_lines(log).count()
+
+
+def test_scoring_takes_a_model_of_any_width(spark, tiny_dir, monkeypatch):
+    want = jobs.stream_score_impressions(spark, tiny_dir).select("file_name", "line_no", F.round("score", 9)).collect()
+    monkeypatch.setattr(LM, "LITERAL_MAX_WEIGHTS", 1)  # weights are joined, as those of a very wide model
+    got = jobs.stream_score_impressions(spark, tiny_dir).select("file_name", "line_no", F.round("score", 9)).collect()
+    assert len(want) > 0 and sorted(got) == sorted(want)

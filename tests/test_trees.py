@@ -7,6 +7,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
+from viewrate.operators import forests
 from viewrate.operators import trees as TS
 from viewrate.plans import tree_jobs
 from viewrate.plans.context import Workload
@@ -79,6 +80,35 @@ def test_missing_child_fails(spark):
         TS.validate_nodes(nodes)
 
 
+def test_large_ensembles_walk_the_same_way(spark):
+    """Trees as arrays, in blocks of one or all trees, agree with the compiled ones on every routing case."""
+    dumps = spark.createDataFrame([("a.dump", DEMO + TREE), ("b.dump", TREE), ("c.dump", "booster[0]:\n0:leaf=0.5\n")], "file_name string, dump_text string")
+    nodes = TS.tree_node_table(dumps).persist()
+    compiled = TS.collect_ensembles(nodes)
+    rows = [(i, entries) for i, (_, entries, *_) in enumerate(CASES)] + [(9, [(3, math.nan)]), (10, [(7, math.nan)]), (10, [(7, math.nan)])]
+    samples = spark.createDataFrame(rows, "line_no int, entries array<struct<index:int,value:double>>")
+    points = samples.select("line_no", F.sequence(F.lit(1), F.lit(12)).alias("k"), F.map_from_entries("entries").alias("m")).select(
+        "line_no", F.transform("k", lambda k: F.when(k == 5, F.lit(None)).otherwise(F.coalesce(F.col("m")[k], F.lit(0.0)))).alias("features"))
+
+    def plain(frame) -> list:
+        return sorted((r[0], r[1], r[2] if isinstance(r[2], list) else round(r[2], 12)) for r in frame.collect())
+
+    for size in (1, 1000):
+        for dimension in (5, 12):
+            assert plain(forests.leaf_indices(samples, nodes, dimension, block_nodes=size)) == plain(TS.leaf_indices(samples, compiled, dimension))
+            for honor in (False, True):
+                walked = forests.score_samples(samples, nodes, dimension, honor, block_nodes=size)
+                assert plain(walked) == plain(TS.score_samples(samples, compiled, dimension, honor))
+        assert plain(forests.score_points(points, nodes, block_nodes=size)) == plain(TS.score_points(points, compiled))
+
+
+def test_jobs_walk_dumps_beyond_the_compiled_size(spark, tiny_dir, monkeypatch):
+    want = tree_jobs.tree_leaf_encode(spark, tiny_dir).select("model", "file_name", "line_no", "text")
+    monkeypatch.setattr(TS, "MAX_COMPILED_NODES", 0)
+    got = tree_jobs.tree_leaf_encode(spark, tiny_dir).select(*want.columns)
+    assert want.count() > 0 and got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
 def test_jobs_cover_every_dump_and_line(spark, small_dir):
     scores = tree_jobs.score_tree_dump(spark, small_dir)
     dumps = tree_jobs.tree_node_table(spark, small_dir).select("model").distinct().count()

@@ -1,0 +1,151 @@
+"""Tree ensembles too large to compile into expressions, walked with numpy.
+
+The functions mirror those of ``viewrate.operators.trees`` but take the node table.  Its trees go to the
+workers in blocks of about ``BLOCK_NODES`` nodes.  Every block is one Arrow pass over the rows that adds
+the leaf each row reaches in each of its trees; a task holds one block and one batch of rows at a time,
+and no row is shuffled.
+"""
+
+from __future__ import annotations
+
+import json
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import functions as F
+
+from viewrate.operators.trees import LEAF_STRIDE, ZERO_RIGHT_THRESHOLD, point_value, sample_value
+
+#: Nodes of a block: about 80 MB.
+BLOCK_NODES = 2_000_000
+
+
+@dataclass
+class Block:
+    """Nodes of whole trees as arrays; children are positions, ``roots`` are the trees' first nodes."""
+    roots: np.ndarray
+    leaf: np.ndarray
+    feature: np.ndarray
+    threshold: np.ndarray
+    yes: np.ndarray
+    no: np.ndarray
+    missing: np.ndarray
+    result: np.ndarray
+
+    @classmethod
+    def from_nodes(cls, nodes: pa.Table, used: list[int], result: str) -> "Block":
+        nodes = nodes.sort_by([(c, "ascending") for c in ("model", "tree", "node_id")])
+        model = nodes["model"].combine_chunks().dictionary_encode().indices.to_numpy()
+        opens = (np.diff(model, prepend=-1) != 0) | (np.diff(nodes["tree"].to_numpy(), prepend=-1) != 0)
+        tree = np.cumsum(opens).astype(np.int64) << 32
+        place = tree | nodes["node_id"].to_numpy()
+
+        def numbers(column: str) -> np.ndarray:
+            return nodes[column].fill_null(0).to_numpy()
+
+        children = [np.searchsorted(place, tree | numbers(c)) for c in ("yes", "no", "missing")]
+        return cls(np.flatnonzero(opens), nodes["is_leaf"].to_numpy(), np.searchsorted(used, numbers("feature_index")),
+                   numbers("threshold"), *children, numbers(result).astype(float))
+
+    def walk(self, root: int, x: np.ndarray, scoring: bool, honor_missing: bool) -> np.ndarray:
+        """The ``result`` of the leaf that each row of ``x`` reaches, 0 where a NaN ends the walk."""
+        at = np.full(len(x), root)
+        moving = np.arange(len(x)) if not self.leaf[root] else np.zeros(0, int)
+        while len(moving):
+            node = at[moving]
+            value = x[moving, self.feature[node]]
+            to = np.where(value < self.threshold[node], self.yes[node], self.no[node])
+            if scoring:
+                to = np.where(value < 0, (self.missing if honor_missing else self.no)[node], to)
+            else:
+                to = np.where((value == 0) & (self.threshold[node] == ZERO_RIGHT_THRESHOLD), self.no[node], to)
+            at[moving] = np.where(np.isnan(value), -1, to)
+            moving = moving[(to >= 0) & ~np.isnan(value)]
+            moving = moving[~self.leaf[at[moving]]]
+        return np.where(at < 0, 0.0, self.result[at])
+
+
+def _blocks(trees: list[Row], block_nodes: int) -> Iterator[list[Row]]:
+    block, size = [], 0
+    for tree in trees:
+        if block and size + tree["nodes"] > block_nodes:
+            yield block
+            block, size = [], 0
+        block.append(tree)
+        size += tree["nodes"]
+    if block:
+        yield block
+
+
+def _reached(rows: DataFrame, nodes: DataFrame, value: Callable[[Column], Column], result: str,
+             honor_missing: bool, block_nodes: int) -> tuple[DataFrame, dict[str, Column]]:
+    """The rows with the ``result`` of every tree, and per model the array of its own trees' results."""
+    used = sorted(r[0] for r in nodes.where("NOT is_leaf").select("feature_index").distinct().collect())
+    trees = nodes.groupBy("model", "tree").agg(F.count("*").alias("nodes")).orderBy("model", "tree").collect()
+    rows = rows.withColumn("_x", F.transform(F.from_json(F.lit(json.dumps(used)), "array<int>"), value))
+    parts = []
+    for block in _blocks(trees, block_nodes):
+        key = F.struct("model", "tree")
+        ends = [F.struct(F.lit(t["model"]), F.lit(t["tree"])) for t in (block[0], block[-1])]
+        arrays = Block.from_nodes(nodes.where(key.between(*ends)).toArrow(), used, result)
+        parts.append(f"_trees{len(parts)}")
+        rows = _pass(rows, arrays, parts[-1], len(used), result == "leaf_value", honor_missing)
+    rows = rows.withColumn("_all", F.concat(*parts) if parts else F.array().cast("array<double>")).drop("_x", *parts)
+    first: dict[str, int] = {}
+    for i, tree in enumerate(trees):
+        first.setdefault(tree["model"], i + 1)
+    after = [*list(first.values())[1:], len(trees) + 1]
+    return rows, {m: F.slice("_all", a, b - a) for (m, a), b in zip(first.items(), after, strict=True)}
+
+
+def _pass(rows: DataFrame, block: Block, name: str, width: int, scoring: bool, honor_missing: bool) -> DataFrame:
+    shared = rows.sparkSession.sparkContext.broadcast(block)
+
+    def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        trees = shared.value
+        for batch in batches:
+            x = batch["_x"].flatten().to_numpy(zero_copy_only=False).reshape(len(batch), width)
+            got = np.stack([trees.walk(r, x, scoring, honor_missing) for r in trees.roots], axis=1)
+            ends = np.arange(len(batch) + 1, dtype=np.int32) * len(trees.roots)
+            yield batch.append_column(name, pa.ListArray.from_arrays(ends, got.ravel()))
+
+    kinds = ", ".join(f"`{c}` {kind}" for c, kind in rows.dtypes)
+    return rows.mapInArrow(walk, f"{kinds}, {name} array<double>")
+
+
+def _inlined(rows: DataFrame, drop: str, results: list[Column], schema: str) -> DataFrame:
+    array = F.array(*results) if results else F.array().cast(f"array<{schema}>")
+    return rows.select(*[c for c in rows.columns if c not in (drop, "_all")], F.inline(array))
+
+
+def _scores(rows: DataFrame, drop: str, models: dict[str, Column]) -> DataFrame:
+    def score(leaves: Column) -> Column:
+        return 1.0 / (1.0 + F.exp(-F.aggregate(leaves, F.lit(0.0), lambda total, leaf: total + leaf)))
+
+    return _inlined(rows, drop, [F.struct(F.lit(m).alias("model"), score(leaves).alias("score")) for m, leaves in models.items()],
+                    "struct<model:string,score:double>")
+
+
+def score_samples(samples: DataFrame, nodes: DataFrame, dimension: int, honor_missing: bool = False,
+                  block_nodes: int = BLOCK_NODES) -> DataFrame:
+    """Encoded samples scored by every ensemble of the node table."""
+    rows, models = _reached(samples, nodes, sample_value(dimension), "leaf_value", honor_missing, block_nodes)
+    return _scores(rows, "entries", models)
+
+
+def score_points(points: DataFrame, nodes: DataFrame, block_nodes: int = BLOCK_NODES) -> DataFrame:
+    """Dense points scored by every ensemble of the node table."""
+    rows, models = _reached(points, nodes, point_value, "leaf_value", True, block_nodes)
+    return _scores(rows, "features", models)
+
+
+def leaf_indices(samples: DataFrame, nodes: DataFrame, dimension: int, stride: int = LEAF_STRIDE,
+                 block_nodes: int = BLOCK_NODES) -> DataFrame:
+    """The node that each sample reaches in trees 1, 2, ... of every ensemble, as sparse feature indices."""
+    rows, models = _reached(samples, nodes, sample_value(dimension), "node_id", False, block_nodes)
+    codes = [F.struct(F.lit(m).alias("model"), F.transform(F.slice(ids, 2, F.size(ids)), lambda n, i: (n + 1 + stride * i).cast("int")).alias("indices"))
+             for m, ids in models.items()]
+    return _inlined(rows, "entries", codes, "struct<model:string,indices:array<int>>")

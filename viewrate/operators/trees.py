@@ -5,12 +5,13 @@ split on global feature index K, ``id:leaf=v,...`` for a leaf.  Blocks without a
 skipped; kept blocks are trees 0, 1, ... in file order.  Children are linked by id.
 
 Scoring compiles each tree into one nested ``CASE WHEN`` expression (the node table of a dump is
-small: at most a few thousand nodes) and sums the trees, so scoring every impression is one
+usually small, a few thousand nodes) and sums the trees, so scoring every impression is one
 projection, with no join and no Python on the executors.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -83,14 +84,6 @@ def validate_nodes(nodes: DataFrame) -> None:
         raise TreeDumpError("splits name missing child ids in: " + ", ".join(r["model"] for r in bad))
 
 
-def validate_ensembles(ensembles: list["Ensemble"]) -> None:
-    """The same check on node tables already on the driver for compiling."""
-    bad = sorted({e.model for e in ensembles for tree in e.trees.values() for n in tree.values()
-                  if not n.is_leaf and any(c not in tree for c in (n.yes, n.no, n.missing))})
-    if bad:
-        raise TreeDumpError("splits name missing child ids in: " + ", ".join(bad))
-
-
 def used_features(nodes: DataFrame) -> DataFrame:
     """``model, feature_index`` of every feature some split uses."""
     return nodes.where(~F.col("is_leaf")).select("model", "feature_index").distinct()
@@ -119,21 +112,14 @@ class Ensemble:
         return sorted({n.feature_index for t in self.trees.values() for n in t.values() if not n.is_leaf})
 
 
-# Ensembles are compiled into expressions; beyond this many nodes the expressions would outgrow
-# what the driver should hold and Spark should compile.
+# Larger ensembles than this are walked as arrays (``viewrate.operators.forests``): their expressions
+# would outgrow what Spark should compile.
 MAX_COMPILED_NODES = 200_000
 
 
-class EnsembleTooLargeError(ValueError):
-    """Tree dumps with more nodes than can be compiled into column expressions."""
-
-
-def collect_ensembles(nodes: DataFrame, max_nodes: int = MAX_COMPILED_NODES) -> list[Ensemble]:
-    """Bring the node tables to the driver for compiling; their size is counted first and must
-    stay within ``max_nodes`` (a dump of 100 depth-4 trees has about 3,100 nodes)."""
-    count = nodes.count()
-    if count > max_nodes:
-        raise EnsembleTooLargeError(f"{count} tree nodes exceed the compiled limit of {max_nodes}")
+def collect_ensembles(nodes: DataFrame) -> list[Ensemble]:
+    """Bring node tables of at most ``MAX_COMPILED_NODES`` nodes to the driver for compiling (a dump of
+    100 depth-4 trees has about 3,100)."""
     by_model: dict[str, dict[int, dict[int, Node]]] = {}
     for r in nodes.collect():
         tree = by_model.setdefault(r["model"], {}).setdefault(int(r["tree"]), {})
@@ -143,10 +129,16 @@ def collect_ensembles(nodes: DataFrame, max_nodes: int = MAX_COMPILED_NODES) ->
     return [Ensemble(m, trees) for m, trees in sorted(by_model.items())]
 
 
-def feature_value_columns(entries: Column, features: list[int]) -> dict[int, Column]:
-    """Dense reads ``x[K]`` of a sparse row: the entry value at index K, else 0."""
-    as_map = F.map_from_entries(entries)
-    return {k: F.coalesce(as_map[F.lit(k)], F.lit(0.0)) for k in features}
+def sample_value(dimension: int) -> Callable[[Column], Column]:
+    """Dense reads of a sparse row's ``entries``: the value at index k, else 0, and NaN beyond the dimension."""
+    as_map = F.map_from_entries("entries")
+    return lambda k: F.when(k > dimension, F.lit(float("nan"))).otherwise(F.coalesce(as_map[k], F.lit(0.0)))
+
+
+def point_value(k: Column) -> Column:
+    """Value k of a dense point's ``features``: NaN beyond its end, -1 (missing) for null."""
+    return (F.when(F.coalesce(F.size("features"), F.lit(0)) < k, F.lit(float("nan")))
+            .otherwise(F.coalesce(F.get("features", k - 1), F.lit(-1.0))))
 
 
 def _x(k: int) -> str:
@@ -210,7 +202,7 @@ def score_samples(samples: DataFrame, ensembles: list[Ensemble], dimension: int,
     own missing child), otherwise ``x < t`` goes to ``yes``."""
     scores = [F.struct(F.lit(e.model).alias("model"), _sum_of_trees(e, dimension, honor_missing).alias("score"))
               for e in ensembles]
-    values = feature_value_columns(F.col("entries"), _used(ensembles))
+    values = {k: sample_value(dimension)(F.lit(k)) for k in _used(ensembles)}
     return _per_ensemble(samples, "entries", values, scores, "struct<model:string,score:double>")
 
 
@@ -221,8 +213,7 @@ def score_points(points: DataFrame, ensembles: list[Ensemble]) -> DataFrame:
     A null or negative value is missing and follows the split's own missing branch.  A tree whose
     walk needs a NaN, or a value beyond the point's end, contributes nothing."""
     used = _used(ensembles)
-    values = {k: F.when(F.coalesce(F.size("features"), F.lit(0)) < k, F.lit(float("nan")))
-              .otherwise(F.coalesce(F.get("features", F.lit(k - 1)), F.lit(-1.0))) for k in used}
+    values = {k: point_value(F.lit(k)) for k in used}
     scores = [F.struct(F.lit(e.model).alias("model"), _sum_of_trees(e, max([0, *used]), True).alias("score"))
               for e in ensembles]
     return _per_ensemble(points, "features", values, scores, "struct<model:string,score:double>")
@@ -237,12 +228,12 @@ def leaf_indices(samples: DataFrame, ensembles: list[Ensemble], dimension: int,
         parts = [f"({_leaf_tree(e.trees[t], 0, dimension)}) + {1 + stride * (t - 1)}" for t in sorted(e.trees) if t]
         codes.append(F.struct(F.lit(e.model).alias("model"),
                               F.expr(f"array({', '.join(parts)})").cast("array<int>").alias("indices")))
-    values = feature_value_columns(F.col("entries"), _used(ensembles))
+    values = {k: sample_value(dimension)(F.lit(k)) for k in _used(ensembles)}
     return _per_ensemble(samples, "entries", values, codes, "struct<model:string,indices:array<int>>")
 
 
-def leaf_dimension(ens: Ensemble, stride: int = LEAF_STRIDE) -> int:
-    return stride * max(0, len([t for t in ens.trees if t != 0]))
+def leaf_dimension(nodes: DataFrame, model: str, stride: int = LEAF_STRIDE) -> int:
+    return stride * nodes.where((F.col("model") == model) & (F.col("tree") > 0)).select("tree").distinct().count()
 
 
 def leaf_text(label: Column, indices: Column) -> Column:

@@ -12,6 +12,8 @@ from viewrate.plans.context import Workload
 from viewrate.sources import files
 
 RUN = ["run"]
+#: Scores that ``sort_by_score`` may broadcast.
+COMMON_SCORES = 1000
 
 # DuckDB statement of the prediction-line rules and exact ROC area, shared by the SQL below.
 PREDICTIONS_SQL = r"""
@@ -170,12 +172,17 @@ def sort_by_score(spark: SparkSession, tables_dir: str) -> DataFrame:
     w = Workload(spark, tables_dir)
     lines = scored_runs(spark, tables_dir)
     counts = lines.groupBy("run", "score").agg(F.count("*").alias("n"))
-    ranks = running_totals(counts, RUN, "score", {"lines_below": F.col("n")})
-    ranked = lines.join(ranks.select("run", "score", (F.col("lines_below") + 1).alias("rank")),
-                        ["run", "score"])
+    ranks = running_totals(counts, RUN, "score", {"lines_below": F.col("n")}).select(
+        "run", "score", "n", (F.col("lines_below") + 1).cast("long").alias("rank"))
+    # A run of hard predictions has two scores.  Scores that hold a thousandth of all lines are at most
+    # a thousand, so they are broadcast and their lines never meet in one partition.
+    total = counts.agg(F.sum("n")).first()[0] or 0
+    common = F.broadcast(ranks.where(F.col("n") * COMMON_SCORES >= total))
+    ranked = lines.join(common, ["run", "score"]).unionByName(
+        lines.join(common, ["run", "score"], "left_anti").join(ranks, ["run", "score"]))
     out = w.run_dir("sort_by_score")
     # The line key breaks ties, so a run whose lines share a few scores still spreads over ranges.
     order = ["run", "score", "file_name", "line_no"]
     (lines.repartitionByRange(*order).sortWithinPartitions(*order)
      .select("run", F.col("line").alias("value")).write.partitionBy("run").text(out + "/sorted"))
-    return ranked.select("run", "file_name", "line_no", "score", F.col("rank").cast("long"))
+    return ranked.select("run", "file_name", "line_no", "score", "rank")

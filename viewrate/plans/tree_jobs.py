@@ -7,6 +7,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from viewrate.operators import forests
 from viewrate.operators import metrics as M
 from viewrate.operators import trainers as TR
 from viewrate.operators import trees as TS
@@ -25,11 +26,9 @@ def _nodes(w: Workload) -> DataFrame:
     return nodes
 
 
-def _ensembles(w: Workload) -> list[TS.Ensemble]:
-    """Every dump's trees on the driver, checked for dangling children there."""
-    ensembles = TS.collect_ensembles(TS.tree_node_table(w.table("tree_dumps")))
-    TS.validate_ensembles(ensembles)
-    return ensembles
+def _forest(nodes: DataFrame) -> tuple:
+    """The module that applies ensembles of this size, and the trees in the form that it takes."""
+    return (TS, TS.collect_ensembles(nodes)) if nodes.count() <= TS.MAX_COMPILED_NODES else (forests, nodes)
 
 
 def tree_node_table(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -51,21 +50,24 @@ def score_tree_dump(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every valid impression scored by every dump: ``model, file_name, line_no, score``."""
     w = Workload(spark, tables_dir)
     samples, dimension = _encoded_slice(w)
-    return TS.score_samples(samples, _ensembles(w), dimension).select("model", *LINE_KEY, "score")
+    module, trees = _forest(_nodes(w))
+    return module.score_samples(samples, trees, dimension).select("model", *LINE_KEY, "score")
 
 
 def honor_missing_tree_scoring(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every exported feature point scored by every dump, missing values down each split's missing
     branch: ``model, file_name, line_no, score``."""
     w = Workload(spark, tables_dir)
-    return TS.score_points(w.table("tree_points"), _ensembles(w)).select("model", *LINE_KEY, "score")
+    module, trees = _forest(_nodes(w))
+    return module.score_points(w.table("tree_points"), trees).select("model", *LINE_KEY, "score")
 
 
 def leaf_codes(w: Workload, models: list[str] | None = None) -> DataFrame:
     """Leaf indices and text of every valid impression for each dump (or the named ones)."""
-    ensembles = [e for e in _ensembles(w) if models is None or e.model in models]
+    nodes = _nodes(w)
+    module, trees = _forest(nodes if models is None else nodes.where(F.col("model").isin(models)))
     samples, dimension = _encoded_slice(w)
-    coded = TS.leaf_indices(samples, ensembles, dimension).withColumn("indices", F.array_sort("indices"))
+    coded = module.leaf_indices(samples, trees, dimension).withColumn("indices", F.array_sort("indices"))
     return coded.select("model", *LINE_KEY, "label", "indices",
                         TS.leaf_text(F.col("label"), F.col("indices")).alias("text"))
 
@@ -80,7 +82,7 @@ def train_on_tree_leaves(spark: SparkSession, tables_dir: str, dump: str = STACK
     w = Workload(spark, tables_dir)
     out = w.run_dir("train_on_tree_leaves")
     leaf_codes(w, [dump]).write.parquet(out + "/encoded")
-    dimension = next(TS.leaf_dimension(e) for e in _ensembles(w) if e.model == dump)
+    dimension = TS.leaf_dimension(_nodes(w), dump)
     samples = spark.read.parquet(out + "/encoded").withColumn("entries", F.transform(
         "indices", lambda i: F.struct(i.alias("index"), F.lit(1.0).alias("value"))))
     flag = split_flags(STACKED_SHARE, SEED)

@@ -35,7 +35,7 @@ def stream_ingest_impressions(spark: SparkSession, tables_dir: str, out: str | N
     w = Workload(spark, tables_dir)
     out = out or w.run_dir("stream_ingest_impressions")
     LS.run_to_end(LS.start_ingest(spark, table_path(tables_dir, "impression_log"), out))
-    return spark.read.parquet(out + "/valid")
+    return LS.sink(spark, out, "valid")
 
 
 def stream_score_impressions(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
@@ -45,12 +45,12 @@ def stream_score_impressions(spark: SparkSession, tables_dir: str, out: str | No
     LS.run_to_end(LS.start_scoring(w, table_path(tables_dir, "impression_log"), out, "slice",
                                    "slice_sgd_2026w44"))
     w.release()
-    return spark.read.parquet(out + "/scores")
+    return LS.sink(spark, out, "scores")
 
 
 def stream_hourly_slot_vtr(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """Hourly impressions, views and view-through rate per slot, maintained as lines arrive."""
     w = Workload(spark, tables_dir)
     out = out or w.run_dir("stream_hourly_slot_vtr")
-    LS.run_to_end([LS.start_hourly_counts(spark, table_path(tables_dir, "impression_log"), out)])
+    LS.run_to_end(LS.start_hourly_counts(spark, table_path(tables_dir, "impression_log"), out))
     return LS.hourly_counts(spark, out)

@@ -7,13 +7,16 @@ checkpoint, across restarts.  There is no watermark, because sources lag each ot
 a watermark would drop what arrives behind it.  The state is one key a line; on a cluster keep it on
 disk with ``spark.sql.streaming.stateStore.providerClass`` set to Spark's RocksDB provider.
 
-Sinks are exactly once: valid rows, quarantined rows and scores go to Spark's file sink, whose
-commit log hides files of unfinished batches; hourly counts are written per micro-batch as
-deltas that are committed once per batch id and summed when read.
+Each micro-batch is parsed once and leaves one committed folder, also when a restart repeats it, so
+results are exactly once.  Inside a batch the rows are an ordinary table: they are encoded and scored as
+in batch jobs, with lookups and models of any size.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -21,11 +24,16 @@ from pyspark.sql.streaming import StreamingQuery
 from viewrate.functions import keys as K
 from viewrate.operators import linear as LM
 from viewrate.operators import parse as P
-from viewrate.operators.encode import EncodeOptions, encode
+from viewrate.operators.encode import encode
 from viewrate.plans.context import Workload
 from viewrate.sources import files
 from viewrate.sources.tables import IMPRESSION_LOG_SCHEMA
 
+#: Every so many micro-batches the hourly counts so far are added up, which bounds what a reader adds.
+FOLD = 50
+HOURLY = ["hour_start", "slot_id"]
+
+
 def log_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """The log folder (or file pattern) as a stream of rows with the declared schema."""
     reader = spark.readStream.schema(IMPRESSION_LOG_SCHEMA)
@@ -43,97 +51,97 @@ def distinct_arrivals(stream: DataFrame) -> DataFrame:
     return stream.dropDuplicates(P.LINE_KEY)
 
 
-def _file_sink(df: DataFrame, path: str, checkpoint: str, available_now: bool) -> StreamingQuery:
-    writer = (df.writeStream.format("parquet").outputMode("append")
-              .option("checkpointLocation", checkpoint))
+def _start(stream: DataFrame, write: Callable[[DataFrame, int, str], None], out: str, available_now: bool) -> StreamingQuery:
+    writer = (distinct_arrivals(stream).writeStream.foreachBatch(files.once_per_batch(f"{out}/batches", write))
+              .option("checkpointLocation", f"{out}/_checkpoint"))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start(path)
+    return writer.start()
 
 
-def start_ingest(spark: SparkSession, source: str, out: str, available_now: bool = True,
-                 max_files_per_trigger: int | None = None) -> list[StreamingQuery]:
-    """Validate arriving lines: valid rows to ``out/valid``, rejected lines with their reason to
-    ``out/quarantine``.  Rerunning with the same ``out`` resumes from the saved progress."""
-    parsed = P.parse_lines(distinct_arrivals(log_stream(spark, source, max_files_per_trigger)))
+def _write_parsed(batch: DataFrame, folder: str, name: str, result: Callable[[DataFrame], DataFrame]) -> None:
+    """Write ``result`` of the batch's valid rows as ``name``, and rejected lines with their reason."""
+    parsed = P.parse_lines(batch).persist(StorageLevel.MEMORY_AND_DISK)
     valid = parsed.where(F.col("reject_reason").isNull()).select(*P.VALID_COLUMNS, "arrived_at")
-    rejected = parsed.where(F.col("reject_reason").isNotNull()).select(
-        *P.LINE_KEY, F.col("reject_reason").alias("reason"), "line", "arrived_at")
-    return [_file_sink(valid, f"{out}/valid", f"{out}/_checkpoints/valid", available_now),
-            _file_sink(rejected, f"{out}/quarantine", f"{out}/_checkpoints/quarantine", available_now)]
+    result(valid).write.parquet(f"{folder}/{name}")
+    parsed.where(F.col("reject_reason").isNotNull()).select(
+        *P.LINE_KEY, F.col("reject_reason").alias("reason"), "line", "arrived_at").write.parquet(f"{folder}/quarantine")
+    parsed.unpersist()
+
+
+def start_ingest(spark: SparkSession, source: str, out: str, available_now: bool = True,
+                 max_files_per_trigger: int | None = None) -> StreamingQuery:
+    """Validate arriving lines; read the sinks with ``sink(spark, out, "valid")`` and ``"quarantine"``.
+    Rerunning with the same ``out`` resumes from the saved progress."""
+    def write(batch: DataFrame, _: int, folder: str) -> None:
+        _write_parsed(batch, folder, "valid", lambda valid: valid)
+
+    return _start(log_stream(spark, source, max_files_per_trigger), write, out, available_now)
 
 
 def start_scoring(w: Workload, source: str, out: str, profile: str, model_name: str,
-                  available_now: bool = True, max_files_per_trigger: int | None = None) -> list[StreamingQuery]:
-    """Score arriving valid lines with a saved model (lookups and model fixed for the run):
-    scores to ``out/scores``, rejected lines to ``out/quarantine``."""
-    spark = w.spark
-    models = LM.load_linear_models(w.table("model_files"))
-    model = LM.LinearModel.from_table(models, model_name)
+                  available_now: bool = True, max_files_per_trigger: int | None = None) -> StreamingQuery:
+    """Score arriving valid lines with a saved model (lookups and model fixed for the run) into the
+    sink ``"scores"``; rejected lines go to ``"quarantine"``."""
+    model = LM.LinearModel.from_table(LM.load_linear_models(w.table("model_files")), model_name)
     layout, settings = w.layout(profile), w.profile(profile)
     model.check_width(layout.dimension)
-    weights = model.weight_list()
-    parsed = P.parse_lines(distinct_arrivals(log_stream(spark, source, max_files_per_trigger)))
-    valid = parsed.where(F.col("reject_reason").isNull()).select(*P.VALID_COLUMNS, "arrived_at")
-    # Streams take the join-free map lookup for free-length tag lists; a regroup would need state.
-    opts = EncodeOptions(map_max_keys=max(w.lookups.vocab_sizes.values(), default=0))
-    samples = encode(valid, settings, layout, w.lookups,
-                     keep=[*P.LINE_KEY, "arrived_at", "slot_id", "client_type", "label"], opts=opts)
-    scores = samples.select(*P.LINE_KEY, "arrived_at", "slot_id", "client_type",
-                            LM.sigmoid(LM.margin_expr(F.col("entries"), weights, model.intercept)).alias("score"),
-                            "label")
-    rejected = parsed.where(F.col("reject_reason").isNotNull()).select(
-        *P.LINE_KEY, F.col("reject_reason").alias("reason"), "line", "arrived_at")
-    return [_file_sink(scores, f"{out}/scores", f"{out}/_checkpoints/scores", available_now),
-            _file_sink(rejected, f"{out}/quarantine", f"{out}/_checkpoints/quarantine", available_now)]
-
-
-def _hourly_deltas(out: str):
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        target = f"{out}/deltas/batch_id={batch_id}"
-        if files.latest_version(spark, target) is not None:
-            return  # this batch was committed before a restart
-        version = files.new_version_path(target)
+
+    def scored(valid: DataFrame) -> DataFrame:
+        samples = encode(valid, settings, layout, w.lookups, keep=[*P.LINE_KEY, "arrived_at", "slot_id", "client_type", "label"])
+        return LM.score(samples, model).select(*P.LINE_KEY, "arrived_at", "slot_id", "client_type", "score", "label")
+
+    def write(batch: DataFrame, _: int, folder: str) -> None:
+        _write_parsed(batch, folder, "scores", scored)
+
+    return _start(log_stream(w.spark, source, max_files_per_trigger), write, out, available_now)
+
+
+def sink(spark: SparkSession, out: str, name: str) -> DataFrame:
+    """All rows that finished micro-batches wrote to the sink ``name``."""
+    batches = files.finished_batches(spark, f"{out}/batches")
+    if not batches:
+        raise ValueError(f"no micro-batch has finished under {out}")
+    return spark.read.parquet(*[f"{folder}/{name}" for folder in batches.values()])
+
+
+def start_hourly_counts(spark: SparkSession, source: str, out: str, available_now: bool = True,
+                        max_files_per_trigger: int | None = None, fold: int = FOLD) -> StreamingQuery:
+    """Per micro-batch, view counts per event hour and slot; a late line adds to its own event hour
+    whatever its delay.  Every ``fold`` batches a batch also writes the totals so far."""
+    def write(batch: DataFrame, batch_id: int, folder: str) -> None:
         valid = P.parse_lines(batch).where(F.col("reject_reason").isNull())
         (valid.groupBy(K.hour_start(F.col("ts_ms")).alias("hour_start"), "slot_id")
          .agg(F.count("*").alias("impressions"), F.count_if(F.col("label") == 1.0).alias("views"))
-         .write.parquet(version + "/data"))
-        files.mark_committed(spark, version)
-    return write_batch
+         .write.parquet(f"{folder}/counts"))
+        if (batch_id + 1) % fold == 0:
+            session = batch.sparkSession
+            before = _count_folders(session, out, fold)
+            _summed(session.read.parquet(*before, f"{folder}/counts")).write.parquet(f"{folder}/totals")
 
+    return _start(log_stream(spark, source, max_files_per_trigger), write, out, available_now)
 
-def start_hourly_counts(spark: SparkSession, source: str, out: str, available_now: bool = True,
-                        max_files_per_trigger: int | None = None) -> StreamingQuery:
-    """Per micro-batch, view counts per event hour and slot as committed deltas; a late line
-    adds to its own event hour whatever its delay."""
-    stream = distinct_arrivals(log_stream(spark, source, max_files_per_trigger))
-    writer = (stream.writeStream.foreachBatch(_hourly_deltas(out))
-              .option("checkpointLocation", f"{out}/_checkpoints/hourly"))
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
+
+def _count_folders(spark: SparkSession, out: str, fold: int) -> list[str]:
+    """The newest totals and the counts of the batches after them."""
+    batches = files.finished_batches(spark, f"{out}/batches")
+    folded = max((b for b in batches if (b + 1) % fold == 0), default=-1)
+    return [f"{folder}/{'totals' if b == folded else 'counts'}" for b, folder in batches.items() if b >= folded]
+
+
+def _summed(counts: DataFrame) -> DataFrame:
+    return counts.groupBy(*HOURLY).agg(F.sum("impressions").alias("impressions"), F.sum("views").alias("views"))
+
+
+def hourly_counts(spark: SparkSession, out: str, fold: int = FOLD) -> DataFrame:
+    """The current hourly table; ``fold`` is the one that the stream was started with."""
+    paths = _count_folders(spark, out, fold)
+    schema = "hour_start timestamp, slot_id string, impressions bigint, views bigint"
+    counts = spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)
+    return _summed(counts).withColumn("vtr", F.col("views") / F.col("impressions"))
 
 
-def hourly_counts(spark: SparkSession, out: str) -> DataFrame:
-    """The current hourly table: committed deltas summed per hour and slot."""
-    fs_root = f"{out}/deltas"
-    paths = []
-    if files.exists(spark, fs_root):
-        for batch_dir in files.list_dirs(spark, fs_root):
-            version = files.latest_version(spark, batch_dir)
-            if version is not None:
-                paths.append(version + "/data")
-    if not paths:
-        schema = "hour_start timestamp, slot_id string, impressions bigint, views bigint, vtr double"
-        return spark.createDataFrame([], schema)
-    deltas = spark.read.parquet(*paths)
-    return (deltas.groupBy("hour_start", "slot_id")
-            .agg(F.sum("impressions").alias("impressions"), F.sum("views").alias("views"))
-            .withColumn("vtr", F.col("views") / F.col("impressions")))
-
-
-def run_to_end(queries: list[StreamingQuery]) -> None:
-    """Wait for available-now queries to finish, raising the first failure."""
-    for q in queries:
-        q.awaitTermination()
-        if q.exception() is not None:
-            raise RuntimeError(str(q.exception()))
+def run_to_end(query: StreamingQuery) -> None:
+    """Wait for an available-now query to finish, raising its failure."""
+    query.awaitTermination()
+    if query.exception() is not None:
+        raise RuntimeError(str(query.exception()))
