@@ -18,7 +18,7 @@ from viewrate.llm.near_duplicates import near_duplicates
 from viewrate.llm.packing import pack_documents
 from viewrate.llm.quality_rules import certified_cutoffs, judged, measured
 from viewrate.llm.substrings import without_repeats
-from viewrate.llm.tables import read_corpus
+from viewrate.llm.tables import kept, read_corpus
 from viewrate.session import new_run_dir
 
 
@@ -30,9 +30,14 @@ def quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """One document of each group of near-duplicates."""
-    gone = near_duplicates(docs).where("NOT kept").select("doc_id").distinct()
-    return docs.join(gone, "doc_id", "left_anti").select(docs.columns)
+    """One document of each group of near-duplicates; of rows that repeat an id and its text, one."""
+    found = kept(near_duplicates(docs).groupBy("doc_id").agg(F.bool_or("kept").alias("kept"), F.count("*").alias("n")).where("doc_id IS NOT NULL"))
+    left = docs.join(found.where("NOT kept").select("doc_id"), "doc_id", "left_anti")
+    again = found.where("kept AND n > 1").select("doc_id")
+    if not again.isEmpty():
+        once = left.join(again, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
+        left = left.join(again, "doc_id", "left_anti").unionByName(once)
+    return left.select(docs.columns)
 
 
 def new_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

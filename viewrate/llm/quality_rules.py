@@ -110,10 +110,10 @@ def certified_cutoffs(rows: DataFrame, labels: DataFrame, stratum: str = "lang")
         F.sum("quality").alias("lost"), F.sum(1 - F.col("quality")).alias("caught")))
     strata = counts.where(F.col("rule") == next(iter(RULES))).groupBy("stratum").agg(F.sum("lost").alias("good"))
     strata = strata.withColumn("level", F.lit(ERROR / len(RULES)) / F.count("*").over(Window.partitionBy(F.lit(1))))
-    grid = rows.sparkSession.createDataFrame([(r, i, c) for r, cuts in RULES.items() for i, c in enumerate(cuts)], "rule string, step int, cutoff double")
+    grid = F.array(*[F.struct(F.lit(r).alias("rule"), F.lit(i).alias("step"), F.lit(c).alias("cutoff")) for r, cuts in RULES.items() for i, c in enumerate(cuts)])
     order = Window.partitionBy("stratum", "rule").orderBy("step")
     best = Window.partitionBy("stratum", "rule").orderBy(F.desc(F.col("caught") - F.col("lost")), "step")
-    tests = strata.join(F.broadcast(grid)).join(counts, ["stratum", "rule", "step"], "left").withColumns({n: F.coalesce(F.sum(n).over(order), F.lit(0)) for n in ("lost", "caught")})
+    tests = strata.select("*", F.inline(grid)).join(counts, ["stratum", "rule", "step"], "left").withColumns({n: F.coalesce(F.sum(n).over(order), F.lit(0)) for n in ("lost", "caught")})
     passed = tests.withColumn("passed", binomial_tail(F.col("lost"), F.col("good"), ALLOWED / len(RULES)) <= F.col("level"))
     return (
         passed.withColumn("held", F.min(F.col("passed").cast("int")).over(order) == 1).where("held AND caught > lost")

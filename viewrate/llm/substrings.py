@@ -110,10 +110,12 @@ def without_repeats(documents: DataFrame, window: int = WINDOW) -> DataFrame:
     text are one document.  Columns named ``n_words`` or ``n_removed`` are replaced.
     """
     documents = documents.drop("n_words", "n_removed")
-    found = repeated_edges(word_paths(documents, window)).groupBy(F.col("doc_id").alias("_id")).agg(
-        F.collect_list("start").alias("_starts"), F.collect_list("repeats").alias("_repeats"))
-    joined = documents.join(found, F.col("doc_id") == F.col("_id"), "left").drop("_id")
     names = documents.columns
+    longest = max(map(len, names))
+    starts, repeats = "_starts".ljust(longest + 1, "_"), "_repeats".ljust(longest + 1, "_")  # longer than any column's name
+    found = repeated_edges(word_paths(documents, window)).groupBy("doc_id").agg(
+        F.collect_list("start").alias(starts), F.collect_list("repeats").alias(repeats))
+    joined = documents.join(found, "doc_id", "left")
     bits = np.arange(PATH)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -121,9 +123,9 @@ def without_repeats(documents: DataFrame, window: int = WINDOW) -> DataFrame:
             for part in slices(batch):
                 words = split_words(part["text"])
                 change = np.zeros(len(words.hashes) + window + PATH + 1, np.int32)
-                rows = np.asarray(part["_starts"].value_lengths().fill_null(0), np.int64)
-                start = np.repeat(words.first[:-1], rows) + part["_starts"].flatten().to_numpy()
-                edge, at = np.nonzero((part["_repeats"].flatten().to_numpy()[:, None] >> bits) & 1)
+                rows = np.asarray(part[starts].value_lengths().fill_null(0), np.int64)
+                start = np.repeat(words.first[:-1], rows) + part[starts].flatten().to_numpy()
+                edge, at = np.nonzero((part[repeats].flatten().to_numpy()[:, None] >> bits) & 1)
                 np.add.at(change, start[edge] + at, 1)
                 np.add.at(change, start[edge] + at + window, -1)
                 gone = np.cumsum(change)[: len(words.hashes)] > 0
