@@ -180,3 +180,25 @@ def test_preference_pairs(spark):
     for text, mask, answer in ((rows[0].chosen, rows[0].chosen_mask, "So.\n"), (rows[0].rejected, rows[0].rejected_mask, "No.\n")):
         assert [text[m.begin : m.begin + m.length] for m in mask] == [answer]
     assert (rows[1].prompt, rows[1].chosen, rows[1].rejected_mask) == ("<||>\n\n", "", [])
+
+
+NAMES_INSIDE = ["n_words", "kept", "stratum", "rule", "_starts", "part", "seed", "word", "length", "piece", "n", "size", "shard", "slot", "law", "n_bytes", "n_chars", "score",
+                "lang_pred", "held_out", "text_crc32", "blocks", "block", "side_", "learnt", "prompt", "chosen", "turn_", "grams", "features", "key", "path", "node", "region", "rack", "value"]
+
+
+def test_columns_of_any_name_change_nothing(spark, docs):
+    """Documents, pages and turns with columns called what the operators use inside."""
+    plain = docs.select("doc_id", "text", "lang")
+    item = spark.createDataFrame([(7, PASSAGE)], "item_id long, text string")
+    model = language_id.fit(plain)
+    page = spark.createDataFrame([(1, "u", "<p>Some words of a paragraph here.</p>"), (None, None, None)], "page_id long, url string, html string")
+    turns = spark.createDataFrame([(1, side, 0, "user", side) for side in ("chosen", "rejected")], "pair_id long, side string, turn long, role string, text string")
+    for frame, apply in [
+        (plain, lambda d: token_counts.count_tokens(d, VOCABULARY)), (plain, lambda d: language_id.predict(d, model, ("doc_id", "lang"))),
+        (plain, lambda d: language_id.predict(plain, language_id.fit(d), ("doc_id", "lang"))),
+        (plain, lambda d: sharding.shard_documents(d, sharding.even_tree())), (plain, lambda d: contamination.leaks(d, item)),
+        (plain, quality_rules.measured), (plain, near_duplicates.near_duplicates), (page, main_text), (turns, preferences.preference_pairs),
+    ]:
+        named = frame.withColumns({c: sharding.F.lit("x") for c in NAMES_INSIDE})
+        want = apply(frame)
+        assert sorted(map(str, apply(named).select(want.columns).collect())) == sorted(map(str, want.collect()))
