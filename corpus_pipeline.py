@@ -21,6 +21,10 @@ from viewrate.llm.substrings import without_repeats
 from viewrate.llm.tables import kept, read_corpus
 from viewrate.session import new_run_dir
 
+#: Documents that share so many per cent of their five-word runs are copies; at exactly that similarity
+#: 3 pairs in 100,000 agree in fewer coordinates and are missed.
+SIMILAR, MATCHES = 80, 16
+
 
 def quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that pass the quality rules (rows without an id can't be told apart and stay)."""
@@ -31,7 +35,7 @@ def quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
 
 def one_of_each(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """One document of each group of near-duplicates; of rows that repeat an id and its text, one."""
-    found = kept(near_duplicates(docs).groupBy("doc_id").agg(F.bool_or("kept").alias("kept"), F.count("*").alias("n")).where("doc_id IS NOT NULL"))
+    found = kept(near_duplicates(docs, SIMILAR, MATCHES).groupBy("doc_id").agg(F.bool_or("kept").alias("kept"), F.count("*").alias("n")).where("doc_id IS NOT NULL"))
     left = docs.join(found.where("NOT kept").select("doc_id"), "doc_id", "left_anti")
     again = found.where("kept AND n > 1").select("doc_id")
     if not again.isEmpty():

@@ -67,6 +67,16 @@ def test_each_stage_takes_what_it_should(spark, tables, tmp_path):
     assert corpus_pipeline.run(spark, tables).agg(F.sum("length")).first()[0] == packed.agg(F.sum("length")).first()[0]
 
 
+def test_copies_of_four_fifths_are_found(spark, tables):
+    words = _text(104).split()  # 100 runs of five words
+    at_limit = " ".join([*words, *_text(25).split()])  # 100 of 125 shared
+    below = _text(104).split()
+    other = " ".join([*below, *_text(26).split()])  # 100 of 126 shared
+    rows = [(1, " ".join(words)), (2, at_limit), (3, " ".join(below)), (4, other)]
+    left = corpus_pipeline.one_of_each(spark, spark.createDataFrame(rows, "doc_id long, text string"), tables)
+    assert _ids(left) == [1, 3, 4]
+
+
 def test_no_documents(spark, tables, tmp_path):
     none = spark.read.parquet(f"{tables}/documents.parquet").where("false")
     assert all(frame.count() == 0 for frame in _through(spark, none, tables, tmp_path).values())

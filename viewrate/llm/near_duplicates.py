@@ -6,7 +6,7 @@ similarity says.  The steps:
 
 * documents with equal shingle sets form a class, and its least document stands for it;
 * a class is posted under its first coordinate values only: two signatures that agree in
-  ``MATCHES`` of all coordinates must agree in one of the first ``COORDINATES - MATCHES + 1``;
+  ``matches`` of all coordinates must agree in one of the first ``COORDINATES - matches + 1``;
 * documents of a posting list are compared along its diagonals, pairs already connected are skipped,
   and each comparison leaves connections, never pairs;
 * in each connected group, whole shingle sets decide which links hold, and the components of those
@@ -28,10 +28,10 @@ from viewrate.llm.graph import components
 from viewrate.llm.tables import kept, read_corpus
 from viewrate.llm.words import Words, grams, mix, slices, split_words
 
-SHINGLE, SIMILAR = 5, 85
-#: Signature length and agreeing coordinates that make a candidate; at similarity 0.85 one pair in 50,000 agrees in fewer.
-COORDINATES, MATCHES = 32, 18
-POSTS = COORDINATES - MATCHES + 1
+SHINGLE, COORDINATES = 5, 32
+#: Per cent of the union that linked documents share, and agreeing coordinates that make a candidate;
+#: at similarity 0.85 one pair in 50,000 agrees in fewer.
+SIMILAR, MATCHES = 85, 18
 #: Documents of a posting list, and shingles of a group, that one side of a comparison holds, about.
 LIST_BLOCK, SET_BLOCK = 2_048, 400_000
 
@@ -49,8 +49,9 @@ def shingle_sets(words: Words) -> list[np.ndarray]:
     return sets
 
 
-def signatures(documents: DataFrame) -> DataFrame:
+def signatures(documents: DataFrame, matches: int = MATCHES) -> DataFrame:
     """``doc_id, n_shingles, total, posts, marks``: set size and checksum, posting values, 16 bits a coordinate."""
+    n_posts = COORDINATES - matches + 1
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -65,11 +66,11 @@ def signatures(documents: DataFrame) -> DataFrame:
                     total[some] = np.add.reduceat(mix(flat), begins)
                     for k in range(COORDINATES):
                         least[some, k] = np.minimum.reduceat((flat ^ _SEEDS[2 * k]) * (_SEEDS[2 * k + 1] | np.uint64(1)), begins)
-                posts = mix(least[:, :POSTS] + _SEEDS[:POSTS]).view(np.int64)
+                posts = mix(least[:, :n_posts] + _SEEDS[:n_posts]).view(np.int64)
                 marks = np.ascontiguousarray(mix(least).astype(np.uint16)).view(f"S{2 * COORDINATES}")
                 yield pa.RecordBatch.from_arrays([
                     part["doc_id"], pa.array(size, pa.int64()), pa.array(total.view(np.int64)),
-                    pa.ListArray.from_arrays(np.arange(len(sets) + 1, dtype=np.int32) * POSTS, posts.ravel()), _binary(marks.view(np.uint8), 2 * COORDINATES),
+                    pa.ListArray.from_arrays(np.arange(len(sets) + 1, dtype=np.int32) * n_posts, posts.ravel()), _binary(marks.view(np.uint8), 2 * COORDINATES),
                 ], ["doc_id", "n_shingles", "total", "posts", "marks"])
 
     rows = documents.select(F.col("doc_id").cast("long"), "text")
@@ -139,15 +140,15 @@ class _Forest:
         return pa.RecordBatch.from_arrays([pa.array(doc_ids[at]), pa.array(doc_ids[self.up[at]])], ["a", "b"])
 
 
-def _connect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Connect rows of a posting list whose signatures agree in ``MATCHES`` coordinates."""
+def _connect(batches: Iterator[pa.RecordBatch], matches: int) -> Iterator[pa.RecordBatch]:
+    """Connect rows of a posting list whose signatures agree in ``matches`` coordinates."""
     for table in _groups(batches):
         end, marks, forest = _ends(table), _marks(table), _Forest(len(table))
         own, cross = table["own"].to_numpy(), table["x"].to_numpy() != table["y"].to_numpy()
         at, apart = np.arange(len(table)), 1
         while len(at := at[at + apart < end[at]]):
             open_pairs = at[(forest.up[at] != forest.up[at + apart]) & ~(cross[at] & (own[at] == own[at + apart]))]
-            agree = open_pairs[(marks[open_pairs] == marks[open_pairs + apart]).sum(axis=1) >= MATCHES]
+            agree = open_pairs[(marks[open_pairs] == marks[open_pairs + apart]).sum(axis=1) >= matches]
             for i in agree.tolist():
                 forest.join(i, i + apart)
             if len(agree):
@@ -156,7 +157,7 @@ def _connect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield forest.links(table["doc_id"].to_numpy())
 
 
-def _confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _confirm(batches: Iterator[pa.RecordBatch], similar: int, matches: int) -> Iterator[pa.RecordBatch]:
     """Connect rows of a group whose whole shingle sets are similar enough."""
     for table in _groups(batches):
         end, marks, forest = _ends(table), _marks(table), _Forest(len(table))
@@ -172,14 +173,14 @@ def _confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 root = forest.root(i)
                 others = np.arange(i + 1, b)
                 others = others[(forest.up[others] != root) & ~(cross[i] & (own[others] == own[i]))]
-                others = others[(marks[others] == marks[i]).sum(axis=1) >= MATCHES]
+                others = others[(marks[others] == marks[i]).sum(axis=1) >= matches]
                 if not len(others):
                     continue
                 mine = ids[begins[i - a] : begins[i - a + 1]]
                 held[mine] = True
                 shared = np.array([np.count_nonzero(held[ids[begins[j - a] : begins[j - a + 1]]]) for j in others.tolist()])
                 held[mine] = False
-                linked = others[100 * shared >= SIMILAR * (size[i] + size[others] - shared)]
+                linked = others[100 * shared >= similar * (size[i] + size[others] - shared)]
                 for j in linked.tolist():
                     forest.join(i, j)
                 if len(linked):
@@ -210,16 +211,17 @@ def _with_shingles(documents: DataFrame) -> DataFrame:
     return documents.mapInArrow(cut, f"{kinds}, shingles binary")
 
 
-def near_duplicates(documents: DataFrame) -> DataFrame:
+def near_duplicates(documents: DataFrame, similar: int = SIMILAR, matches: int = MATCHES) -> DataFrame:
     """``doc_id, n_shingles, component_id, kept`` of every document.
 
-    Documents are linked if their shingle sets share at least 85 % of their union; a component is what
-    links reach, named after its least id, and only that document is kept.  Texts without a word are
+    Documents are linked if their shingle sets share at least ``similar`` % of their union; a component is
+    what links reach, named after its least id, and only that document is kept.  Only pairs that agree in
+    ``matches`` coordinates are compared, so a lower ``similar`` needs fewer.  Texts without a word are
     linked with nothing and kept.  Rows without an id stand alone and are kept, with a null
     component; rows that repeat an id are one document.  Other columns are ignored.
     """
     same = ["total", "n_shingles", "post"]
-    signed = kept(signatures(documents)).withColumn("post", F.col("posts")[0])
+    signed = kept(signatures(documents, matches)).withColumn("post", F.col("posts")[0])
     classes = signed.where("n_shingles > 0 AND doc_id IS NOT NULL").groupBy(*same).agg(F.min("doc_id").alias("class_id"))
     classes = kept(classes)
     chosen = kept(signed.select("doc_id", *same, "posts", "marks").distinct().join(classes.withColumnRenamed("class_id", "doc_id"), ["doc_id", *same]))
@@ -227,13 +229,13 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     posted = chosen.select(F.explode("posts").alias("part"), "doc_id")
     lists = posted.groupBy("part").agg(F.count("*").alias("n")).where("n > 1")
     members = posted.join(lists, "part").join(chosen.select("doc_id", "marks"), "doc_id")
-    groups = components(_compared(members, F.ceil(F.col("n") / LIST_BLOCK), _connect))
+    groups = components(_compared(members, F.ceil(F.col("n") / LIST_BLOCK), lambda batches: _connect(batches, matches)))
 
     grouped = groups.unionByName(groups.select(F.col("root").alias("node"), "root").distinct())
     grouped = grouped.select(F.col("node").alias("doc_id"), F.col("root").alias("part")).join(chosen.select("doc_id", "n_shingles", "marks"), "doc_id")
     sizes = grouped.groupBy("part").agg(F.ceil(F.sum("n_shingles") / SET_BLOCK).alias("blocks"))
     texts = documents.select(F.col("doc_id").cast("long"), "text").join(grouped.drop("n_shingles").join(sizes, "part"), "doc_id")
-    links = components(_compared(_with_shingles(texts), F.col("blocks"), _confirm))
+    links = components(_compared(_with_shingles(texts), F.col("blocks"), lambda batches: _confirm(batches, similar, matches)))
 
     named = classes.join(links, F.col("class_id") == F.col("node"), "left").select(*same, F.coalesce("root", "class_id").alias("component"))
     found = signed.join(named, same, "left").withColumn("component_id", F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "doc_id")))
