@@ -8,9 +8,11 @@ at most.
 
 from __future__ import annotations
 
+import json
 import os
+from itertools import accumulate
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewrate.llm.contamination import leaks
@@ -26,34 +28,60 @@ from viewrate.session import new_run_dir
 SIMILAR, MATCHES = 80, 16
 
 
+def _with_ids(docs: DataFrame, *others: DataFrame) -> tuple[DataFrame, list[Column]]:
+    """The documents, rows without an id under one of their own, and the columns as they came.
+
+    Own ids follow the greatest one that any of the tables holds, so of two copies the one that came with an id is first.
+    """
+    missing = docs.where("doc_id IS NULL")
+    if missing.isEmpty():
+        return docs, [F.col(c) for c in docs.columns]
+    greatest = [table.agg(F.max(F.col("doc_id").cast("long"))).first()[0] for table in (docs, *others)]
+    top = max((i for i in greatest if i is not None), default=0)
+    # Written once, so that a row keeps its number; the numbers of each partition follow those of the one before
+    own = kept(missing.withColumn("doc_id", F.monotonically_increasing_id()))
+    partition = F.shiftright("doc_id", 33).cast("int")
+    sizes = dict(own.groupBy(partition).count().collect())
+    firsts = [*accumulate((sizes.get(i, 0) for i in range(max(sizes))), initial=top + 1)]
+    number = F.from_json(F.lit(json.dumps(firsts)), "array<long>")[partition] + F.col("doc_id").bitwiseAND(F.lit((1 << 33) - 1))
+    rows = docs.where("doc_id IS NOT NULL").withColumn("doc_id", F.col("doc_id").cast("long")).unionByName(own.withColumn("doc_id", number))
+    came = F.when(F.col("doc_id") <= top, F.col("doc_id")).cast(docs.schema["doc_id"].dataType).alias("doc_id")
+    return rows, [came if c == "doc_id" else F.col(c) for c in docs.columns]
+
+
 def quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents that pass the quality rules (rows without an id can't be told apart and stay)."""
+    """Documents that pass the quality rules."""
+    labels = read_corpus(spark, tables_dir, "labels")
+    docs, columns = _with_ids(docs, labels)
     rows = measured(docs)
-    failed = judged(rows, certified_cutoffs(rows, read_corpus(spark, tables_dir, "labels"))).where("NOT kept")
-    return docs.join(failed.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    failed = judged(rows, certified_cutoffs(rows, labels)).where("NOT kept")
+    return docs.join(failed.select("doc_id").distinct(), "doc_id", "left_anti").select(columns)
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """One document of each group of near-duplicates; of rows that repeat an id and its text, one."""
-    found = kept(near_duplicates(docs, SIMILAR, MATCHES).groupBy("doc_id").agg(F.bool_or("kept").alias("kept"), F.count("*").alias("n")).where("doc_id IS NOT NULL"))
+    docs, columns = _with_ids(docs)
+    found = kept(near_duplicates(docs, SIMILAR, MATCHES).groupBy("doc_id").agg(F.bool_or("kept").alias("kept"), F.count("*").alias("n")))
     left = docs.join(found.where("NOT kept").select("doc_id"), "doc_id", "left_anti")
     again = found.where("kept AND n > 1").select("doc_id")
     if not again.isEmpty():
         once = left.join(again, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
         left = left.join(again, "doc_id", "left_anti").unionByName(once)
-    return left.select(docs.columns)
+    return left.select(columns)
 
 
 def new_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents without the passages that an earlier one holds; a document left without words goes."""
+    docs, columns = _with_ids(docs)
     left = without_repeats(docs).where("n_words > n_removed OR n_removed = 0")
-    return left.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
+    return left.withColumn("n_chars", F.length("text").cast("long")).select(columns)
 
 
 def decontaminated(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that hold no benchmark item."""
+    docs, columns = _with_ids(docs)
     found = leaks(docs, read_corpus(spark, tables_dir, "benchmark")).select("doc_id").distinct()
-    return docs.join(found, "doc_id", "left_anti").select(docs.columns)
+    return docs.join(found, "doc_id", "left_anti").select(columns)
 
 
 def packed(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

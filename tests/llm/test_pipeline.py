@@ -77,6 +77,17 @@ def test_copies_of_four_fifths_are_found(spark, tables):
     assert _ids(left) == [1, 3, 4]
 
 
+def test_rows_without_an_id_are_judged(spark, tables, tmp_path):
+    whole, begins = _text(70), _text(50)
+    texts = ["too short", COPIED, f"{begins} {SHARED}", f"{_text(30)} {ITEM} {_text(30)}", whole, whole]
+    docs = spark.createDataFrame([ROWS[1], ROWS[4], *[(None, t, "en", "a", 0) for t in texts]], DOCUMENTS).repartition(3)
+    got = _through(spark, docs, tables, tmp_path)
+    assert _ids(got["quality rules"]) == [2, 5, *[None] * 5]
+    assert _ids(got["near-duplicates"]) == [2, 5, *[None] * 3]
+    left = got["benchmark decontamination"]
+    assert {(r.doc_id, r.text) for r in left.collect()} == {(2, COPIED), (5, ROWS[4][1]), (None, begins), (None, whole)}
+
+
 def test_no_documents(spark, tables, tmp_path):
     none = spark.read.parquet(f"{tables}/documents.parquet").where("false")
     assert all(frame.count() == 0 for frame in _through(spark, none, tables, tmp_path).values())
