@@ -70,6 +70,14 @@ def test_packing_loses_nothing(docs, none):
     assert packing.pack_documents(none, VOCABULARY).count() == 0
 
 
+def test_rows_without_an_id_are_dealt_to_all_islands(spark, monkeypatch):
+    monkeypatch.setattr(packing, "ISLAND", 100)
+    rows = spark.createDataFrame([(None, _text(DRAW.randint(1, 6))) for _ in range(800)], "doc_id long, text string")
+    packed = packing.pack_documents(rows, VOCABULARY, capacity=64).collect()
+    assert len(packed) >= 800
+    assert len({r.sequence_id >> 24 for r in packed if 0 <= r.sequence_id < 1 << 56}) > 4
+
+
 def test_crossover_keeps_every_item():
     length = [DRAW.randint(1, 90) for _ in range(300)]
     bins = packing.evolve(length, [], 100, random.Random(1))

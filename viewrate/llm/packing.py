@@ -2,7 +2,7 @@
 
 A document's tokens and one end token form an item.  Only an item longer than a sequence is cut:
 its last pieces fill whole sequences, its first piece is what is left.  Everything shorter is packed
-by islands, one Spark task each, over ``doc_id, piece, length`` alone:
+by islands, one Spark task each, over ids and lengths alone:
 
 * an island breeds packings of its documents; a child takes whole well-filled sequences from one
   parent, drops the other parent's sequences that hold the same documents, and puts the displaced
@@ -39,7 +39,7 @@ SLACK, ELITE = 1 / 256, 1 / 32
 ROUNDS = 4
 
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
-PLACED = f"{PIECES}, sequence_id long, offset long, settled boolean"
+PLACED = f"{PIECES}, row long, sequence_id long, offset long, settled boolean"
 
 
 def token_pieces(documents: DataFrame, tokenizer_json: str, capacity: int = CAPACITY) -> DataFrame:
@@ -133,8 +133,8 @@ def evolve(length: list[int], whole: list[list[int]], capacity: int, draw: rando
 
 def _island(capacity: int, turn: int, last: bool):
     def pack(key: tuple, items: pa.Table) -> pa.Table:
-        items = items.select(["doc_id", "piece", "start", "length", "ids_crc32", "sequence_id"])
-        items = items.sort_by([(c, "ascending") for c in ("doc_id", "piece", "start", "ids_crc32", "sequence_id")])
+        items = items.select(["doc_id", "piece", "start", "length", "ids_crc32", "row", "sequence_id"])
+        items = items.sort_by([(c, "ascending") for c in ("doc_id", "piece", "start", "ids_crc32", "row")])
         length, came = items["length"].to_pylist(), items["sequence_id"].to_pylist()
         island, whole = key[0].as_py(), {}
         for i, s in enumerate(came):
@@ -163,21 +163,22 @@ def pack_documents(documents: DataFrame, tokenizer_json: str, capacity: int = CA
     Pieces of a sequence lie next to each other from offset 0.  A null or empty text is its end token
     alone, repeated rows are packed each, other columns are ignored, an empty table gives no rows.
     """
-    pieces = kept(token_pieces(documents, tokenizer_json, capacity))
+    # Islands are dealt by a number of each row's own, since ids may be missing or repeated
+    pieces = kept(token_pieces(documents, tokenizer_json, capacity).withColumn("row", F.monotonically_increasing_id()))
     alone = F.col("length") == capacity
     done = [pieces.where(alone).withColumns({"sequence_id": -1 - F.monotonically_increasing_id(), "offset": F.lit(0).cast("long")})]
     left = pieces.where(~alone).withColumn("sequence_id", F.lit(None).cast("long"))
     for turn in range(ROUNDS):
         islands = math.ceil(left.count() / ISLAND)
         last = islands <= 1 or turn == ROUNDS - 1
-        together = F.coalesce("sequence_id", F.xxhash64("doc_id", "piece"))  # an elite sequence travels whole
+        together = F.coalesce("sequence_id", F.xxhash64("row"))  # an elite sequence travels whole
         dealt = left.withColumn("island", F.pmod(F.xxhash64(together), F.lit(max(1, islands))))
         placed = kept(dealt.groupBy("island").applyInArrow(_island(capacity, turn, last), PLACED))
         done.append(placed.where("settled").drop("settled"))
         left = placed.where("NOT settled").drop("settled", "offset")
         if last:
             break
-    return reduce(DataFrame.unionByName, done)
+    return reduce(DataFrame.unionByName, done).drop("row")
 
 
 def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
