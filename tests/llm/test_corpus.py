@@ -125,6 +125,19 @@ def test_leaks_tolerate_changed_words(spark, none):
     assert contamination.leaks(none, benchmark).count() == 0
 
 
+def test_short_items_leak(spark):
+    items = {n: [f"{'abcdefghijkl'[n - 1]}{i}" for i in range(n)] for n in range(1, 13)}
+    rows, want = [], set()
+    for n, item in items.items():
+        for at in [None, *range(n)]:  # whole, or with one word replaced
+            rows.append((len(rows), " ".join([_text(3), *["other" if i == at else w for i, w in enumerate(item)], _text(3)])))
+            if at is None or n >= 8:
+                want.add((rows[-1][0], n, 3, n, n - (at is not None)))
+    benchmark = spark.createDataFrame([(n, " ".join(item)) for n, item in items.items()], "item_id long, text string")
+    found = contamination.leaks(spark.createDataFrame(rows, "doc_id long, text string"), benchmark)
+    assert {(r.doc_id, r.item_id, r.word, r.words, r.agreeing) for r in found.collect()} == want
+
+
 def test_quality_counts_and_bound(spark, docs):
     got = {r.doc_id: r for r in quality_rules.measured(docs).collect()}
     for i, text in enumerate(TEXTS):

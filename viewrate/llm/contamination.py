@@ -1,8 +1,8 @@
 """Finds benchmark passages in documents, also where a few of their words were replaced.
 
-A spaced seed hashes some words of an eight-word stretch and ignores the others.  The two masks are
+A spaced seed hashes some words of an eight-word stretch and ignores the others.  The masks are
 chosen so that any ``SPAN`` words with up to ``CHANGED`` replaced ones hold a seed that misses all of
-them.  Seeds of the benchmark and of the documents meet in a join; a fixed-size bitmap of the
+them, and so does any shorter item with one replaced word.  Items under eight words are one seed.  Seeds of the benchmark and of the documents meet in a join; a fixed-size bitmap of the
 benchmark's seeds goes to every task first, so hardly any other seed of the corpus is ever sent.
 Each hit aligns a document with a benchmark item, and the words around it are compared in full.
 """
@@ -21,39 +21,56 @@ from viewrate.llm.words import GRAM, mix, same_text, slices, split_words
 
 #: Words of an overlap that count as a leak, and how many of them may differ.
 SPAN, CHANGED = 13, 2
-#: Positions that each mask reads.
-MASKS = ((0, 1, 2, 3, 6, 7), (0, 1, 3, 5, 6, 7))
-REACH = 8
+#: Positions that each mask reads, and the least and greatest length of the items it looks for.
+ANY = 1 << 62
+MASKS = (
+    ((0, 1, 2, 3, 6, 7), 8, ANY), ((0, 1, 3, 5, 6, 7), 8, ANY), ((2, 4, 5, 6, 7), 8, 9), ((0, 1, 2, 3, 4, 5), 8, 9),
+    *((tuple(range(n)), n, n) for n in range(1, 8)),
+)
 #: Bits of the broadcast bitmap (8 MB).  More seeds only let more rows through to the join.
 BITMAP = 1 << 26
 
 
-def _seeds(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """Per mask: seed hashes, the text each lies in, and its first word there."""
+def _seeds(texts: pa.Array, masks: list[int] | None) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
+    """Per mask: its number, seed hashes, the text each lies in, and its first word there.
+
+    Without ``masks`` the texts are items, and each is cut by the masks for its length.
+    """
     words = split_words(texts)
-    at = np.flatnonzero(same_text(words.first, REACH))
-    text = np.searchsorted(words.first, at, "right") - 1
-    for number, mask in enumerate(MASKS):
+    counts = words.counts()
+    for number, (mask, least, most) in enumerate(MASKS):
+        if masks is not None and number not in masks:
+            continue
+        at = np.flatnonzero(same_text(words.first, mask[-1] + 1))
+        text = np.searchsorted(words.first, at, "right") - 1
+        if masks is None:
+            fits = (counts[text] >= least) & (counts[text] <= most)
+            at, text = at[fits], text[fits]
         seed = np.full(len(at), number + 1, np.uint64)
         for offset in mask:
             seed = seed * GRAM + words.hashes[at + offset]
-        yield mix(seed), text, at - words.first[text]
+        yield number, mix(seed), text, at - words.first[text]
 
 
-def _seed_table(rows: DataFrame, key: str, bitmap=None) -> DataFrame:
-    """``seed, key, word`` of a table's texts; with a bitmap only seeds that it may hold."""
+def _seed_table(rows: DataFrame, key: str, masks: list[int] | None = None, bitmap=None) -> DataFrame:
+    """``seed, key, word, mask`` of a table's texts; with a bitmap only seeds that it may hold."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch):
-                for seed, text, word in _seeds(part["text"]):
+                for number, seed, text, word in _seeds(part["text"], masks):
                     if bitmap is not None:
                         bit = seed % np.uint64(BITMAP)
                         use = np.flatnonzero((bitmap.value[bit >> np.uint64(6)] >> (bit & np.uint64(63))) & np.uint64(1))
                         seed, text, word = seed[use], text[use], word[use]
-                    yield pa.RecordBatch.from_arrays([pa.array(seed.view(np.int64)), part[key].take(pa.array(text)), pa.array(word)], ["seed", key, "word"])
+                    if MASKS[number][1] == MASKS[number][2] and len(seed):  # a whole item: its first place in a text tells all
+                        use = np.unique(np.stack([text.astype(np.uint64), seed]), axis=1, return_index=True)[1]
+                        seed, text, word = seed[use], text[use], word[use]
+                    yield pa.RecordBatch.from_arrays([
+                        pa.array(seed.view(np.int64)), part[key].take(pa.array(text)), pa.array(word), pa.array(np.full(len(seed), number, np.int32)),
+                    ], ["seed", key, "word", "mask"])
 
-    return rows.select(F.col(key).cast("long"), "text").mapInArrow(cut, f"seed long, {key} long, word long")
+    return rows.select(F.col(key).cast("long"), "text").mapInArrow(cut, f"seed long, {key} long, word long, mask int")
 
 
 def _bitmap(seeds: DataFrame) -> np.ndarray:
@@ -68,16 +85,17 @@ def leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """``doc_id, item_id, word, words, agreeing``: the longest leak of each item in each document.
 
     ``word`` is where it begins in the document (from 0), ``words`` its length and ``agreeing`` how many of
-    them are the item's own, in any case.  An item of 8 to 12 words leaks if all but its share of
-    changed words are there; shorter ones are too common to tell and are not searched.  Null and
+    them are the item's own, in any case.  An item of 8 to 12 words leaks if all but one of its words
+    are there, a shorter one only word for word.  Null and
     empty texts and rows without an id match nothing, repeated rows are found once.
     """
     documents = documents.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("long"), F.lower("text").alias("text"))
     items = benchmark.where("item_id IS NOT NULL AND text IS NOT NULL").select(F.col("item_id").cast("long"), F.lower("text").alias("item")).distinct()
     wanted = kept(_seed_table(items.withColumnRenamed("item", "text"), "item_id"))
     bitmap = documents.sparkSession.sparkContext.broadcast(_bitmap(wanted))
-    met = _seed_table(documents, "doc_id", bitmap)
-    aligned = met.join(wanted.withColumnRenamed("word", "item_word"), "seed").select("doc_id", "item_id", (F.col("word") - F.col("item_word")).alias("shift")).distinct()
+    masks = [r.mask for r in wanted.select("mask").distinct().collect()]
+    met = _seed_table(documents, "doc_id", masks, bitmap)
+    aligned = met.join(wanted.withColumnRenamed("word", "item_word"), ["seed", "mask"]).select("doc_id", "item_id", (F.col("word") - F.col("item_word")).alias("shift")).distinct()
     hits = kept(aligned.join(items, "item_id").groupBy("doc_id", "item_id", "item").agg(F.collect_list("shift").alias("shifts")))
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
