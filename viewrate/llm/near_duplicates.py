@@ -21,9 +21,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from viewrate.llm.blocks import Forest, compared, ends, groups
 from viewrate.llm.graph import components
 from viewrate.llm.tables import kept, read_corpus
 from viewrate.llm.words import Words, grams, mix, slices, split_words
@@ -82,68 +83,14 @@ def _binary(data: np.ndarray, width: int) -> pa.Array:
     return pa.Array.from_buffers(pa.binary(), len(data) // width, [None, pa.py_buffer(np.arange(0, len(data) + 1, width, dtype=np.int32)), pa.py_buffer(data)])
 
 
-def _tiles(blocks: Column) -> Column:
-    """The block pairs that a row of a group takes part in: its own block with each of the group's."""
-    own = F.pmod(F.xxhash64("doc_id"), blocks).cast("int")
-    pair = F.transform(F.sequence(F.lit(0), (blocks - 1).cast("int")), lambda other: F.struct(F.least(own, other).alias("x"), F.greatest(own, other).alias("y"), own.alias("own")))
-    return F.inline(pair)
-
-
-def _groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
-    """Whole groups, many at a time, from batches sorted by ``part, x, y``; ``group`` numbers them."""
-    rest: pa.Table | None = None
-    for batch in batches:
-        table = pa.Table.from_batches([batch])
-        table = pa.concat_tables([rest, table]) if rest else table
-        keys = np.stack([table[c].to_numpy() for c in ("part", "x", "y")])
-        opens = np.flatnonzero((np.diff(keys) != 0).any(axis=0)) + 1
-        rest = table
-        if len(opens):
-            yield table.slice(0, opens[-1])
-            rest = table.slice(opens[-1])
-    if rest:
-        yield rest
-
-
-def _ends(table: pa.Table) -> np.ndarray:
-    keys = np.stack([table[c].to_numpy() for c in ("part", "x", "y")])
-    opens = np.concatenate([[0], np.flatnonzero((np.diff(keys) != 0).any(axis=0)) + 1, [len(table)]])
-    return np.repeat(opens[1:], np.diff(opens))
-
-
 def _marks(table: pa.Table) -> np.ndarray:
     return np.frombuffer(b"".join(table["marks"].to_pylist()), np.uint16).reshape(-1, COORDINATES)
 
 
-class _Forest:
-    """Connections among rows; the root of a tree is its first row."""
-
-    def __init__(self, size: int):
-        self.up = np.arange(size)
-
-    def settle(self) -> None:
-        while (self.up[self.up] != self.up).any():
-            self.up = self.up[self.up]
-
-    def root(self, i: int) -> int:
-        while self.up[i] != i:
-            self.up[i] = i = self.up[self.up[i]]
-        return i
-
-    def join(self, i: int, j: int) -> None:
-        i, j = sorted((self.root(i), self.root(j)))
-        self.up[j] = i
-
-    def links(self, doc_ids: np.ndarray) -> pa.RecordBatch:
-        self.settle()
-        at = np.flatnonzero(self.up != np.arange(len(self.up)))
-        return pa.RecordBatch.from_arrays([pa.array(doc_ids[at]), pa.array(doc_ids[self.up[at]])], ["a", "b"])
-
-
 def _connect(batches: Iterator[pa.RecordBatch], matches: int) -> Iterator[pa.RecordBatch]:
     """Connect rows of a posting list whose signatures agree in ``matches`` coordinates."""
-    for table in _groups(batches):
-        end, marks, forest = _ends(table), _marks(table), _Forest(len(table))
+    for table in groups(batches):
+        end, marks, forest = ends(table), _marks(table), Forest(len(table))
         own, cross = table["own"].to_numpy(), table["x"].to_numpy() != table["y"].to_numpy()
         at, apart = np.arange(len(table)), 1
         while len(at := at[at + apart < end[at]]):
@@ -159,8 +106,8 @@ def _connect(batches: Iterator[pa.RecordBatch], matches: int) -> Iterator[pa.Rec
 
 def _confirm(batches: Iterator[pa.RecordBatch], similar: int, matches: int) -> Iterator[pa.RecordBatch]:
     """Connect rows of a group whose whole shingle sets are similar enough."""
-    for table in _groups(batches):
-        end, marks, forest = _ends(table), _marks(table), _Forest(len(table))
+    for table in groups(batches):
+        end, marks, forest = ends(table), _marks(table), Forest(len(table))
         own, cross = table["own"].to_numpy(), table["x"].to_numpy() != table["y"].to_numpy()
         sets = [np.frombuffer(s, np.uint64) for s in table["shingles"].to_pylist()]
         size = np.array([len(s) for s in sets])
@@ -191,12 +138,6 @@ def _confirm(batches: Iterator[pa.RecordBatch], similar: int, matches: int) -> I
         yield forest.links(table["doc_id"].to_numpy())
 
 
-def _compared(rows: DataFrame, blocks: Column, compare) -> DataFrame:
-    """Links found by ``compare`` among rows of equal ``part``, one pair of blocks at a time."""
-    dealt = rows.select("*", _tiles(blocks))
-    return dealt.repartition("part", "x", "y").sortWithinPartitions("part", "x", "y", "doc_id").mapInArrow(compare, "a long, b long")
-
-
 def _with_shingles(documents: DataFrame) -> DataFrame:
     """The rows with the sorted shingle hashes of ``text`` in its place."""
     rest = [c for c in documents.columns if c != "text"]
@@ -229,13 +170,13 @@ def near_duplicates(documents: DataFrame, similar: int = SIMILAR, matches: int =
     posted = chosen.select(F.explode("posts").alias("part"), "doc_id")
     lists = posted.groupBy("part").agg(F.count("*").alias("n")).where("n > 1")
     members = posted.join(lists, "part").join(chosen.select("doc_id", "marks"), "doc_id")
-    groups = components(_compared(members, F.ceil(F.col("n") / LIST_BLOCK), lambda batches: _connect(batches, matches)))
+    candidates = components(compared(members, F.ceil(F.col("n") / LIST_BLOCK), lambda batches: _connect(batches, matches)))
 
-    grouped = groups.unionByName(groups.select(F.col("root").alias("node"), "root").distinct())
+    grouped = candidates.unionByName(candidates.select(F.col("root").alias("node"), "root").distinct())
     grouped = grouped.select(F.col("node").alias("doc_id"), F.col("root").alias("part")).join(chosen.select("doc_id", "n_shingles", "marks"), "doc_id")
     sizes = grouped.groupBy("part").agg(F.ceil(F.sum("n_shingles") / SET_BLOCK).alias("blocks"))
     texts = documents.select(F.col("doc_id").cast("long"), "text").join(grouped.drop("n_shingles").join(sizes, "part"), "doc_id")
-    links = components(_compared(_with_shingles(texts), F.col("blocks"), lambda batches: _confirm(batches, similar, matches)))
+    links = components(compared(_with_shingles(texts), F.col("blocks"), lambda batches: _confirm(batches, similar, matches)))
 
     named = classes.join(links, F.col("class_id") == F.col("node"), "left").select(*same, F.coalesce("root", "class_id").alias("component"))
     found = signed.join(named, same, "left").withColumn("component_id", F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "doc_id")))

@@ -136,3 +136,13 @@ def same_text(first: np.ndarray, n: int) -> np.ndarray:
         border = first[1:-1] - at
         inside[border[(border >= 0) & (border < len(inside))]] = False
     return inside
+
+
+def word_lists(data: bytes, size: int = 1 << 20) -> Iterator[list[bytes]]:
+    """Words of a text whose only white space is the space, those of about ``size`` bytes at a time."""
+    at = 0
+    while at < len(data):
+        to = data.find(b" ", at + size)
+        to = len(data) if to < 0 else to
+        yield data[at:to].split()
+        at = to
