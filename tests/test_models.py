@@ -74,7 +74,7 @@ def _dense(samples, dimension):
 def test_full_batch_steps_match_numpy(spark, tiny_dir):
     w = Workload(spark, tiny_dir)
     encoded = w.encoded("slice")
-    got = TR.sgd_full_batch(encoded.samples, encoded.dimension, steps=3)
+    got = TR.sgd_full_batch(encoded.samples, encoded.dimension, steps=3).weight_list()
     x, y = _dense(encoded.samples, encoded.dimension)
     wv = np.zeros(encoded.dimension)
     for i in range(1, 4):
@@ -129,7 +129,14 @@ def test_descent_on_text_equals_exact_steps(spark, tiny_dir):
     path = tempfile.mkdtemp(prefix="samples-") + "/text"
     files.write_text(encoded.samples.withColumn("text", sample_text(F.col("label"), F.col("entries"))), "text", path)
     got = TR.train_sgd(spark, path, encoded.dimension, iterations=3, fraction=1.0, convergence_tol=0.0)
-    assert np.allclose(got, TR.sgd_full_batch(encoded.samples, encoded.dimension, steps=3), atol=1e-9)
+    exact = TR.sgd_full_batch(encoded.samples, encoded.dimension, steps=3)
+    assert np.allclose(got.weight_list(), exact.weight_list(), atol=1e-9)
+    # Two steps and one more from there: the step size starts again
+    two = TR.train_sgd(spark, path, encoded.dimension, iterations=2, fraction=1.0, convergence_tol=0.0)
+    more = TR.train_sgd(spark, path, encoded.dimension, iterations=1, initial=two, fraction=1.0, convergence_tol=0.0)
+    x, y = _dense(encoded.samples, encoded.dimension)
+    w = np.array(two.weight_list())
+    assert np.allclose(more.weight_list(), w * (1 - 2 * 0.001) - 2 * ((1 / (1 + np.exp(-x @ w)) - y) @ x) / len(y), atol=1e-9)
 
 
 def test_log_loss_sum_matches_numpy(spark, tiny_dir):
@@ -151,15 +158,59 @@ def test_lbfgs_scoring_after_observed_metrics(spark, tiny_dir):
     w = Workload(spark, tiny_dir)
     encoded = w.encoded("slice")
     fitted = TR.train_lbfgs(encoded.samples, encoded.dimension)
-    rows = fitted.predict(encoded.samples).orderBy("file_name", "line_no").collect()
+    rows = LM.score(encoded.samples, fitted).orderBy("file_name", "line_no").collect()
     x, _ = _dense(encoded.samples.orderBy("file_name", "line_no"), encoded.dimension)
-    coef = fitted.model.coefficients.toArray()
-    expected = 1 / (1 + np.exp(-(x @ coef + fitted.model.intercept)))
+    expected = 1 / (1 + np.exp(-x @ np.array(fitted.weight_list())))
     assert np.allclose([r["score"] for r in rows], expected, atol=1e-12)
 
 
 def test_saved_model_loads_under_its_name(spark):
     folder = tempfile.mkdtemp(prefix="models-")
-    LM.model_text_lines(spark, [0.5, -1.25], 0.75).write.text(folder + "/models/new_model/model.txt")
+    LM.model_text_lines(LM.LinearModel.from_arrays(spark, [0.5, -1.25], 0.75)).write.text(folder + "/models/new_model/model.txt")
     loaded = LM.load_linear_models(files.read_text_lines(spark, folder + "/models/new_model/model.txt"))
     assert sorted(map(tuple, loaded.collect())) == [("new_model", 0, 0.75), ("new_model", 1, 0.5), ("new_model", 2, -1.25)]
+
+
+def _made_up_samples(spark, dimension: int):
+    """Samples whose label leans on features 1 and 2; feature ``dimension`` is always 1."""
+    draw = np.random.default_rng(3)
+    rows = []
+    for i in range(400):
+        a, b, c = draw.integers(0, 2), 3.0 * draw.integers(0, 2), 0.2 * draw.random()
+        entries = [(k, float(v)) for k, v in ((1, a), (2, b), (3, c), (dimension, 1.0)) if v]
+        rows.append((i, float(draw.random() < 1 / (1 + np.exp(1 - 2 * a - 0.3 * b))), entries))
+    return spark.createDataFrame(rows, "line_no int, label double, entries array<struct<index:int,value:double>>")
+
+
+def test_lbfgs_uses_its_corrections(spark):
+    samples = _made_up_samples(spark, 4)
+    fits = {m: np.array(TR.train_lbfgs(samples, 4, iterations=4, corrections=m).weight_list()) for m in (1, 5)}
+    assert not np.allclose(fits[1], fits[5], atol=1e-6)
+    # Run to the end, either history leads to the one optimum; a feature that never varies weighs nothing
+    x, y = _dense(samples, 4)
+    scale = x.std(axis=0, ddof=1)
+    for reg in (0.0, 0.05):
+        ends = [np.array(TR.train_lbfgs(samples, 4, reg=reg, iterations=200, corrections=m).weight_list()) for m in (1, 5)]
+        for w in ends:
+            slope = (((1 / (1 + np.exp(-x @ w)) - y) @ x) / len(y))[:3] / scale[:3] + reg * w[:3] * scale[:3]
+            assert w[3] == 0 and np.abs(slope).max() < 2e-3
+
+
+def test_models_wider_than_a_plan_can_hold(spark, monkeypatch, tmp_path):
+    width = LM.LITERAL_MAX_WEIGHTS + 50_000
+    samples = _made_up_samples(spark, width)
+    monkeypatch.setattr(LM, "LINE_KEY", ["line_no"])
+    samples.select(sample_text(F.col("label"), F.col("entries"))).write.text(str(tmp_path / "text"))
+    exact = TR.sgd_full_batch(samples, width, steps=2)
+    trained = TR.train_sgd(spark, str(tmp_path / "text"), width, iterations=2, fraction=1.0, convergence_tol=0.0)
+    curved = TR.train_lbfgs(samples, width, iterations=3)
+    with pytest.raises(ValueError):
+        trained.weight_list()  # no list of weights this long
+    both = exact.weights.join(trained.weights.withColumnRenamed("weight", "other"), "feature_index")
+    assert both.count() == 4 and both.where(F.abs(F.col("weight") - F.col("other")) > 1e-9).count() == 0
+    LM.model_text_lines(trained).write.text(str(tmp_path / "models/wide/model.txt"))
+    loaded = LM.LinearModel.from_table(LM.load_linear_models(files.read_text_lines(spark, str(tmp_path / "models/wide/model.txt"))), "wide")
+    assert loaded.size == width
+    for model in (loaded, curved):
+        means = LM.score(samples, model).groupBy("label").agg(F.avg("score").alias("score")).orderBy("label").collect()
+        assert means[0].score < means[1].score

@@ -75,6 +75,13 @@ class LinearModel:
         if self.size != dimension:
             raise ModelWidthError(f"model has {self.size} weights but the layout has {dimension} features")
 
+    def weight_array(self) -> DataFrame:
+        """One row with all ``weights`` in index order, 0 for those that the table lacks."""
+        every = self.weights.sparkSession.range(1, self.size + 1).select(F.col("id").cast("int").alias("feature_index"))
+        weight = F.struct("feature_index", F.coalesce("weight", F.lit(0.0)).alias("weight"))
+        listed = every.join(self.weights, "feature_index", "left").agg(F.array_sort(F.collect_list(weight)).alias("listed"))
+        return listed.select(F.transform("listed", lambda w: w["weight"]).alias("weights"))
+
     def weight_list(self) -> list[float]:
         """The weights in index order on the driver; only for models of checked size."""
         if self.size > LITERAL_MAX_WEIGHTS:
@@ -121,8 +128,8 @@ def score(samples: DataFrame, model: LinearModel, key: list[str] | None = None)
     return with_margin(samples, model, key=key).withColumn("score", sigmoid(F.col("margin")))
 
 
-def model_text_lines(spark: SparkSession, weights: list[float], intercept: float) -> DataFrame:
+def model_text_lines(model: LinearModel) -> DataFrame:
     """The three model lines as a one-column frame (``value``), ready for ``write.text``."""
-    text = ",".join(repr(float(w)) for w in weights)
-    lines = [(f"weights: {text}",), ("threshold: None",), (f"intercept: {float(intercept)!r}",)]
-    return spark.createDataFrame(lines, "value string").coalesce(1)
+    weights = F.concat(F.lit("weights: "), F.array_join(F.col("weights").cast("array<string>"), ","))
+    lines = F.array(weights, F.lit("threshold: None"), F.lit(f"intercept: {float(model.intercept)!r}"))
+    return model.weight_array().select(F.explode(lines).alias("value")).coalesce(1)

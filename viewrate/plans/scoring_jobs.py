@@ -131,6 +131,14 @@ class ScoringBundle:
         return cls(w, profile, model_name, model)
 
 
+def save_linear_model(w: Workload, model: LM.LinearModel, profile: str, path: str) -> str:
+    """Write the model text (weights, threshold, intercept lines) together with its layout and settings."""
+    LM.model_text_lines(model).write.text(path + "/model.txt")
+    for name, table in (("layout", w.layouts), ("settings", w.settings)):
+        table.where(F.col("profile") == profile).write.parquet(f"{path}/{name}")
+    return path
+
+
 def load_linear_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every saved model as ``model, feature_index, weight`` (index 0 is the intercept)."""
     return LM.load_linear_models(Workload(spark, tables_dir).table("model_files"))
@@ -276,12 +284,9 @@ def score_with_extended_vocabulary(spark: SparkSession, tables_dir: str, model_n
     old = ScoringBundle.load(w, profile, model_name).model
     extended = w.with_lookups(vocabulary=lookup_jobs.extend_vocabulary(spark, tables_dir, out + "/vocabulary"))
     here = F.col("profile") == profile
-    extended.layouts.where(here).write.parquet(f"{out}/models/{model_name}/layout")
-    (widened_weights(old.weights, w.layouts.where(here), extended.layouts.where(here))
-     .unionByName(spark.createDataFrame([(0, old.intercept)], "feature_index int, weight double"))
-     .write.parquet(f"{out}/models/{model_name}/weights"))
-    saved = spark.read.parquet(f"{out}/models/{model_name}/weights").where("feature_index > 0")
-    model = LM.LinearModel(saved, old.intercept, extended.layout(profile).dimension)
+    widened = widened_weights(old.weights, w.layouts.where(here), extended.layouts.where(here))
+    save_linear_model(extended, LM.LinearModel(widened, old.intercept, extended.layout(profile).dimension), profile, f"{out}/models/{model_name}")
+    model = ScoringBundle.load(extended, profile, model_name, out + "/models").model
     LM.score(extended.encoded(profile, keep=SAMPLE_KEEP).samples, model).drop("entries", "margin").write.parquet(out + "/scored")
     return spark.read.parquet(out + "/scored").select(*LINE_KEY, "slot_id", "client_type", "score", "label")
 

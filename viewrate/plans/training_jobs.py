@@ -17,7 +17,7 @@ from viewrate.operators.parse import LINE_KEY
 from viewrate.operators.split import split_flags
 from viewrate.plans.context import Workload
 from viewrate.plans.lookup_jobs import HISTORY_CUTOFF_MS
-from viewrate.plans.scoring_jobs import SAMPLE_KEEP, score_and_write
+from viewrate.plans.scoring_jobs import SAMPLE_KEEP, save_linear_model, score_and_write
 from viewrate.sources import files
 
 SEED = 11
@@ -54,15 +54,6 @@ def write_training_text(encoded: EncodedTable, out: str, train: Column) -> str:
     return out + "/samples/part=train"
 
 
-def save_linear_model(w: Workload, weights: list[float], intercept: float, encoded: EncodedTable,
-                      path: str) -> str:
-    """Write the model text (weights, threshold, intercept lines) together with its layout."""
-    LM.model_text_lines(w.spark, weights, intercept).write.text(path + "/model.txt")
-    w.layouts.where(F.col("profile") == encoded.layout.profile).write.parquet(path + "/layout")
-    w.settings.where(F.col("profile") == encoded.settings.profile).write.parquet(path + "/settings")
-    return path
-
-
 def _evaluate(scored: DataFrame) -> DataFrame:
     return M.report(_whole(scored), ["set"])
 
@@ -71,18 +62,16 @@ def sgd_full_batch_steps(spark: SparkSession, tables_dir: str, steps: int = 3) -
     """Weights after exactly ``steps`` full-batch gradient steps over all valid lines."""
     w = Workload(spark, tables_dir)
     encoded = w.encoded("slice")
-    weights = TR.sgd_full_batch(encoded.samples, encoded.dimension, steps=steps)
-    return spark.createDataFrame([(i + 1, x) for i, x in enumerate(weights)],
-                                 "feature_index int, weight double")
+    weights = TR.sgd_full_batch(encoded.samples, encoded.dimension, steps=steps).weight_array()
+    return weights.select(F.posexplode("weights").alias("at", "weight")).select((F.col("at") + 1).alias("feature_index"), "weight")
 
 
 def fit_and_evaluate(w: Workload, encoded: EncodedTable, train: Column, out: str) -> DataFrame:
     """Fit SGD logistic regression on the ``train`` lines, score and evaluate all others.  Writes the
     samples, the held-out predictions sorted by score, the model with its layout and a report."""
     table = encoded.samples
-    weights = TR.train_sgd(w.spark, write_training_text(encoded, out, train), encoded.dimension)
-    save_linear_model(w, weights, 0.0, encoded, f"{out}/models/{encoded.settings.profile}_sgd")
-    model = LM.LinearModel.from_arrays(w.spark, weights, 0.0)
+    model = TR.train_sgd(w.spark, write_training_text(encoded, out, train), encoded.dimension)
+    save_linear_model(w, model, encoded.settings.profile, f"{out}/models/{encoded.settings.profile}_sgd")
     LM.score(table.where(~train), model).drop("entries", "margin").write.parquet(out + "/scored")
     scored = w.spark.read.parquet(out + "/scored")
     line = F.concat_ws("\t", "slot_id", "client_type", F.col("score").cast("string"),
@@ -144,8 +133,8 @@ def retrain_and_predict(spark: SparkSession, tables_dir: str, train_logs: str, n
     history = P.valid_impressions(files.read_log_text(spark, train_logs))
     w.encoded(profile, history, keep=SAMPLE_KEEP).samples.write.parquet(out + "/encoded")
     encoded = EncodedTable(spark.read.parquet(out + "/encoded"), w.layout(profile), w.profile(profile))
-    weights = TR.train_sgd(spark, write_training_text(encoded, out, F.lit(True)), encoded.dimension)
-    save_linear_model(w, weights, 0.0, encoded, f"{out}/models/{profile}_sgd")
+    model = TR.train_sgd(spark, write_training_text(encoded, out, F.lit(True)), encoded.dimension)
+    save_linear_model(w, model, profile, f"{out}/models/{profile}_sgd")
     return score_and_write(w, profile, f"{profile}_sgd", "retrain_and_predict", out + "/models", out + "/new",
                            P.valid_impressions(files.read_log_text(spark, new_logs)))
 
@@ -157,12 +146,11 @@ def sgd_learning_curve(spark: SparkSession, tables_dir: str) -> DataFrame:
     encoded = encode_to_table(w, "slice", out)
     test = encoded.samples.where(~F.col("is_train_08"))
     text = write_training_text(encoded, out, F.col("is_train_08"))
-    weights = None
+    model = None
     rows = []
     for r in range(1, LEARNING_ROUNDS + 1):
-        weights = TR.train_sgd(spark, text, encoded.dimension, iterations=ROUND_ITERATIONS,
-                               initial=weights, convergence_tol=0.0)
-        model = LM.LinearModel.from_arrays(spark, weights, 0.0)
+        model = TR.train_sgd(spark, text, encoded.dimension, iterations=ROUND_ITERATIONS,
+                             initial=model, convergence_tol=0.0)
         scored = LM.score(test, model)
         a = M.auc(_whole(scored), ["set"]).first()
         loss = M.log_loss_sum(_whole(scored), ["set"]).first()
@@ -179,9 +167,9 @@ def train_vtr_lbfgs(spark: SparkSession, tables_dir: str, profile: str = "slice"
     encoded = encode_to_table(w, profile, out)
     train = encoded.samples.where("is_train_07")
     test = encoded.samples.where(~F.col("is_train_07"))
-    fitted = TR.train_lbfgs(train, encoded.dimension)
-    save_linear_model(w, TR.lbfgs_weights(fitted), 0.0, encoded, f"{out}/models/{profile}_lbfgs")
-    scored = fitted.predict(test)
+    model = TR.train_lbfgs(train, encoded.dimension)
+    save_linear_model(w, model, profile, f"{out}/models/{profile}_lbfgs")
+    scored = LM.score(test, model)
     return M.threshold_confusion(_whole(scored), ["set"]).drop("set")
 
 
@@ -197,8 +185,8 @@ def select_regularisation(spark: SparkSession, tables_dir: str,
     test = encoded.samples.where(~F.col("is_train_07"))
     results = []
     for reg in grid:
-        fitted = TR.train_lbfgs(train, encoded.dimension, reg=reg)
-        a = M.auc(_whole(fitted.predict(test)), ["set"]).first()["auc"]
+        model = TR.train_lbfgs(train, encoded.dimension, reg=reg)
+        a = M.auc(_whole(LM.score(test, model)), ["set"]).first()["auc"]
         results.append((float(reg), a))
     best = None
     for i, (_, a) in enumerate(results):
@@ -238,11 +226,10 @@ def compare_estimators(spark: SparkSession, tables_dir: str) -> DataFrame:
     d = encoded.dimension
     test08 = t.where(~F.col("is_train_08"))
     train07, test07 = t.where("is_train_07"), t.where(~F.col("is_train_07"))
-    weights = TR.train_sgd(spark, write_training_text(encoded, out, F.col("is_train_08")), d)
-    sgd = LM.score(test08, LM.LinearModel.from_arrays(spark, weights, 0.0))
+    sgd = LM.score(test08, TR.train_sgd(spark, write_training_text(encoded, out, F.col("is_train_08")), d))
     scored = {
         "sgd": sgd,
-        "lbfgs": TR.train_lbfgs(train07, d).predict(test07),
+        "lbfgs": LM.score(test07, TR.train_lbfgs(train07, d)),
         "gbt": TR.train_gbt(train07, d).predict(test07),
         "naive_bayes": TR.train_naive_bayes(train07, d).predict(test07),
     }

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewrate.operators import forests
+from viewrate.operators import linear as LM
 from viewrate.operators import metrics as M
 from viewrate.operators import trainers as TR
 from viewrate.operators import trees as TS
@@ -87,7 +88,6 @@ def train_on_tree_leaves(spark: SparkSession, tables_dir: str, dump: str = STACK
         "indices", lambda i: F.struct(i.alias("index"), F.lit(1.0).alias("value"))))
     flag = split_flags(STACKED_SHARE, SEED)
     train, test = samples.where(flag), samples.where(~flag)
-    fitted = TR.train_lbfgs(train, dimension)
-    a = M.auc(fitted.predict(test).withColumn("model", F.lit(dump)), ["model"])
+    a = M.auc(LM.score(test, TR.train_lbfgs(train, dimension)).withColumn("model", F.lit(dump)), ["model"])
     return a.select("model", F.lit(train.count()).alias("train_lines"),
                     F.col("lines").alias("test_lines"), "auc")
