@@ -7,7 +7,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
-from viewrate.operators import forests
+from viewrate.operators import tree_levels
 from viewrate.operators import trees as TS
 from viewrate.plans import tree_jobs
 from viewrate.plans.context import Workload
@@ -80,8 +80,8 @@ def test_missing_child_fails(spark):
         TS.validate_nodes(nodes)
 
 
-def test_large_ensembles_walk_the_same_way(spark):
-    """Trees as arrays, in blocks of one or all trees, agree with the compiled ones on every routing case."""
+def test_large_ensembles_give_the_same(spark):
+    """Joined level by level, with the nodes broadcast or shuffled, trees agree with the compiled ones on every routing case."""
     dumps = spark.createDataFrame([("a.dump", DEMO + TREE), ("b.dump", TREE), ("c.dump", "booster[0]:\n0:leaf=0.5\n")], "file_name string, dump_text string")
     nodes = TS.tree_node_table(dumps).persist()
     compiled = TS.collect_ensembles(nodes)
@@ -93,16 +93,16 @@ def test_large_ensembles_walk_the_same_way(spark):
     def plain(frame) -> list:
         return sorted((r[0], r[1], r[2] if isinstance(r[2], list) else round(r[2], 12)) for r in frame.collect())
 
-    for size in (1, 1000):
+    for size in (0, 1000):
         for dimension in (5, 12):
-            assert plain(forests.leaf_indices(samples, nodes, dimension, block_nodes=size)) == plain(TS.leaf_indices(samples, compiled, dimension))
+            assert plain(tree_levels.leaf_indices(samples, nodes, dimension, broadcast_nodes=size)) == plain(TS.leaf_indices(samples, compiled, dimension))
             for honor in (False, True):
-                walked = forests.score_samples(samples, nodes, dimension, honor, block_nodes=size)
+                walked = tree_levels.score_samples(samples, nodes, dimension, honor, broadcast_nodes=size)
                 assert plain(walked) == plain(TS.score_samples(samples, compiled, dimension, honor))
-        assert plain(forests.score_points(points, nodes, block_nodes=size)) == plain(TS.score_points(points, compiled))
+        assert plain(tree_levels.score_points(points, nodes, broadcast_nodes=size)) == plain(TS.score_points(points, compiled))
 
 
-def test_jobs_walk_dumps_beyond_the_compiled_size(spark, tiny_dir, monkeypatch):
+def test_jobs_take_dumps_beyond_the_compiled_size(spark, tiny_dir, monkeypatch):
     want = tree_jobs.tree_leaf_encode(spark, tiny_dir).select("model", "file_name", "line_no", "text")
     monkeypatch.setattr(TS, "MAX_COMPILED_NODES", 0)
     got = tree_jobs.tree_leaf_encode(spark, tiny_dir).select(*want.columns)
@@ -132,3 +132,11 @@ def test_points_follow_missing_branches(spark):
     got = {r.line_no: r.score for r in TS.score_points(points, [ens]).collect()}
     totals = [0.65, 0.65, 0.65, 1.35, 0.25, 0.25, 0.25]
     assert got == pytest.approx({i: _sigmoid(t) for i, t in enumerate(totals)})
+
+
+def test_tree_that_leads_back_into_itself_fails(spark):
+    text = "booster[0]:\n0:[f1<0.5] yes=1,no=2,missing=1\n\t1:[f2<0.5] yes=0,no=2,missing=2\n\t2:leaf=0.1\n"
+    nodes = TS.tree_node_table(spark.createDataFrame([("loop.dump", text)], "file_name string, dump_text string"))
+    points = spark.createDataFrame([([0.0, 0.0],)], "features array<double>")
+    with pytest.raises(TS.TreeDumpError):
+        tree_levels.score_points(points, nodes)

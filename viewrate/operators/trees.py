@@ -112,8 +112,8 @@ class Ensemble:
         return sorted({n.feature_index for t in self.trees.values() for n in t.values() if not n.is_leaf})
 
 
-# Larger ensembles than this are walked as arrays (``viewrate.operators.forests``): their expressions
-# would outgrow what Spark should compile.
+# Larger ensembles than this are joined level by level (``viewrate.operators.tree_levels``): their
+# expressions would outgrow what Spark should compile.
 MAX_COMPILED_NODES = 200_000
 
 
@@ -129,9 +129,10 @@ def collect_ensembles(nodes: DataFrame) -> list[Ensemble]:
     return [Ensemble(m, trees) for m, trees in sorted(by_model.items())]
 
 
-def sample_value(dimension: int) -> Callable[[Column], Column]:
-    """Dense reads of a sparse row's ``entries``: the value at index k, else 0, and NaN beyond the dimension."""
-    as_map = F.map_from_entries("entries")
+def sample_value(dimension: int, as_map: Column | None = None) -> Callable[[Column], Column]:
+    """Dense reads of a sparse row's ``entries`` (or a map made of them): the value at index k, else 0,
+    and NaN beyond the dimension."""
+    as_map = F.map_from_entries("entries") if as_map is None else as_map
     return lambda k: F.when(k > dimension, F.lit(float("nan"))).otherwise(F.coalesce(as_map[k], F.lit(0.0)))
 
 

@@ -7,10 +7,10 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from viewrate.operators import forests
 from viewrate.operators import linear as LM
 from viewrate.operators import metrics as M
 from viewrate.operators import trainers as TR
+from viewrate.operators import tree_levels
 from viewrate.operators import trees as TS
 from viewrate.operators.parse import LINE_KEY
 from viewrate.operators.split import split_flags
@@ -29,7 +29,7 @@ def _nodes(w: Workload) -> DataFrame:
 
 def _forest(nodes: DataFrame) -> tuple:
     """The module that applies ensembles of this size, and the trees in the form that it takes."""
-    return (TS, TS.collect_ensembles(nodes)) if nodes.count() <= TS.MAX_COMPILED_NODES else (forests, nodes)
+    return (TS, TS.collect_ensembles(nodes)) if nodes.count() <= TS.MAX_COMPILED_NODES else (tree_levels, nodes)
 
 
 def tree_node_table(spark: SparkSession, tables_dir: str) -> DataFrame:
