@@ -8,7 +8,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import assert_same_rows, data_dir, duck
+from conftest import assert_same_rows, data_dir, duck, rows_of_spark
 from helpers import log_line, valid_fields
 from viewrate.operators import parse as P
 from viewrate.plans import ingest
@@ -141,3 +141,26 @@ def test_raw_text_log_reads_like_the_table(spark, tiny_dir):
     parsed = P.valid_impressions(raw)
     assert parsed.count() > 0
     assert raw.where(F.col("arrived_at").isNull()).count() == 0
+
+
+def test_a_second_job_reads_the_validated_table(spark, tiny_dir, tmp_path, monkeypatch):
+    log, folder = Workload(spark, tiny_dir).table("impression_log"), str(tmp_path)
+    log.unionAll(log.limit(50)).write.parquet(folder + "/impression_log.parquet")
+    want = P.valid_impressions(log, ["arrived_at"])
+    first = Workload(spark, folder).valid(["arrived_at"])
+    assert rows_of_spark(first) == rows_of_spark(want)
+    with monkeypatch.context() as patch:
+        patch.setattr(P, "parse_lines", None)  # nothing may be parsed again
+        second = Workload(spark, folder).valid()
+        assert second.count() == want.count()
+        assert "Exchange" not in second.groupBy(*P.LINE_KEY).count()._jdf.queryExecution().executedPlan().toString()
+        for table in spark.catalog.listTables():  # a later session finds the files, but not the table
+            if table.name.startswith("validated_log"):
+                spark.sql(f"DROP TABLE {table.name}")
+        again = Workload(spark, folder).valid()
+        assert rows_of_spark(again) == rows_of_spark(want.drop("arrived_at"))
+        assert "Exchange" not in again.groupBy(*P.LINE_KEY).count()._jdf.queryExecution().executedPlan().toString()
+    # More lines arrive: the log is another one now
+    more = log.withColumn("file_name", F.concat(F.lit("new/"), "file_name"))
+    more.write.mode("append").parquet(folder + "/impression_log.parquet")
+    assert Workload(spark, folder).valid().where("file_name LIKE 'new/%'").count() == want.count()

@@ -13,6 +13,7 @@ from viewrate.operators.encode import (CustomGroup, EncodedTable, EncodeOptions,
 from viewrate.operators.layout import Layout, collect_layout, feature_layout
 from viewrate.operators.lookups import read_rate_table, read_vocabulary
 from viewrate.operators.settings import ProfileSettings, collect_profile, load_settings
+from viewrate.plans.validated_log import validated_log
 from viewrate.session import new_run_dir
 from viewrate.sources.tables import read_table
 
@@ -32,9 +33,14 @@ class Workload:
     def log(self) -> DataFrame:
         return P.with_parse_parallelism(self.table("impression_log"))
 
+    @cached_property
+    def validated(self) -> DataFrame:
+        """Every distinct log line, parsed; written once and shared by all jobs over the same log."""
+        return validated_log(self.table("impression_log"))
+
     def valid(self, extra_columns: list[str] | None = None) -> DataFrame:
-        """Distinct valid impressions, hash-partitioned by ``(file_name, line_no)``."""
-        return P.valid_impressions(self.log(), extra_columns)
+        """Distinct valid impressions, bucketed by ``(file_name, line_no)``."""
+        return self.validated.where("reason IS NULL").select(*P.VALID_COLUMNS, *(extra_columns or []))
 
     @cached_property
     def lookups(self) -> LookupSet:

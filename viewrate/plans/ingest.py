@@ -68,32 +68,14 @@ SELECT CAST(row_number() OVER (ORDER BY impressions DESC, creative_id) AS INT) A
 FROM c ORDER BY impressions DESC, creative_id LIMIT 20"""
 
 
-def ingest_log(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> str:
-    """Validate every distinct log line once and write it, partitioned by ``status``, to a
-    table: valid lines with their typed columns, rejected lines with reason and raw text.
-    Returns the table's folder."""
-    w = Workload(spark, tables_dir)
-    out = out_dir or w.run_dir("ingest_log") + "/impressions"
-    parsed = P.parse_lines(w.log()).dropDuplicates(P.LINE_KEY)
-    status = F.when(F.col("reject_reason").isNull(), "valid").otherwise("rejected")
-    (parsed.select(*P.VALID_COLUMNS, F.col("reject_reason").alias("reason"),
-                   F.when(F.col("reject_reason").isNotNull(), F.col("line")).alias("line"),
-                   status.alias("status"))
-     .write.partitionBy("status").parquet(out))
-    return out
-
-
 def parse_impressions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Typed valid impressions, one row per distinct valid line, from the written table."""
-    table = ingest_log(spark, tables_dir)
-    return spark.read.parquet(table).where(F.col("status") == "valid").select(*P.VALID_COLUMNS)
+    """Typed valid impressions, one row per distinct valid line, from the validated table."""
+    return Workload(spark, tables_dir).valid()
 
 
 def reject_reasons(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Quarantined lines with the first rule they fail, from the written table."""
-    table = ingest_log(spark, tables_dir)
-    return (spark.read.parquet(table).where(F.col("status") == "rejected")
-            .select(*P.LINE_KEY, "reason", "line"))
+    """Quarantined lines with the first rule they fail, from the validated table."""
+    return Workload(spark, tables_dir).validated.where("reason IS NOT NULL").select(*P.LINE_KEY, "reason", "line")
 
 
 def stage_row_counts(spark: SparkSession, tables_dir: str, profile: str = "slice") -> DataFrame:
@@ -142,8 +124,7 @@ def late_arrival_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def approx_key_cardinality(spark: SparkSession, tables_dir: str, rsd: float = 0.01) -> DataFrame:
     """HyperLogLog estimates of distinct keys feeding the largest lookups, in one pass."""
-    # Copies of a line can't change a distinct count, so nothing is shuffled to drop them.
-    valid = P.parse_lines(Workload(spark, tables_dir).log()).where("reject_reason IS NULL")
+    valid = Workload(spark, tables_dir).valid()
     keys = {"slot_id": F.col("slot_id"), "creative_id": F.col("creative_id"),
             "video_id": F.col("video_id"), "cookie": F.col("cookie"), "city_id": F.col("city_id"),
             "video_creative": K.cross(F.col("video_id"), F.col("creative_id"))}
