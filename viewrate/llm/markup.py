@@ -15,9 +15,12 @@ _NAME = re.compile(r"[a-z]+")
 #: Elements that run inside a line of text; all others begin and end a block.
 INLINE = frozenset(
     "a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q ruby rt rp s samp small span "
-    "strike strong sub sup time tt u var wbr".split())
-#: Elements whose content is never text of the page, and elements that have no content.
-RAW = frozenset("head iframe math noscript object script style svg template title".split())
+    "strike strong sub sup time tt u var wbr "
+    "math mfrac mi mn mo mover mroot mrow mspace msqrt mstyle msub msubsup msup mtext munder munderover semantics".split())
+#: Elements whose content is never text of the page; those of them that run on to its end if nothing closes
+#: them; and elements that have no content.
+RAW = frozenset("annotation iframe noscript object script style svg template title".split())
+ENDLESS = frozenset("script style title".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: An opening tag of these also ends an open one of the same kind.
 REPEATS = frozenset("p li dt dd tr td th option".split())
@@ -51,9 +54,11 @@ def leaf_blocks(html: str) -> list[Block]:
         if not tag:
             continue
         tag = tag.lower()
-        if tag in RAW and not ends and not rest.endswith("/>"):
-            shut = re.compile(rf"</{tag}\b[^>]*>" + (r"|(?=<body\b)" if tag == "head" else ""), re.I).search(html, at)
-            at = shut.end() if shut else len(html)
+        if tag in RAW:
+            # Only drawings can close themselves; on other elements the slash means nothing
+            if not ends and not (tag == "svg" and rest.endswith("/>")):
+                shut = re.compile(rf"</{tag}\b[^>]*>", re.I).search(html, at)
+                at = shut.end() if shut else len(html) if tag in ENDLESS else at
         elif tag in INLINE:
             if tag == "a":
                 link_depth = int(not ends)
@@ -66,7 +71,7 @@ def leaf_blocks(html: str) -> list[Block]:
                     if stack[i][0] == tag:
                         del stack[i:]
                         break
-            elif tag not in VOID:
+            elif tag not in VOID and tag != "head":  # a head may end without a tag, and holds no text of its own
                 if tag in REPEATS and stack and stack[-1][0] == tag:
                     stack.pop()
                 names = _NAME.findall(" ".join("".join(m) for m in _NAMES.findall(rest)).lower()) if "=" in rest else []
