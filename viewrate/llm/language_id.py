@@ -23,6 +23,8 @@ from viewrate.llm.words import slices
 LENGTHS, BUCKETS, SMOOTHING = (1, 2, 3), 1 << 15, 0.5
 #: Labelled documents to learn from, per language, about.
 LEARN_PER_LANGUAGE = 4_000
+#: Characters of one text that are handled at once.
+PIECE = 1 << 20
 UNKNOWN = "und"
 
 
@@ -49,12 +51,32 @@ def ngram_buckets(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     for at, n in enumerate(LENGTHS):  # the hash of n characters extends the one of n - 1 to the left
         earlier = np.zeros(len(codes), np.uint32)
         earlier[n - 1 :] = codes[: len(codes) - n + 1]
+        for opening in range(n - 1):  # not into the text before
+            earlier[np.minimum(begins + opening, len(codes) - 1)] = 0
         rolled = (rolled ^ earlier) * np.uint32(0x9E3779B1)
         rolled ^= rolled >> np.uint32(15)
         found[:, at] = (rolled * np.uint32(0x85EBCA6B)) >> shift
     return found, begins
 
 
+def ngram_pieces(texts: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """``ngram_buckets`` of the texts, or of one long text a piece at a time."""
+    if len(texts) > 1 or len(texts[0]) <= PIECE:
+        yield ngram_buckets(texts)
+        return
+    text, before = texts[0].lower(), max(LENGTHS) - 1
+    for at in range(0, len(text), PIECE):
+        buckets, begins = ngram_buckets([text[max(0, at - before) : at + PIECE]])
+        yield (buckets[1 + min(at, before) :] if at else buckets), begins  # what precedes the piece was counted with it
+
+
+def sampled(wanted: int, held: dict[str, int]) -> Column:
+    """Whether a document is among about ``wanted`` of its language, of which there are ``held``."""
+    most = (1 << 63) - 1
+    share = F.create_map(*[F.lit(x) for lang, n in held.items() for x in (lang, min(most, most * wanted // n))])
+    return F.xxhash64("doc_id").bitwiseAND(F.lit(most)) <= share[F.col("lang")]
+
+
 def fit(documents: DataFrame, per_language: int = LEARN_PER_LANGUAGE) -> LanguageModel:
     """Learn from the whole texts of about ``per_language`` labelled documents of each language.
 
@@ -66,16 +88,15 @@ def fit(documents: DataFrame, per_language: int = LEARN_PER_LANGUAGE) -> Languag
     languages = sorted(sizes)
     if not languages:
         return LanguageModel([], np.zeros(0), np.zeros((BUCKETS, 0), np.float32))
-    share = F.create_map(*[F.lit(x) for lang in languages for x in (lang, int(min(1.0, per_language / sizes[lang]) * 1_000_000))])
-    chosen = labelled.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < share[F.col("lang")]).select("lang", "text")
+    chosen = labelled.where(sampled(per_language, sizes)).select("lang", "text")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals: dict[str, np.ndarray] = {}
         for batch in batches:
             for part in slices(batch):
-                buckets, begins = ngram_buckets(part["text"].to_pylist())
-                for lang, own in zip(part["lang"].to_pylist(), np.split(buckets, begins[1:]), strict=True):
-                    totals[lang] = totals.get(lang, 0) + np.bincount(own.ravel(), minlength=BUCKETS)
+                for buckets, begins in ngram_pieces(part["text"].to_pylist()):
+                    for lang, own in zip(part["lang"].to_pylist(), np.split(buckets, begins[1:]), strict=True):
+                        totals[lang] = totals.get(lang, 0) + np.bincount(own.ravel(), minlength=BUCKETS)
         for lang, total in totals.items():
             met = np.flatnonzero(total)
             yield pa.RecordBatch.from_arrays([pa.array([lang] * len(met)), pa.array(met.astype(np.int32)), pa.array(total[met])], ["lang", "bucket", "n"])
@@ -109,11 +130,12 @@ def predict(documents: DataFrame, model: LanguageModel, keep: tuple[str, ...] =
                 texts = [t or "" for t in part["text"].to_pylist()]
                 best, sure = np.zeros(len(texts), int), np.zeros(len(texts))
                 if known.languages:
-                    buckets, begins = ngram_buckets(texts)
-                    summed = known.matrix[buckets[:, 0]]
-                    for at in range(1, len(LENGTHS)):
-                        summed += known.matrix[buckets[:, at]]
-                    total = np.add.reduceat(summed, begins, axis=0, dtype=np.float64) + known.prior
+                    total = np.tile(known.prior, (len(texts), 1))
+                    for buckets, begins in ngram_pieces(texts):
+                        summed = known.matrix[buckets[:, 0]]
+                        for at in range(1, len(LENGTHS)):
+                            summed += known.matrix[buckets[:, at]]
+                        total += np.add.reduceat(summed, begins, axis=0, dtype=np.float64)
                     best = total.argmax(axis=1)
                     sure = 1 / np.exp(total - total.max(axis=1, keepdims=True)).sum(axis=1)
                 told = [bool(known.languages) and has_letter(t) for t in texts]
