@@ -181,6 +181,48 @@ def test_languages_of_held_out_texts(spark):
     assert {r.doc_id: r.lang_pred for r in told if r.doc_id >= 900} == {900: "und", 901: "und", 902: "aa"}
 
 
+def test_a_long_text_is_scored_in_pieces(spark, docs, monkeypatch):
+    text = _text(400) + " ΣΑΣ"
+    whole = Counter(language_id.ngram_buckets([text])[0].ravel().tolist())
+    table = spark.createDataFrame([(1, text, "aa"), (2, LONG, "bb")], "doc_id long, text string, lang string")
+    want = language_id.predict(docs, language_id.fit(table)).collect()
+    monkeypatch.setattr(language_id, "PIECE", 7)
+    assert sum((Counter(b.ravel().tolist()) for b, _ in language_id.ngram_pieces([text])), Counter()) == whole
+    monkeypatch.setattr(language_id, "slices", lambda batch: (batch.slice(i, 1) for i in range(len(batch))))
+    got = language_id.predict(docs, language_id.fit(table)).collect()
+    assert [r.lang_pred for r in got] == [r.lang_pred for r in want] and np.allclose([r.score for r in got], [r.score for r in want])
+
+
+def test_every_language_is_sampled_whatever_its_size(spark):
+    rows = spark.range(200_000).selectExpr("id AS doc_id", "element_at(array('aa', 'bb', 'cc'), CAST(id % 3 AS INT) + 1) AS lang")
+    met = {r.lang: r["count"] for r in rows.where(language_id.sampled(4000, {"aa": 100, "bb": 66_667, "cc": 10**8})).groupBy("lang").count().collect()}
+    assert met["aa"] == 66_667 and 3500 < met["bb"] < 4500 and met.get("cc", 0) < 20
+    share = language_id.sampled(4000, {"aa": 10**12})._jc.toString()
+    assert str((2**63 - 1) * 4000 // 10**12) in share  # billions of hashes in 2**63, not none
+
+
+def test_equal_rows_are_numbered_by_many_tasks(spark, monkeypatch):
+    monkeypatch.setattr(sharding, "SLOT_RUN", 50)
+    plain = sharding.kept
+    written = []
+    monkeypatch.setattr(sharding, "kept", lambda frame: written.append(plain(frame)) or written[-1])
+    rows = sharding.shard_documents(spark.range(900).selectExpr("1L AS doc_id", "'t' AS text"), sharding.even_tree()).collect()
+    assert sorted(r.slot for r in rows) == list(range(900)) and len({r["shard"] for r in rows}) == 1
+    assert written[0].select(sharding.F.pmod(sharding.F.xxhash64("row"), sharding.F.lit(18))).distinct().count() == 18
+
+
+@pytest.mark.parametrize("html, want", [
+    ("<title>t</title><link rel=x><p>No head or body tag.</p>", ["No head or body tag."]),
+    ("<head><title>t</title><meta charset=u><p>The head ends by itself.</p>", ["The head ends by itself."]),
+    ("<p>Before</p><svg viewBox='0 0 1 1'><p>and after an open drawing</p>", ["Before", "and after an open drawing"]),
+    ("<p>Before</p><object data=x><p>after</p><template><p>last</p>", ["Before", "after", "last"]),
+    ("<p>Where <math><mi>x</mi><mo>=</mo><mn>2</mn><annotation>x=2</annotation></math> holds.</p>", ["Where x=2 holds."]),
+    ("<p>a</p><script src='x'/>code()</script><p>b</p>", ["a", "b"]), ("<p>a</p><svg/><p>b</p>", ["a", "b"]), ("<p>a</p><script>endless <p>b</p>", ["a"]),
+])
+def test_text_of_valid_but_unusual_pages(html, want):
+    assert [b.text for b in leaf_blocks(html)] == want
+
+
 def test_page_text(spark):
     page = (
         "<html><head><title>t</title><script>var a='<p>no</p>'</script></head><body><nav><ul><li><a href=/>Home</a></li><li><a href=/>News</a></li></ul></nav>"

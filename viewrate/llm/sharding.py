@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from viewrate.llm.tables import read_corpus
+from viewrate.llm.tables import kept, read_corpus
 
 #: Shards of the production layout, shards in a rack, racks in a region.
 SHARDS, PER_RACK, RACKS = 40, 5, 2
@@ -92,15 +92,16 @@ def shard_documents(documents: DataFrame, tree: list[Shard]) -> DataFrame:
 def numbered(rows: DataFrame, group: str, name: str) -> DataFrame:
     """Number the rows of each group from 0, each group by many tasks.
 
-    Rows are dealt to runs within their group by a hash of all their columns; a run's rows are
-    numbered by one task from where the runs before it end.  Only equal rows always share a run.
+    Rows are written with a number of their own and dealt to runs within their group by its hash, so equal
+    rows part too; a run's rows are numbered by one task from where the runs before it end.
     """
-    runs = max(1, -(-rows.count() // SLOT_RUN))
-    dealt = rows.withColumn("run", F.pmod(F.xxhash64(*rows.columns), F.lit(runs)))
+    written = kept(rows.withColumn("row", F.monotonically_increasing_id()))
+    runs = max(1, -(-written.count() // SLOT_RUN))
+    dealt = written.withColumn("run", F.pmod(F.xxhash64("row"), F.lit(runs)))
     sizes = dealt.groupBy(group, "run").agg(F.count("*").alias("n"))
     before = Window.partitionBy(group).orderBy("run").rowsBetween(Window.unboundedPreceding, -1)
     starts = sizes.select(group, "run", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("begins"))
-    within = F.row_number().over(Window.partitionBy(group, "run").orderBy(*rows.columns)) - 1
+    within = F.row_number().over(Window.partitionBy(group, "run").orderBy("row")) - 1
     return dealt.withColumn("within", within).join(starts, [group, "run"]).select(*rows.columns, (F.col("begins") + F.col("within")).alias(name))
 
 
