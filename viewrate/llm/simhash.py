@@ -161,8 +161,10 @@ def near_fingerprints(documents: DataFrame, differ: int = BITS) -> DataFrame:
     signed = kept(fingerprints(documents))
     classes = kept(signed.groupBy("bits").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("n")))
     posted = _posted(classes.where("doc_id IS NOT NULL"), differ)
-    shared = posted.groupBy("part").agg(F.count("*").alias("n")).where("n > 1")
-    links = components(compared(posted.join(shared, "part"), F.ceil(F.col("n") / CELL_BLOCK), lambda batches: _connect(batches, differ)))
+    # One row for every CELL_BLOCK posted rows at most, so it stays small beside what it is joined to
+    crowded = posted.groupBy("part").agg(F.count("*").alias("n")).where(F.col("n") > CELL_BLOCK)
+    blocks = F.ceil(F.coalesce("n", F.lit(1)) / CELL_BLOCK)
+    links = components(compared(posted.join(F.broadcast(crowded), "part", "left"), blocks, lambda batches: _connect(batches, differ)))
     named = kept(classes.join(links, F.col("doc_id") == F.col("node"), "left").select("bits", "n", F.coalesce("root", "doc_id").alias("component")))
     return with_class(signed, named, ["bits"]).select(
         "doc_id", F.lower(F.lpad(F.hex("bits"), 16, "0")).alias("fingerprint"), F.when(F.col("doc_id").isNotNull(), F.col("component")).alias("component_id"))
