@@ -11,8 +11,10 @@ alone.  There,
 * the repeats of a path compact into one row again, and a document's rows join its text, where
   they cover the words to remove.
 
-Edges that repeat within the text a task holds at once are settled there and never sent, so a
-passage shared by a third of all documents reaches its partition once per few megabytes.
+Edges that repeat within the text a task holds at once are settled there: they go straight to their
+document, so a passage shared by a third of all documents reaches its partition once per few megabytes.
+Word runs that are frequent in a sample of the corpus become anchors only where a window holds no other, so
+a phrase that stands in many contexts doesn't gather them.  The sample changes who meets where, never what is found.
 """
 
 from __future__ import annotations
@@ -26,9 +28,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from viewrate.llm.tables import read_corpus
-from viewrate.llm.words import grams, same_text, slices, split_words
+from viewrate.llm.words import GRAM, grams, mix, same_text, slices, split_words
 
 WINDOW, ANCHOR = 20, 6
+#: Frequent runs are learnt from one document in so many; at most so many hash slots of them are marked, if met so often.
+SAMPLED, FREQUENT, OFTEN = 16, 10_000, 32
+SLOTS = 1 << 20
 #: Edges in a path at most (they are bits of a long), bytes that tell edges of one anchor apart.
 PATH, PRINT = 32, 6
 
@@ -41,14 +46,35 @@ def _least(values: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(values[: len(values) - (width - span)], values[width - span :]) if width > span else values
 
 
-def _paths(doc_ids: np.ndarray, texts: pa.Array, window: int) -> tuple[np.ndarray, ...] | None:
+def frequent_slots(documents: DataFrame) -> np.ndarray:
+    """Which slots of run hashes are frequent, as one flag a slot (a megabyte)."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(SLOTS, np.int64)
+        for batch in batches:
+            for part in slices(batch):
+                runs = grams(split_words(part["text"]).hashes, ANCHOR)
+                total += np.bincount((runs & np.uint64(SLOTS - 1)).astype(np.int64), minlength=SLOTS)
+        most = np.argsort(-total, kind="stable")[:FREQUENT]
+        most = most[total[most] > 0]
+        yield pa.RecordBatch.from_arrays([pa.array(most), pa.array(total[most])], ["slot", "n"])
+
+    sample = documents.where(F.pmod(F.xxhash64("doc_id"), F.lit(SAMPLED)) == 0).select("text")
+    found = sample.mapInArrow(count, "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n")).where(F.col("n") >= OFTEN)
+    flags = np.zeros(SLOTS, bool)
+    flags[[r.slot for r in found.orderBy(F.desc("n"), "slot").limit(FREQUENT).collect()]] = True
+    return flags
+
+
+def _paths(doc_ids: np.ndarray, texts: pa.Array, window: int, frequent: np.ndarray) -> tuple[np.ndarray, ...] | None:
     """Anchor, document, first word, edge count and edge fingerprints (none: repeats) of all paths."""
     words = split_words(texts)
     edges = grams(words.hashes, window)
     at = np.flatnonzero(same_text(words.first, window))
     if not len(at):
         return None
-    anchors = _least(grams(words.hashes, ANCHOR), window - ANCHOR + 1)[at]
+    runs = grams(words.hashes, ANCHOR)
+    runs = runs >> np.uint64(1) | frequent[runs & np.uint64(SLOTS - 1)].astype(np.uint64) << np.uint64(63)  # frequent ones are the last choice
+    anchors = _least(runs, window - ANCHOR + 1)[at]
     edges = edges[at]
     text = np.searchsorted(words.first, at, "right") - 1
     doc, start = doc_ids[text], at - words.first[text]
@@ -66,18 +92,20 @@ def _paths(doc_ids: np.ndarray, texts: pa.Array, window: int) -> tuple[np.ndarra
     size = np.diff([*begin, len(at)])
     known = repeat[begin]
     prints = np.ascontiguousarray(edges[~repeat].view(np.uint8).reshape(-1, 8)[:, :PRINT])
-    anchor = np.where(known, edges[begin], anchors[begin]).view(np.int64)
+    # Known repeats have nobody to meet, so they are spread evenly
+    anchor = np.where(known, mix(doc[begin].astype(np.uint64) * GRAM + start[begin].astype(np.uint64)), anchors[begin]).view(np.int64)
     return anchor, doc[begin], start[begin].astype(np.int32), size.astype(np.int32), known, prints
 
 
 def word_paths(documents: DataFrame, window: int = WINDOW) -> DataFrame:
     """``anchor, doc_id, start, edges, prints``; prints are null where all edges are known repeats."""
+    shared = documents.sparkSession.sparkContext.broadcast(frequent_slots(documents))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch):
                 part = part.sort_by("doc_id")
-                found = _paths(part["doc_id"].to_numpy(), part["text"], window)
+                found = _paths(part["doc_id"].to_numpy(), part["text"], window, shared.value)
                 if found:
                     anchor, doc, start, size, known, prints = found
                     ends = np.concatenate([[0], np.cumsum(np.where(known, 0, size * PRINT))]).astype(np.int32)
