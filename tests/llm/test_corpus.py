@@ -12,7 +12,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from viewrate.llm import contamination, language_id, near_duplicates, packing, preferences, quality_rules, sharding, substrings, token_counts
+from viewrate.llm import blocks, contamination, language_id, near_duplicates, packing, preferences, quality_rules, sharding, substrings, token_counts
 from viewrate.llm.markup import leaf_blocks
 from viewrate.llm.page_text import main_text
 
@@ -100,6 +100,34 @@ def test_near_duplicates_equal_all_pairs(docs, none):
     assert near_duplicates.near_duplicates(none).count() == 0
 
 
+def _crowd(n: int) -> list[str]:
+    """Near copies of one text, near copies of those, and texts that share only a few words with them."""
+    base, other = _text(60).split(), _text(60).split()
+    changed = [[*base[: i % 50], f"new{i}", *base[i % 50 + 1 :]] for i in range(n // 2)]
+    far = [[*base[:30], *other[: 20 + i % 9], *_text(3).split()] for i in range(n // 8)]
+    mixed = [[*base[:6], *_text(30).split()] for _ in range(3 * n // 8)]
+    return [" ".join(words) for words in changed + far + mixed]
+
+
+def test_crowded_lists_are_sent_in_proportion(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "LIST_BLOCK", 20)
+    monkeypatch.setattr(near_duplicates, "SET_BLOCK", 1500)
+    monkeypatch.setattr(blocks, "PIVOT", 8)
+    dealt, sent = blocks._dealt, []
+    monkeypatch.setattr(blocks, "_dealt", lambda rows, compare: sent.append(rows.count()) or dealt(rows, compare))
+    texts = _crowd(800)
+    got = {r.doc_id: r.component_id for r in near_duplicates.near_duplicates(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()}
+    sets = [{tuple(w[i : i + 5]) for i in range(len(w) - 4)} for w in map(str.split, texts)]
+    forest = blocks.Forest(len(sets))
+    for i, a in enumerate(sets):
+        for j in range(i):
+            shared = len(a & sets[j])
+            if 100 * shared >= 85 * (len(a) + len(sets[j]) - shared):
+                forest.join(i, j)
+    assert got == {i: forest.root(i) for i in range(len(sets))}
+    assert sum(sent) < 100 * len(texts)  # every pair of blocks would take 350 rows a text
+
+
 def test_repeated_passages_equal_a_scan(docs, none):
     seen: set = set()
     got = {r.doc_id: r for r in substrings.without_repeats(docs).collect()}
@@ -115,6 +143,19 @@ def test_repeated_passages_equal_a_scan(docs, none):
     assert got[0].text is None and substrings.without_repeats(none).count() == 0
 
 
+def test_a_hot_passage_and_a_hot_phrase_burden_no_task(spark, monkeypatch):
+    """A passage in a third of all documents and a phrase in every one: no key gets more than a few of their paths."""
+    monkeypatch.setattr(substrings, "slices", lambda batch: (batch.slice(i, 20) for i in range(0, len(batch), 20)))
+    monkeypatch.setattr(substrings, "SAMPLED", 2)
+    phrase = _text(8)
+    texts = [f"{_text(25)} {phrase} {_text(25)}" + (f" {PASSAGE}" if i % 3 == 0 else "") for i in range(1500)]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(5)
+    met = [r[1] for r in substrings.word_paths(table).groupBy("anchor").count().orderBy("count", ascending=False).limit(3).collect()]
+    assert met[0] <= 2 * 1500 / 20  # one path of the passage for each 20 documents that are read together
+    left = {r.doc_id: r for r in substrings.without_repeats(table).collect()}
+    assert all(left[i].text == t if i % 3 or not i else 45 <= left[i].n_removed <= 47 for i, t in enumerate(texts))  # the word before may be the same too
+
+
 def test_leaks_tolerate_changed_words(spark, none):
     item = PASSAGE.split()
     changed = [*item[:6], "other", *item[7:20], "word", *item[21:]]

@@ -12,7 +12,8 @@ similarity says.  The steps:
 * in each connected group, whole shingle sets decide which links hold, and the components of those
   links are the answer.
 
-A long list or group is cut into blocks, and every pair of blocks is a task of its own.
+A long list or group is cut into blocks, to which each document goes once (see ``viewrate.llm.blocks``).  A long
+list of documents that have little else in common is posted again under a second coordinate.
 """
 
 from __future__ import annotations
@@ -24,9 +25,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from viewrate.llm.blocks import Forest, compared, ends, groups
+from viewrate.llm.blocks import Forest, compared, connected, ends, groups
 from viewrate.llm.graph import components
-from viewrate.llm.tables import kept, read_corpus
+from viewrate.llm.tables import kept, read_corpus, with_class
 from viewrate.llm.words import Words, grams, mix, slices, split_words
 
 SHINGLE, COORDINATES = 5, 32
@@ -35,6 +36,8 @@ SHINGLE, COORDINATES = 5, 32
 SIMILAR, MATCHES = 85, 18
 #: Documents of a posting list, and shingles of a group, that one side of a comparison holds, about.
 LIST_BLOCK, SET_BLOCK = 2_048, 400_000
+#: Blocks that become one where every pair of them must be compared: longer tasks, but fewer copies of each row.
+WIDE = 16
 
 _SEEDS = mix(np.arange(1, 2 * COORDINATES + 1, dtype=np.uint64))
 
@@ -90,7 +93,8 @@ def _marks(table: pa.Table) -> np.ndarray:
 def _connect(batches: Iterator[pa.RecordBatch], matches: int) -> Iterator[pa.RecordBatch]:
     """Connect rows of a posting list whose signatures agree in ``matches`` coordinates."""
     for table in groups(batches):
-        end, marks, forest = ends(table), _marks(table), Forest(len(table))
+        end, marks = ends(table), _marks(table)
+        forest = Forest(len(table), end, table["known"].to_numpy())
         own, cross = table["own"].to_numpy(), table["x"].to_numpy() != table["y"].to_numpy()
         at, apart = np.arange(len(table)), 1
         while len(at := at[at + apart < end[at]]):
@@ -107,7 +111,8 @@ def _connect(batches: Iterator[pa.RecordBatch], matches: int) -> Iterator[pa.Rec
 def _confirm(batches: Iterator[pa.RecordBatch], similar: int, matches: int) -> Iterator[pa.RecordBatch]:
     """Connect rows of a group whose whole shingle sets are similar enough."""
     for table in groups(batches):
-        end, marks, forest = ends(table), _marks(table), Forest(len(table))
+        end, marks = ends(table), _marks(table)
+        forest = Forest(len(table), end, table["known"].to_numpy())
         own, cross = table["own"].to_numpy(), table["x"].to_numpy() != table["y"].to_numpy()
         sets = [np.frombuffer(s, np.uint64) for s in table["shingles"].to_pylist()]
         size = np.array([len(s) for s in sets])
@@ -152,6 +157,30 @@ def _with_shingles(documents: DataFrame) -> DataFrame:
     return documents.mapInArrow(cut, f"{kinds}, shingles binary")
 
 
+def _shared(posted: DataFrame) -> DataFrame:
+    """Rows of posting lists that hold more than one, with the list's length ``n``."""
+    return posted.join(posted.groupBy("part").agg(F.count("*").alias("n")).where("n > 1"), "part")
+
+
+def _candidates(listed: DataFrame, matches: int) -> DataFrame:
+    """Links among documents whose signatures agree in ``matches`` coordinates, found in their posting lists."""
+    def connect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return _connect(batches, matches)
+
+    blocks = F.ceil(F.col("n") / LIST_BLOCK)
+    links, mixed = connected(kept(listed), blocks, connect)
+    if mixed is not None:
+        # The second coordinate that two documents agree in follows their first, by no more than the coordinates they may differ in
+        later = F.sequence(F.col("at") + 1, F.lit(COORDINATES - matches + 1))
+        again = mixed.drop("n").select("part", "doc_id", "marks", F.explode(later).alias("at"))
+        value = F.substring("marks", 2 * F.col("at") + 1, F.lit(2))
+        more, mixed = connected(kept(_shared(again.withColumn("part", F.xxhash64("part", "at", value)))), blocks, connect)
+        links = links.unionByName(more)
+        if mixed is not None:
+            links = links.unionByName(compared(mixed, F.ceil(blocks / WIDE), connect))
+    return links
+
+
 def near_duplicates(documents: DataFrame, similar: int = SIMILAR, matches: int = MATCHES) -> DataFrame:
     """``doc_id, n_shingles, component_id, kept`` of every document.
 
@@ -163,23 +192,26 @@ def near_duplicates(documents: DataFrame, similar: int = SIMILAR, matches: int =
     """
     same = ["total", "n_shingles", "post"]
     signed = kept(signatures(documents, matches)).withColumn("post", F.col("posts")[0])
-    classes = signed.where("n_shingles > 0 AND doc_id IS NOT NULL").groupBy(*same).agg(F.min("doc_id").alias("class_id"))
+    classes = signed.where("n_shingles > 0 AND doc_id IS NOT NULL").groupBy(*same).agg(F.min("doc_id").alias("class_id"), F.count("*").alias("n"))
     classes = kept(classes)
-    chosen = kept(signed.select("doc_id", *same, "posts", "marks").distinct().join(classes.withColumnRenamed("class_id", "doc_id"), ["doc_id", *same]))
+    chosen = kept(signed.select("doc_id", *same, "posts", "marks").distinct().join(classes.select(F.col("class_id").alias("doc_id"), *same), ["doc_id", *same]))
 
-    posted = chosen.select(F.explode("posts").alias("part"), "doc_id")
-    lists = posted.groupBy("part").agg(F.count("*").alias("n")).where("n > 1")
-    members = posted.join(lists, "part").join(chosen.select("doc_id", "marks"), "doc_id")
-    candidates = components(compared(members, F.ceil(F.col("n") / LIST_BLOCK), lambda batches: _connect(batches, matches)))
+    posted = chosen.select(F.posexplode("posts").alias("at", "part"), "doc_id")
+    candidates = components(_candidates(_shared(posted).join(chosen.select("doc_id", "marks"), "doc_id"), matches))
 
     grouped = candidates.unionByName(candidates.select(F.col("root").alias("node"), "root").distinct())
     grouped = grouped.select(F.col("node").alias("doc_id"), F.col("root").alias("part")).join(chosen.select("doc_id", "n_shingles", "marks"), "doc_id")
-    sizes = grouped.groupBy("part").agg(F.ceil(F.sum("n_shingles") / SET_BLOCK).alias("blocks"))
+    sizes = grouped.groupBy("part").agg(F.ceil(F.sum("n_shingles") / SET_BLOCK).alias("size"))
     texts = documents.select(F.col("doc_id").cast("long"), "text").join(grouped.drop("n_shingles").join(sizes, "part"), "doc_id")
-    links = components(compared(_with_shingles(texts), F.col("blocks"), lambda batches: _confirm(batches, similar, matches)))
 
-    named = classes.join(links, F.col("class_id") == F.col("node"), "left").select(*same, F.coalesce("root", "class_id").alias("component"))
-    found = signed.join(named, same, "left").withColumn("component_id", F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "doc_id")))
+    def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return _confirm(batches, similar, matches)
+
+    links, mixed = connected(kept(_with_shingles(texts)), F.col("size"), confirm)
+    links = components(links if mixed is None else links.unionByName(compared(mixed, F.ceil(F.col("size") / WIDE), confirm)))
+
+    named = kept(classes.join(links, F.col("class_id") == F.col("node"), "left").select(*same, "n", F.coalesce("root", "class_id").alias("component")))
+    found = with_class(signed.select("doc_id", *same), named, same).withColumn("component_id", F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "doc_id")))
     return found.select("doc_id", "n_shingles", "component_id", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True)).alias("kept"))
 
 
