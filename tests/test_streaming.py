@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import tempfile
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -86,3 +87,26 @@ def test_scoring_takes_a_model_of_any_width(spark, tiny_dir, monkeypatch):
     monkeypatch.setattr(LM, "LITERAL_MAX_WEIGHTS", 1)  # weights are joined, as those of a very wide model
     got = jobs.stream_score_impressions(spark, tiny_dir).select("file_name", "line_no", F.round("score", 9)).collect()
     assert len(want) > 0 and sorted(got) == sorted(want)
+
+
+def test_state_grows_with_files_not_lines(spark, tiny_dir, monkeypatch):
+    log = Workload(spark, tiny_dir).log()
+    landing, out = tempfile.mkdtemp(prefix="landing-"), tempfile.mkdtemp(prefix="ingest-")
+    _stage(log.unionAll(log), landing, _days(log))  # every line twice
+    query = LS.start_ingest(spark, landing + "/*", out, max_files_per_trigger=9)
+    LS.run_to_end(query)
+    entries = max(p["stateOperators"][0]["numRowsTotal"] for p in query.recentProgress)
+    assert entries == log.select("file_name").distinct().count() < log.count() / 2
+    assert LS.sink(spark, out, "valid").count() == P.valid_impressions(log).count()
+
+
+def test_line_ranges_grow_together():
+    begins = ends = np.zeros(0, np.int64)
+    draw = np.random.default_rng(2)
+    lines = draw.permutation(60)
+    for part in np.split(lines[:50], 10):
+        begins, ends = LS.with_lines(begins, ends, part)
+    held = [i for a, b in zip(begins, ends, strict=True) for i in range(a, b + 1)]
+    assert held == sorted(lines[:50]) and (begins[1:] > ends[:-1] + 1).all()
+    begins, ends = LS.with_lines(begins, ends, lines[50:])
+    assert (begins.tolist(), ends.tolist()) == ([0], [59])

@@ -2,10 +2,10 @@
 
 Log lines land as Parquet files (``file_name, line_no, line, arrived_at``) in a folder; the
 stream reads them with the log's explicit schema.  A line counts once, however often and in
-whatever order its files are delivered: ``dropDuplicates`` on the line key remembers every key in the
-checkpoint, across restarts.  There is no watermark, because sources lag each other by any time and
-a watermark would drop what arrives behind it.  The state is one key a line; on a cluster keep it on
-disk with ``spark.sql.streaming.stateStore.providerClass`` set to Spark's RocksDB provider.
+whatever order its files are delivered: the checkpoint remembers, across restarts, which ranges of each
+file's line numbers have come.  There is no watermark, because sources lag each other by any time and
+a watermark would drop what arrives behind it.  A file that came whole is one range for every
+``FILE_PART`` lines, so the state grows with the files, not with their lines.
 
 Each micro-batch is parsed once and leaves one committed folder, also when a restart repeats it, so
 results are exactly once.  Inside a batch the rows are an ordinary table: they are encoded and scored as
@@ -14,12 +14,15 @@ in batch jobs, with lookups and models of any size.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
+import numpy as np
+import pandas as pd
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from viewrate.functions import keys as K
 from viewrate.operators import linear as LM
@@ -32,6 +35,8 @@ from viewrate.sources.tables import IMPRESSION_LOG_SCHEMA
 #: Every so many micro-batches the hourly counts so far are added up, which bounds what a reader adds.
 FOLD = 50
 HOURLY = ["hour_start", "slot_id"]
+#: Lines of a file whose ranges one state entry holds, so that large files are shared by many tasks.
+FILE_PART = 1_000_000
 
 
 def log_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -48,7 +53,32 @@ def log_stream(spark: SparkSession, source: str, max_files_per_trigger: int | No
 
 def distinct_arrivals(stream: DataFrame) -> DataFrame:
     """Each (file_name, line_no) once; no line is late enough to be lost."""
-    return stream.dropDuplicates(P.LINE_KEY)
+    parts = stream.withColumn("part", F.floor(F.col("line_no") / FILE_PART))
+    return parts.groupBy("file_name", "part").applyInPandasWithState(_unseen, stream.schema, "begins array<bigint>, ends array<bigint>",
+                                        "append", GroupStateTimeout.NoTimeout)
+
+
+def _unseen(_: tuple, arrivals: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """The lines of one part of a file that no earlier batch or row brought."""
+    begins, ends = (np.array(x, np.int64) for x in (state.get if state.exists else ((), ())))
+    for lines in arrivals:
+        lines = lines.drop_duplicates("line_no")
+        number = lines["line_no"].to_numpy(np.int64)
+        held = np.searchsorted(begins, number, "right")  # ranges that begin at or before the line
+        new = number > np.append(np.int64(-1 << 62), ends)[held]
+        begins, ends = with_lines(begins, ends, number[new])
+        yield lines[new].drop(columns="part")
+    state.update((begins.tolist(), ends.tolist()))
+
+
+def with_lines(begins: np.ndarray, ends: np.ndarray, lines: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Disjoint ranges, ends included, with more line numbers; ranges that touch become one."""
+    first, last = np.concatenate([begins, lines]), np.concatenate([ends, lines])
+    order = np.argsort(first)
+    first, last = first[order], last[order]
+    opens = np.ones(len(first), bool)
+    opens[1:] = first[1:] > last[:-1] + 1
+    return first[opens], last[np.append(opens[1:], True)] if len(first) else last
 
 
 def _start(stream: DataFrame, write: Callable[[DataFrame, int, str], None], out: str, available_now: bool) -> StreamingQuery:
