@@ -120,6 +120,8 @@ class CustomGroup:
 class EncodeOptions:
     broadcast_max_bytes: int = BROADCAST_MAX_BYTES
     map_max_keys: int = MAP_MAX_KEYS
+    #: Take the rates of rate groups from the impressions' own ``rate_<group>`` columns.
+    own_rates: bool = False
 
 
 def add_key_columns(impressions: DataFrame, length_step: int) -> DataFrame:
@@ -182,7 +184,11 @@ def _plan_group(plan: _Plan, g: G.Group, lookups: LookupSet, settings: ProfileSe
         index = plan.lookup(_join_name(g), g.key(), g.lookup_file, "local_index")
         plan.finals.update({f"slot_{gid}": F.coalesce(index, F.lit(v + 1)), f"miss_{gid}": index.isNull()})
     elif g.kind == G.RATE:
-        rate = plan.lookup(_join_name(g), g.key(), g.lookup_file, "rate")
+        if opts.own_rates:
+            plan.columns[f"_o_{gid}"] = F.col(f"rate_{gid}")
+            rate = F.col(f"_o_{gid}")
+        else:
+            rate = plan.lookup(_join_name(g), g.key(), g.lookup_file, "rate")
         if settings.rate_buckets > 1:
             slot, value = K.rate_slot(rate, settings.rate_width, settings.rate_buckets), F.lit(1.0)
         else:

@@ -47,7 +47,11 @@ def score_counts(scored: DataFrame, group_cols: list[str]) -> DataFrame:
 def auc(scored: DataFrame, group_cols: list[str]) -> DataFrame:
     """Exact ROC area per group, ties counting half; NULL when a class is missing.
     Columns: ``group_cols, lines, positives, negatives, auc``."""
-    counts = score_counts(scored, group_cols)
+    return area_of_counts(score_counts(scored, group_cols), group_cols)
+
+
+def area_of_counts(counts: DataFrame, group_cols: list[str]) -> DataFrame:
+    """``auc`` from the positives and negatives (``pos``, ``neg``) of every distinct score."""
     below = running_totals(counts, group_cols, "score", {"neg_below": F.col("neg")})
     totals = below.groupBy(*group_cols).agg(
         F.sum("pos").alias("positives"), F.sum("neg").alias("negatives"),

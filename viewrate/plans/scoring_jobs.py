@@ -173,10 +173,12 @@ def score_and_write(w: Workload, profile: str, model_name: str, job: str,
 
 def predict_vtr(spark: SparkSession, tables_dir: str, profile: str = "slice",
                 model_name: str = "slice_sgd_2026w44", models_dir: str | None = None,
-                out: str | None = None) -> DataFrame:
+                out: str | None = None, vocabulary_root: str | None = None) -> DataFrame:
     """Score every valid impression with a saved model of ``profile``, by default the table's
-    latest ``slice`` model; ``models_dir`` is the ``models`` folder that a training job wrote."""
-    return score_and_write(Workload(spark, tables_dir), profile, model_name, "predict_vtr", models_dir, out)
+    latest ``slice`` model; ``models_dir`` is the ``models`` folder that a training job wrote, and
+    ``vocabulary_root`` the folder of the vocabularies that it extended, if it did."""
+    w = lookup_jobs.with_updates(Workload(spark, tables_dir), vocabulary_root)
+    return score_and_write(w, profile, model_name, "predict_vtr", models_dir, out)
 
 
 def predict_all_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -197,10 +199,13 @@ def encode_samples(spark: SparkSession, tables_dir: str, profile: str = "all",
                    custom: tuple[CustomGroup, ...] = ()) -> DataFrame:
     """Encode every valid impression with a profile's groups and write the sparse sample text."""
     w = Workload(spark, tables_dir)
-    encoded = w.encoded(profile, custom=custom)
-    out = w.run_dir("encode_samples")
+    return write_sample_table(w, w.encoded(profile, custom=custom), w.run_dir("encode_samples"))
+
+
+def write_sample_table(w: Workload, encoded: EncodedTable, out: str) -> DataFrame:
+    """Write encoded samples as a table and as sparse text under ``out``; the table is returned."""
     encoded.samples.withColumn("text", sample_text(F.col("label"), F.col("entries"))).write.parquet(out + "/table")
-    table = spark.read.parquet(out + "/table")
+    table = w.spark.read.parquet(out + "/table")
     files.write_text(table, "text", out + "/samples")
     w.release()
     return table
@@ -274,20 +279,27 @@ def widened_weights(weights: DataFrame, old: DataFrame, new: DataFrame) -> DataF
             .select((F.col("new_first") + moved).cast("int").alias("feature_index"), "weight"))
 
 
+def widened_model(w: Workload, model_name: str, out: str, before_ms: int | None = None) -> ScoringBundle:
+    """A saved model widened to vocabularies that also hold the log's keys (of lines before ``before_ms``, if
+    given).  It is saved with its layout under ``out/models``, the vocabularies under ``out/vocabulary``, and loaded from there."""
+    profile = model_profile(model_name)
+    old = ScoringBundle.load(w, profile, model_name).model
+    extended = w.with_lookups(vocabulary=lookup_jobs.extend_vocabulary(w.spark, w.tables_dir, out + "/vocabulary", before_ms))
+    here = F.col("profile") == profile
+    widened = widened_weights(old.weights, w.layouts.where(here), extended.layouts.where(here))
+    save_linear_model(extended, LM.LinearModel(widened, old.intercept, extended.layout(profile).dimension), profile, f"{out}/models/{model_name}")
+    return ScoringBundle.load(extended, profile, model_name, out + "/models")
+
+
 def score_with_extended_vocabulary(spark: SparkSession, tables_dir: str, model_name: str = "all_sgd_2026w44",
                                    out: str | None = None) -> DataFrame:
     """Extend the vocabularies by the log's new keys, widen a saved model to match, and score the
     log.  Lines without new keys score as before.  The widened model is saved with its layout."""
     w = Workload(spark, tables_dir)
     out = out or w.run_dir("score_with_extended_vocabulary")
-    profile = model_profile(model_name)
-    old = ScoringBundle.load(w, profile, model_name).model
-    extended = w.with_lookups(vocabulary=lookup_jobs.extend_vocabulary(spark, tables_dir, out + "/vocabulary"))
-    here = F.col("profile") == profile
-    widened = widened_weights(old.weights, w.layouts.where(here), extended.layouts.where(here))
-    save_linear_model(extended, LM.LinearModel(widened, old.intercept, extended.layout(profile).dimension), profile, f"{out}/models/{model_name}")
-    model = ScoringBundle.load(extended, profile, model_name, out + "/models").model
-    LM.score(extended.encoded(profile, keep=SAMPLE_KEEP).samples, model).drop("entries", "margin").write.parquet(out + "/scored")
+    widened = widened_model(w, model_name, out)
+    extended = widened.workload
+    LM.score(extended.encoded(widened.profile, keep=SAMPLE_KEEP).samples, widened.model).drop("entries", "margin").write.parquet(out + "/scored")
     return spark.read.parquet(out + "/scored").select(*LINE_KEY, "slot_id", "client_type", "score", "label")
 
 
