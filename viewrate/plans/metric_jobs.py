@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from urllib.parse import quote
+
+from pyspark.ml.regression import IsotonicRegression, IsotonicRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -186,3 +189,40 @@ def sort_by_score(spark: SparkSession, tables_dir: str) -> DataFrame:
     (lines.repartitionByRange(*order).sortWithinPartitions(*order)
      .select("run", F.col("line").alias("value")).write.partitionBy("run").text(out + "/sorted"))
     return ranked.select("run", "file_name", "line_no", "score", "rank")
+
+
+def calibrate_scores(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
+    """Calibrated view-through probabilities: ``run, score, lines, avg_label, calibrated`` for every distinct
+    score of each run.
+
+    ``calibrated`` never falls as the score rises and is as close to the labels (least squares) as that
+    allows.  Each run's fit is saved under ``out/models`` for ``calibrated_scores``.  Lines without a numeric score or label
+    are left out.
+
+    Lines are added up by score before fitting.  The fit pools neighbouring scores in every partition, and
+    only pools whose mean labels rise reach the driver: for n lines with labels 0 and 1 at most about
+    n^(2/3) a partition, as rising fractions need ever larger pools."""
+    out = out or Workload(spark, tables_dir).run_dir("calibrate_scores")
+    usable = scored_runs(spark, tables_dir).where("score IS NOT NULL AND label IS NOT NULL AND NOT isnan(score)")
+    (usable.groupBy("run", "score").agg(F.count("*").alias("lines"), F.avg("label").alias("avg_label"))
+     .repartitionByRange("run", "score").write.parquet(out + "/scores"))
+    scores = spark.read.parquet(out + "/scores")
+    empty = scores.limit(0).withColumn("calibrated", F.lit(0.0))
+    empty.write.parquet(out + "/table")
+    for run in sorted(r["run"] for r in scores.select("run").distinct().collect()):
+        own = scores.where(F.col("run") == run).withColumn("weight", F.col("lines").cast("double"))
+        model = IsotonicRegression(featuresCol="score", labelCol="avg_label", weightCol="weight", predictionCol="calibrated").fit(own)
+        model.write().save(calibration_path(out, run))
+        model.transform(own).drop("weight").write.mode("append").parquet(out + "/table")
+    return spark.read.parquet(out + "/table")
+
+
+def calibration_path(out: str, run: str) -> str:
+    """Where ``calibrate_scores`` saves the fit of ``run``; any text can name a run."""
+    return f"{out}/models/run={quote(run, safe='')}"
+
+
+def calibrated_scores(scored: DataFrame, out: str, run: str) -> DataFrame:
+    """Add ``calibrated`` to newly scored lines (``score``) by the saved fit of ``run``.  Between two known
+    scores it is interpolated; beyond the last ones it stays level."""
+    return IsotonicRegressionModel.load(calibration_path(out, run)).transform(scored)

@@ -17,7 +17,7 @@ from viewrate.operators.parse import LINE_KEY
 from viewrate.operators.split import split_flags
 from viewrate.plans.context import Workload
 from viewrate.plans.lookup_jobs import HISTORY_CUTOFF_MS
-from viewrate.plans.scoring_jobs import SAMPLE_KEEP, save_linear_model, score_and_write
+from viewrate.plans.scoring_jobs import SAMPLE_KEEP, save_linear_model, score_and_write, widened_model
 from viewrate.sources import files
 
 SEED = 11
@@ -139,6 +139,43 @@ def retrain_and_predict(spark: SparkSession, tables_dir: str, train_logs: str, n
                            P.valid_impressions(files.read_log_text(spark, new_logs)))
 
 
+def refresh_saved_model(spark: SparkSession, tables_dir: str, model_name: str = "all_sgd_2026w44",
+                        out: str | None = None) -> DataFrame:
+    """Continue a saved model on the lines before the cutoff and compare both versions on the lines after it.
+
+    The vocabularies take up the new keys of the training lines, and the model is widened to match (row
+    ``given``).  Training goes on from its weights; the intercept stays (row ``refreshed``).  Both models are
+    saved under ``out/models``, the second as ``<profile>_refreshed``, for ``predict_vtr`` with the vocabularies of
+    ``out/vocabulary``."""
+    w = Workload(spark, tables_dir)
+    out = out or w.run_dir("refresh_saved_model")
+    given = widened_model(w, model_name, out, before_ms=HISTORY_CUTOFF_MS)
+    w, profile = given.workload, given.profile
+    w.encoded(profile, keep=[*SAMPLE_KEEP, "ts_ms"]).samples.write.parquet(out + "/encoded")
+    encoded = EncodedTable(spark.read.parquet(out + "/encoded"), w.layout(profile), w.profile(profile))
+    is_training = F.col("ts_ms") < HISTORY_CUTOFF_MS
+    trained = TR.train_sgd(spark, write_training_text(encoded, out, is_training), encoded.dimension,
+                           iterations=ROUND_ITERATIONS, initial=given.model, convergence_tol=0.0)
+    refreshed = LM.LinearModel(trained.weights, given.model.intercept, trained.size)
+    save_linear_model(w, refreshed, profile, f"{out}/models/{profile}_refreshed")
+    models = {"given": given.model, "refreshed": refreshed}
+    test = encoded.samples.where(~is_training)
+    for name, model in models.items():
+        LM.score(test, model).select(F.lit(name).alias("model"), "score", "label").write.mode("append").parquet(out + "/scored")
+    scored = spark.read.parquet(out + "/scored")
+    # Sums of the same weights in another order differ in the last digits; such scores are ties.
+    areas = M.auc(scored.withColumn("score", F.round("score", 10)), ["model"]).select("model", "auc")
+    # Both models have a row, also without any line to test.
+    rows = spark.createDataFrame([(name, encoded.dimension) for name in models], "model string, dimension int")
+    report = rows.join(M.calibration(scored, ["model"]), "model", "left").join(areas, "model", "left").select(
+        "model", "dimension", F.coalesce("lines", F.lit(0)).cast("long").alias("test_lines"), "auc", "mae", "avg_vtr", "avg_label")
+    report.write.parquet(out + "/report")
+    result = spark.read.parquet(out + "/report")
+    files.write_text(M.report_lines(result, ["model"]).coalesce(1), "line", out + "/metrics", partition_by=["model"])
+    w.release()
+    return result
+
+
 def sgd_learning_curve(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Held-out ROC area and summed loss after each of six warm-started 200-iteration rounds."""
     w = Workload(spark, tables_dir)
