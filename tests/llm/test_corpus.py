@@ -166,6 +166,31 @@ def test_leaks_tolerate_changed_words(spark, none):
     assert contamination.leaks(none, benchmark).count() == 0
 
 
+def test_leaks_equal_a_scan(spark):
+    """Every item laid at every place of every text: stretches of 13 words of which at most two differ."""
+    draw = random.Random(8)
+    items = {i: draw.choices(NAMES[:60], k=draw.randint(13, 40)) for i in range(12)}
+    texts = {}
+    for d in range(60):
+        words = draw.choices(NAMES[:60], k=draw.randint(0, 60))
+        item = items[draw.randrange(12)]
+        cut = item[draw.randrange(6) : len(item) - draw.randrange(6)]
+        texts[d] = words + [w if draw.random() > 0.12 else draw.choice(NAMES) for w in cut] + draw.choices(NAMES, k=draw.randrange(9))
+    want = {}
+    for d, text in texts.items():
+        for i, item in items.items():
+            for shift in range(-len(item), len(text)):
+                same = [0 <= shift + j < len(text) and text[shift + j] == w for j, w in enumerate(item)]
+                inside = [0 <= shift + j < len(text) for j in range(len(item))]
+                covered = {j for a in range(len(item) - 12) if all(inside[a : a + 13]) and sum(same[a : a + 13]) >= 11 for j in range(a, a + 13)}
+                for a in covered - {j + 1 for j in covered}:
+                    end = next(j for j in range(a, len(item) + 1) if j not in covered)
+                    want[d, i] = max(want.get((d, i), (0, 0)), (end - a, sum(same[a:end])))
+    found = contamination.leaks(spark.createDataFrame([(d, " ".join(t)) for d, t in texts.items()], "doc_id long, text string"),
+                                spark.createDataFrame([(i, " ".join(t)) for i, t in items.items()], "item_id long, text string"))
+    assert len(want) > 20 and {(r.doc_id, r.item_id): (r.words, r.agreeing) for r in found.collect()} == want
+
+
 def test_short_items_leak(spark):
     items = {n: [f"{'abcdefghijkl'[n - 1]}{i}" for i in range(n)] for n in range(1, 13)}
     rows, want = [], set()
@@ -286,6 +311,27 @@ def test_preference_pairs(spark):
     assert (rows[1].prompt, rows[1].chosen, rows[1].rejected_mask) == ("<||>\n\n", "", [])
 
 
+def test_preference_pairs_equal_a_loop(spark):
+    draw = random.Random(6)
+    pairs, turns = {}, []
+    for pair in range(40):
+        start = [(("user", "assistant")[i % 2], draw.choice(NAMES)) for i in range(draw.randrange(5))]
+        sides = [start + [(draw.choice(["user", "assistant"]), draw.choice(NAMES[:3])) for _ in range(draw.randrange(4))] for _ in range(2)]
+        pairs[pair] = sides
+        turns += [(pair, name, i, *turn) for name, side in zip(("chosen", "rejected"), sides) for i, turn in enumerate(side)]
+    schema = "pair_id long, side string, turn long, role string, text string"
+    got = {r.pair_id: r for r in preferences.preference_pairs(spark.createDataFrame(turns, schema)).collect()}
+    assert set(got) == {p for p, sides in pairs.items() if any(sides)}
+    for pair, r in got.items():
+        chosen, rejected = pairs[pair]
+        shared = next((i for i, (a, b) in enumerate(zip(chosen, rejected)) if a != b), min(len(chosen), len(rejected)))
+        text = ["".join(f"<|{role}|>\n{words}\n" for role, words in part) for part in (chosen[:shared], chosen[shared:], rejected[shared:])]
+        assert [r.prompt, r.chosen, r.rejected] == text
+        for side, whole, mask in ((chosen, r.chosen, r.chosen_mask), (rejected, r.rejected, r.rejected_mask)):
+            assert [whole[m.begin : m.begin + m.length] for m in mask] == [words + "\n" for role, words in side[shared:] if role == "assistant"]
+    assert preferences.preference_pairs(spark.createDataFrame([], schema)).collect() == []
+
+
 NAMES_INSIDE = ["n_words", "kept", "stratum", "rule", "_starts", "part", "seed", "word", "length", "piece", "n", "size", "shard", "slot", "law", "n_bytes", "n_chars", "score",
                 "lang_pred", "held_out", "text_crc32", "blocks", "block", "side_", "learnt", "prompt", "chosen", "turn_", "grams", "features", "key", "path", "node", "region", "rack", "value"]
 
