@@ -36,17 +36,17 @@ def test_ingest_resumes_and_ignores_redeliveries(spark, tiny_dir):
     half = len(days) // 2
     _stage(log, landing, days[:half])
     LS.run_to_end(LS.start_ingest(spark, landing + "/*", out, max_files_per_trigger=1))
-    first = LS.sink(spark, out, "valid").count()
+    first = LS.ingested(spark, out).count()
     # The rest arrives, together with a redelivered copy of an early day's lines.
     _stage(log, landing, days[half:], first=half)
     log.where(F.to_date("arrived_at") == F.lit(days[0])).coalesce(1).write.parquet(landing + "/redelivered")
     LS.run_to_end(LS.start_ingest(spark, landing + "/*", out, max_files_per_trigger=1))
     expected = P.valid_impressions(log, ["arrived_at"])
-    got = LS.sink(spark, out, "valid")
+    got = LS.ingested(spark, out)
     assert first <= got.count()
     assert got.count() == expected.count()
     assert got.exceptAll(expected.select(*got.columns)).count() == 0
-    quarantined = LS.sink(spark, out, "quarantine")
+    quarantined = LS.ingested(spark, out, "quarantine")
     assert quarantined.count() == P.rejected_lines(log).count()
 
 
@@ -56,8 +56,8 @@ def test_hourly_counts_add_up(spark, tiny_dir):
     out = tempfile.mkdtemp(prefix="hourly-")
     _stage(log, landing, _days(log))
     for _ in range(2):  # the second run finds nothing new
-        LS.run_to_end(LS.start_hourly_counts(spark, landing + "/*", out, max_files_per_trigger=5, fold=2))
-    hourly = LS.hourly_counts(spark, out, fold=2)
+        LS.run_to_end(LS.start_hourly_counts(spark, landing + "/*", out, max_files_per_trigger=5))
+    hourly = LS.hourly_counts(spark, out)
     valid = P.valid_impressions(log)
     assert hourly.agg(F.sum("impressions")).first()[0] == valid.count()
     assert hourly.agg(F.sum("views")).first()[0] == valid.where("label = 1.0").count()
@@ -78,8 +78,8 @@ def test_files_in_reverse_order_lose_no_line(spark, tiny_dir):
     for part in (days[len(days) // 2:], days[:len(days) // 2]):  # the newer half first, then a restart
         log.where(F.to_date("arrived_at").cast("string").isin(part)).coalesce(1).write.parquet(f"{landing}/{part[0]}")
         LS.run_to_end(LS.start_ingest(spark, landing + "/*", out, max_files_per_trigger=1))
-    assert LS.sink(spark, out, "valid").count() == P.valid_impressions(log).count()
-    assert LS.sink(spark, out, "quarantine").count() == P.rejected_lines(log).count()
+    assert LS.ingested(spark, out).count() == P.valid_impressions(log).count()
+    assert LS.ingested(spark, out, "quarantine").count() == P.rejected_lines(log).count()
 
 
 def test_scoring_takes_a_model_of_any_width(spark, tiny_dir, monkeypatch):
@@ -89,6 +89,21 @@ def test_scoring_takes_a_model_of_any_width(spark, tiny_dir, monkeypatch):
     assert len(want) > 0 and sorted(got) == sorted(want)
 
 
+def test_a_repeated_batch_scores_no_line_twice(spark, tiny_dir, tmp_path):
+    w = Workload(spark, tiny_dir)
+    landing, out = str(tmp_path / "landing"), str(tmp_path / "scores")
+    _stage(w.log(), landing, _days(w.log()))
+    LS.run_to_end(LS.start_scoring(w, landing + "/*", out, "slice", "slice_sgd_2026w44", max_files_per_trigger=20))
+    want = P.valid_impressions(w.log()).count()
+    assert LS.scored(spark, out).count() == want
+    last = max((tmp_path / "scores" / "_checkpoint" / "commits").glob("[0-9]*"), key=lambda path: int(path.name))
+    for mark in (last, last.with_name(f".{last.name}.crc")):
+        mark.unlink()  # as if the job had died after writing its last batch
+    LS.run_to_end(LS.start_scoring(w, landing + "/*", out, "slice", "slice_sgd_2026w44", max_files_per_trigger=20))
+    assert spark.read.parquet(f"{out}/scores").count() > want == LS.scored(spark, out).count()
+    assert LS.scored(spark, out, "quarantine").count() == P.rejected_lines(w.log()).count()
+
+
 def test_state_grows_with_files_not_lines(spark, tiny_dir, monkeypatch):
     log = Workload(spark, tiny_dir).log()
     landing, out = tempfile.mkdtemp(prefix="landing-"), tempfile.mkdtemp(prefix="ingest-")
@@ -97,7 +112,7 @@ def test_state_grows_with_files_not_lines(spark, tiny_dir, monkeypatch):
     LS.run_to_end(query)
     entries = max(p["stateOperators"][0]["numRowsTotal"] for p in query.recentProgress)
     assert entries == log.select("file_name").distinct().count() < log.count() / 2
-    assert LS.sink(spark, out, "valid").count() == P.valid_impressions(log).count()
+    assert LS.ingested(spark, out).count() == P.valid_impressions(log).count()
 
 
 def test_line_ranges_grow_together():

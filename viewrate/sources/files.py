@@ -10,14 +10,12 @@ from __future__ import annotations
 
 import time
 import uuid
-from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 SUCCESS_MARKER = "_SUCCESS"
 VERSION_PREFIX = "v-"
-BATCH_MARKS = "_finished"
 
 
 def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -100,25 +98,3 @@ def mark_committed(spark: SparkSession, version_path: str) -> None:
     """Publish a version folder once every write into it has finished."""
     fs, hpath = _fs(spark, f"{version_path.rstrip('/')}/{SUCCESS_MARKER}")
     fs.create(hpath, False).close()
-
-
-def finished_batches(spark: SparkSession, root: str) -> dict[int, str]:
-    """The folder of every finished micro-batch under ``root``, by batch id (one listing)."""
-    fs, marks = _fs(spark, f"{root}/{BATCH_MARKS}")
-    names = [s.getPath().getName() for s in fs.listStatus(marks)] if fs.exists(marks) else []
-    return {int(name.split(".")[0]): f"{root}/{name}" for name in sorted(names)}
-
-
-def once_per_batch(root: str, write: Callable[[DataFrame, int, str], None]) -> Callable[[DataFrame, int], None]:
-    """A ``foreachBatch`` function that has ``write(batch, batch_id, folder)`` fill a new folder and
-    then marks it finished.  A batch repeated after a restart is skipped if it had finished, else
-    written to another folder; unmarked folders are never read."""
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        if batch_id in finished_batches(spark, root):
-            return
-        name = f"{batch_id}.{uuid.uuid4().hex}"
-        write(batch, batch_id, f"{root}/{name}")
-        fs, mark = _fs(spark, f"{root}/{BATCH_MARKS}/{name}")
-        fs.create(mark, False).close()
-    return write_batch

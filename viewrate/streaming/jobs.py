@@ -35,7 +35,7 @@ def stream_ingest_impressions(spark: SparkSession, tables_dir: str, out: str | N
     w = Workload(spark, tables_dir)
     out = out or w.run_dir("stream_ingest_impressions")
     LS.run_to_end(LS.start_ingest(spark, table_path(tables_dir, "impression_log"), out))
-    return LS.sink(spark, out, "valid")
+    return LS.ingested(spark, out)
 
 
 def stream_score_impressions(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
@@ -45,7 +45,7 @@ def stream_score_impressions(spark: SparkSession, tables_dir: str, out: str | No
     LS.run_to_end(LS.start_scoring(w, table_path(tables_dir, "impression_log"), out, "slice",
                                    "slice_sgd_2026w44"))
     w.release()
-    return LS.sink(spark, out, "scores")
+    return LS.scored(spark, out)
 
 
 def stream_hourly_slot_vtr(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:

@@ -7,21 +7,22 @@ file's line numbers have come.  There is no watermark, because sources lag each
 a watermark would drop what arrives behind it.  A file that came whole is one range for every
 ``FILE_PART`` lines, so the state grows with the files, not with their lines.
 
-Each micro-batch is parsed once and leaves one committed folder, also when a restart repeats it, so
-results are exactly once.  Inside a batch the rows are an ordinary table: they are encoded and scored as
-in batch jobs, with lookups and models of any size.
+Ingested lines and hourly counts go through Spark's own file sink, which commits each micro-batch exactly once and
+keeps the list of its files.  Scoring treats a micro-batch as an ordinary table, so that lookups and models
+of any size serve it as in batch jobs; should a restart repeat a batch, its rows are told by their line key.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from viewrate.functions import keys as K
@@ -29,12 +30,11 @@ from viewrate.operators import linear as LM
 from viewrate.operators import parse as P
 from viewrate.operators.encode import encode
 from viewrate.plans.context import Workload
-from viewrate.sources import files
 from viewrate.sources.tables import IMPRESSION_LOG_SCHEMA
 
-#: Every so many micro-batches the hourly counts so far are added up, which bounds what a reader adds.
-FOLD = 50
-HOURLY = ["hour_start", "slot_id"]
+HOURLY, COUNTS = ["hour_start", "slot_id"], ["impressions", "views"]
+HOURLY_SCHEMA = "hour_start timestamp, slot_id string, impressions bigint, views bigint"
+REJECTED_COLUMNS = [*P.LINE_KEY, "reason", "line", "arrived_at"]
 #: Lines of a file whose ranges one state entry holds, so that large files are shared by many tasks.
 FILE_PART = 1_000_000
 
@@ -81,93 +81,78 @@ def with_lines(begins: np.ndarray, ends: np.ndarray, lines: np.ndarray) -> tuple
     return first[opens], last[np.append(opens[1:], True)] if len(first) else last
 
 
-def _start(stream: DataFrame, write: Callable[[DataFrame, int, str], None], out: str, available_now: bool) -> StreamingQuery:
-    writer = (distinct_arrivals(stream).writeStream.foreachBatch(files.once_per_batch(f"{out}/batches", write))
-              .option("checkpointLocation", f"{out}/_checkpoint"))
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
-
-
-def _write_parsed(batch: DataFrame, folder: str, name: str, result: Callable[[DataFrame], DataFrame]) -> None:
-    """Write ``result`` of the batch's valid rows as ``name``, and rejected lines with their reason."""
-    parsed = P.parse_lines(batch).persist(StorageLevel.MEMORY_AND_DISK)
-    valid = parsed.where(F.col("reject_reason").isNull()).select(*P.VALID_COLUMNS, "arrived_at")
-    result(valid).write.parquet(f"{folder}/{name}")
-    parsed.where(F.col("reject_reason").isNotNull()).select(
-        *P.LINE_KEY, F.col("reject_reason").alias("reason"), "line", "arrived_at").write.parquet(f"{folder}/quarantine")
-    parsed.unpersist()
+def _start(writer: DataStreamWriter, out: str, available_now: bool) -> StreamingQuery:
+    writer = writer.option("checkpointLocation", f"{out}/_checkpoint")
+    return (writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")).start()
 
 
 def start_ingest(spark: SparkSession, source: str, out: str, available_now: bool = True,
                  max_files_per_trigger: int | None = None) -> StreamingQuery:
-    """Validate arriving lines; read the sinks with ``sink(spark, out, "valid")`` and ``"quarantine"``.
-    Rerunning with the same ``out`` resumes from the saved progress."""
-    def write(batch: DataFrame, _: int, folder: str) -> None:
-        _write_parsed(batch, folder, "valid", lambda valid: valid)
+    """Validate arriving lines; read them with ``ingested``.  Rerunning with the same ``out`` resumes from
+    the saved progress."""
+    rejected = F.col("reason").isNotNull()
+    lines = P.parse_lines(distinct_arrivals(log_stream(spark, source, max_files_per_trigger))).withColumnRenamed("reject_reason", "reason")
+    lines = lines.withColumns({"outcome": F.when(rejected, "quarantine").otherwise("valid"), "line": F.when(rejected, F.col("line"))})
+    return _start(lines.writeStream.partitionBy("outcome").format("parquet").option("path", f"{out}/lines"), out, available_now)
+
 
-    return _start(log_stream(spark, source, max_files_per_trigger), write, out, available_now)
+def ingested(spark: SparkSession, out: str, outcome: str = "valid") -> DataFrame:
+    """Valid impressions that ``start_ingest`` has written, or (``"quarantine"``) rejected lines with their reason."""
+    columns = [*P.VALID_COLUMNS, "arrived_at"] if outcome == "valid" else REJECTED_COLUMNS
+    return spark.read.parquet(f"{out}/lines").where(F.col("outcome") == outcome).select(columns)
 
 
 def start_scoring(w: Workload, source: str, out: str, profile: str, model_name: str,
                   available_now: bool = True, max_files_per_trigger: int | None = None) -> StreamingQuery:
-    """Score arriving valid lines with a saved model (lookups and model fixed for the run) into the
-    sink ``"scores"``; rejected lines go to ``"quarantine"``."""
+    """Score arriving valid lines with a saved model (lookups and model fixed for the run); read the results
+    with ``scored``."""
     model = LM.LinearModel.from_table(LM.load_linear_models(w.table("model_files")), model_name)
     layout, settings = w.layout(profile), w.profile(profile)
     model.check_width(layout.dimension)
 
-    def scored(valid: DataFrame) -> DataFrame:
-        samples = encode(valid, settings, layout, w.lookups, keep=[*P.LINE_KEY, "arrived_at", "slot_id", "client_type", "label"])
-        return LM.score(samples, model).select(*P.LINE_KEY, "arrived_at", "slot_id", "client_type", "score", "label")
+    def write(batch: DataFrame, _: int) -> None:
+        parsed = P.parse_lines(batch).withColumnRenamed("reject_reason", "reason").persist(StorageLevel.MEMORY_AND_DISK)
+        samples = encode(parsed.where("reason IS NULL"), settings, layout, w.lookups, keep=[*P.LINE_KEY, "arrived_at", "slot_id", "client_type", "label"])
+        scores = LM.score(samples, model).select(*P.LINE_KEY, "arrived_at", "slot_id", "client_type", "score", "label")
+        scores.write.mode("append").parquet(f"{out}/scores")
+        parsed.where("reason IS NOT NULL").select(REJECTED_COLUMNS).write.mode("append").parquet(f"{out}/quarantine")
+        parsed.unpersist()
+
+    arrivals = distinct_arrivals(log_stream(w.spark, source, max_files_per_trigger))
+    return _start(arrivals.writeStream.foreachBatch(write), out, available_now)
+
+
+def scored(spark: SparkSession, out: str, outcome: str = "scores") -> DataFrame:
+    """Scores that ``start_scoring`` has written, or (``"quarantine"``) rejected lines; each line once."""
+    return spark.read.parquet(f"{out}/{outcome}").dropDuplicates(P.LINE_KEY)
 
-    def write(batch: DataFrame, _: int, folder: str) -> None:
-        _write_parsed(batch, folder, "scores", scored)
 
-    return _start(log_stream(w.spark, source, max_files_per_trigger), write, out, available_now)
+def _added(rows: pa.Table) -> pa.Table:
+    sums = rows.group_by(HOURLY).aggregate([(c, "sum") for c in COUNTS])
+    return sums.select([*HOURLY, *(f"{c}_sum" for c in COUNTS)]).rename_columns([*HOURLY, *COUNTS])
 
 
-def sink(spark: SparkSession, out: str, name: str) -> DataFrame:
-    """All rows that finished micro-batches wrote to the sink ``name``."""
-    batches = files.finished_batches(spark, f"{out}/batches")
-    if not batches:
-        raise ValueError(f"no micro-batch has finished under {out}")
-    return spark.read.parquet(*[f"{folder}/{name}" for folder in batches.values()])
+def _task_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The counts of one task's lines, so that a micro-batch writes few rows and keeps no state for them."""
+    parts = [_added(pa.Table.from_batches([batch])) for batch in batches]
+    if parts:
+        yield from _added(pa.concat_tables(parts)).combine_chunks().to_batches()
 
 
 def start_hourly_counts(spark: SparkSession, source: str, out: str, available_now: bool = True,
-                        max_files_per_trigger: int | None = None, fold: int = FOLD) -> StreamingQuery:
-    """Per micro-batch, view counts per event hour and slot; a late line adds to its own event hour
-    whatever its delay.  Every ``fold`` batches a batch also writes the totals so far."""
-    def write(batch: DataFrame, batch_id: int, folder: str) -> None:
-        valid = P.parse_lines(batch).where(F.col("reject_reason").isNull())
-        (valid.groupBy(K.hour_start(F.col("ts_ms")).alias("hour_start"), "slot_id")
-         .agg(F.count("*").alias("impressions"), F.count_if(F.col("label") == 1.0).alias("views"))
-         .write.parquet(f"{folder}/counts"))
-        if (batch_id + 1) % fold == 0:
-            session = batch.sparkSession
-            before = _count_folders(session, out, fold)
-            _summed(session.read.parquet(*before, f"{folder}/counts")).write.parquet(f"{folder}/totals")
-
-    return _start(log_stream(spark, source, max_files_per_trigger), write, out, available_now)
-
-
-def _count_folders(spark: SparkSession, out: str, fold: int) -> list[str]:
-    """The newest totals and the counts of the batches after them."""
-    batches = files.finished_batches(spark, f"{out}/batches")
-    folded = max((b for b in batches if (b + 1) % fold == 0), default=-1)
-    return [f"{folder}/{'totals' if b == folded else 'counts'}" for b, folder in batches.items() if b >= folded]
-
-
-def _summed(counts: DataFrame) -> DataFrame:
-    return counts.groupBy(*HOURLY).agg(F.sum("impressions").alias("impressions"), F.sum("views").alias("views"))
-
-
-def hourly_counts(spark: SparkSession, out: str, fold: int = FOLD) -> DataFrame:
-    """The current hourly table; ``fold`` is the one that the stream was started with."""
-    paths = _count_folders(spark, out, fold)
-    schema = "hour_start timestamp, slot_id string, impressions bigint, views bigint"
-    counts = spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)
-    return _summed(counts).withColumn("vtr", F.col("views") / F.col("impressions"))
+                        max_files_per_trigger: int | None = None) -> StreamingQuery:
+    """Count views per event hour and slot; a late line adds to its own event hour whatever its delay.
+    Read the table with ``hourly_counts``."""
+    valid = P.parse_lines(distinct_arrivals(log_stream(spark, source, max_files_per_trigger))).where("reject_reason IS NULL")
+    lines = valid.select(K.hour_start(F.col("ts_ms")).alias("hour_start"), "slot_id", F.lit(1).cast("long").alias("impressions"),
+                         (F.col("label") == 1.0).cast("long").alias("views"))
+    return _start(lines.mapInArrow(_task_counts, HOURLY_SCHEMA).writeStream.format("parquet").option("path", f"{out}/counts"), out, available_now)
+
+
+def hourly_counts(spark: SparkSession, out: str) -> DataFrame:
+    """The current hourly table: the counts of all micro-batches added up."""
+    counts = spark.read.schema(HOURLY_SCHEMA).parquet(f"{out}/counts").groupBy(*HOURLY).agg(*[F.sum(c).alias(c) for c in COUNTS])
+    return counts.withColumn("vtr", F.col("views") / F.col("impressions"))
 
 
 def run_to_end(query: StreamingQuery) -> None:
