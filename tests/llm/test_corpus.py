@@ -78,6 +78,24 @@ def test_rows_without_an_id_are_dealt_to_all_islands(spark, monkeypatch):
     assert len({r.sequence_id >> 24 for r in packed if 0 <= r.sequence_id < 1 << 56}) > 4
 
 
+@pytest.mark.parametrize("longest, share", [(20, 1.02), (40, None)])
+def test_islands_meet_until_one_is_left_or_nothing_fits(spark, monkeypatch, longest, share):
+    monkeypatch.setattr(packing, "ISLAND", 40)
+    monkeypatch.setattr(packing, "ELITE", 1 / 2)
+    island, turns = packing._island, []
+    monkeypatch.setattr(packing, "_island", lambda capacity, turn, last: turns.append(last) or island(capacity, turn, last))
+    least = 1 if share else 34
+    pieces = [(i, 0, 0, DRAW.randint(least, longest), i) for i in range(1500)]
+    monkeypatch.setattr(packing, "token_pieces", lambda *_: spark.createDataFrame(pieces, packing.PIECES))
+    packed = packing.pack_documents(None, VOCABULARY, capacity=64).toPandas()
+    assert sorted(packed.doc_id) == list(range(1500)) and packed.groupby("sequence_id").length.sum().max() <= 64
+    sequences = packed.sequence_id.nunique()
+    if share:
+        assert len(turns) > 4 and sequences <= share * sum(p[3] for p in pieces) / 64 + 1
+    else:
+        assert len(turns) == 2 and sequences == 1500  # any two exceed a sequence, so a second round shows no gain
+
+
 def test_crossover_keeps_every_item():
     length = [DRAW.randint(1, 90) for _ in range(300)]
     bins = packing.evolve(length, [], 100, random.Random(1))

@@ -9,7 +9,8 @@ by islands, one Spark task each, over ids and lengths alone:
   documents where they fit best;
 * full sequences are settled, and the documents of the others move on to fewer, shared islands
   together with elite sequences of each island, which bring small documents to fill gaps with.
-  The last round has one island, so at most a few sequences of the whole corpus stay part full.
+  Rounds go on until one island is left, so at most a few sequences of the whole corpus stay part
+  full, or until a round settles next to nothing, as with documents that all exceed half a sequence.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ import random
 import zlib
 from collections.abc import Iterator
 from functools import reduce
-from itertools import pairwise
+from itertools import count, pairwise
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -35,8 +36,8 @@ ISLAND, POPULATION, PATIENCE = 4096, 4, 12
 #: A sequence with at most this share empty is settled; of each island, this share of them migrates.
 SLACK, ELITE = 1 / 256, 1 / 32
 
-#: Rounds of islands at most; the last settles every sequence.
-ROUNDS = 4
+#: Islands stop when a round leaves more than this share of its documents unsettled.
+STALLED = 0.9
 
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 PLACED = f"{PIECES}, row long, sequence_id long, offset long, settled boolean"
@@ -168,9 +169,12 @@ def pack_documents(documents: DataFrame, tokenizer_json: str, capacity: int = CA
     alone = F.col("length") == capacity
     done = [pieces.where(alone).withColumns({"sequence_id": -1 - F.monotonically_increasing_id(), "offset": F.lit(0).cast("long")})]
     left = pieces.where(~alone).withColumn("sequence_id", F.lit(None).cast("long"))
-    for turn in range(ROUNDS):
-        islands = math.ceil(left.count() / ISLAND)
-        last = islands <= 1 or turn == ROUNDS - 1
+    before = math.inf
+    for turn in count():
+        rows = left.count()
+        islands = math.ceil(rows / ISLAND)
+        last = islands <= 1 or rows > STALLED * before
+        before = rows
         together = F.coalesce("sequence_id", F.xxhash64("row"))  # an elite sequence travels whole
         dealt = left.withColumn("island", F.pmod(F.xxhash64(together), F.lit(max(1, islands))))
         placed = kept(dealt.groupBy("island").applyInArrow(_island(capacity, turn, last), PLACED))
