@@ -15,6 +15,7 @@ from viewrate.operators import lookups as L
 from viewrate.operators.encode import encode_groups
 from viewrate.operators.groups import GROUPS_BY_ID, MULTIHOT, ONEHOT
 from viewrate.operators.parse import LINE_KEY
+from viewrate.operators.split import split_flags
 from viewrate.plans import ingest, lookup_jobs, scoring_jobs, training_jobs, tree_jobs
 from viewrate.plans.context import Workload
 from viewrate.sources import files
@@ -70,7 +71,9 @@ def test_fitted_rates_are_history_means(spark, tiny_dir):
 def test_learning_curve_rounds(spark, tiny_dir):
     rows = sorted(training_jobs.sgd_learning_curve(spark, tiny_dir).collect(), key=lambda r: r["round"])
     assert [r["iterations"] for r in rows] == [200, 400, 600, 800, 1000, 1200]
-    assert all(r["loss_sum"] > 0 for r in rows)
+    held_out = Workload(spark, tiny_dir).valid().where(~split_flags(training_jobs.SGD_SHARE, training_jobs.SEED)).count()
+    assert all(0 < r["loss_sum"] < held_out * math.log(2) for r in rows)  # better than a model without weights
+    assert len({r["loss_sum"] for r in rows}) == 6  # every round goes on from the last
 
 
 def test_regularisation_grid_chooses_one(spark, tiny_dir):
