@@ -124,6 +124,12 @@ def test_encoding_paths_agree(spark, small_dir):
     assert diff.count() == fast.count()
 
 
+def test_large_lookups_share_one_join(spark, tiny_dir):
+    encoded = Workload(spark, tiny_dir).encoded("all", opts=EncodeOptions(broadcast_max_bytes=0)).samples
+    joins = [line for line in encoded._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Join " in line]
+    assert 0 < len(joins) <= 4
+
+
 def test_vocabulary_and_rates_match_reference_sql(spark, small_dir):
     con = duck(small_dir)
     assert_same_rows(lookup_jobs.read_vocabulary(spark, small_dir), con, lookup_jobs.READ_VOCABULARY_SQL)

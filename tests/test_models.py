@@ -55,12 +55,24 @@ def test_literal_and_join_scoring_agree(spark, small_dir, monkeypatch):
     model = LM.LinearModel.from_table(LM.load_linear_models(w.table("model_files")), "slice_sgd_2026w44")
     literal = LM.score(samples, model).select("file_name", "line_no", "score")
     monkeypatch.setattr(LM, "LITERAL_MAX_WEIGHTS", 0)
+    monkeypatch.setattr(LM, "VECTOR_MAX_WEIGHTS", 0)
     joined = LM.score(samples, model).select("file_name", "line_no", F.col("score").alias("other"))
     both = literal.join(joined, ["file_name", "line_no"])
     assert both.count() == samples.count()
     assert both.where(F.abs(F.col("score") - F.col("other")) > 1e-12).count() == 0
 
 
+def test_wide_models_score_without_a_shuffle(spark, monkeypatch):
+    model = LM.LinearModel.from_arrays(spark, [0.5, -1.0, 2.0], 0.25)
+    rows = [(1, [(1, 1.0), (3, 0.5)]), (2, []), (3, None), (4, [(2, 1.0), (9, 1.0)]), (5, [(3, -1.0)])]
+    samples = spark.createDataFrame(rows, "line_no int, entries array<struct<index:int,value:double>>").repartition(2).checkpoint()
+    monkeypatch.setattr(LM, "LITERAL_MAX_WEIGHTS", 0)
+    got = LM.with_margin(samples, model)
+    assert {r["line_no"]: r["margin"] for r in got.collect()} == {1: 1.75, 2: 0.25, 3: 0.25, 4: -0.75, 5: -1.75}
+    plan = got._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan and "Join" not in plan
+
+
 def _dense(samples, dimension):
     rows = samples.select("label", "entries").collect()
     x = np.zeros((len(rows), dimension))

@@ -84,6 +84,7 @@ def test_files_in_reverse_order_lose_no_line(spark, tiny_dir):
 
 def test_scoring_takes_a_model_of_any_width(spark, tiny_dir, monkeypatch):
     want = jobs.stream_score_impressions(spark, tiny_dir).select("file_name", "line_no", F.round("score", 9)).collect()
+    monkeypatch.setattr(LM, "VECTOR_MAX_WEIGHTS", 1)
     monkeypatch.setattr(LM, "LITERAL_MAX_WEIGHTS", 1)  # weights are joined, as those of a very wide model
     got = jobs.stream_score_impressions(spark, tiny_dir).select("file_name", "line_no", F.round("score", 9)).collect()
     assert len(want) > 0 and sorted(got) == sorted(want)
