@@ -13,6 +13,7 @@ from helpers import log_line, valid_fields
 from viewrate.operators import parse as P
 from viewrate.plans import ingest
 from viewrate.plans.context import Workload
+from viewrate.plans.validated_log import bucket_count
 from viewrate.sources.tables import IMPRESSION_LOG_SCHEMA
 
 
@@ -143,6 +144,12 @@ def test_raw_text_log_reads_like_the_table(spark, tiny_dir):
     assert raw.where(F.col("arrived_at").isNull()).count() == 0
 
 
+def test_more_log_makes_more_buckets_not_larger_ones():
+    assert bucket_count(0) == bucket_count(50 << 20) == 8
+    for gigabytes in (1, 6, 60):
+        assert (gigabytes << 30) / bucket_count(gigabytes << 30) <= 16 << 20
+
+
 def test_a_second_job_reads_the_validated_table(spark, tiny_dir, tmp_path, monkeypatch):
     log, folder = Workload(spark, tiny_dir).table("impression_log"), str(tmp_path)
     log.unionAll(log.limit(50)).write.parquet(folder + "/impression_log.parquet")
