@@ -10,9 +10,10 @@ from itertools import combinations
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import assert_same_rows, duck
+from conftest import assert_same_rows, duck, rows_of_spark
 from helpers import impressions
 from viewrate.functions.keys import MS_PER_DAY
+from viewrate.operators import groups as G
 from viewrate.operators import history as H
 from viewrate.operators.crosses import cross_quality, log_fields
 from viewrate.plans import history_jobs, scoring_jobs
@@ -125,3 +126,12 @@ def test_crosses_without_later_lines(spark):
     assert len(rows) == 210 and all(r["keys"] == 1 and r["known_share"] is None and r["auc"] is None for r in rows)
     rows = cross_quality(impressions(spark, [{}]).limit(0), F.lit(True), log_fields(15)).collect()
     assert len(rows) == 210 and all(r["keys"] == 0 and r["auc"] is None for r in rows)
+
+
+def test_large_rate_files_are_joined_together(spark, tiny_dir):
+    w = Workload(spark, tiny_dir)
+    valid = w.valid(["arrived_at"])
+    rates = H.rates_by_day(valid, G.RATE_FILES, 15).checkpoint()
+    sent, joined = (H.with_rates_of_day(valid, rates, size) for size in (1 << 30, 0))
+    assert rows_of_spark(joined.select(sent.columns)) == rows_of_spark(sent)
+    assert sum("Join " in line for line in joined._jdf.queryExecution().optimizedPlan().toString().splitlines()) == 2
