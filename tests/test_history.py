@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 from datetime import datetime, timedelta, timezone
 from itertools import combinations
 
@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from conftest import assert_same_rows, duck, rows_of_spark
 from helpers import impressions
 from viewrate.functions.keys import MS_PER_DAY
+from viewrate.operators import crosses
 from viewrate.operators import groups as G
 from viewrate.operators import history as H
 from viewrate.operators.crosses import cross_quality, log_fields
@@ -135,3 +136,20 @@ def test_large_rate_files_are_joined_together(spark, tiny_dir):
     sent, joined = (H.with_rates_of_day(valid, rates, size) for size in (1 << 30, 0))
     assert rows_of_spark(joined.select(sent.columns)) == rows_of_spark(sent)
     assert sum("Join " in line for line in joined._jdf.queryExecution().optimizedPlan().toString().splitlines()) == 2
+
+
+def test_crosses_join_texts_that_hold_underscores(spark):
+    """``a_b`` with ``c`` and ``a`` with ``b_c`` are one key, as their joined texts are equal."""
+    rows = [dict(slot_id="a_b", client_type="c", label=1.0), dict(slot_id="a", client_type="b_c", label=0.0),
+            dict(slot_id="a_b", client_type="c", ts_ms=START + 1), dict(slot_id="", client_type="a_b_c", ts_ms=START + 1)]
+    fields = {c: F.col(c) for c in ("slot_id", "client_type")}
+    got = {r["field_b"]: r for r in cross_quality(impressions(spark, rows), F.col("ts_ms") <= START, fields).collect() if r["field_a"] == "slot_id"}
+    assert (got[""]["keys"], got["client_type"]["keys"], got["client_type"]["known_share"]) == (2, 1, 0.5)
+
+
+def test_crosses_leave_tasks_added_up(spark, monkeypatch):
+    """Lines are added up before they are shuffled: one row per cross and range of keys, not one per line and cross."""
+    monkeypatch.setattr(crosses, "KEYS_AT_ONCE", 300)
+    lines = impressions(spark, [dict(cookie=str(i), label=float(i % 2), ts_ms=START + i) for i in range(1000)]).coalesce(1)
+    blocks = crosses.counted_blocks(lines, F.col("ts_ms") < START + 500, {c: F.col(c) for c in ("cookie", "user_sex")})
+    assert Counter(r["cross"] for r in blocks.select("cross").collect()) == {0: 4, 1: 1, 2: 4}
