@@ -73,6 +73,20 @@ def test_stride_with_a_copied_tree(spark):
     assert TS.leaf_indices(df, [ens], 12).first()["indices"] == [5, 36]
 
 
+def test_plans_do_not_grow_with_the_trees(spark):
+    """Trees written into expressions soon outgrow what the JVM compiles."""
+    df = spark.createDataFrame([(0.0, [])], "label double, entries array<struct<index:int,value:double>>")
+    coded = {n: TS.leaf_indices(df, [_ensemble(spark, DEMO + TREE * n)[1]], 12) for n in (1, 60)}
+    assert coded[60].first()["indices"] == [5 + 31 * i for i in range(61)]
+    sizes = {n: len(frame._jdf.queryExecution().optimizedPlan().toString()) for n, frame in coded.items()}
+    assert sizes[60] < sizes[1] + 100
+
+
+def test_leaf_text_of_any_length(spark):
+    rows = spark.createDataFrame([(1.0, [5, 36]), (0.0, [7]), (1.0, [])], "label double, indices array<int>")
+    assert [r[0] for r in rows.select(TS.leaf_text(F.col("label"), F.col("indices"))).collect()] == ["1.0 5:1.0 36:1.0", "0.0 7:1.0", "1.0"]
+
+
 def test_missing_child_fails(spark):
     broken = "booster[0]:\n0:[f1<0.5] yes=1,no=7,missing=7\n\t1:leaf=0.1\n"
     nodes = TS.tree_node_table(spark.createDataFrame([("bad.dump", broken)], "file_name string, dump_text string"))

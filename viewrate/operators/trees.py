@@ -4,9 +4,9 @@ A dump is ``booster[n]:`` blocks of node lines -- ``id:[fK<t] yes=a,no=b,missing
 split on global feature index K, ``id:leaf=v,...`` for a leaf.  Blocks without a leaf are
 skipped; kept blocks are trees 0, 1, ... in file order.  Children are linked by id.
 
-Scoring compiles each tree into one nested ``CASE WHEN`` expression (the node table of a dump is
-usually small, a few thousand nodes) and sums the trees, so scoring every impression is one
-projection, with no join and no Python on the executors.
+The node table of a dump is usually small, a few thousand nodes.  It goes to the executors as arrays, and
+a batch of rows walks down a tree together, one level at a time; so scoring needs no join, and trees are
+not compiled into expressions, which soon outgrow what the JVM optimises.
 """
 
 from __future__ import annotations
@@ -14,6 +14,8 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -103,7 +105,7 @@ class Node:
 
 @dataclass
 class Ensemble:
-    """One dump's trees on the driver, keyed by tree number, for compiling into columns."""
+    """One dump's trees on the driver, keyed by tree number."""
     model: str
     trees: dict[int, dict[int, Node]]
 
@@ -112,13 +114,13 @@ class Ensemble:
         return sorted({n.feature_index for t in self.trees.values() for n in t.values() if not n.is_leaf})
 
 
-# Larger ensembles than this are joined level by level (``viewrate.operators.tree_levels``): their
-# expressions would outgrow what Spark should compile.
-MAX_COMPILED_NODES = 200_000
+# Larger ensembles than this are joined level by level (``viewrate.operators.tree_levels``): a task holds the
+# value of every used feature for a batch of rows.
+MAX_COMPILED_NODES = 20_000
 
 
 def collect_ensembles(nodes: DataFrame) -> list[Ensemble]:
-    """Bring node tables of at most ``MAX_COMPILED_NODES`` nodes to the driver for compiling (a dump of
+    """Bring node tables of at most ``MAX_COMPILED_NODES`` nodes to the driver (a dump of
     100 depth-4 trees has about 3,100)."""
     by_model: dict[str, dict[int, dict[int, Node]]] = {}
     for r in nodes.collect():
@@ -129,10 +131,9 @@ def collect_ensembles(nodes: DataFrame) -> list[Ensemble]:
     return [Ensemble(m, trees) for m, trees in sorted(by_model.items())]
 
 
-def sample_value(dimension: int, as_map: Column | None = None) -> Callable[[Column], Column]:
-    """Dense reads of a sparse row's ``entries`` (or a map made of them): the value at index k, else 0,
-    and NaN beyond the dimension."""
-    as_map = F.map_from_entries("entries") if as_map is None else as_map
+def sample_value(dimension: int, as_map: Column) -> Callable[[Column], Column]:
+    """Dense reads of a sparse row, given the map of its entries: the value at index k, else 0, and NaN
+    beyond the dimension."""
     return lambda k: F.when(k > dimension, F.lit(float("nan"))).otherwise(F.coalesce(as_map[k], F.lit(0.0)))
 
 
@@ -142,57 +143,126 @@ def point_value(k: Column) -> Column:
             .otherwise(F.coalesce(F.get("features", k - 1), F.lit(-1.0))))
 
 
-def _x(k: int) -> str:
-    return f"`_x{k}`"
+@dataclass(frozen=True)
+class _Walk:
+    """A tree as arrays with one place per node.  Leaves lead to themselves; place 0 is for walks that a NaN ends."""
+    root: int
+    depth: int
+    column: np.ndarray
+    threshold: np.ndarray
+    yes: np.ndarray
+    no: np.ndarray
+    missing: np.ndarray
+    zero_right: np.ndarray
+    result: np.ndarray
+
+    def results(self, x: np.ndarray) -> np.ndarray:
+        """Where each row of ``x`` ends."""
+        rows, at = np.arange(len(x)), np.full(len(x), self.root)
+        for _ in range(self.depth):
+            value, yes, no = x[rows, self.column[at]], self.yes[at], self.no[at]
+            to = np.where(value < self.threshold[at], yes, no)
+            to = np.where((value == 0) & self.zero_right[at], no, to)
+            if self.missing.size:
+                to = np.where(value < 0, self.missing[at], to)
+            at = np.where(np.isnan(value) & (yes != at), 0, to)
+        return self.result[at]
+
+
+def _depth(tree: dict[int, Node]) -> int:
+    """Splits on the longest way from the root to a leaf."""
+    level, depth = {0}, 0
+    while level := {c for n in map(tree.get, level) if not n.is_leaf for c in (n.yes, n.no, n.missing)}:
+        depth += 1
+        if depth > len(tree):
+            raise TreeDumpError("a split is among its own descendants")
+    return depth
+
+
+def _walk(tree: dict[int, Node], columns: dict[int, int], result: str, honor_missing: bool = False) -> _Walk:
+    """The way to each row's ``leaf_value``, or to the ``node_id`` under the routing of leaf encoding."""
+    place = {i: p for p, i in enumerate(tree, 1)}
+    nodes = list(tree.values())
+
+    def each(value: Callable[[Node], float | None], leaf: Callable[[Node], float | None], kind: type) -> np.ndarray:
+        return np.array([0, *((leaf if n.is_leaf else value)(n) or 0 for n in nodes)], dtype=kind)
+
+    def child(name: str) -> np.ndarray:
+        return each(lambda n: place[getattr(n, name)], lambda n: place[n.node_id], int)
+
+    scores = result == "leaf_value"
+    return _Walk(place[0], _depth(tree), each(lambda n: columns[n.feature_index], lambda n: 0, int),
+                 each(lambda n: n.threshold, lambda n: 0, float), child("yes"), child("no"),
+                 child("missing" if honor_missing else "no") if scores else np.array([], dtype=int),
+                 each(lambda n: not scores and n.threshold == ZERO_RIGHT_THRESHOLD, lambda n: False, bool),
+                 each(lambda n: 0, lambda n: getattr(n, result), float if scores else int))
 
 
-def _num(value: float | None) -> str:
-    return f"{float(value if value is not None else 0.0)!r}D"
+def _used(ensembles: list[Ensemble]) -> list[int]:
+    return sorted({k for e in ensembles for k in e.features})
 
 
-def _score_tree(tree: dict[int, Node], node_id: int, dimension: int, honor_missing: bool) -> str:
-    """SQL text of one tree's contribution (compiled once, parsed by Spark in one call)."""
-    n = tree[node_id]
-    if n.is_leaf:
-        return _num(n.leaf_value)
-    if n.feature_index > dimension:
-        return "0.0D"
-    x = _x(n.feature_index)
-    yes = _score_tree(tree, n.yes, dimension, honor_missing)
-    no = _score_tree(tree, n.no, dimension, honor_missing)
-    missing = _score_tree(tree, n.missing, dimension, honor_missing) if honor_missing else no
-    return (f"CASE WHEN isnan({x}) THEN 0.0D WHEN {x} < 0 THEN ({missing}) "
-            f"WHEN {x} < {_num(n.threshold)} THEN ({yes}) ELSE ({no}) END")
+def _placed(lists: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The row of every value in an array of lists, and its position there from 1."""
+    sizes = lists.value_lengths().fill_null(0).to_numpy(zero_copy_only=False)
+    rows = np.repeat(np.arange(len(sizes)), sizes)
+    return rows, np.arange(1, len(rows) + 1) - np.repeat(np.cumsum(sizes) - sizes, sizes)
 
 
-def _leaf_tree(tree: dict[int, Node], node_id: int, dimension: int) -> str:
-    """SQL text of the node id one tree's walk stops at, under the leaf-encoding routing."""
-    n = tree[node_id]
-    if n.is_leaf:
-        return str(node_id)
-    if n.feature_index > dimension:
-        return "0"
-    x = _x(n.feature_index)
-    yes, no = _leaf_tree(tree, n.yes, dimension), _leaf_tree(tree, n.no, dimension)
-    zero_right = f"WHEN {x} = 0 THEN ({no}) " if n.threshold == ZERO_RIGHT_THRESHOLD else ""
-    return (f"CASE WHEN isnan({x}) THEN 0 {zero_right}"
-            f"WHEN {x} < {_num(n.threshold)} THEN ({yes}) ELSE ({no}) END")
+def _matrix(n: int, rows: np.ndarray, index: np.ndarray, values: np.ndarray, used: list[int], otherwise: float) -> np.ndarray:
+    """A row per row, and from column 1 on a column per used feature; ``otherwise`` where a row has no value."""
+    columns = np.zeros(max([0, *used]) + 2, dtype=int)
+    columns[used] = np.arange(1, len(used) + 1)
+    x = np.full((n, len(used) + 1), otherwise)
+    x[rows, columns[np.minimum(index, len(columns) - 1)]] = values
+    x[:, 0] = 0.0
+    return x
 
 
-def _used(ensembles: list[Ensemble]) -> list[int]:
-    return sorted({k for e in ensembles for k in e.features})
+def _sample_matrix(entries: pa.Array, used: list[int], dimension: int) -> np.ndarray:
+    """Values of sparse rows: 0 for those they lack, and NaN beyond the dimension."""
+    flat = entries.flatten()
+    x = _matrix(len(entries), _placed(entries)[0], flat.field("index").to_numpy(zero_copy_only=False),
+                flat.field("value").fill_null(0.0).to_numpy(zero_copy_only=False), used, 0.0)
+    x[:, 1:][:, np.array(used, dtype=int) > dimension] = np.nan
+    return x
 
 
-def _sum_of_trees(ens: Ensemble, dimension: int, honor_missing: bool) -> Column:
-    trees = [f"({_score_tree(ens.trees[t], 0, dimension, honor_missing)})" for t in sorted(ens.trees)]
-    return F.expr(f"1.0D / (1.0D + exp(-({' + '.join(trees) or '0.0D'})))")
+def _point_matrix(features: pa.Array, used: list[int]) -> np.ndarray:
+    """Values of dense points: -1 (missing) for null, and NaN beyond a point's end."""
+    values = features.flatten().fill_null(-1.0).to_numpy(zero_copy_only=False)
+    return _matrix(len(features), *_placed(features), values, used, np.nan)
 
 
-def _per_ensemble(rows: DataFrame, drop: str, values: dict[int, Column], results: list[Column], schema: str) -> DataFrame:
-    """The rows' other columns with one row per ensemble's result, in a single pass over the rows."""
-    rest = [c for c in rows.columns if c != drop]
+def _lists(columns: list[np.ndarray], n: int, kind: pa.DataType) -> pa.Array:
+    """An array of ``n`` lists that hold one value of each column."""
+    flat = np.column_stack(columns).ravel() if columns else np.array([])
+    return pa.ListArray.from_arrays(pa.array(np.arange(n + 1) * len(columns), pa.int32()), pa.array(flat, kind))
+
+
+def _per_ensemble(rows: DataFrame, values: str, ends: Callable[[pa.Array], pa.Array], kind: str,
+                  results: list[Column], schema: str) -> DataFrame:
+    """The rows' other columns with one row per ensemble's result, in a single pass over the rows.
+
+    ``ends`` makes the column ``_ends`` of the column ``values``, and ``results`` read it."""
+    rest = [c for c in rows.columns if c != values]
     array = F.array(*results) if results else F.array().cast(f"array<{schema}>")
-    return rows.withColumns({f"_x{k}": c for k, c in values.items()}).select(*rest, F.inline(array))
+    return rows.select(*rest, F.arrow_udf(ends, f"array<{kind}>")(values).alias("_ends")).select(*rest, F.inline(array))
+
+
+def _scores(rows: DataFrame, values: str, matrix: Callable[[pa.Array, list[int]], np.ndarray], ensembles: list[Ensemble],
+            honor_missing: bool) -> DataFrame:
+    used = _used(ensembles)
+    columns = {k: c for c, k in enumerate(used, 1)}
+    walks = [[_walk(e.trees[t], columns, "leaf_value", honor_missing) for t in sorted(e.trees)] for e in ensembles]
+
+    def sums(lists: pa.Array) -> pa.Array:
+        x = matrix(lists, used)
+        return _lists([sum((w.results(x) for w in trees), np.zeros(len(x))) for trees in walks], len(x), pa.float64())
+
+    scores = [F.struct(F.lit(e.model).alias("model"), (1.0 / (1.0 + F.exp(-F.get("_ends", F.lit(i))))).alias("score"))
+              for i, e in enumerate(ensembles)]
+    return _per_ensemble(rows, values, sums, "double", scores, "struct<model:string,score:double>")
 
 
 def score_samples(samples: DataFrame, ensembles: list[Ensemble], dimension: int,
@@ -201,10 +271,7 @@ def score_samples(samples: DataFrame, ensembles: list[Ensemble], dimension: int,
     sigmoid(sum of leaf values).  A NaN feature (or one beyond the dimension) zeroes the tree, a
     negative value counts as missing and goes to ``no`` (or, with ``honor_missing``, to the split's
     own missing child), otherwise ``x < t`` goes to ``yes``."""
-    scores = [F.struct(F.lit(e.model).alias("model"), _sum_of_trees(e, dimension, honor_missing).alias("score"))
-              for e in ensembles]
-    values = {k: sample_value(dimension)(F.lit(k)) for k in _used(ensembles)}
-    return _per_ensemble(samples, "entries", values, scores, "struct<model:string,score:double>")
+    return _scores(samples, "entries", lambda lists, used: _sample_matrix(lists, used, dimension), ensembles, honor_missing)
 
 
 def score_points(points: DataFrame, ensembles: list[Ensemble]) -> DataFrame:
@@ -213,24 +280,26 @@ def score_points(points: DataFrame, ensembles: list[Ensemble]) -> DataFrame:
 
     A null or negative value is missing and follows the split's own missing branch.  A tree whose
     walk needs a NaN, or a value beyond the point's end, contributes nothing."""
-    used = _used(ensembles)
-    values = {k: point_value(F.lit(k)) for k in used}
-    scores = [F.struct(F.lit(e.model).alias("model"), _sum_of_trees(e, max([0, *used]), True).alias("score"))
-              for e in ensembles]
-    return _per_ensemble(points, "features", values, scores, "struct<model:string,score:double>")
+    return _scores(points, "features", _point_matrix, ensembles, True)
 
 
 def leaf_indices(samples: DataFrame, ensembles: list[Ensemble], dimension: int,
                  stride: int = LEAF_STRIDE) -> DataFrame:
     """The samples' other columns, ``model`` and ``indices``: for trees 1, 2, ... the reached node as
     1 + stride*(i-1) + node id."""
-    codes = []
+    used = _used(ensembles)
+    columns = {k: c for c, k in enumerate(used, 1)}
+    walks, codes = [], []
     for e in ensembles:
-        parts = [f"({_leaf_tree(e.trees[t], 0, dimension)}) + {1 + stride * (t - 1)}" for t in sorted(e.trees) if t]
-        codes.append(F.struct(F.lit(e.model).alias("model"),
-                              F.expr(f"array({', '.join(parts)})").cast("array<int>").alias("indices")))
-    values = {k: sample_value(dimension)(F.lit(k)) for k in _used(ensembles)}
-    return _per_ensemble(samples, "entries", values, codes, "struct<model:string,indices:array<int>>")
+        trees = [(1 + stride * (t - 1), _walk(e.trees[t], columns, "node_id")) for t in sorted(e.trees) if t]
+        codes.append(F.struct(F.lit(e.model).alias("model"), F.slice("_ends", len(walks) + 1, len(trees)).alias("indices")))
+        walks += trees
+
+    def indices(lists: pa.Array) -> pa.Array:
+        x = _sample_matrix(lists, used, dimension)
+        return _lists([first + w.results(x) for first, w in walks], len(x), pa.int32())
+
+    return _per_ensemble(samples, "entries", indices, "int", codes, "struct<model:string,indices:array<int>>")
 
 
 def leaf_dimension(nodes: DataFrame, model: str, stride: int = LEAF_STRIDE) -> int:
@@ -238,5 +307,6 @@ def leaf_dimension(nodes: DataFrame, model: str, stride: int = LEAF_STRIDE) -> i
 
 
 def leaf_text(label: Column, indices: Column) -> Column:
-    items = F.transform(indices, lambda i: F.concat(F.lit(" "), i.cast("string"), F.lit(":1.0")))
-    return F.concat(jvm_double_text(label), F.array_join(items, ""))
+    # Joined as a whole: a function per index is interpreted, and takes longer than the trees
+    items = F.concat(F.lit(" "), F.array_join(indices.cast("array<string>"), ":1.0 "), F.lit(":1.0"))
+    return F.concat(jvm_double_text(label), F.when(F.size(indices) > 0, items).otherwise(""))

@@ -68,7 +68,7 @@ def leaf_codes(w: Workload, models: list[str] | None = None) -> DataFrame:
     nodes = _nodes(w)
     module, trees = _forest(nodes if models is None else nodes.where(F.col("model").isin(models)))
     samples, dimension = _encoded_slice(w)
-    coded = module.leaf_indices(samples, trees, dimension).withColumn("indices", F.array_sort("indices"))
+    coded = module.leaf_indices(samples, trees, dimension).withColumn("indices", F.sort_array("indices"))
     return coded.select("model", *LINE_KEY, "label", "indices",
                         TS.leaf_text(F.col("label"), F.col("indices")).alias("text"))
 
