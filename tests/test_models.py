@@ -136,6 +136,20 @@ def test_boosted_trees_predict_the_class(spark):
     assert scored.where("score = label").count() == scored.count() == len(rows)
 
 
+def test_trees_are_fitted_in_partitions_of_bounded_size(spark, monkeypatch):
+    rows = [(float(i % 2), [(1 + i % 2, 1.0)]) for i in range(400)]
+    samples = spark.createDataFrame(rows, "label double, entries array<struct<index:int,value:double>>").coalesce(1)
+    fitted_on = []
+    fit = TR.GBTClassifier.fit
+    monkeypatch.setattr(TR.GBTClassifier, "fit", lambda gbt, data: fitted_on.append(data) or fit(gbt, data))
+    monkeypatch.setattr(TR, "GBT_PARTITION_BYTES", 100 * 4 * 2)
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 2)
+    scored = TR.train_gbt(samples, 2).predict(samples)
+    sizes = [r["count"] for r in fitted_on[0].groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 400 and max(sizes) <= 110
+    assert scored.where("score = label").count() == 400
+
+
 def test_descent_on_text_equals_exact_steps(spark, tiny_dir):
     encoded = Workload(spark, tiny_dir).encoded("slice")
     path = tempfile.mkdtemp(prefix="samples-") + "/text"
